@@ -2,7 +2,7 @@
 
 Spark's CSV reader binds one schema by position to all files and hides how many fields a line
 had. Deliveries need the opposite: each file has its own column order, and ragged lines must be
-counted and quarantined.
+counted and quarantined. Every function takes the name of a text column.
 """
 
 from __future__ import annotations
@@ -11,71 +11,74 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# How deliveries spell a missing value.
-MISSING_SPELLINGS = ("", "NA", "None")
-
 VALUE_KINDS = ("missing", "integer", "decimal", "date", "text")
 
+# How deliveries spell a missing value.
+_MISSING = "('', 'NA', 'None')"
+
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 _WHOLE_NUMBER = r"\A-?[0-9]++(?:\.0++)?\z"
-_PLAIN_INTEGER = r"\A-?(?:0|[1-9][0-9]{0,17})"
+_PLAIN_INTEGER = r"\A-?(?:0|[1-9][0-9]{0,17})\z"
+_PLAIN_DECIMAL = r"\A-?(?:0|[1-9][0-9]{0,17})\.[0-9]++\z"
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> Column:
     """The fields of one record, still in their quotes. A blank line has one field."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
+    return F.expr(
+        f"""if(contains({line}, '"'),
+               regexp_extract_all(concat({line}, ','), r'{_FIELD}', 1),
+               split({line}, ','))"""
+    )
 
-def unquote(field: Column) -> Column:
-    """A field's text without its enclosing quotes and with doubled quotes made single."""
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inside).otherwise(field)
 
+def _unquoted(field: str) -> str:
+    inside = f"substr({field}, 2, length({field}) - 2)"
+    return f"""if({field} LIKE '"%"', replace({inside}, '""', '"'), {field})"""
 
-def header_names(line: Column) -> Column:
-    """The column names on a header line, in lower case."""
-    return F.transform(split_fields(line), lambda field: F.lower(unquote(field)))
 
+def unquote(field: str) -> Column:
+    """A field's text without its enclosing quotes and with doubled quotes made single."""
+    return F.expr(_unquoted(field))
 
-def parse_date(text: Column) -> Column:
-    """A real ``yyyy-MM-dd`` date, or null."""
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
 
+def header_names(fields: str) -> Column:
+    """The ``split_fields`` of a header line as column names in lower case."""
+    return F.expr(f"transform({fields}, field -> lower({_unquoted('field')}))")
 
-def parse_double(text: Column) -> Column:
-    """A finite number in ASCII digits with optional minus and fraction, or null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
 
+def _date(text: str) -> str:
+    return f"if({text} RLIKE r'{_DATE}', try_cast({text} AS date), NULL)"
 
-def parse_whole(text: Column, data_type: T.DataType) -> Column:
-    """A whole number that fits ``data_type``, or null; ``66.0`` and ``0066`` are both 66."""
-    return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(data_type))
 
+def parse_as(text: str, data_type: T.DataType) -> Column:
+    """Unquoted text as ``data_type``. Missing values and misfits are null; nothing is trimmed.
 
-def parse_as(text: Column, data_type: T.DataType) -> Column:
-    """Unquoted text as ``data_type``. Missing values and misfits are null; nothing is trimmed."""
+    Dates are real ``yyyy-MM-dd`` dates. Numbers are ASCII digits with an optional minus and
+    fraction. Integers must be whole and in range, so ``66.0`` and ``0066`` are both 66.
+    """
     if isinstance(data_type, T.StringType):
-        return F.when(~text.isin(*MISSING_SPELLINGS), text)
+        return F.expr(f"if({text} IN {_MISSING}, NULL, {text})")
     if isinstance(data_type, T.DateType):
-        return parse_date(text)
+        return F.expr(_date(text))
     if isinstance(data_type, T.DoubleType):
-        return parse_double(text)
+        number = f"try_cast({text} AS double)"
+        finite = f"(octet_length({text}) < 300 OR abs({number}) < double('inf'))"
+        return F.expr(f"if({text} RLIKE r'{_NUMBER}' AND {finite}, {number}, NULL)")
     if isinstance(data_type, T.IntegralType):
-        return parse_whole(text, data_type)
+        whole = f"try_cast(substring_index({text}, '.', 1) AS {data_type.simpleString()})"
+        return F.expr(f"if({text} RLIKE r'{_WHOLE_NUMBER}', {whole}, NULL)")
     raise TypeError(f"CSV fields cannot be read as {data_type.simpleString()}")
 
 
-def value_kind(text: Column) -> Column:
+def value_kind(text: str) -> Column:
     """The first of ``VALUE_KINDS`` that fits. Leading zeros mark a code, so they make it text."""
-    return (
-        F.when(text.isin(*MISSING_SPELLINGS), "missing")
-        .when(text.rlike(_PLAIN_INTEGER + r"\z"), "integer")
-        .when(text.rlike(_PLAIN_INTEGER + r"\.[0-9]++\z"), "decimal")
-        .when(parse_date(text).isNotNull(), "date")
-        .otherwise("text")
+    return F.expr(
+        f"""CASE WHEN {text} IN {_MISSING} THEN 'missing'
+                 WHEN {text} RLIKE r'{_PLAIN_INTEGER}' THEN 'integer'
+                 WHEN {text} RLIKE r'{_PLAIN_DECIMAL}' THEN 'decimal'
+                 WHEN {_date(text)} IS NOT NULL THEN 'date'
+                 ELSE 'text' END"""
     )

@@ -36,7 +36,7 @@ RIDGE_VARIANTS = {
     "recall_tuned": Standardized(Logistic(class_weights=(1, 10), has_intercept=False)),
 }
 
-WEIGHTED_SVM = Standardized(KernelSvm(class_weights=BALANCED))
+WEIGHTED_SVM = Standardized(KernelSvm(class_weights=BALANCED, calibrated=True))
 
 ENSEMBLE = Standardized(
     Voting(

@@ -86,9 +86,7 @@ def _select_set(
 ) -> DataFrame:
     names = vocabulary.features(feature_set)
     if feature_set == "physicians":
-        physicians = physician_list(busiest_physicians(claims))
-        extra = physician_features(claims, physicians, vocabulary).drop("claim_count")
-        features = features.join(extra, "provider")
+        features = with_physician_features(features, claims, vocabulary)
     return features.select("provider", *names)
 
 
@@ -123,3 +121,12 @@ def physician_features(
         F.count("*").alias("claim_count"),
         *(F.sum(flag).alias(name) for name, flag in flags.items()),
     )
+
+
+def with_physician_features(
+    features: DataFrame, claims: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
+    """Add ``physician_features`` for the vocabulary's physicians, or else for the busiest ones."""
+    physicians = vocabulary.physicians or physician_list(busiest_physicians(claims))
+    extra = physician_features(claims, physicians, vocabulary)
+    return features.join(extra.drop("claim_count"), "provider")

@@ -119,3 +119,20 @@ def association_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
             F.expr("try_divide(1 - consequent_support, 1 - confidence) AS conviction"),
         )
     )
+
+
+def frequent_pairs(baskets: DataFrame, min_support: float) -> DataFrame:
+    """The frequent sets of two as ``item_a``, ``item_b`` and ``claims``, in two scans.
+
+    Only pairs of frequent items are counted. Their number is bounded by the support, so tasks
+    shuffle a bounded number of partial counts and no basket; the counts are exact.
+    """
+    common = F.try_divide("claims", baskets.agg(F.count("*")).scalar()) >= min_support
+    items = baskets.selectExpr("explode(items) AS item").groupBy("item")
+    items = materialize(items.agg(F.count("*").alias("claims")).where(common), "items")
+    pairs = baskets
+    for side in ("item_a", "item_b"):
+        pairs = pairs.withColumn(side, F.explode("items"))
+        pairs = pairs.join(items.selectExpr(f"item AS {side}"), side, "left_semi")
+    counts = pairs.where("item_a < item_b").groupBy("item_a", "item_b")
+    return counts.agg(F.count("*").alias("claims")).where(common)

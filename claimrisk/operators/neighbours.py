@@ -15,11 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from claimrisk.functions.vectors import squared_distances, squared_norms, to_matrix
 from claimrisk.operators.ranking import top_rows
+from claimrisk.sources.literals import empty_table
 from claimrisk.sources.scratch import materialize
 
 TILE_ROWS = 20_000
@@ -158,11 +159,14 @@ class _CellIndex:
         blocks = self.points.groupBy("cell").agg(pieces.alias("blocks"))
         layout = F.broadcast(lanes.join(blocks, "cell"))
 
-        def tiles(rows: DataFrame, own: str, other: str):
+        def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
             return (
                 rows.join(layout, "cell")
-                .withColumn(own, F.expr(f"pmod(xxhash64(provider), {own}s)"))
-                .withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))
+                .selectExpr(
+                    *(f"{name} AS {name}" for name in rows.columns),
+                    f"pmod(xxhash64(provider), {own}s) AS {own}",
+                    f"explode(sequence(0, {other}s - 1)) AS {other}",
+                )
                 .groupBy("cell", "block", "lane")
             )
 
@@ -191,7 +195,7 @@ def nearest_neighbours(
     points = points.select("provider", "features")
     count = points.count()
     if not count:
-        return _best(queries.sparkSession.createDataFrame([], _MATCHES), k)
+        return _best(empty_table(queries.sparkSession, _MATCHES), k)
     index = _CellIndex.build(points, count, k, tile_rows)
     unbounded = queries.selectExpr(
         "provider", "features", "double('inf') AS bound", "CAST(array() AS array<int>) AS cells"

@@ -18,6 +18,10 @@ from claimrisk.operators.ranking import with_random_rank, with_rank
 
 KEY = "provider"
 
+# Filters for the two sides of a ``holdout``.
+TRAIN = "subset = 'train'"
+TEST = "subset = 'test'"
+
 _DRAWS_PER_CHUNK = 10_000
 
 

@@ -18,6 +18,12 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every column makes wide plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply ``SQL_DEFAULTS``, leaving alone any setting that the session already names."""
@@ -31,7 +37,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("claimrisk").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("claimrisk").config(map=_STARTUP_DEFAULTS)
     if master:
         builder = builder.master(master)
     return configure(builder.config(map=dict(settings or {})).getOrCreate())

@@ -44,6 +44,9 @@ class Location:
         """Bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        return self._system.getContentSummary(self._path).getFileCount()
+
     def fingerprint(self) -> str:
         """Place, size and modification time: enough to notice that an input was exchanged."""
         modified = self._system.getFileStatus(self._path).getModificationTime()

@@ -6,13 +6,14 @@ from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def small_table(spark: SparkSession, records: Iterable[Mapping[str, object]]) -> DataFrame:
-    """One row per record. There must be at least one; whole numbers become ``int`` columns."""
-    table = pa.Table.from_pylist(list(records))
-    fields = (
-        field.with_type(pa.int32()) if pa.types.is_integer(field.type) else field
-        for field in table.schema
-    )
-    return spark.createDataFrame(table.cast(pa.schema(fields)))
+    """One row per record, of which there must be at least one."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(records)))
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to have no rows."""
+    return spark.createDataFrame([], schema).limit(0)

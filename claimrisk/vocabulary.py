@@ -67,12 +67,16 @@ def flag_names(prefix: str, codes: Iterable[str | int]) -> dict[str, str | int]:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Which diagnoses, procedures and states become flags and provider features."""
+    """Which diagnoses, procedures, states and physicians become flags and provider features.
+
+    Without a list of ``physicians``, the busiest ones in the data are taken.
+    """
 
     flagged_diagnoses: tuple[str, ...] = FLAGGED_DIAGNOSES
     main_diagnoses: tuple[str, ...] = MAIN_DIAGNOSES
     procedures: tuple[int, ...] = MAIN_PROCEDURES
     states: tuple[int, ...] = MAIN_STATES
+    physicians: tuple[str, ...] = ()
 
     @property
     def sum_features(self) -> tuple[str, ...]:

@@ -12,26 +12,22 @@ MISSING_TOKEN = "None"
 
 def present(column: str) -> Column:
     """1 where the column has a value, else 0."""
-    return F.col(column).isNotNull().cast("int")
+    return F.expr(f"int(`{column}` IS NOT NULL)")
 
 
-def equals(column: str, value: str | int) -> Column:
+def equals(column: str, value: int) -> Column:
     """1 where the column is ``value``; anything else, null included, is 0."""
-    return F.col(column).eqNullSafe(value).cast("int")
-
-
-def _binary(column: str, one: str, zero: str) -> Column:
-    return F.when(F.col(column) == one, 1).when(F.col(column) == zero, 0)
+    return F.expr(f"int(`{column}` <=> {value:d})")
 
 
 def fraud_label() -> Column:
     """1 for exactly ``Yes``, 0 for exactly ``No``; any other verdict is no label."""
-    return _binary("potentialfraud", "Yes", "No")
+    return F.expr("CASE potentialfraud WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END")
 
 
 def renal_flag() -> Column:
     """1 for ``Y``, 0 for ``0``, otherwise unknown."""
-    return _binary("renaldiseaseindicator", "Y", "0")
+    return F.expr("CASE renaldiseaseindicator WHEN 'Y' THEN 1 WHEN '0' THEN 0 END")
 
 
 def condition_flags() -> dict[str, Column]:

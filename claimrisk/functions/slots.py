@@ -5,13 +5,18 @@ They avoid lambda-based array functions, which would take a stage out of generat
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from claimrisk.schema import ADMIT_CODE, DIAGNOSIS_SLOTS, PROCEDURE_SLOTS
 
+_FLAGS_PER_MASK = 62
+
 
 def filled_count(slots: Sequence[str]) -> Column:
     """How many slots hold a value; a repeated code counts each time."""
@@ -20,7 +25,7 @@ def filled_count(slots: Sequence[str]) -> Column:
 
 def any_filled(slots: Sequence[str]) -> Column:
     """1 if at least one slot holds a value, else 0."""
-    return F.coalesce(*slots).isNotNull().cast("int")
+    return F.expr(f"int(coalesce({', '.join(slots)}) IS NOT NULL)")
 
 
 def code_flags(slots: Sequence[str], codes: Mapping[str, str | int]) -> dict[str, Column]:
@@ -32,6 +37,25 @@ def code_flags(slots: Sequence[str], codes: Mapping[str, str | int]) -> dict[str
     }
 
 
+def packed_code_flags(
+    slots: Sequence[str], codes: Mapping[str, str | int]
+) -> tuple[dict[str, Column], dict[str, Column]]:
+    """``code_flags`` in two steps: columns of bit masks, and the flags unpacked from those.
+
+    A mask is far narrower than either the slots or the flags, so it is the form to shuffle.
+    """
+    masks, flags = {}, {}
+    for part in itertools.batched(codes, _FLAGS_PER_MASK):
+        mask = f"_mask_{part[0]}"
+        listed = F.lit([codes[name] for name in part])
+        bit_of = F.map_from_arrays(listed, F.lit(2 ** np.arange(len(part), dtype=np.int64)))
+        bits = (F.coalesce(F.try_element_at(bit_of, slot), F.lit(0)) for slot in slots)
+        masks[mask] = reduce(Column.bitwiseOR, bits)
+        for bit, name in enumerate(part):
+            flags[name] = F.expr(f"if({mask} & {1 << bit}L = 0, 0, 1)")
+    return masks, flags
+
+
 def distinct_codes(slots: Sequence[str], without: Iterable[str] = ()) -> Column:
     """The different values in the slots as an array without nulls, leaving out ``without``."""
     return F.array_except(F.array(*slots), F.lit([None, *without]).cast("array<string>"))

@@ -8,9 +8,16 @@ from pyspark.ml.classification import (
     NaiveBayes,
 )
 
+from claimrisk.errors import InputError
 from claimrisk.functions.draws import DEFAULT_SEED
 from claimrisk.models.base import BALANCED, Learner
-from claimrisk.models.composite import Deskewed, NearestNeighbours, Standardized, Voting
+from claimrisk.models.composite import (
+    Deskewed,
+    NearestNeighbours,
+    Oversampled,
+    Standardized,
+    Voting,
+)
 from claimrisk.models.logistic import Logistic
 from claimrisk.models.mllib import AnyEstimator
 from claimrisk.models.svm import KernelSvm
@@ -19,6 +26,9 @@ from claimrisk.models.trees import Boosting, Forest, RebalancedForest
 # The production model, tuned for precision because a wrong accusation is expensive.
 FINAL_FOREST = Forest(trees=100, criterion="entropy", max_depth=29, class_weights=BALANCED)
 
+# The ways in which a forest can make up for the rare label.
+REMEDIES = ("none", "tenfold", "balanced", "balanced_subsample", "undersample", "oversample")
+
 SUBSAMPLE_WEIGHTED_FOREST = RebalancedForest(undersample=False, trees=30, max_depth=1)
 BALANCED_FOREST = RebalancedForest(undersample=True, trees=16, max_depth=6)
 
@@ -35,6 +45,12 @@ RIDGE_VARIANTS = {
     "balanced": Standardized(Logistic(class_weights=BALANCED)),
     "recall_tuned": Standardized(Logistic(class_weights=(1, 10), has_intercept=False)),
 }
+LASSO_VARIANTS = {
+    "plain": LASSO,
+    "recall_tuned": Standardized(
+        Logistic("lasso", c=0.25, class_weights=(1, 10), has_intercept=False)
+    ),
+}
 
 WEIGHTED_SVM = Standardized(KernelSvm(class_weights=BALANCED, calibrated=True))
 
@@ -66,6 +82,22 @@ _FAMILIES = {
 FAMILIES = {name: Standardized(learner) for name, learner in _FAMILIES.items()}
 
 
+def rebalanced_forest(remedy: str | tuple[float, float], **settings) -> Learner:
+    """A forest with the given settings and one of ``REMEDIES``, or a pair of class weights."""
+    match remedy:
+        case "none":
+            return Forest(**settings)
+        case "tenfold":
+            return Forest(class_weights=(1, 10), **settings)
+        case "balanced" | (_, _):
+            return Forest(class_weights=remedy, **settings)
+        case "balanced_subsample" | "undersample":
+            return RebalancedForest(undersample=remedy == "undersample", **settings)
+        case "oversample":
+            return Standardized(Oversampled(Forest(**settings)))
+    raise InputError(f"unknown remedy {remedy!r}; choose from {REMEDIES} or give two weights")
+
+
 def automatic_catalogue() -> dict[str, Learner]:
     """Every kind of classifier on offer, each behind the same automatic preparation."""
     learners = {

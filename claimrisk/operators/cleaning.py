@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,49 +48,69 @@ def impute_deductible(claims: DataFrame) -> DataFrame:
     return claims.withColumn(DEDUCTIBLE, F.coalesce(DEDUCTIBLE, F.when(inpatient, usual)))
 
 
-def enrich_claims(
-    claims: DataFrame, beneficiaries: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY
-) -> DataFrame:
-    """Join claims to their patients and derive all that depends on one claim alone.
-
-    Claims of unknown patients are dropped.
-    """
+def _claim_columns(vocabulary: Vocabulary) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The narrow columns to derive before any shuffle, and the wide ones to derive after."""
     diagnoses = flag_names("diag", vocabulary.flagged_diagnoses + vocabulary.main_diagnoses)
+    procedures = flag_names("proc", vocabulary.procedures)
     states = flag_names("state", vocabulary.states)
-    derived = {
-        **recode.condition_flags(),
+    diagnosis_masks, diagnosis_flags = slots.packed_code_flags(DIAGNOSIS_SLOTS, diagnoses)
+    procedure_masks, procedure_flags = slots.packed_code_flags(PROCEDURE_SLOTS, procedures)
+    early = {
         "has_admit_code": recode.present(ADMIT_CODE),
-        "has_procedure": slots.any_filled(PROCEDURE_SLOTS),
         "procedure_count": slots.filled_count(PROCEDURE_SLOTS),
         "diagnosis_count": slots.filled_count(DIAGNOSIS_SLOTS),
         "treatment_days": dates.stay_days(),
         "claim_days": dates.claim_days(),
+    }
+    late = {
         "age": dates.age_at_claim(),
+        "has_procedure": F.expr("int(procedure_count > 0)"),
+        **diagnosis_flags,
+        **procedure_flags,
+        **{name: recode.equals("state", state) for name, state in states.items()},
+    }
+    return early | diagnosis_masks | procedure_masks, late
+
+
+def enrich_claims(
+    claims: DataFrame,
+    beneficiaries: DataFrame,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+    further_joins: Callable[[DataFrame], DataFrame] = lambda claims: claims,
+) -> DataFrame:
+    """Join claims to their patients and derive all that depends on one claim alone.
+
+    Claims of unknown patients are dropped. ``further_joins`` runs while the rows are still narrow.
+    """
+    of_patient = {
         "deceased": recode.present("dod"),
         "renal": recode.renal_flag(),
         "gender_flag": recode.equals("gender", 2),
         "num_chronic": recode.chronic_count(),
-        **slots.code_flags(DIAGNOSIS_SLOTS, diagnoses),
-        **slots.code_flags(PROCEDURE_SLOTS, flag_names("proc", vocabulary.procedures)),
-        **{name: recode.equals("state", state) for name, state in states.items()},
     }
-    joined = claims.join(beneficiaries, "beneid").select(
-        *claims.columns, *_PATIENT_COLUMNS, "renaldiseaseindicator"
-    )
-    return joined.withColumns(derived).drop("renaldiseaseindicator")
+    patients = beneficiaries.withColumns(recode.condition_flags() | of_patient)
+    early, late = _claim_columns(vocabulary)
+    joined = claims.withColumns(early).join(patients, "beneid")
+    joined = joined.selectExpr(*claims.columns, *_PATIENT_COLUMNS, *of_patient, *early)
+    masks = (name for name in early if name.startswith("_"))
+    return further_joins(joined).withColumns(late).drop(*masks)
 
 
 def clean_claims(dataset: Dataset, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """One enriched row per usable claim, with its duplicate flag.
 
     With a provider list, only listed providers' claims are kept and each gets its ``label``.
-    Duplicates are marked last, so a dropped claim makes no other claim a duplicate.
+    Duplicates are marked after that, so a dropped claim makes no other claim a duplicate.
     """
-    claims = enrich_claims(impute_deductible(dataset.claims), dataset.beneficiaries, vocabulary)
-    if dataset.providers is not None:
-        labels = provider_labels(dataset.providers)
-        claims = claims.join(labels, "provider").select(*claims.columns, "label")
-    return flag_duplicates(claims)
+
+    def label_and_flag(claims: DataFrame) -> DataFrame:
+        if dataset.providers is not None:
+            labels = provider_labels(dataset.providers)
+            claims = claims.join(labels, "provider").selectExpr(*claims.columns, "label")
+        return flag_duplicates(claims)
+
+    imputed = impute_deductible(dataset.claims)
+    return enrich_claims(imputed, dataset.beneficiaries, vocabulary, label_and_flag)
 
 
 def lossless_table(dataset: Dataset, cutoff: datetime.date = dates.AGE_CUTOFF) -> DataFrame:

@@ -107,23 +107,17 @@ def fraud_rates(
     )
 
 
-def _diagnoses_by_provider(claims: DataFrame) -> DataFrame:
-    billed = occurrences(claims, ["diagnosis"], "provider")
-    return billed.groupBy("provider", "code").agg(F.count("*").alias("billed"))
-
-
 def watch_list(
     claims: DataFrame, labelled: DataFrame, above_pct: float = 50.0, above_flagged: int = 5
 ) -> DataFrame:
     """The diagnoses that flagged providers bill more than the others, and often enough to tell."""
     return (
-        _diagnoses_by_provider(claims)
-        .join(labelled, "provider")
+        occurrences(claims.join(labelled, "provider"), ["diagnosis"], "provider", "label")
         .groupBy("code")
         .agg(
-            F.sum("billed").alias("occurrences"),
-            F.sum(F.col("billed") * F.col("label")).alias("flagged_occurrences"),
-            F.sum("label").alias("flagged_providers"),
+            F.count("*").alias("occurrences"),
+            F.sum("label").alias("flagged_occurrences"),
+            F.expr("count(DISTINCT if(label = 1, provider, NULL)) AS flagged_providers"),
         )
         .withColumn("fraud_pct", percent("flagged_occurrences", "occurrences"))
         .where((F.col("fraud_pct") > above_pct) & (F.col("flagged_occurrences") > above_flagged))
@@ -179,7 +173,8 @@ def leave_out_risk(claims: DataFrame, labelled: DataFrame) -> DataFrame:
 
     A provider's own share is subtracted from each code's totals, so its label cannot leak.
     """
-    own = _diagnoses_by_provider(claims).join(labelled, "provider", "left")
+    billed = occurrences(claims, ["diagnosis"], "provider").groupBy("provider", "code")
+    own = billed.agg(F.count("*").alias("billed")).join(labelled, "provider", "left")
     own = own.selectExpr(
         "provider",
         "code",

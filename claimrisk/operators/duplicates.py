@@ -46,16 +46,21 @@ def one_off_counts(signed: DataFrame) -> DataFrame:
 
 def duplicate_groups(claims: DataFrame) -> DataFrame:
     """One row per repeated signature with the claims, providers, patients and dollars behind it."""
-    return (
-        claims.groupBy(
-            *DIAGNOSIS_SLOTS, *PROCEDURE_SLOTS, present(ADMIT_CODE).alias("has_admit_code")
-        )
+    codes = F.struct(*DIAGNOSIS_SLOTS, *PROCEDURE_SLOTS, present(ADMIT_CODE).alias("has_admit_code"))
+    signed = claims.withColumn("signature", code_signature())
+    repeated = (
+        signed.groupBy(F.xxhash64("signature"), "signature")
         .agg(
+            F.any_value(codes).alias("codes"),
             F.count("*").alias("claims"),
             F.count_distinct("provider").alias("provider_count"),
-            F.count_distinct("beneid").alias("patient_count"),
             or_zero(F.sum(REIMBURSED)).alias("reimbursed"),
             F.min("claimid").alias("first_claimid"),
         )
         .where("claims > 1")
     )
+    # A second distinct count in the same aggregate would triple its wide rows.
+    patients = signed.groupBy("signature").agg(F.count_distinct("beneid").alias("patient_count"))
+    return repeated.join(patients, "signature").select(
+        "codes.*", "claims", "provider_count", "patient_count", "reimbursed", "first_claimid"
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +53,8 @@ def own_features(
 ) -> DataFrame:
     """The features that follow from a provider's own imputed claims: all but ``duplicate``."""
     sums = [name for name in vocabulary.sum_features if name != "duplicate"]
-    return provider_rollup(enrich_claims(claims, beneficiaries, vocabulary), sums, MEAN_FEATURES)
+    enriched = enrich_claims(claims, beneficiaries, replace(vocabulary, flagged_diagnoses=()))
+    return provider_rollup(enriched, sums, MEAN_FEATURES)
 
 
 def features_from_raw(
@@ -87,7 +89,7 @@ def _select_set(
     names = vocabulary.features(feature_set)
     if feature_set == "physicians":
         features = with_physician_features(features, claims, vocabulary)
-    return features.select("provider", *names)
+    return features.selectExpr("provider", *names)
 
 
 def busiest_physicians(claims: DataFrame, count: int = BUSIEST_PHYSICIANS) -> DataFrame:
@@ -102,21 +104,29 @@ def physician_list(ranked: DataFrame) -> list[str]:
     return [row.physician for row in sorted(ranked.collect(), key=lambda row: row.place)]
 
 
-def physician_features(
-    claims: DataFrame, physicians: Sequence[str], vocabulary: Vocabulary = DEFAULT_VOCABULARY
-) -> DataFrame:
-    """Per provider, its claims by each given physician, by none, and with no or other diagnoses.
+def indicator_columns(
+    physicians: Sequence[str], vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> dict[str, Column]:
+    """A claim's flags for each given physician, for none, and for no or other than main diagnoses.
 
     ``phy_1`` belongs to the first physician, and so on; places without a physician hold 0.
     """
     places = range(1, max(len(physicians), BUSIEST_PHYSICIANS) + 1)
-    flags = {f"phy_{place}": F.lit(0) for place in places}
-    flags |= slots.code_flags(PHYSICIAN_ROLES, dict(zip(flags, physicians)))
-    flags |= {
+    by_place = {f"phy_{place}": F.lit(0) for place in places}
+    return {
+        **by_place,
+        **slots.code_flags(PHYSICIAN_ROLES, dict(zip(by_place, physicians))),
         "none_phy": 1 - slots.any_filled(PHYSICIAN_ROLES),
         "none_diagcode": 1 - slots.any_filled(DIAGNOSIS_SLOTS),
         "other_diagcode": slots.holds_other_code(DIAGNOSIS_SLOTS, vocabulary.main_diagnoses),
     }
+
+
+def physician_features(
+    claims: DataFrame, physicians: Sequence[str], vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
+    """Per provider, its ``claim_count`` and the sums of its claims' ``indicator_columns``."""
+    flags = indicator_columns(physicians, vocabulary)
     return claims.groupBy("provider").agg(
         F.count("*").alias("claim_count"),
         *(F.sum(flag).alias(name) for name, flag in flags.items()),

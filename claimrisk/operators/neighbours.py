@@ -119,7 +119,8 @@ class _CellIndex:
                     yield chunk.append_column("reach", pa.array(reach))
 
         # Among identical points the lowest ids win every tie, so no later copy can be an answer.
-        eligible = top_rows(points, ["features"], ["provider"], k).select("provider", "features")
+        copies = [F.xxhash64("features"), "features"]
+        eligible = top_rows(points, copies, ["provider"], k).select("provider", "features")
         schema = "provider string, features array<double>, cell int, reach double"
         assigned = materialize(eligible.mapInArrow(assign, schema), "cells")
         sizes, radii = np.zeros((2, len(pivots.value)))

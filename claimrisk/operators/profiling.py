@@ -111,6 +111,13 @@ def link_coverage(rows: DataFrame, listed: DataFrame, key: str, amount: str) ->
     )
 
 
+def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every ``value`` of each column as text, null included, with its ``row_count``."""
+    texts = rows.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in columns))
+    cells = texts.unpivot([], list(columns), "column_name", "value")
+    return cells.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+
+
 def value_shares(rows: DataFrame, column: str, above_pct: float = 0.0) -> DataFrame:
     """The non-null values that more than ``above_pct`` percent of all rows hold."""
     total = rows.agg(F.count("*")).scalar()

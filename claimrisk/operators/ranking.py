@@ -109,7 +109,7 @@ def quantile(value: str, share: float) -> Column:
 
 
 def top_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
+    rows: DataFrame, group: Sequence[Column | str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered in ``place``.
 

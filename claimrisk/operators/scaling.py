@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.errors import InputError
-from claimrisk.functions.vectors import constant_vector
 
 
 def assemble(rows: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
@@ -52,7 +51,8 @@ class Scaler:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` with its z-scores."""
-        factors = constant_vector(1 / spread if spread else 0 for spread in self.deviations)
-        centred = F.zip_with("features", constant_vector(self.means), lambda x, mean: x - mean)
-        # Adding 0 turns the -0.0 of a constant feature into 0.0.
-        return rows.withColumn("features", F.zip_with(centred, factors, lambda x, by: x * by + 0))
+        scores = (
+            f"(features[{position}] - {mean!r}D) / {spread!r}D" if spread else "0D"
+            for position, (mean, spread) in enumerate(zip(self.means, self.deviations))
+        )
+        return rows.withColumn("features", F.expr(f"array({', '.join(scores)})"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimrisk.models import catalogue
 from claimrisk.models.base import Learner, TrainingSet, fit_all, training_set
 from claimrisk.models.composite import Standardized, oversampled_set
-from claimrisk.operators.metrics import metric_report
+from claimrisk.operators.metrics import PROVIDER_PRICES, Prices, metric_report
 from claimrisk.operators.sampling import TEST, TRAIN, holdout
 from claimrisk.plans.training_data import labelled_vectors
 from claimrisk.sources.literals import small_table
@@ -55,14 +55,43 @@ def _score_with_each(
     return reduce(DataFrame.union, scored)
 
 
-def ridge_logistic_scores(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Score providers with ridge logistic regression, unweighted and with two class weightings."""
+def _variant_scores(spark: SparkSession, tables: str, variants: Mapping[str, Learner]) -> DataFrame:
     rows = _split(spark, tables)
     with training_set(rows.where(TRAIN)) as training:
-        scored = _score_with_each(catalogue.RIDGE_VARIANTS, training, rows, "variant")
+        return _score_with_each(variants, training, rows, "variant")
+
+
+def ridge_logistic_scores(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Score providers with ridge logistic regression, unweighted and with two class weightings."""
+    scored = _variant_scores(spark, tables, catalogue.RIDGE_VARIANTS)
+    return _publish(scored, output_folder(spark, output, "scores"), ["variant"])
+
+
+def lasso_logistic_scores(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Score providers with lasso logistic regression, unweighted and tuned for recall."""
+    scored = _variant_scores(spark, tables, catalogue.LASSO_VARIANTS)
     return _publish(scored, output_folder(spark, output, "scores"), ["variant"])
 
 
+def compare_rebalancing(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    trees: int = 16,
+    max_depth: int = 6,
+    prices: Prices = PROVIDER_PRICES,
+) -> DataFrame:
+    """Train one forest under every remedy for the rare label, and compare test metrics and cost."""
+    forests = {
+        remedy: catalogue.rebalanced_forest(remedy, trees=trees, max_depth=max_depth)
+        for remedy in catalogue.REMEDIES
+    }
+    output = output_folder(spark, output, "scores")
+    scores = write_table(_variant_scores(spark, tables, forests), f"{output}/scores")
+    report = metric_report(scores.where(TEST), ["variant"], prices)
+    return write_table(report, f"{output}/test_report")
+
+
 def subsample_weighted_forest_scores(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:

@@ -16,6 +16,12 @@ def lasso_logistic_coefficients(spark: SparkSession, tables: str) -> DataFrame:
     return importance.ranked_coefficients(spark, fitted.model, FEATURES)
 
 
+def ridge_logistic_coefficients(spark: SparkSession, tables: str) -> DataFrame:
+    """Show in which direction and how strongly each feature moves the ridge model's score."""
+    fitted = catalogue.RIDGE.train(labelled_vectors(spark, tables))
+    return importance.ranked_coefficients(spark, fitted.model, FEATURES)
+
+
 def forest_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
     """Rank the features by their share of the final forest's impurity reduction."""
     forest = catalogue.FINAL_FOREST.train(labelled_vectors(spark, tables))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,7 @@ from claimrisk.plans.ingest import (
     require_rows,
     unpack_delivery,
 )
+from claimrisk.schema import CLAIM_KEY
 from claimrisk.session import configure
 from claimrisk.sources.files import Location
 from claimrisk.sources.sinks import (
@@ -98,18 +99,42 @@ def provider_features_staged(
     return prepare(spark, "features", [stage], f"{output}/features", allow_empty=True)
 
 
+def bundle_features(spark: SparkSession, folders: Mapping[str, str], output: str) -> DataFrame:
+    """From the four CSV folders of a bundle to ``<output>/features``, ready to be scored.
+
+    The validation report, the typed tables and the quarantine are written beside it.
+    """
+    require_apart(configure(spark), output, list(folders.values()))
+    dataset = load_bundle(spark, folders, output)
+    return write_csv(features.features_from_raw(dataset), f"{output}/features")
+
+
 def csv_bundle_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Validate and load the delivered CSV bundle, and build features that a model can score."""
-    output = output_folder(spark, output, "bundle-features")
-    dataset = load_bundle(spark, unpack_delivery(spark, tables, *BUNDLE_FOLDERS), output)
-    return write_csv(features.features_from_raw(dataset), f"{output}/features")
+    folders = unpack_delivery(spark, tables, *BUNDLE_FOLDERS)
+    return bundle_features(spark, folders, output_folder(spark, output, "bundle-features"))
+
+
+def _learn_physicians(claims: DataFrame, output: str | None) -> list[str]:
+    path = f"{output_folder(claims.sparkSession, output, 'physicians')}/physicians"
+    return features.physician_list(write_table(features.busiest_physicians(claims), path))
+
+
+def claim_indicators(
+    spark: SparkSession, tables: str, output: str | None = None, physicians: Sequence[str] = ()
+) -> DataFrame:
+    """Mark each usable claim for the busiest physicians, for none, and for unusual diagnoses.
+
+    Unless ``physicians`` is given, the ten busiest are learned and written to ``physicians``.
+    """
+    dataset = Warehouse(spark, tables).dataset
+    claims = dataset.usable(dataset.claims)
+    flags = features.indicator_columns(physicians or _learn_physicians(claims, output))
+    return claims.withColumns(flags).select(*CLAIM_KEY, "provider", *flags)
 
 
 def provider_physician_features(
-    spark: SparkSession,
-    tables: str,
-    output: str | None = None,
-    physicians: Sequence[str] | None = None,
+    spark: SparkSession, tables: str, output: str | None = None, physicians: Sequence[str] = ()
 ) -> DataFrame:
     """Count each provider's claims by the busiest physicians, by none, and with unusual diagnoses.
 
@@ -117,10 +142,7 @@ def provider_physician_features(
     """
     dataset = Warehouse(spark, tables).dataset
     claims = dataset.usable(dataset.claims)
-    if physicians is None:
-        path = f"{output_folder(spark, output, 'physician-features')}/physicians"
-        physicians = features.physician_list(write_table(features.busiest_physicians(claims), path))
-    return features.physician_features(claims, physicians)
+    return features.physician_features(claims, physicians or _learn_physicians(claims, output))
 
 
 def exploration_table(

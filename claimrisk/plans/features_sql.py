@@ -50,18 +50,17 @@ def clean_claims_sql(claims: str, patients: str = "beneficiaries", listed: str =
             ELSE deductibleamtpaid END AS deductibleamtpaid)
         FROM raw)
     SELECT inpatient, {CLAIM_FIELDS}, {_PATIENT_FIELDS},
+           (dod IS NOT NULL)::INT AS deceased,
+           {RENAL} AS renal,
+           ((gender = 2) IS TRUE)::INT AS gender_flag,
+           {NUM_CHRONIC} AS num_chronic,
            (clmadmitdiagnosiscode IS NOT NULL)::INT AS has_admit_code,
-           (list_count([{PROCEDURES}]) > 0)::INT AS has_procedure,
            list_count([{PROCEDURES}])::INT AS procedure_count,
            list_count([{DIAGNOSES}])::INT AS diagnosis_count,
            (inpatient * coalesce(dischargedt - admissiondt, 0))::INT AS treatment_days,
            (claimenddt - claimstartdt)::INT AS claim_days,
-           {AGE_AT_CLAIM} AS age,
-           (dod IS NOT NULL)::INT AS deceased,
-           {RENAL} AS renal,
-           ((gender = 2) IS TRUE)::INT AS gender_flag,
-           {NUM_CHRONIC} AS num_chronic,
-           {_FLAGS}, label, {DUPLICATE} AS duplicate
+           label, {DUPLICATE} AS duplicate, {AGE_AT_CLAIM} AS age,
+           (list_count([{PROCEDURES}]) > 0)::INT AS has_procedure, {_FLAGS}
     FROM imputed JOIN {patients} USING (beneid) JOIN {listed} USING (provider)
     """
 
@@ -96,10 +95,13 @@ DELIVERED_FEATURES_SQL = features_sql(
     )
 )
 
-_BY_PLACE = ", ".join(
-    f"count(*) FILTER (ranked[{place}] IN ({PHYSICIANS})) AS phy_{place}" for place in range(1, 11)
-)
-PHYSICIAN_FEATURES_SQL = f"""
+_INDICATORS = {
+    **{f"phy_{place}": f"ranked[{place}] IN ({PHYSICIANS})" for place in range(1, 11)},
+    "none_phy": f"coalesce({PHYSICIANS}) IS NULL",
+    "none_diagcode": f"coalesce({DIAGNOSES}) IS NULL",
+    "other_diagcode": f"NOT list_has_all({list(MAIN_DIAGNOSES)}, list_distinct([{DIAGNOSES}]))",
+}
+CLAIM_INDICATORS_SQL = f"""
 WITH named AS (
     SELECT physician, count(*) AS claims
     FROM (SELECT unnest(list_distinct([{PHYSICIANS}])) AS physician FROM {USABLE_CLAIMS})
@@ -107,12 +109,15 @@ WITH named AS (
 claims AS (
     SELECT *, (SELECT list(physician ORDER BY claims DESC, physician)[:10] FROM named) AS ranked
     FROM {USABLE_CLAIMS})
-SELECT provider, count(*) AS claim_count, {_BY_PLACE},
-       count(*) FILTER (coalesce({PHYSICIANS}) IS NULL) AS none_phy,
-       count(*) FILTER (coalesce({DIAGNOSES}) IS NULL) AS none_diagcode,
-       count(*) FILTER (NOT list_has_all({list(MAIN_DIAGNOSES)}, list_distinct([{DIAGNOSES}])))
-           AS other_diagcode
-FROM claims GROUP BY provider
+SELECT inpatient, claimid, provider,
+       {", ".join(f"(({test}) IS TRUE)::INT AS {name}" for name, test in _INDICATORS.items())}
+FROM claims
+"""
+
+PHYSICIAN_FEATURES_SQL = f"""
+SELECT provider, count(*) AS claim_count,
+       {", ".join(f"sum({name})::BIGINT AS {name}" for name in _INDICATORS)}
+FROM ({CLAIM_INDICATORS_SQL}) GROUP BY provider
 """
 
 EXPLORATION_TABLE_SQL = f"""

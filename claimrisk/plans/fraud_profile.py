@@ -16,6 +16,7 @@ from claimrisk.operators.features import features_from_raw, with_duplicate_count
 from claimrisk.operators.metrics import CASE_COST, CLAIM_COST
 from claimrisk.operators.ranking import quantile, value_positions, with_rank
 from claimrisk.schema import CLAIM_COLUMNS, DEDUCTIBLE, REIMBURSED
+from claimrisk.sources.scratch import materialize
 from claimrisk.sources.sinks import output_folder, write_table
 from claimrisk.sources.warehouse import Warehouse
 from claimrisk.vocabulary import FEATURES
@@ -50,7 +51,10 @@ def segment_fraud_share(spark: SparkSession, tables: str) -> DataFrame:
     )
     unflagged = F.expr("claims - flagged_claims")
     shares = profiling.with_group_totals(
-        counts, ["dimension"], flagged=F.sum("flagged_claims"), unflagged=F.sum(unflagged)
+        materialize(counts, "segments"),
+        ["dimension"],
+        flagged=F.sum("flagged_claims"),
+        unflagged=F.sum(unflagged),
     )
     return shares.select(
         *counts.columns,

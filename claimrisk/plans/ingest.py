@@ -15,7 +15,7 @@ from claimrisk.sources.delivery import Delivery, unpack
 from claimrisk.sources.files import Location
 from claimrisk.sources.literals import small_table
 from claimrisk.sources.scratch import materialize, scratch_path
-from claimrisk.sources.sinks import output_folder, write_table
+from claimrisk.sources.sinks import MANIFEST, output_folder, read_csv, write_table
 from claimrisk.sources.warehouse import RAW_TABLES, Warehouse
 
 
@@ -132,6 +132,16 @@ def load_dataset(
     return Dataset(stack_claims(inpatient, outpatient), *others)
 
 
+def read_any_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet, a CSV folder written by this library, or other CSV with inferred types."""
+    require_inputs(spark, [path], ["table"])
+    if _is_parquet(spark, path):
+        return spark.read.parquet(path)
+    if Location(spark, path).holds(MANIFEST):
+        return read_csv(spark, path)
+    return ingest.read_inferred(Delivery.from_paths(spark, {"table": path}), "table")
+
+
 def unpack_delivery(spark: SparkSession, tables: str, *folders: str) -> dict[str, str]:
     """Lay out folders of the archived ``delivery_lines`` as CSV files in scratch space."""
     lines = Warehouse(spark, tables).read("delivery_lines")

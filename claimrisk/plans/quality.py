@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.operators import profiling
-from claimrisk.schema import ADMIT_CODE, GROUP_CODE, OUTPATIENT, REIMBURSED
+from claimrisk.schema import ADMIT_CODE, CATEGORY_COLUMNS, GROUP_CODE, OUTPATIENT, REIMBURSED
 from claimrisk.sources.warehouse import Warehouse
 
 
@@ -57,6 +57,18 @@ def distinct_profile(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def category_values(spark: SparkSession, tables: str) -> DataFrame:
+    """List the values of the coded patient columns and the label, to catch unexpected spellings."""
+    warehouse = Warehouse(spark, tables)
+    counts = (
+        profiling.value_counts(warehouse.read(table), columns).selectExpr(
+            f"'{table}' AS table_name", "*"
+        )
+        for table, columns in CATEGORY_COLUMNS.items()
+    )
+    return reduce(DataFrame.union, counts)
+
+
 def join_coverage_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Show how many ids, claims and dollars find their patient and their provider."""
     warehouse = Warehouse(spark, tables)

@@ -1,7 +1,7 @@
 """The data-quality reports, stated in DuckDB SQL."""
 
 from claimrisk.plans.shared_sql import CLAIMS
-from claimrisk.schema import BENEFICIARIES, INPATIENT, OUTPATIENT, PROVIDERS
+from claimrisk.schema import BENEFICIARIES, CATEGORY_COLUMNS, INPATIENT, OUTPATIENT, PROVIDERS
 
 _SCHEMAS = {
     "inpatient_claims": INPATIENT,
@@ -41,6 +41,15 @@ DISTINCT_PROFILE_SQL = _WITH_CLAIMS + " UNION ALL ".join(
     for column in columns
 )
 
+CATEGORY_VALUES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, {column}::VARCHAR AS value,
+           count(*) AS row_count
+    FROM {table} GROUP BY {column}"""
+    for table, columns in CATEGORY_COLUMNS.items()
+    for column in columns
+)
+
 JOIN_COVERAGE_SQL = _WITH_CLAIMS + " UNION ALL ".join(
     f"""
     SELECT '{link}' AS link, '{status}' AS status, count(DISTINCT {link}) AS ids,

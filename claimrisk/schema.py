@@ -37,6 +37,16 @@ ANNUAL_AMOUNTS = (
     "opannualdeductibleamt",
 )
 
+# The columns that hold one of a few codes, by table.
+CATEGORY_COLUMNS = {
+    "beneficiaries": (
+        *("gender", "race", "state", "county", "renaldiseaseindicator"),
+        *COVER_MONTHS,
+        *CONDITIONS,
+    ),
+    "providers": ("potentialfraud",),
+}
+
 
 def _fields(data_type: T.DataType, *names: str) -> list[T.StructField]:
     return [T.StructField(name, data_type) for name in names]

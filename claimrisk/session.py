@@ -11,6 +11,9 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A clean claim has more columns than the default limit for generated code.
     "spark.sql.codegen.maxFields": "200",
+    # The JVM never compiles a longer method, and interpreting one is ten times slower than
+    # running the same operators unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Claims can arrive months late, so streaming state never expires and must live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,6 +23,8 @@ SQL_DEFAULTS = {
 
 _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Above 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a Python call site for every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,6 +13,7 @@ from claimrisk.functions.csv_text import header_names, split_fields
 from claimrisk.operators.joins import lookup
 from claimrisk.sources.files import Location
 from claimrisk.sources.literals import empty_table
+from claimrisk.sources.scratch import materialize
 from claimrisk.sources.sinks import replacing, writer
 
 _LINES_PER_PIECE = 500_000
@@ -66,7 +67,8 @@ class Delivery:
             F.min("line_no").alias("header_position"),
             F.lit(0).alias("offset"),
         )
-        return cls(lines.withColumnRenamed("line_no", "position"), blocks, _FILE)
+        positioned = lines.withColumnRenamed("line_no", "position")
+        return cls(positioned, materialize(blocks, "headers"), _FILE)
 
     @classmethod
     def from_text(cls, text: DataFrame) -> Delivery:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -74,13 +75,19 @@ class Location:
         self._system.mkdirs(destination.getParent())
         self._rename(self._path, destination)
 
-    def create_temporary_folder(self) -> None:
-        """Make a new folder here, which is removed again when the application ends."""
+    def create_temporary_folder(self) -> Callable[[], None]:
+        """Make a new folder here. It lasts until the returned function or the application ends it."""
         if self.exists():
             raise FileExistsError(self.path)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
+        def remove() -> None:
+            self._system.delete(self._path, True)
+            self._system.cancelDeleteOnExit(self._path)
+
+        return remove
+
     def _rename(self, source, target) -> None:
         if not self._system.rename(source, target):
             raise OSError(f"could not rename {source.toString()} to {target.toString()}")

@@ -9,6 +9,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,14 +49,31 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once, store them in scratch space and return the stored table."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
+def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once, store them in scratch space and return the stored table."""
+    return _stored(rows.sparkSession, rows, scratch_path(rows.sparkSession, purpose))
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a ``materialize`` whose tables last for the block only, as an endless stream needs.
+
+    They are read back through ``spark``. That also takes a micro-batch out of its stream's own
+    session, where adaptive execution, and with it the splitting of hot join keys, is off.
+    """
+    folder = scratch_path(spark, "batch")
+    remove = Location(spark, folder).create_temporary_folder()
+    try:
+        yield lambda rows: _stored(spark, rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        remove()
+
+
 def enable_checkpoints(spark: SparkSession) -> None:
     """Let MLlib cut its own lineage, also in a session that names no checkpoint folder."""
     if spark.sparkContext.getCheckpointDir() is None:

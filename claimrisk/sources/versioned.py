@@ -101,7 +101,8 @@ class KeyedTable:
             rows = reader.parquet(*(self._folder(generation, number) for number in numbers))
             if keys is None:
                 return rows
-            return rows.join(keys, [name for name in self.key if name in keys.columns], "left_semi")
+            shared = [name for name in self.key if name in keys.columns]
+            return rows.join(keys.select(shared).distinct(), shared, "left_semi")
 
         rows = load([generation])
         if later:

@@ -15,10 +15,11 @@ from claimrisk.schema import INPATIENT, REIMBURSED
 from claimrisk.sources.delivery import Delivery, text_lines, unpack, unpacked_folders
 from claimrisk.sources.files import Location
 from claimrisk.sources.literals import empty_table
+from claimrisk.sources.scratch import short_lived_tables
 from claimrisk.sources.sinks import SUCCESS_MARKER, output_folder
 from claimrisk.sources.versioned import AppendOnlyTable
 from claimrisk.sources.warehouse import Warehouse
-from claimrisk.streaming.runner import FILES_PER_BATCH, StreamJob, file_source, settled
+from claimrisk.streaming.runner import FILES_PER_BATCH, StreamJob, file_source
 
 _QUARANTINE = "folder string, file_name string, line_no bigint, line_text string, reason string"
 _LEDGER = (
@@ -27,6 +28,15 @@ _LEDGER = (
 )
 
 
+def _ledger_entries(records: DataFrame) -> DataFrame:
+    return records.groupBy("folder", "file_name").agg(
+        F.expr("count(*) AS data_lines"),
+        F.expr("count(reason) AS rejected_lines"),
+        F.expr("count_if(reason IS NULL) AS loaded_lines"),
+        F.expr(f"coalesce(sum({REIMBURSED}) FILTER (WHERE reason IS NULL), 0) AS reimbursed"),
+    )
+
+
 def landing_job(
     spark: SparkSession,
     paths: Mapping[str, str],
@@ -43,19 +53,14 @@ def landing_job(
     ledger = AppendOnlyTable(spark, f"{output}/ledger", _LEDGER)
 
     def on_batch(text: DataFrame, number: int) -> None:
-        records = settled(spark, ingest.typed_claims(Delivery.from_text(text)))
-        entries = records.groupBy("folder", "file_name").agg(
-            F.expr("count(*) AS data_lines"),
-            F.expr("count(reason) AS rejected_lines"),
-            F.expr("count_if(reason IS NULL) AS loaded_lines"),
-            F.expr(f"coalesce(sum({REIMBURSED}) FILTER (WHERE reason IS NULL), 0) AS reimbursed"),
-        )
-        run_concurrently(
-            spark,
-            lambda: claims.append(number, ingest.accepted(records, claims.schema.names)),
-            lambda: quarantine.append(number, ingest.rejected(records)),
-            lambda: ledger.append(number, entries),
-        )
+        with short_lived_tables(spark) as store:
+            records = store(ingest.typed_claims(Delivery.from_text(text)))
+            run_concurrently(
+                spark,
+                lambda: claims.append(number, ingest.accepted(records, claims.schema.names)),
+                lambda: quarantine.append(number, ingest.rejected(records)),
+                lambda: ledger.append(number, _ledger_entries(records)),
+            )
 
     def result() -> DataFrame:
         # The pieces of one long file can arrive in different batches.

@@ -11,11 +11,11 @@ from claimrisk.functions.slots import filled_count
 from claimrisk.operators.codes import watch_list, watch_list_hits
 from claimrisk.schema import DIAGNOSIS_SLOTS, PROCEDURE_SLOTS
 from claimrisk.sources.files import Location
-from claimrisk.sources.scratch import materialize
+from claimrisk.sources.scratch import short_lived_tables
 from claimrisk.sources.sinks import SUCCESS_MARKER, output_folder, write_table
 from claimrisk.sources.versioned import AppendOnlyTable
 from claimrisk.sources.warehouse import Warehouse
-from claimrisk.streaming.runner import StreamJob, settled, table_stream
+from claimrisk.streaming.runner import StreamJob, table_stream
 
 _ENRICHED = (
     "feed_id bigint, claimid string, beneid string, provider string, status string, label int,"
@@ -49,12 +49,11 @@ def enrichment_job(
     )
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        joined = settled(spark, batch).join(patients, "beneid", "left")
-        joined = joined.join(providers, "provider", "left")
-        enriched = joined.withColumns({"status": status, "age": dates.age_at_claim()})
-        enriched = materialize(enriched, "enriched")
-        accepted.append(number, enriched.where("status = 'accepted'"))
-        quarantine.append(number, enriched.where("status != 'accepted'"))
+        with short_lived_tables(spark) as store:
+            known = store(batch).join(patients, "beneid", "left").join(providers, "provider", "left")
+            enriched = store(known.withColumns({"status": status, "age": dates.age_at_claim()}))
+            accepted.append(number, enriched.where("status = 'accepted'"))
+            quarantine.append(number, enriched.where("status != 'accepted'"))
 
     def result() -> DataFrame:
         return accepted.read().union(quarantine.read())
@@ -69,7 +68,8 @@ def alert_job(feed: DataFrame, watched: DataFrame, output: str) -> StreamJob:
     key = ["feed_id", "claimid", "provider"]
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        alerts.append(number, watch_list_hits(settled(spark, batch), watched, key))
+        with short_lived_tables(spark) as store:
+            alerts.append(number, watch_list_hits(store(batch), watched, key))
 
     messages = feed.select(*key, *DIAGNOSIS_SLOTS).dropDuplicates(["feed_id"])
     return StreamJob(messages, on_batch, output, alerts.read)

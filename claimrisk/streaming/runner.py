@@ -16,7 +16,6 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from claimrisk.schema import TABLES
 from claimrisk.session import configure
 from claimrisk.sources.files import Location
-from claimrisk.sources.scratch import scratch_path
 from claimrisk.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 10_000
@@ -40,16 +39,6 @@ def table_stream(
     return file_source(warehouse.spark, files_per_batch).schema(TABLES[table]).parquet(path)
 
 
-def settled(spark: SparkSession, batch: DataFrame) -> DataFrame:
-    """Run a micro-batch once, and return its rows as a stored table of the job's own session.
-
-    A stateful stream's session has adaptive execution off, which joins with hot keys need.
-    """
-    path = scratch_path(spark, "batch")
-    batch.write.parquet(path)
-    return spark.read.schema(batch.schema).parquet(path)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, what to do with the rows that each batch adds or changes, and the result so far."""

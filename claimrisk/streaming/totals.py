@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from claimrisk.concurrency import run_concurrently
 from claimrisk.operators.feed import fed_claims, latest_versions
 from claimrisk.schema import CLAIM_KEY, REIMBURSED
-from claimrisk.sources.scratch import materialize
+from claimrisk.sources.scratch import short_lived_tables
 from claimrisk.sources.sinks import output_folder
 from claimrisk.sources.versioned import KeyedTable
 from claimrisk.sources.warehouse import Warehouse
-from claimrisk.streaming.runner import StreamJob, settled, table_stream
+from claimrisk.streaming.runner import StreamJob, table_stream
 
 # Decimal sums can be taken back without leaving rounding errors that depend on batch boundaries.
 _MONEY = "decimal(38, 12)"
@@ -45,21 +45,22 @@ class _RunningTotals:
 
     def update(self, latest: DataFrame, number: int) -> None:
         """Apply one batch. Tables are read as they were before it, so a replay does the same."""
-        latest = settled(self._spark, latest)
-        replaced = self._claims.read(before=number, keys=latest)
-        moves = latest.selectExpr("*", "1 AS sign").union(replaced.selectExpr("*", "-1"))
-        links = materialize(self._changed_links(moves, number), "links")
-        totals = materialize(self._changed_totals(moves, links, number), "totals")
 
         def commit(table: KeyedTable, rows: DataFrame, count: str) -> None:
             table.commit(number, rows.where(f"{count} > 0"), rows.where(f"{count} = 0"))
 
-        run_concurrently(
-            self._spark,
-            lambda: self._claims.commit(number, latest),
-            lambda: commit(self._links, links, "claims"),
-            lambda: commit(self._totals, totals, "claim_count"),
-        )
+        with short_lived_tables(self._spark) as store:
+            latest = store(latest)
+            replaced = self._claims.read(before=number, keys=latest)
+            moves = latest.selectExpr("*", "1 AS sign").union(replaced.selectExpr("*", "-1"))
+            links = store(self._changed_links(moves, number))
+            totals = store(self._changed_totals(moves, links, number))
+            run_concurrently(
+                self._spark,
+                lambda: self._claims.commit(number, latest),
+                lambda: commit(self._links, links, "claims"),
+                lambda: commit(self._totals, totals, "claim_count"),
+            )
 
     def _changed_links(self, moves: DataFrame, number: int) -> DataFrame:
         """The moved links with their ``claims`` now and their ``earlier`` claims."""
@@ -71,7 +72,7 @@ class _RunningTotals:
             "sign AS claims",
             "0 AS earlier",
         )
-        known = self._links.read(before=number, keys=changes.select(*_LINK).distinct())
+        known = self._links.read(before=number, keys=changes)
         return _summed(changes.unionByName(known.selectExpr("*", "claims AS earlier")), _LINK)
 
     def _changed_totals(self, moves: DataFrame, links: DataFrame, number: int) -> DataFrame:
@@ -88,7 +89,7 @@ class _RunningTotals:
             f"if(network = 'patient', {gained}, 0) AS patient_connections",
             f"if(network = 'physician', {gained}, 0) AS attphys_connections",
         )
-        rows = self._totals.read(before=number, keys=links.select("provider").distinct())
+        rows = self._totals.read(before=number, keys=links)
         for changes in (from_claims, from_links):
             rows = rows.unionByName(changes, allowMissingColumns=True)
         return _summed(rows, ["provider"])

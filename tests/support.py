@@ -27,7 +27,8 @@ def run_sql(sql: str, tables: str) -> pa.Table:
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Sorted by the exact columns first, so that rounding cannot change the order."""
     names = sorted(table.column_names, key=lambda name: pa.types.is_floating(table[name].type))
-    ordered = table.sort_by([(name, "ascending") for name in names])
+    flat = [name for name in names if not pa.types.is_nested(table[name].type)]
+    ordered = table.sort_by([(name, "ascending") for name in flat])
     return list(zip(*(column.to_pylist() for column in ordered.columns)))
 
 

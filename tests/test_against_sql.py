@@ -2,7 +2,7 @@
 
 import pytest
 
-from claimrisk.errors import InputError
+from claimrisk.concurrency import map_concurrently
 from claimrisk.plans import (
     codes,
     codes_sql,
@@ -37,12 +37,14 @@ SQL_OF_JOB = {
     features.exploration_table: features_sql.EXPLORATION_TABLE_SQL,
     features.provider_physician_features: features_sql.PHYSICIAN_FEATURES_SQL,
     features.claims_preprocess: features_sql.CLEAN_CLAIMS_SQL,
+    features.claim_indicators: features_sql.CLAIM_INDICATORS_SQL,
     ingest.csv_bundle_validation: ingest_sql.FILE_VALIDATION_SQL,
     ingest.csv_claims_ingest: ingest_sql.DELIVERED_CLAIMS_SQL,
     ingest.csv_beneficiaries_ingest: ingest_sql.DELIVERED_BENEFICIARIES_SQL,
     ingest.csv_inferred_schema: ingest_sql.INFERRED_TYPES_SQL,
     quality.null_profile: quality_sql.NULL_PROFILE_SQL,
     quality.distinct_profile: quality_sql.DISTINCT_PROFILE_SQL,
+    quality.category_values: quality_sql.CATEGORY_VALUES_SQL,
     quality.join_coverage_audit: quality_sql.JOIN_COVERAGE_SQL,
     utilization.deductible_distribution: utilization_sql.DEDUCTIBLE_DISTRIBUTION_SQL,
     utilization.claims_by_calendar: utilization_sql.CLAIMS_BY_CALENDAR_SQL,
@@ -98,25 +100,18 @@ SQL_OF_JOB = {
     totals.stream_provider_totals: results_sql.PROVIDER_TOTALS_SQL,
 }
 
-every_job = pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
 
+@pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
+def test_sample_awkward_and_empty_tables(spark, small_tables, awkward_tables, empty_tables, job):
+    def compare(tables: str) -> None:
+        expected = run_sql(SQL_OF_JOB[job], tables)
+        assert len(expected) > 0 or tables == empty_tables
+        try:
+            assert_same_rows(job(spark, tables), expected)
+        except AssertionError as error:
+            error.add_note(f"on the tables in {tables}")
+            raise
 
-@every_job
-def test_sample_tables(spark, small_tables, job):
-    assert_same_rows(job(spark, small_tables), run_sql(SQL_OF_JOB[job], small_tables))
-
-
-@every_job
-def test_awkward_tables(spark, awkward_tables, job):
-    expected = run_sql(SQL_OF_JOB[job], awkward_tables)
-    assert len(expected) > 0
-    assert_same_rows(job(spark, awkward_tables), expected)
-
-
-@every_job
-def test_empty_tables(spark, empty_tables, job):
-    if job is features.csv_bundle_features:
-        with pytest.raises(InputError, match="unusable"):
-            job(spark, empty_tables)
-    else:
-        assert_same_rows(job(spark, empty_tables), run_sql(SQL_OF_JOB[job], empty_tables))
+    # An empty bundle is refused, which the ingest tests cover.
+    empty = [] if job is features.csv_bundle_features else [empty_tables]
+    map_concurrently(spark, compare, [small_tables, awkward_tables, *empty])

@@ -32,7 +32,7 @@ from claimrisk.operators.metrics import predict
 PENALTIES = ("ridge", "lasso")
 
 _MAX_PASSES = 200
-_TOLERANCE = 1e-8
+_TOLERANCE = 1e-10
 # Bounds the sums that are collected in a pass.
 _MODELS_PER_PASS = 64
 _MERGE_TASKS = 32

@@ -29,9 +29,8 @@ from claimrisk.sources.scratch import materialize
 # therefore kept large enough that a tree has about this many at most. Every row is still used.
 MAX_LEAVES = 10_000
 
-
-def _rows_per_leaf(training: TrainingSet, max_leaves: int) -> int:
-    return math.ceil(training.count / max_leaves)
+# MLlib counts a row once however often it was drawn; a bootstrap sample holds this share of them.
+_BOOTSTRAP_SHARE = 1 - 1 / math.e
 
 
 @dataclass(frozen=True)
@@ -51,7 +50,7 @@ class Forest(Learner):
             impurity=self.criterion,
             maxDepth=self.max_depth,
             featureSubsetStrategy="sqrt",
-            minInstancesPerNode=_rows_per_leaf(training, self.max_leaves),
+            minInstancesPerNode=math.ceil(_BOOTSTRAP_SHARE * training.count / self.max_leaves),
             seed=self.seed,
         )
         weight = class_weight(resolve_weights(self.class_weights, training.sizes))
@@ -83,9 +82,11 @@ class RebalancedForest(Learner):
             raise InputError("undersampling needs training rows of both labels")
         copies = materialize(drawn.groupBy("bag", "provider", "label").count(), "bags")
 
-        sizes = [{0: 0, 1: 0} for _ in range(self.trees)]
-        for bag, label, size in copies.groupBy("bag", "label").sum("count").collect():
+        sizes, members = [{0: 0, 1: 0} for _ in range(self.trees)], [0] * self.trees
+        classes = copies.groupBy("bag", "label").agg(F.sum("count"), F.count("*"))
+        for bag, label, size, distinct in classes.collect():
             sizes[bag][label] = size
+            members[bag] += distinct
 
         # A row is held once, with its number of copies in each bag, which acts as its weight.
         by_bag = F.map_from_entries(F.collect_list(F.struct("bag", "count"))).alias("copies")
@@ -99,7 +100,7 @@ class RebalancedForest(Learner):
                     impurity=self.criterion,
                     maxDepth=self.max_depth,
                     featureSubsetStrategy="sqrt",
-                    minInstancesPerNode=_rows_per_leaf(training, self.max_leaves),
+                    minInstancesPerNode=math.ceil(members[bag] / self.max_leaves),
                     seed=self.seed + bag,
                 )
                 times = F.expr(f"try_element_at(copies, {bag})")
@@ -136,7 +137,7 @@ class Boosting(Learner):
             stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
             minWeightFractionPerNode=leaf_share if can_split else 0.0,
-            minInstancesPerNode=_rows_per_leaf(training, self.max_leaves),
+            minInstancesPerNode=math.ceil(self.row_share * training.count / self.max_leaves),
             seed=self.seed,
         )
         return MllibModel([fit_estimator(estimator, training.rows, class_weight(weights))])

@@ -119,8 +119,8 @@ def _linked_pairs(staff: DataFrame, tile_size: int) -> DataFrame:
 
 def provider_overlaps(claims: DataFrame, tile_size: int = 1000) -> DataFrame:
     """Providers with an attending physician in common, and how far staff and patients overlap."""
-    links = _links(claims).select("provider", "network", "neighbour").dropna().distinct()
-    links = materialize(links, "links")
+    named = _links(claims).where("neighbour IS NOT NULL")
+    links = materialize(named.select("provider", "network", "neighbour").distinct(), "links")
     staff = links.where("network = 'physician'").selectExpr("provider", "neighbour AS physician")
     patients = links.where("network = 'patient'").selectExpr("provider", "neighbour AS beneid")
     sizes = links.groupBy("provider").agg(

@@ -19,7 +19,8 @@ _MODEL = ["model_name"]
 def _predictions(warehouse: Warehouse, *keep: str) -> DataFrame:
     """Each model's score and prediction for each provider it scored, once."""
     scores = warehouse.read("screening_scores").select("provider", *_MODEL, "score", *keep)
-    return metrics.predict(scores.dropna().distinct())
+    filled = " AND ".join(f"{name} IS NOT NULL" for name in ("score", *keep))
+    return metrics.predict(scores.where(filled).distinct())
 
 
 def _judged(spark: SparkSession, tables: str, *keep: str) -> DataFrame:

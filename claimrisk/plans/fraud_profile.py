@@ -45,7 +45,7 @@ def segment_fraud_share(spark: SparkSession, tables: str) -> DataFrame:
     counts = (
         claims.join(warehouse.beneficiaries, "beneid")
         .unpivot("label", ["inpatient", "state", "county", "race"], "dimension", "segment")
-        .dropna(subset="segment")
+        .where("segment IS NOT NULL")
         .groupBy("dimension", "segment")
         .agg(F.count("*").alias("claims"), F.sum("label").alias("flagged_claims"))
     )
@@ -125,7 +125,7 @@ def approx_claim_quartiles(spark: SparkSession, tables: str) -> DataFrame:
     warehouse = Warehouse(spark, tables)
     quartiles = F.percentile_approx(REIMBURSED, [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
     return (
-        warehouse.claims.dropna(subset=REIMBURSED)
+        warehouse.claims.where(f"{REIMBURSED} IS NOT NULL")
         .join(warehouse.labelled, "provider")
         .groupBy("inpatient", "label")
         .agg(

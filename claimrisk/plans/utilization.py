@@ -17,7 +17,7 @@ def deductible_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """List each setting's deductible amounts by frequency, and mark the commonest."""
     counts = (
         Warehouse(spark, tables)
-        .claims.dropna(subset=DEDUCTIBLE)
+        .claims.where(f"{DEDUCTIBLE} IS NOT NULL")
         .groupBy("inpatient", DEDUCTIBLE)
         .agg(F.count("*").alias("claims"))
     )
@@ -33,7 +33,7 @@ def deductible_distribution(spark: SparkSession, tables: str) -> DataFrame:
 
 def claims_by_calendar(spark: SparkSession, tables: str) -> DataFrame:
     """Count claims by setting and by the month and weekday on which they start."""
-    claims = Warehouse(spark, tables).claims.dropna(subset="claimstartdt")
+    claims = Warehouse(spark, tables).claims.where("claimstartdt IS NOT NULL")
     # Names are formatted for one day of each of the 168 groups, not for every claim.
     counts = claims.groupBy("inpatient", F.month("claimstartdt"), F.weekday("claimstartdt")).agg(
         dates.month_name(F.min("claimstartdt")).alias("month_name"),
@@ -79,7 +79,7 @@ def claims_by_age(spark: SparkSession, tables: str) -> DataFrame:
     """Rank patient ages by claim volume, with their head count and chronic burden."""
     ages = (
         _patient_summary(Warehouse(spark, tables), "left")
-        .dropna(subset="age")
+        .where("age IS NOT NULL")
         .groupBy("age")
         .agg(
             F.count("*").alias("patients"),
@@ -112,7 +112,7 @@ def shared_entities(spark: SparkSession, tables: str) -> DataFrame:
         " AS (entity_type, entity_id)",
     )
     return (
-        entities.dropna(subset="entity_id")
+        entities.where("entity_id IS NOT NULL")
         .groupBy("entity_type", "entity_id")
         .agg(
             F.expr("count_if(inpatient = 1) AS inpatient_count"),

@@ -32,7 +32,7 @@ def latest_claims_job(feed: DataFrame, output: str) -> StreamJob:
 def weekly_volume_job(feed: DataFrame, output: str) -> StreamJob:
     """Keep messages, claims and the longest delay per provider and service week in ``weeks``."""
     week = ["provider", "week_start"]
-    dated = feed.dropna(subset="claimstartdt").select(
+    dated = feed.where("claimstartdt IS NOT NULL").select(
         *("feed_id", "is_inpatient", "claimid", "provider"),
         dates.week_start("claimstartdt").alias("week_start"),
         F.datediff(dates.utc_date("received_at"), "claimstartdt").alias("delay"),

@@ -51,6 +51,8 @@ class Forest(Learner):
             maxDepth=self.max_depth,
             featureSubsetStrategy="sqrt",
             minInstancesPerNode=math.ceil(_BOOTSTRAP_SHARE * training.count / self.max_leaves),
+            # Otherwise all trees grown so far are sent to every task at every level.
+            cacheNodeIds=True,
             seed=self.seed,
         )
         weight = class_weight(resolve_weights(self.class_weights, training.sizes))

@@ -25,7 +25,9 @@ _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Above 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Recording a Python call site for every column makes wide plans several times slower to build.
+    # One job generates more classes than the default cache holds, and many jobs share them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any dependence on the time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",

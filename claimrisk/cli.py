@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -51,12 +52,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return features.prepare(spark, options.mode, options.inputs, options.output, options.feature_set)
+    return features.prepare(
+        spark, options.mode, options.inputs, options.output, options.feature_set
+    )
 
 
 def _bundle(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     require_inputs(spark, options.inputs, BUNDLE_FOLDERS)
-    return features.bundle_features(spark, dict(zip(BUNDLE_FOLDERS, options.inputs)), options.output)
+    folders = dict(zip(BUNDLE_FOLDERS, options.inputs))
+    return features.bundle_features(spark, folders, options.output)
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
@@ -135,6 +139,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, job in all_jobs().items():
             print(f"{name:34}{summary(job)}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("claimrisk").setLevel(logging.INFO)
     try:
         result = options.action(build_session(), options)
     except InputError as error:

@@ -44,7 +44,7 @@ def squared_norms(matrix: np.ndarray) -> np.ndarray:
 
 
 def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances by one matrix product; the error grows with the vectors' norms."""
+    """Squared Euclidean distances by one matrix product; the error grows with the norms."""
     distances = rows @ (-2 * others.T)
     distances += squared_norms(rows)[:, None]
     distances += squared_norms(others)

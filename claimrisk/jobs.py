@@ -1,4 +1,4 @@
-"""The catalogue of runnable jobs: every public function of a job module that takes a table folder."""
+"""The catalogue of jobs: the public functions that need only a session and a table folder."""
 
 from __future__ import annotations
 

@@ -135,7 +135,8 @@ def oversampled_set(
 ) -> Iterator[TrainingSet]:
     """The training set, balanced with synthetic minority rows made from its own rows."""
     synthetic = synthetic_minority(training.rows, neighbours, seed, training.sizes)
-    with training_set(materialize(balanced_table(training.rows, synthetic), "balanced")) as balanced:
+    rows = materialize(balanced_table(training.rows, synthetic), "balanced")
+    with training_set(rows) as balanced:
         yield balanced
 
 
@@ -161,7 +162,8 @@ class VotingModel(Model):
 
     def score(self, rows: DataFrame) -> DataFrame:
         for name, member in zip(self.names, self.members):
-            rows = member.score(rows).select(*rows.columns, F.col("prediction").alias(f"{name}_vote"))
+            vote = F.col("prediction").alias(f"{name}_vote")
+            rows = member.score(rows).select(*rows.columns, vote)
         share = sum(F.col(f"{name}_vote") for name in self.names) / len(self.names)
         return rows.withColumns({"score": share, "prediction": (share > 0.5).cast("int")})
 

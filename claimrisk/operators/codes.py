@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.functions.ratios import percent
-from claimrisk.functions.recode import or_zero
 from claimrisk.functions.slots import distinct_codes
 from claimrisk.operators.joins import BROADCAST_BYTES, fits_broadcast, lookup
 from claimrisk.operators.ranking import top_rows
@@ -30,7 +29,7 @@ SLOTS_OF_KIND = {
 
 
 def occurrences(claims: DataFrame, kinds: Sequence[str], *keep: str) -> DataFrame:
-    """One row per filled slot: its ``kind``, its ``slot`` number from 1 and its ``code`` as text."""
+    """One row per filled slot: its ``kind``, ``slot`` number from 1 and ``code`` as text."""
     slots = [
         (kind, number, column)
         for kind in kinds

@@ -46,7 +46,8 @@ def one_off_counts(signed: DataFrame) -> DataFrame:
 
 def duplicate_groups(claims: DataFrame) -> DataFrame:
     """One row per repeated signature with the claims, providers, patients and dollars behind it."""
-    codes = F.struct(*DIAGNOSIS_SLOTS, *PROCEDURE_SLOTS, present(ADMIT_CODE).alias("has_admit_code"))
+    admitted = present(ADMIT_CODE).alias("has_admit_code")
+    codes = F.struct(*DIAGNOSIS_SLOTS, *PROCEDURE_SLOTS, admitted)
     signed = claims.withColumn("signature", code_signature())
     repeated = (
         signed.groupBy(F.xxhash64("signature"), "signature")

@@ -1,8 +1,9 @@
-"""Iterative analyses of the claim networks. Every step is stored, so plans never grow."""
+"""Iterative analyses of the claim networks. Each step is stored before the next begins."""
 
 from __future__ import annotations
 
 import itertools
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from claimrisk.operators.joins import lookup
 from claimrisk.operators.network import attending_staff, shared_staff
 from claimrisk.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("child").agg(F.min("parent").alias("lowest"))
@@ -48,9 +51,10 @@ def provider_components(claims: DataFrame) -> DataFrame:
     hubs = staff.groupBy("physician").agg(F.min("provider").alias("parent"))
     links = lookup(staff, hubs, "physician").selectExpr("provider AS child", "parent")
     links = materialize(links.where("child != parent").distinct(), "component-links")
-    while True:
+    for step in itertools.count(1):
         links = materialize(_towards_stars(links), "component-links")
         if _are_stars(links):
+            logger.info("components settled after %d steps", step)
             break
     roots = links.withColumnRenamed("child", "provider")
     providers = claims.select("provider").distinct()
@@ -84,6 +88,7 @@ def hops_from(claims: DataFrame, sources: DataFrame) -> DataFrame:
         )
         reached = materialize(reached, "hop")
         if reached.isEmpty():
+            logger.info("the farthest provider is %d hops from a source", hops - 1)
             break
         levels.append(reached)
     return providers.join(reduce(DataFrame.unionByName, levels), "provider", "left")
@@ -133,6 +138,7 @@ def provider_centrality(
     for step in itertools.count():
         ranks = materialize(_spread_once(edges, ranks, damping), "centrality")
         if ranks.where(F.abs(change) > tolerance * F.col("floor")).isEmpty():
+            logger.info("centrality settled after %d steps", step + 1)
             return ranks.selectExpr("provider", "claims", "next_value AS centrality")
         move = F.col("value") + stride * change - F.col("previous")
         ranks = ranks.withColumns(

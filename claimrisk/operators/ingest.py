@@ -60,7 +60,9 @@ def file_report(
     )
 
 
-def folders_without_data(report: DataFrame, folders: Sequence[str] = ESSENTIAL_FOLDERS) -> list[str]:
+def folders_without_data(
+    report: DataFrame, folders: Sequence[str] = ESSENTIAL_FOLDERS
+) -> list[str]:
     """Which of the folders are absent from a ``file_report`` or have no data line."""
     filled = report.where(F.col("folder").isin(*folders) & (F.col("data_lines") > 0))
     found = filled.agg(F.collect_set("folder")).first()[0]
@@ -113,7 +115,8 @@ def reject_repeats(records: DataFrame, key: Sequence[str]) -> DataFrame:
         .where("copies > 1")
     )
     reason = F.coalesce("reason", F.when(place > F.col("first_place"), "repeated_key"))
-    return lookup(records, repeated, key, "left").withColumn("reason", reason).select(records.columns)
+    marked = lookup(records, repeated, key, "left").withColumn("reason", reason)
+    return marked.select(records.columns)
 
 
 def accepted(records: DataFrame, columns: Sequence[str]) -> DataFrame:

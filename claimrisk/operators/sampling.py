@@ -43,7 +43,7 @@ def holdout(
     name: str = "subset",
     key: str = KEY,
 ) -> DataFrame:
-    """Mark ``test_share`` of the rows, or of each label, rounded up, ``test``; the rest ``train``."""
+    """Mark ``test_share`` of all rows or of each label, rounded up, as test; the rest as train."""
     if not 0 <= test_share <= 1:
         raise InputError(f"the test share must lie from 0 to 1, not {test_share}")
     share = Fraction(test_share).limit_denominator(1_000_000)

@@ -21,10 +21,11 @@ from claimrisk.plans.training_data import labelled_vectors
 from claimrisk.sources.literals import small_table
 from claimrisk.sources.scratch import materialize
 from claimrisk.sources.sinks import output_folder, write_table
+from claimrisk.sources.warehouse import Warehouse
 
 
 def _split(spark: SparkSession, tables: str) -> DataFrame:
-    return materialize(holdout(labelled_vectors(spark, tables)), "split")
+    return materialize(holdout(labelled_vectors(Warehouse(spark, tables))), "split")
 
 
 def _publish(scored: DataFrame, output: str, by: Sequence[str] = ()) -> DataFrame:
@@ -140,7 +141,7 @@ def voting_ensemble(spark: SparkSession, tables: str, output: str | None = None)
 def oversampled_model_scores(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Train three models on rows balanced with synthetic providers; also writes ``class_counts``."""
+    """Train three models on rows balanced with synthetic providers, and write ``class_counts``."""
     output = output_folder(spark, output, "scores")
     rows = _split(spark, tables)
     with training_set(rows.where(TRAIN)) as real:

@@ -22,7 +22,8 @@ def _occurrences(*kinds: str) -> str:
 
 
 FREQUENT_GROUP_AND_ADMIT_CODES_SQL = f"""
-SELECT kind, code, count(*) AS claims, 100 * count(*) / sum(count(*)) OVER (PARTITION BY kind) AS pct
+SELECT kind, code, count(*) AS claims,
+       100 * count(*) / sum(count(*)) OVER (PARTITION BY kind) AS pct
 FROM (
     SELECT 'group' AS kind, diagnosisgroupcode AS code FROM inpatient_claims
     UNION ALL

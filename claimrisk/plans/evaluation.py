@@ -54,11 +54,12 @@ def model_scorecard(
     counts = materialize(_counts(spark, tables), "confusion-counts")
     costs = {"provider": provider_prices.total(), "claim": claim_prices.total()}
     base = counts.where(F.col("model_name") == baseline)
+    savings = {name: base.select(cost).scalar() - cost for name, cost in costs.items()}
     return metrics.with_metrics(counts).select(
         *counts.columns,
         *("accuracy", "precision", "recall", "f_half", "f1", "f2", "balanced_accuracy"),
         *(cost.alias(f"{name}_cost") for name, cost in costs.items()),
-        *((base.select(cost).scalar() - cost).alias(f"{name}_saving") for name, cost in costs.items()),
+        *(saving.alias(f"{name}_saving") for name, saving in savings.items()),
     )
 
 

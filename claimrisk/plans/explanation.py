@@ -7,24 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from claimrisk.models import catalogue, importance
 from claimrisk.models.base import fit_all, training_set
 from claimrisk.plans.training_data import labelled_vectors
+from claimrisk.sources.warehouse import Warehouse
 from claimrisk.vocabulary import FEATURES
 
 
 def lasso_logistic_coefficients(spark: SparkSession, tables: str) -> DataFrame:
     """Select and rank fraud predictors by their lasso coefficients on the z-score scale."""
-    fitted = catalogue.LASSO.train(labelled_vectors(spark, tables))
+    fitted = catalogue.LASSO.train(labelled_vectors(Warehouse(spark, tables)))
     return importance.ranked_coefficients(spark, fitted.model, FEATURES)
 
 
 def ridge_logistic_coefficients(spark: SparkSession, tables: str) -> DataFrame:
     """Show in which direction and how strongly each feature moves the ridge model's score."""
-    fitted = catalogue.RIDGE.train(labelled_vectors(spark, tables))
+    fitted = catalogue.RIDGE.train(labelled_vectors(Warehouse(spark, tables)))
     return importance.ranked_coefficients(spark, fitted.model, FEATURES)
 
 
 def forest_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
     """Rank the features by their share of the final forest's impurity reduction."""
-    forest = catalogue.FINAL_FOREST.train(labelled_vectors(spark, tables))
+    forest = catalogue.FINAL_FOREST.train(labelled_vectors(Warehouse(spark, tables)))
     return importance.ranked_importances(spark, forest, FEATURES)
 
 
@@ -35,7 +36,7 @@ def compare_importances(spark: SparkSession, tables: str) -> DataFrame:
         "forest": catalogue.FINAL_FOREST,
         "logistic": catalogue.RIDGE,
     }
-    with training_set(labelled_vectors(spark, tables)) as training:
+    with training_set(labelled_vectors(Warehouse(spark, tables))) as training:
         fits = fit_all(list(learners.values()), training)
     models = {name: fit.model for name, fit in zip(learners, fits)}
     return importance.aligned_importances(spark, models, FEATURES)

@@ -19,7 +19,6 @@ from claimrisk.plans.ingest import (
 )
 from claimrisk.schema import CLAIM_KEY
 from claimrisk.session import configure
-from claimrisk.sources.files import Location
 from claimrisk.sources.sinks import (
     csv_stage,
     output_folder,
@@ -78,6 +77,13 @@ def provider_features(
     return prepare(spark, "both", inputs, output, feature_set, allow_empty=True)
 
 
+def physician_feature_set(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Build the 44 provider features that have physicians in place of procedures and states."""
+    return provider_features(spark, tables, output, feature_set="physicians")
+
+
 def provider_features_staged(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
@@ -90,12 +96,8 @@ def provider_features_staged(
     inputs = warehouse.raw_paths[:3]
     require_inputs(spark, inputs, RAW_TABLES[:3])
     stage = f"{output}/clean_claims"
-    csv_stage(
-        spark,
-        stage,
-        [Location(spark, path).fingerprint() for path in inputs],
-        lambda: cleaning.clean_claims(Dataset(warehouse.claims, warehouse.beneficiaries)),
-    )
+    dataset = Dataset(warehouse.claims, warehouse.beneficiaries)
+    csv_stage(spark, stage, inputs, lambda: cleaning.clean_claims(dataset))
     return prepare(spark, "features", [stage], f"{output}/features", allow_empty=True)
 
 

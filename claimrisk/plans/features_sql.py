@@ -120,6 +120,11 @@ SELECT provider, count(*) AS claim_count,
 FROM ({CLAIM_INDICATORS_SQL}) GROUP BY provider
 """
 
+PHYSICIAN_FEATURE_SET_SQL = f"""
+SELECT provider, {", ".join(DEFAULT_VOCABULARY.features("physicians"))}
+FROM ({PROVIDER_FEATURES_SQL}) JOIN ({PHYSICIAN_FEATURES_SQL}) USING (provider, claim_count)
+"""
+
 EXPLORATION_TABLE_SQL = f"""
 WITH claims AS (
     SELECT * REPLACE (

@@ -97,7 +97,8 @@ def require_rows(table: DataFrame, name: str) -> None:
 
 
 def _is_parquet(spark: SparkSession, path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet") or bool(Location(spark, path).matching("*.parquet"))
+    named_so = path.rstrip("/").endswith(".parquet")
+    return named_so or bool(Location(spark, path).matching("*.parquet"))
 
 
 def load_dataset(

@@ -41,7 +41,7 @@ def providers_sharing_physicians(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def provider_network_components(spark: SparkSession, tables: str) -> DataFrame:
-    """Group providers into rings linked by shared physicians, and count each ring's flagged ones."""
+    """Group providers into rings linked by shared physicians, and count their flagged members."""
     warehouse = Warehouse(spark, tables)
     members = graph.provider_components(warehouse.claims).join(warehouse.listed, "provider", "left")
     return with_group_totals(

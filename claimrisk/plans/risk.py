@@ -22,7 +22,6 @@ from claimrisk.plans.features import csv_bundle_features
 from claimrisk.plans.ingest import load_dataset, require_inputs
 from claimrisk.plans.training_data import LABELLED, UNLABELLED
 from claimrisk.session import configure
-from claimrisk.sources.files import Location
 from claimrisk.sources.scratch import materialize
 from claimrisk.sources.sinks import csv_stage, output_folder, write_table
 from claimrisk.sources.warehouse import RAW_TABLES, Warehouse
@@ -37,8 +36,7 @@ def _feature_stage(spark: SparkSession, inputs: Sequence[str], output: str) -> D
         dataset = load_dataset(spark, inputs, f"{output}/ingest", allow_empty=True)
         return features_from_raw(dataset).join(provider_labels(dataset.providers), "provider")
 
-    made_from = [Location(spark, path).fingerprint() for path in inputs]
-    return csv_stage(spark, f"{output}/features", made_from, build)
+    return csv_stage(spark, f"{output}/features", inputs, build)
 
 
 def train_and_evaluate(
@@ -49,7 +47,7 @@ def train_and_evaluate(
     prices: Prices = PROVIDER_PRICES,
     test_share: float = 0.3,
 ) -> DataFrame:
-    """From the four raw inputs to a saved ``model``, its ``scores`` and a costed ``test_report``."""
+    """From the four raw inputs to a saved ``model``, its ``scores`` and a ``test_report``."""
     table = _feature_stage(spark, inputs, output).where(LABELLED)
     rows = holdout(assemble(table, FEATURES, "provider", "label"), test_share)
     rows = materialize(rows, "split")
@@ -71,7 +69,7 @@ def train_and_evaluate(
 def train_on_all(
     spark: SparkSession, inputs: Sequence[str], output: str, learner: Learner = FINAL_FOREST
 ) -> DataFrame:
-    """Save a ``model`` of all labelled providers, and return the features of the unlabelled ones."""
+    """Save a ``model`` of all labelled providers, and return the unlabelled ones' features."""
     table = _feature_stage(spark, inputs, output)
     model = learner.train(assemble(table.where(LABELLED), FEATURES, "provider", "label"))
     RiskModel(FEATURES, model).save(spark, f"{output}/model")

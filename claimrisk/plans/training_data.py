@@ -18,27 +18,26 @@ LABELLED = "label IS NOT NULL"
 UNLABELLED = "label IS NULL"
 
 
-def provider_vectors(spark: SparkSession, tables: str) -> DataFrame:
+def provider_vectors(warehouse: Warehouse) -> DataFrame:
     """Every provider with features as ``provider``, ``label`` (may be null) and ``features``."""
-    warehouse = Warehouse(spark, tables)
     table = features_from_raw(warehouse.dataset).join(warehouse.listed, "provider")
     return materialize(assemble(table, FEATURES, "provider", "label"), "provider-vectors")
 
 
-def labelled_vectors(spark: SparkSession, tables: str) -> DataFrame:
+def labelled_vectors(warehouse: Warehouse) -> DataFrame:
     """The ``provider_vectors`` that can be trained on."""
-    return provider_vectors(spark, tables).where(LABELLED)
+    return provider_vectors(warehouse).where(LABELLED)
 
 
-def standardized_vectors(spark: SparkSession, tables: str) -> DataFrame:
+def standardized_vectors(warehouse: Warehouse) -> DataFrame:
     """``provider_vectors`` as z-scores, scaled by the labelled providers alone."""
-    vectors = provider_vectors(spark, tables)
+    vectors = provider_vectors(warehouse)
     return Scaler.fit(vectors.where(LABELLED), len(FEATURES)).apply(vectors)
 
 
 def standardized_features(spark: SparkSession, tables: str) -> DataFrame:
     """Learn feature scaling on the labelled providers and apply it to all providers."""
-    return disassemble(standardized_vectors(spark, tables), FEATURES)
+    return disassemble(standardized_vectors(Warehouse(spark, tables)), FEATURES)
 
 
 def holdout_splits(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -76,7 +75,7 @@ def minority_oversampling(
     spark: SparkSession, tables: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Make synthetic minority providers, and write them with the real ones as ``balanced``."""
-    rows = labelled_vectors(spark, tables)
+    rows = labelled_vectors(Warehouse(spark, tables))
     output = output_folder(spark, output, "oversampling")
     synthetic = write_table(synthetic_minority(rows, seed=seed), f"{output}/synthetic")
     write_table(balanced_table(rows, synthetic), f"{output}/balanced")
@@ -85,7 +84,7 @@ def minority_oversampling(
 
 def approx_nearest_providers(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     """Find similar labelled providers for each unlabelled one, searching nearby cells only."""
-    vectors = standardized_vectors(spark, tables)
+    vectors = standardized_vectors(Warehouse(spark, tables))
     labelled = vectors.where(LABELLED)
     found = neighbours.nearest_neighbours(vectors.where(UNLABELLED), labelled, k, exact=False)
     return neighbours.with_neighbour_labels(found, labelled)
@@ -93,5 +92,5 @@ def approx_nearest_providers(spark: SparkSession, tables: str, k: int = 5) -> Da
 
 def nearest_neighbour_labels(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     """Label each unlabelled provider by the majority of its exact nearest labelled providers."""
-    vectors = standardized_vectors(spark, tables)
+    vectors = standardized_vectors(Warehouse(spark, tables))
     return neighbours.neighbour_votes(vectors.where(UNLABELLED), vectors.where(LABELLED), k)

@@ -69,7 +69,8 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         columns = (f"{name} {'double' if name in MEAN_FEATURES else 'bigint'}" for name in FEATURES)
-        self._table = KeyedTable(spark, folder, f"provider string, {', '.join(columns)}", ["provider"])
+        schema = ", ".join(["provider string", *columns])
+        self._table = KeyedTable(spark, folder, schema, ["provider"])
 
     def initialize(self, stored: Dataset) -> None:
         """Write the features of the stored claims, unless the table already exists."""

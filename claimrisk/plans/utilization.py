@@ -9,6 +9,7 @@ from claimrisk.functions import dates
 from claimrisk.functions.ratios import percent
 from claimrisk.functions.recode import chronic_count, or_zero
 from claimrisk.operators.profiling import with_group_totals
+from claimrisk.operators.ranking import top_rows
 from claimrisk.schema import DEDUCTIBLE, REIMBURSED
 from claimrisk.sources.warehouse import Warehouse
 
@@ -75,6 +76,12 @@ def beneficiary_rollup(spark: SparkSession, tables: str) -> DataFrame:
     return _patient_summary(Warehouse(spark, tables), "full")
 
 
+def most_admitted_patients(spark: SparkSession, tables: str, places: int = 20) -> DataFrame:
+    """List the patients with the most inpatient claims, each with their summary."""
+    admitted = beneficiary_rollup(spark, tables).where("inpatient_count > 0")
+    return top_rows(admitted, [], [F.desc("inpatient_count"), "beneid"], places)
+
+
 def claims_by_age(spark: SparkSession, tables: str) -> DataFrame:
     """Rank patient ages by claim volume, with their head count and chronic burden."""
     ages = (

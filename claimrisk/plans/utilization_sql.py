@@ -47,6 +47,11 @@ SELECT beneid, count(claimid) AS claims, count(*) FILTER (inpatient = 1) AS inpa
 FROM {_PATIENTS} FULL JOIN {CLAIMS} USING (beneid) GROUP BY ALL
 """
 
+MOST_ADMITTED_PATIENTS_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY inpatient_count DESC, beneid)::INT AS place
+FROM ({BENEFICIARY_ROLLUP_SQL}) WHERE inpatient_count > 0 QUALIFY place <= 20
+"""
+
 SHARED_ENTITIES_SQL = " UNION ALL ".join(
     f"""
     SELECT '{entity}' AS entity_type, {column} AS entity_id, inpatient_count, outpatient_count

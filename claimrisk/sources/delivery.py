@@ -61,7 +61,7 @@ class Delivery:
 
     @classmethod
     def from_table(cls, lines: DataFrame) -> Delivery:
-        """From ``folder``, ``file_name``, ``line_no`` and ``line_text``; the first line is the header."""
+        """From a table like ``delivery_lines``; a file's lowest ``line_no`` is its header."""
         blocks = lines.groupBy(*_FILE).agg(
             F.min_by("line_text", "line_no").alias("header_text"),
             F.min("line_no").alias("header_position"),
@@ -72,7 +72,7 @@ class Delivery:
 
     @classmethod
     def from_text(cls, text: DataFrame) -> Delivery:
-        """From ``text_lines``. Lines are numbered within each split, so files may be of any size."""
+        """From ``text_lines``. Lines are numbered per split, so files may be of any size."""
         ordered = text.withColumn("read_order", F.monotonically_increasing_id())
         position = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("read_order"))
         splits = ordered.groupBy(*_SPLIT).agg(

@@ -48,11 +48,6 @@ class Location:
     def file_count(self) -> int:
         return self._system.getContentSummary(self._path).getFileCount()
 
-    def fingerprint(self) -> str:
-        """Place, size and modification time: enough to notice that an input was exchanged."""
-        modified = self._system.getFileStatus(self._path).getModificationTime()
-        return f"{self.absolute} {self.size()} {modified}"
-
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -76,7 +71,7 @@ class Location:
         self._rename(self._path, destination)
 
     def create_temporary_folder(self) -> Callable[[], None]:
-        """Make a new folder here. It lasts until the returned function or the application ends it."""
+        """Make a new folder that the returned function, or else the application's end, removes."""
         if self.exists():
             raise FileExistsError(self.path)
         self._system.mkdirs(self._path)

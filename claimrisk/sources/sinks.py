@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ from claimrisk.errors import InputError
 from claimrisk.sources.files import Location
 from claimrisk.sources.scratch import scratch_path
 
+logger = logging.getLogger(__name__)
+
 SUCCESS_MARKER = "_SUCCESS"
 MANIFEST = "_manifest.json"
 
@@ -61,8 +64,10 @@ def replacing(spark: SparkSession, path: str, signs: Sequence[str] = ()) -> Iter
     stamp = f"{datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     incoming = f"{parent}/_incoming-{name}-{stamp}"
     yield incoming
-    target.move_to(f"{parent}/_replaced/{name}-{stamp}")
+    aside = f"{parent}/_replaced/{name}-{stamp}"
+    target.move_to(aside)
     Location(spark, incoming).move_to(path)
+    logger.info("replaced %s; the earlier output is now %s", path, aside)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -73,7 +78,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def write_csv(rows: DataFrame, path: str, made_from: Sequence[str] = ()) -> DataFrame:
+def write_csv(rows: DataFrame, path: str, made_from: str | None = None) -> DataFrame:
     """Write a CSV folder with headers, replacing an earlier one, and return it as stored.
 
     Null is an empty field and empty text is ``""``. A manifest, written last, records the column
@@ -82,7 +87,7 @@ def write_csv(rows: DataFrame, path: str, made_from: Sequence[str] = ()) -> Data
     spark = rows.sparkSession
     with replacing(spark, path) as target:
         writer(rows).options(maxRecordsPerFile=_CSV_ROWS_PER_FILE, **_CSV_DIALECT).csv(target)
-        manifest = {"schema": rows.schema.jsonValue(), "made_from": list(made_from)}
+        manifest = {"schema": rows.schema.jsonValue(), "made_from": made_from}
         Location(spark, f"{target}/{MANIFEST}").write_text(json.dumps(manifest))
     return read_csv(spark, path)
 
@@ -105,12 +110,20 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _fingerprint(spark: SparkSession, inputs: Sequence[str]) -> str:
+    """A digest of the names, sizes and modification times of all input files; none is opened."""
+    files = spark.read.load(list(inputs), format="binaryFile", recursiveFileLookup=True)
+    digest = "hex(bit_xor(xxhash64(path, length, modificationTime)))"
+    return files.selectExpr(f"concat_ws(' ', count(*), 'files', {digest})").first()[0]
+
+
 def csv_stage(
-    spark: SparkSession, path: str, made_from: Sequence[str], compute: Callable[[], DataFrame]
+    spark: SparkSession, path: str, inputs: Sequence[str], compute: Callable[[], DataFrame]
 ) -> DataFrame:
-    """A restartable stage: reuse ``path`` if it was finished from the same inputs, else write it."""
-    manifest = _manifest(spark, path)
-    if manifest is not None and manifest["made_from"] == list(made_from):
+    """A restartable stage: ``path`` is reused if it was finished from the same input files."""
+    made_from, manifest = _fingerprint(spark, inputs), _manifest(spark, path)
+    if manifest is not None and manifest["made_from"] == made_from:
+        logger.info("reusing the finished stage %s", path)
         return read_csv(spark, path)
     return write_csv(compute(), path, made_from)
 

@@ -114,7 +114,7 @@ class KeyedTable:
         return rows.where(f"{_REMOVED} IS NULL").select(*self.schema.names)
 
     def commit(self, version: int, upserts: DataFrame, removals: DataFrame | None = None) -> None:
-        """Insert or replace ``upserts`` and drop the keys in ``removals``; no key may be in both."""
+        """Insert or replace ``upserts`` and drop the keys in ``removals``; none may be in both."""
         changes = upserts.to(self.schema)
         if removals is not None:
             marks = removals.select(*self.key, F.lit(True).alias(_REMOVED))
@@ -125,7 +125,7 @@ class KeyedTable:
             write_table(self.read(), self._folder(version, version))
 
     def _needs_snapshot(self, generation: int, changes: int) -> bool:
-        """Waiting until changes are half the snapshot's size bounds how often a row is rewritten."""
+        """Waiting for changes half the snapshot's size bounds how often a row is rewritten."""
         if changes < self._fewest_changes:
             return False
         snapshot = Location(self.spark, self._folder(generation, generation)).size()

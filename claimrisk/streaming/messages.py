@@ -50,7 +50,8 @@ def enrichment_job(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         with short_lived_tables(spark) as store:
-            known = store(batch).join(patients, "beneid", "left").join(providers, "provider", "left")
+            known = store(batch).join(patients, "beneid", "left")
+            known = known.join(providers, "provider", "left")
             enriched = store(known.withColumns({"status": status, "age": dates.age_at_claim()}))
             accepted.append(number, enriched.where("status = 'accepted'"))
             quarantine.append(number, enriched.where("status != 'accepted'"))
@@ -90,7 +91,7 @@ def stream_high_risk_alerts(
 ) -> DataFrame:
     """Raise an alert for each arriving claim with a diagnosis typical of flagged providers.
 
-    The ``watch_list`` is saved on the first run and reused afterwards, so restarts judge alike.
+    The ``watch_list`` is saved on the first run and reused afterwards, so restarts alert alike.
     """
     warehouse = Warehouse(spark, tables)
     output = output_folder(spark, output, "alerts")

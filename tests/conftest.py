@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
+            # Checksum files would double the cost of the many tiny writes.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any dependence on the time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",

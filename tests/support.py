@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -72,6 +74,21 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
 
 
+@contextmanager
+def started_jobs(request, run: Callable) -> Iterator[dict[Callable, Future]]:
+    """Start ``run`` for the ``job`` of each selected test of a module.
+
+    On small tables a job leaves most cores idle, so several run side by side.
+    """
+    selected = (item for item in request.session.items if item.module is request.module)
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in selected)
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {job: pool.submit(run, job) for job in jobs}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]):
     """Change session settings for the length of a block."""

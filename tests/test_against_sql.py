@@ -2,7 +2,6 @@
 
 import pytest
 
-from claimrisk.concurrency import map_concurrently
 from claimrisk.plans import (
     codes,
     codes_sql,
@@ -28,7 +27,7 @@ from claimrisk.plans import (
     utilization_sql,
 )
 from claimrisk.streaming import claims, landing, messages, results_sql, totals
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, started_jobs
 
 SQL_OF_JOB = {
     features.provider_features: features_sql.PROVIDER_FEATURES_SQL,
@@ -38,6 +37,7 @@ SQL_OF_JOB = {
     features.provider_physician_features: features_sql.PHYSICIAN_FEATURES_SQL,
     features.claims_preprocess: features_sql.CLEAN_CLAIMS_SQL,
     features.claim_indicators: features_sql.CLAIM_INDICATORS_SQL,
+    features.physician_feature_set: features_sql.PHYSICIAN_FEATURE_SET_SQL,
     ingest.csv_bundle_validation: ingest_sql.FILE_VALIDATION_SQL,
     ingest.csv_claims_ingest: ingest_sql.DELIVERED_CLAIMS_SQL,
     ingest.csv_beneficiaries_ingest: ingest_sql.DELIVERED_BENEFICIARIES_SQL,
@@ -51,6 +51,7 @@ SQL_OF_JOB = {
     utilization.claims_by_age: utilization_sql.CLAIMS_BY_AGE_SQL,
     utilization.chronic_burden_distribution: utilization_sql.CHRONIC_BURDEN_SQL,
     utilization.beneficiary_rollup: utilization_sql.BENEFICIARY_ROLLUP_SQL,
+    utilization.most_admitted_patients: utilization_sql.MOST_ADMITTED_PATIENTS_SQL,
     utilization.shared_entities: utilization_sql.SHARED_ENTITIES_SQL,
     fraud_profile.class_balance_weights: fraud_profile_sql.CLASS_BALANCE_SQL,
     fraud_profile.segment_fraud_share: fraud_profile_sql.SEGMENT_FRAUD_SHARE_SQL,
@@ -101,17 +102,21 @@ SQL_OF_JOB = {
 }
 
 
-@pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-def test_sample_awkward_and_empty_tables(spark, small_tables, awkward_tables, empty_tables, job):
-    def compare(tables: str) -> None:
-        expected = run_sql(SQL_OF_JOB[job], tables)
-        assert len(expected) > 0 or tables == empty_tables
-        try:
-            assert_same_rows(job(spark, tables), expected)
-        except AssertionError as error:
-            error.add_note(f"on the tables in {tables}")
-            raise
+@pytest.fixture(scope="module")
+def started(request, spark, small_tables, awkward_tables, empty_tables):
+    def run(job) -> dict:
+        # An empty bundle is refused, which the ingest tests cover.
+        empty = [] if job is features.csv_bundle_features else [empty_tables]
+        folders = [small_tables, awkward_tables, *empty]
+        return {tables: job(spark, tables).toArrow() for tables in folders}
+
+    with started_jobs(request, run) as results:
+        yield results
 
-    # An empty bundle is refused, which the ingest tests cover.
-    empty = [] if job is features.csv_bundle_features else [empty_tables]
-    map_concurrently(spark, compare, [small_tables, awkward_tables, *empty])
+
+@pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
+def test_sample_awkward_and_empty_tables(started, empty_tables, job):
+    for tables, result in started[job].result().items():
+        print("comparing on", tables)
+        assert len(result) > 0 or tables == empty_tables
+        assert_same_rows(result, run_sql(SQL_OF_JOB[job], tables))

@@ -25,7 +25,8 @@ def test_rates_too_large_to_broadcast_encode_other_claims_the_same(spark, awkwar
 
 def test_a_providers_own_label_does_not_change_its_leave_out_risk(spark, awkward_tables):
     warehouse = Warehouse(spark, awkward_tables)
-    flipped = warehouse.labelled.withColumn("label", F.expr("if(provider = 'P0', 1 - label, label)"))
+    flip = F.expr("if(provider = 'P0', 1 - label, label)")
+    flipped = warehouse.labelled.withColumn("label", flip)
     before, after = (
         as_dict(codes.leave_out_risk(warehouse.claims, labels), "provider", "mean_risk")
         for labels in (warehouse.labelled, flipped)
@@ -45,7 +46,8 @@ def test_miners_agree_with_fp_growth(spark, awkward_tables, mine):
 
 
 def test_rules_have_sides_of_several_items_and_no_conviction_when_certain(spark):
-    baskets = spark.createDataFrame([(list(items),) for items in ("abc", "abc", "bc", "")], ["items"])
+    rows = [(list(items),) for items in ("abc", "abc", "bc", "")]
+    baskets = spark.createDataFrame(rows, ["items"])
     rules = itemsets.association_rules(itemsets.itemsets_in_one_pass(baskets, 0.5), 0.6).collect()
     measures = {row[:2]: row[2:] for row in rules}
     assert len(measures) == 12

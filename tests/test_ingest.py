@@ -113,4 +113,5 @@ def test_empty_delivery_is_refused(spark, empty_tables):
 
 def test_mixed_formats_are_refused(spark, bundle, small_tables, tmp_path):
     with pytest.raises(InputError, match="all Parquet or all CSV"):
-        ingest.load_dataset(spark, [*bundle[:3], f"{small_tables}/providers.parquet"], str(tmp_path))
+        inputs = [*bundle[:3], f"{small_tables}/providers.parquet"]
+        ingest.load_dataset(spark, inputs, str(tmp_path))

@@ -79,5 +79,6 @@ def test_resampled_summary_follows_from_the_folds_it_names(spark, awkward_tables
         drawn = [int(number) for number in row.drawn_folds.split(",")]
         assert len(drawn) == 30 and set(drawn) == set(values)
         observed, resampled = list(values.values()), [values[number] for number in drawn]
-        assert row[2:6] == pytest.approx((len(values), np.mean(observed), min(observed), max(observed)))
+        assert row.folds == len(values)
+        assert row[3:6] == pytest.approx((np.mean(observed), min(observed), max(observed)))
         assert row[7:] == pytest.approx((np.mean(resampled), np.std(resampled, ddof=1)))

@@ -1,7 +1,6 @@
 """The model jobs from raw tables to reports, judged on held-out providers."""
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import NamedTuple
 
@@ -13,7 +12,7 @@ from claimrisk.models.catalogue import REMEDIES
 from claimrisk.plans import classifiers, explanation, features_sql, risk, selection
 from claimrisk.plans.training_data_sql import STANDARDIZED_FEATURES_SQL
 from claimrisk.vocabulary import FEATURES
-from tests.support import roc_area, run_sql
+from tests.support import roc_area, run_sql, started_jobs
 
 CELLS = ["tn", "fp", "fn", "tp"]
 
@@ -32,20 +31,16 @@ def jobs(*functions):
 
 @pytest.fixture(scope="module")
 def started(request, spark, medium_tables, tmp_path_factory):
-    """The jobs of all selected tests, run side by side since each leaves most cores idle."""
+    root = tmp_path_factory.mktemp("jobs")
 
-    def run(job, output: Path) -> Run:
+    def run(job) -> Run:
+        output = root / job.__name__
         writes = "output" in job.__annotations__
         rows = job(spark, medium_tables, **({"output": str(output)} if writes else {}))
         return Run(rows.toPandas(), output)
 
-    selected = [item for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(5) as pool:
-        yield {
-            job: pool.submit(run, job, tmp_path_factory.mktemp(job.__name__))
-            for job in dict.fromkeys(item.callspec.params["job"] for item in selected)
-        }
-        pool.shutdown(cancel_futures=True)
+    with started_jobs(request, run) as results:
+        yield results
 
 
 @pytest.fixture
@@ -217,6 +212,7 @@ def test_features_are_placed_by_importance_then_name(run):
 def test_importances_are_put_on_one_scale(run):
     for model in ("boosting", "forest", "logistic"):
         values = run.rows[f"{model}_importance"]
-        np.testing.assert_allclose(run.rows[f"{model}_z"], (values - values.mean()) / np.std(values))
+        expected = (values - values.mean()) / np.std(values)
+        np.testing.assert_allclose(run.rows[f"{model}_z"], expected)
     assert run.rows.forest_importance.sum() == pytest.approx(1)
     assert run.rows.boosting_z.corr(run.rows.forest_z) > 0

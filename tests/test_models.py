@@ -3,7 +3,6 @@
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression
@@ -41,7 +40,8 @@ def _planted(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """About one row in six is flagged, mostly because of the first feature."""
     dice = np.random.default_rng(seed)
     signal, blur, skewed, noise = dice.normal(size=(4, count))
-    vectors = np.column_stack([signal, signal + blur, np.exp(2 * skewed), noise, np.full(count, 0.1)])
+    constant = np.full(count, 0.1)
+    vectors = np.column_stack([signal, signal + blur, np.exp(2 * skewed), noise, constant])
     return vectors, (signal + 0.4 * dice.normal(size=count) > 1).astype(int)
 
 
@@ -58,7 +58,8 @@ def held_out(spark):
 def _assert_optimal(learner: Logistic, model: LinearModel, vectors, labels) -> None:
     """At the minimum, the loss's slope balances the penalty's."""
     coefficients = np.array(model.coefficients)
-    weights = np.array(base.resolve_weights(learner.class_weights, pd.Series(labels).value_counts().to_dict()))
+    sizes = dict(enumerate(np.bincount(labels)))
+    weights = np.array(base.resolve_weights(learner.class_weights, sizes))
     chance = np.exp(-np.logaddexp(0, -(vectors @ coefficients + model.intercept)))
     residuals = learner.c * weights[labels] * (labels - chance)
     pull = residuals @ vectors
@@ -119,7 +120,9 @@ LEARNERS = {
     "svm": Standardized(KernelSvm(class_weights=BALANCED, calibrated=True)),
     "neighbours": OnFeatures([0, 1], NearestNeighbours(9)),
     "oversampled": Standardized(Oversampled(Logistic())),
-    "voting": Voting({"a": Logistic(class_weights=BALANCED), "b": Logistic(), "c": Forest(3, max_depth=2)}),
+    "voting": Voting(
+        {"a": Logistic(class_weights=BALANCED), "b": Logistic(), "c": Forest(3, max_depth=2)}
+    ),
 }
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -35,7 +36,7 @@ def test_csv_keeps_every_value(spark, tmp_path):
     rows.append(("only text", None, -1, 1e-300, None))
     table = spark.createDataFrame(rows, "a string, b string, n int, x double, d date")
     stored = sinks.write_csv(table.select("a", "n", "x", "d", "b"), f"{tmp_path}/csv")
-    assert sorted(stored.select(table.columns).collect(), key=str) == sorted(table.collect(), key=str)
+    assert Counter(stored.select(table.columns).collect()) == Counter(rows)
 
 
 def test_rerun_replaces_a_table_and_keeps_the_old_one_aside(spark, tmp_path):
@@ -70,14 +71,16 @@ def test_keyed_table_follows_a_dictionary_through_replays_and_snapshots(spark, t
         *changed, dropped = dice.sample(range(6), 3)
         expected |= dict.fromkeys(changed, version)
         expected.pop(dropped, None)
-        upserts = spark.range(6).where(f"id IN {tuple(changed)}").selectExpr("id", f"{version} value")
+        upserts = spark.range(6).where(f"id IN {tuple(changed)}")
+        upserts = upserts.selectExpr("id", f"{version} AS value")
         assert table.next_version() == version
         for _ in range(2 if version in (0, 3, 4) else 1):
             table.commit(version, upserts.coalesce(1), spark.range(dropped, dropped + 1, 1, 1))
         assert as_dict(table.read(), "id", "value") == expected
         assert as_dict(table.read(before=version), "id", "value") == before
-    assert sorted(path.name for path in tmp_path.iterdir()) == [f"generation={n}" for n in (0, 3, 6)]
-    assert set(as_dict(table.read(keys=spark.range(3)), "id", "value")) == expected.keys() & {0, 1, 2}
+    assert {path.name for path in tmp_path.iterdir()} == {f"generation={n}" for n in (0, 3, 6)}
+    some = as_dict(table.read(keys=spark.range(3)), "id", "value")
+    assert some == {key: value for key, value in expected.items() if key < 3}
 
 
 def test_unfinished_writes_are_not_read(spark, tmp_path):

@@ -32,7 +32,7 @@ def _feed(arrivals: Warehouse):
     return table_stream(arrivals, "claim_feed", files_per_batch=1)
 
 
-def _both_settings(arrivals: Warehouse):
+def _claims(arrivals: Warehouse):
     tables = ("inpatient_claims", "outpatient_claims")
     return stack_claims(*(table_stream(arrivals, table, files_per_batch=1) for table in tables))
 
@@ -47,7 +47,7 @@ JOBS = {
         results_sql.WEEKLY_VOLUME_SQL,
     ),
     "duplicate_flags": (
-        lambda arrivals, stored, output: claims.duplicate_flags_job(_both_settings(arrivals), output),
+        lambda arrivals, stored, output: claims.duplicate_flags_job(_claims(arrivals), output),
         results_sql.DUPLICATE_FLAGS_SQL,
     ),
     "provider_totals": (
@@ -100,7 +100,8 @@ def test_earlier_claim_is_flagged_once_its_twins_arrive(spark, tmp_path):
 def test_a_correction_moves_its_claim_and_an_older_one_changes_nothing(spark, tmp_path):
     def arrive(feed_id: int, day: int, provider: str, paid: float) -> list:
         body = claim("C1", provider=provider, inscclaimamtreimbursed=paid)
-        write_rows(tmp_path / f"claim_feed.parquet/{feed_id}", "claim_feed", [message(feed_id, day, body)])
+        arrival = [message(feed_id, day, body)]
+        write_rows(tmp_path / f"claim_feed.parquet/{feed_id}", "claim_feed", arrival)
         return totals.stream_provider_totals(spark, str(tmp_path), f"{tmp_path}/out").collect()
 
     assert arrive(1, 10, "P1", 1e18) == [("P1", 1, 0, 1, 1, 1e18)]
@@ -115,7 +116,8 @@ def test_landed_files_are_loaded_once_however_old_they_look(spark, tmp_path):
         return landing.landing_job(spark, {"inpatient": f"{tmp_path}/in"}, f"{tmp_path}/out")
 
     # The lines are made up, and two are broken on purpose.
-    land("a.csv", "ClaimID,BeneID,Provider,InscClaimAmtReimbursed", "C1,B,P,5", "C2,,P,9").catch_up()
+    job = land("a.csv", "ClaimID,BeneID,Provider,InscClaimAmtReimbursed", "C1,B,P,5", "C2,,P,9")
+    job.catch_up()
     job = land("b.csv", "provider,beneid,claimid", "P,B,C3", "P,B,C3", "short")
     os.utime(tmp_path / "in/b.csv", (1e9, 1e9))
     _stop_after_writing(job)

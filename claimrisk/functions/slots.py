@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from claimrisk.schema import ADMIT_CODE, DIAGNOSIS_SLOTS, PROCEDURE_SLOTS
 
+MASK_PREFIX = "_mask_"
+
 _FLAGS_PER_MASK = 62
 
 
@@ -37,23 +39,29 @@ def code_flags(slots: Sequence[str], codes: Mapping[str, str | int]) -> dict[str
     }
 
 
-def packed_code_flags(
-    slots: Sequence[str], codes: Mapping[str, str | int]
-) -> tuple[dict[str, Column], dict[str, Column]]:
-    """``code_flags`` in two steps: columns of bit masks, and the flags unpacked from those.
+def _mask_layout(names: Iterable[str]) -> dict[str, tuple[str, ...]]:
+    """Each mask column and the flags it holds, lowest bit first."""
+    return {MASK_PREFIX + part[0]: part for part in itertools.batched(names, _FLAGS_PER_MASK)}
 
-    A mask is far narrower than either the slots or the flags, so it is the form to shuffle.
-    """
-    masks, flags = {}, {}
-    for part in itertools.batched(codes, _FLAGS_PER_MASK):
-        mask = f"_mask_{part[0]}"
-        listed = F.lit([codes[name] for name in part])
-        bit_of = F.map_from_arrays(listed, F.lit(2 ** np.arange(len(part), dtype=np.int64)))
-        bits = (F.coalesce(F.try_element_at(bit_of, slot), F.lit(0)) for slot in slots)
-        masks[mask] = reduce(Column.bitwiseOR, bits)
-        for bit, name in enumerate(part):
-            flags[name] = F.expr(f"if({mask} & {1 << bit}L = 0, 0, 1)")
-    return masks, flags
+
+def code_masks(slots: Sequence[str], codes: Mapping[str, str | int]) -> dict[str, Column]:
+    """``code_flags`` packed into bits: far narrower than flags or slots, so the form to shuffle."""
+    masks, zero = {}, F.lit(0)
+    for mask, names in _mask_layout(codes).items():
+        bits = F.lit(2 ** np.arange(len(names), dtype=np.int64))
+        bit_of = F.map_from_arrays(F.lit([codes[name] for name in names]), bits)
+        found = (F.coalesce(F.try_element_at(bit_of, slot), zero) for slot in slots)
+        masks[mask] = reduce(Column.bitwiseOR, found)
+    return masks
+
+
+def unpacked_flags(codes: Mapping[str, str | int]) -> dict[str, Column]:
+    """The 0/1 flags, read back from the ``code_masks`` of the same codes."""
+    return {
+        name: F.expr(f"if({mask} & {1 << bit}L = 0, 0, 1)")
+        for mask, names in _mask_layout(codes).items()
+        for bit, name in enumerate(names)
+    }
 
 
 def distinct_codes(slots: Sequence[str], without: Iterable[str] = ()) -> Column:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml import Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.concurrency import map_concurrently
@@ -22,7 +24,7 @@ from claimrisk.models.base import (
     resolve_weights,
 )
 from claimrisk.models.mllib import MllibModel, class_weight, fit_estimator
-from claimrisk.operators.sampling import balanced_bags, bootstrap
+from claimrisk.operators.sampling import with_bags
 from claimrisk.sources.scratch import materialize
 
 # A model has to fit in one process, but a deep tree grows with its training rows. Leaves are
@@ -75,41 +77,44 @@ class RebalancedForest(Learner):
     seed: int = DEFAULT_SEED
 
     def fit(self, training: TrainingSet) -> Model:
-        keys = training.rows.select("provider", "label")
-        if not self.undersample:
-            drawn = bootstrap(keys, [], training.count, self.trees, self.seed)
-        elif min(training.sizes.values()):
-            drawn = balanced_bags(keys, self.trees, self.seed, training.sizes)
-        else:
+        group = ["label"] if self.undersample else []
+        draws = min(training.sizes.values()) if self.undersample else training.count
+        if not draws:
             raise InputError("undersampling needs training rows of both labels")
-        copies = materialize(drawn.groupBy("bag", "provider", "label").count(), "bags")
+        keys = training.rows.select("provider", "label")
+        drawn = materialize(with_bags(keys, group, draws, self.trees, self.seed), "bags")
 
         sizes, members = [{0: 0, 1: 0} for _ in range(self.trees)], [0] * self.trees
-        classes = copies.groupBy("bag", "label").agg(F.sum("count"), F.count("*"))
+        copies = drawn.selectExpr("label", "bags", "posexplode(bags) AS (index, bag)")
+        classes = copies.groupBy("bag", "label").agg(
+            F.count("*"), F.expr("count_if(array_position(bags, bag) = index + 1)")
+        )
         for bag, label, size, distinct in classes.collect():
             sizes[bag][label] = size
             members[bag] += distinct
 
-        # A row is held once, with its number of copies in each bag, which acts as its weight.
-        by_bag = F.map_from_entries(F.collect_list(F.struct("bag", "count"))).alias("copies")
-        bagged = training.rows.join(copies.groupBy("provider").agg(by_bag), "provider")
-        with cached(training.laid_out(bagged)) as rows:
-
-            def grow(bag: int):
-                tree = RandomForestClassifier(
-                    numTrees=1,
-                    bootstrap=False,
-                    impurity=self.criterion,
-                    maxDepth=self.max_depth,
-                    featureSubsetStrategy="sqrt",
-                    minInstancesPerNode=math.ceil(members[bag] / self.max_leaves),
-                    seed=self.seed + bag,
-                )
-                times = F.expr(f"try_element_at(copies, {bag})")
-                weight = times * class_weight(resolve_weights(BALANCED, sizes[bag]))
-                return fit_estimator(tree, rows.where(times > 0), weight)
-
-            return MllibModel(map_concurrently(training.spark, grow, range(self.trees)))
+        with cached(training.laid_out(training.rows.join(drawn, keys.columns))) as rows:
+            trees = map_concurrently(
+                training.spark,
+                lambda bag: self._grow(rows, bag, sizes[bag], members[bag]),
+                range(self.trees),
+            )
+        return MllibModel(trees)
+
+    def _grow(self, rows: DataFrame, bag: int, sizes: dict[int, int], members: int) -> Transformer:
+        """One tree on the rows of a bag, each weighted by its class and its number of draws."""
+        tree = RandomForestClassifier(
+            numTrees=1,
+            bootstrap=False,
+            impurity=self.criterion,
+            maxDepth=self.max_depth,
+            featureSubsetStrategy="sqrt",
+            minInstancesPerNode=math.ceil(members / self.max_leaves),
+            seed=self.seed + bag,
+        )
+        copies = F.expr(f"size(bags) - size(array_remove(bags, {bag}))")
+        weight = copies * class_weight(resolve_weights(BALANCED, sizes))
+        return fit_estimator(tree, rows.where(f"array_contains(bags, {bag})"), weight)
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from claimrisk.schema import (
     PHYSICIAN_ROLES,
     PROCEDURE_SLOTS,
 )
-from claimrisk.vocabulary import DEFAULT_VOCABULARY, Vocabulary, flag_names
+from claimrisk.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 CODED_COLUMNS = (*PHYSICIAN_ROLES, ADMIT_CODE, GROUP_CODE, *DIAGNOSIS_SLOTS, *PROCEDURE_SLOTS)
 
@@ -48,40 +48,21 @@ def impute_deductible(claims: DataFrame) -> DataFrame:
     return claims.withColumn(DEDUCTIBLE, F.coalesce(DEDUCTIBLE, F.when(inpatient, usual)))
 
 
-def _claim_columns(vocabulary: Vocabulary) -> tuple[dict[str, Column], dict[str, Column]]:
-    """The narrow columns to derive before any shuffle, and the wide ones to derive after."""
-    diagnoses = flag_names("diag", vocabulary.flagged_diagnoses + vocabulary.main_diagnoses)
-    procedures = flag_names("proc", vocabulary.procedures)
-    states = flag_names("state", vocabulary.states)
-    diagnosis_masks, diagnosis_flags = slots.packed_code_flags(DIAGNOSIS_SLOTS, diagnoses)
-    procedure_masks, procedure_flags = slots.packed_code_flags(PROCEDURE_SLOTS, procedures)
-    early = {
+def with_patients(claims: DataFrame, beneficiaries: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Join claims to their patients, with the narrow derived columns of both.
+
+    Claims of unknown patients are dropped. Code flags stay packed until ``with_flags``, which
+    belongs after the last shuffle.
+    """
+    of_claim = {
         "has_admit_code": recode.present(ADMIT_CODE),
         "procedure_count": slots.filled_count(PROCEDURE_SLOTS),
         "diagnosis_count": slots.filled_count(DIAGNOSIS_SLOTS),
         "treatment_days": dates.stay_days(),
         "claim_days": dates.claim_days(),
+        **slots.code_masks(DIAGNOSIS_SLOTS, vocabulary.diagnosis_flags),
+        **slots.code_masks(PROCEDURE_SLOTS, vocabulary.procedure_flags),
     }
-    late = {
-        "age": dates.age_at_claim(),
-        "has_procedure": F.expr("int(procedure_count > 0)"),
-        **diagnosis_flags,
-        **procedure_flags,
-        **{name: recode.equals("state", state) for name, state in states.items()},
-    }
-    return early | diagnosis_masks | procedure_masks, late
-
-
-def enrich_claims(
-    claims: DataFrame,
-    beneficiaries: DataFrame,
-    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
-    further_joins: Callable[[DataFrame], DataFrame] = lambda claims: claims,
-) -> DataFrame:
-    """Join claims to their patients and derive all that depends on one claim alone.
-
-    Claims of unknown patients are dropped. ``further_joins`` runs while the rows are still narrow.
-    """
     of_patient = {
         "deceased": recode.present("dod"),
         "renal": recode.renal_flag(),
@@ -89,11 +70,21 @@ def enrich_claims(
         "num_chronic": recode.chronic_count(),
     }
     patients = beneficiaries.withColumns(recode.condition_flags() | of_patient)
-    early, late = _claim_columns(vocabulary)
-    joined = claims.withColumns(early).join(patients, "beneid")
-    joined = joined.selectExpr(*claims.columns, *_PATIENT_COLUMNS, *of_patient, *early)
-    masks = (name for name in early if name.startswith("_"))
-    return further_joins(joined).withColumns(late).drop(*masks)
+    joined = claims.withColumns(of_claim).join(patients, "beneid")
+    return joined.selectExpr(*claims.columns, *_PATIENT_COLUMNS, *of_patient, *of_claim)
+
+
+def with_flags(claims: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Complete the rows of ``with_patients`` with the age and one column per code and state."""
+    derived = {
+        "age": dates.age_at_claim(),
+        "has_procedure": F.expr("int(procedure_count > 0)"),
+        **slots.unpacked_flags(vocabulary.diagnosis_flags),
+        **slots.unpacked_flags(vocabulary.procedure_flags),
+        **{name: recode.equals("state", state) for name, state in vocabulary.state_flags.items()},
+    }
+    masks = (name for name in claims.columns if name.startswith(slots.MASK_PREFIX))
+    return claims.withColumns(derived).drop(*masks)
 
 
 def clean_claims(dataset: Dataset, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
@@ -102,15 +93,11 @@ def clean_claims(dataset: Dataset, vocabulary: Vocabulary = DEFAULT_VOCABULARY)
     With a provider list, only listed providers' claims are kept and each gets its ``label``.
     Duplicates are marked after that, so a dropped claim makes no other claim a duplicate.
     """
-
-    def label_and_flag(claims: DataFrame) -> DataFrame:
-        if dataset.providers is not None:
-            labels = provider_labels(dataset.providers)
-            claims = claims.join(labels, "provider").selectExpr(*claims.columns, "label")
-        return flag_duplicates(claims)
-
-    imputed = impute_deductible(dataset.claims)
-    return enrich_claims(imputed, dataset.beneficiaries, vocabulary, label_and_flag)
+    claims = with_patients(impute_deductible(dataset.claims), dataset.beneficiaries, vocabulary)
+    if dataset.providers is not None:
+        labels = provider_labels(dataset.providers)
+        claims = claims.join(labels, "provider").selectExpr(*claims.columns, "label")
+    return with_flags(flag_duplicates(claims), vocabulary)
 
 
 def lossless_table(dataset: Dataset, cutoff: datetime.date = dates.AGE_CUTOFF) -> DataFrame:

@@ -73,14 +73,17 @@ def commonest_codes(claims: DataFrame, places: Mapping[str, int]) -> DataFrame:
 
 
 def frequent_in_a_slot(claims: DataFrame, above_share: Mapping[str, float]) -> DataFrame:
-    """The values that fill one and the same slot on more than their kind's share of all claims."""
+    """The values that fill one and the same slot on more than their kind's share of all claims.
+
+    Each row stands for as many claims as its column ``claims`` says.
+    """
     kinds = list(above_share)
     floor = F.map_from_arrays(F.lit(kinds), F.lit(list(above_share.values())))[F.col("kind")]
     frequent = (
-        occurrences(claims, kinds)
+        occurrences(claims, kinds, "claims")
         .groupBy("kind", "slot", "code")
-        .agg(F.count("*").alias("claims"))
-        .withColumn("share", F.col("claims") / claims.agg(F.count("*")).scalar())
+        .agg(F.sum("claims").alias("claims"))
+        .withColumn("share", F.col("claims") / claims.agg(F.sum("claims")).scalar())
         .where(F.col("share") > floor)
     )
     best = top_rows(frequent, ["kind", "code"], [F.desc("claims"), "slot"], 1)

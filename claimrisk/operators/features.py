@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -12,7 +13,7 @@ from claimrisk.dataset import Dataset
 from claimrisk.errors import InputError
 from claimrisk.functions import slots
 from claimrisk.functions.recode import or_zero
-from claimrisk.operators.cleaning import enrich_claims, impute_deductible
+from claimrisk.operators.cleaning import impute_deductible, with_flags, with_patients
 from claimrisk.operators.duplicates import one_off_counts, signed_claims
 from claimrisk.operators.network import provider_degrees
 from claimrisk.operators.ranking import top_rows
@@ -38,6 +39,23 @@ def provider_rollup(claims: DataFrame, sums: Sequence[str], means: Sequence[str]
     return totals.join(provider_degrees(claims), "provider")
 
 
+def claims_per_patient(
+    claims: DataFrame, labelled: DataFrame, beneficiaries: DataFrame
+) -> DataFrame:
+    """Each patient's row once per ``inpatient`` and provider ``label`` that it has ``claims`` of.
+
+    Claims are counted before they meet the patient table, so a busy patient is no hot key.
+    """
+    kinds = ", ".join(
+        f"struct({setting} AS inpatient, {label} AS label,"
+        f" count_if(inpatient = {setting} AND label = {label}) AS claims)"
+        for setting, label in itertools.product((0, 1), repeat=2)
+    )
+    per_patient = claims.join(labelled, "provider").groupBy("beneid")
+    counted = beneficiaries.join(per_patient.agg(F.expr(f"array({kinds}) AS kinds")), "beneid")
+    return counted.selectExpr(*beneficiaries.columns, "inline(kinds)").where("claims > 0")
+
+
 def with_duplicate_counts(providers: DataFrame, dataset: Dataset) -> DataFrame:
     """Set ``duplicate`` on rows that hold each provider's usable ``claim_count``."""
     one_offs = one_off_counts(dataset.usable(signed_claims(dataset.claims)))
@@ -53,7 +71,8 @@ def own_features(
 ) -> DataFrame:
     """The features that follow from a provider's own imputed claims: all but ``duplicate``."""
     sums = [name for name in vocabulary.sum_features if name != "duplicate"]
-    enriched = enrich_claims(claims, beneficiaries, replace(vocabulary, flagged_diagnoses=()))
+    counted = replace(vocabulary, flagged_diagnoses=())
+    enriched = with_flags(with_patients(claims, beneficiaries, counted), counted)
     return provider_rollup(enriched, sums, MEAN_FEATURES)
 
 

@@ -1,9 +1,9 @@
 """Frequent item sets and association rules over claims.
 
-Both miners take one row per claim with its distinct ``items`` and return ``items`` (sorted),
-``claims`` and ``support``. Equal baskets are merged first, and counting is a plain aggregate that
-spills. MLlib's FP-growth would instead keep a tree that grows with the data in each task, and
-offers only rules with a single item on the right.
+Both miners take baskets of distinct ``items`` with the number of ``claims`` each stands for, and
+return ``items`` (sorted), ``claims`` and ``support``. Equal baskets are merged first, and counting
+is a plain aggregate that spills. MLlib's FP-growth would instead keep a tree that grows with the
+data in each task, and offers only rules with a single item on the right.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ SEPARATOR = "|"
 
 def _weighted(baskets: DataFrame) -> tuple[DataFrame, int]:
     """The distinct baskets with their ``claims``, and the number of all baskets, empty ones too."""
-    merged = baskets.groupBy(F.sort_array("items").alias("items")).agg(F.count("*").alias("claims"))
-    merged = materialize(merged, "baskets")
+    equal = baskets.groupBy(F.sort_array("items").alias("items"))
+    merged = materialize(equal.agg(F.sum("claims").alias("claims")), "baskets")
     return merged, merged.agg(F.sum("claims")).first()[0] or 0
 
 
@@ -127,12 +127,12 @@ def frequent_pairs(baskets: DataFrame, min_support: float) -> DataFrame:
     Only pairs of frequent items are counted. Their number is bounded by the support, so tasks
     shuffle a bounded number of partial counts and no basket; the counts are exact.
     """
-    common = F.try_divide("claims", baskets.agg(F.count("*")).scalar()) >= min_support
-    items = baskets.selectExpr("explode(items) AS item").groupBy("item")
-    items = materialize(items.agg(F.count("*").alias("claims")).where(common), "items")
+    common = F.try_divide("claims", baskets.agg(F.sum("claims")).scalar()) >= min_support
+    items = baskets.selectExpr("explode(items) AS item", "claims").groupBy("item")
+    items = materialize(items.agg(F.sum("claims").alias("claims")).where(common), "items")
     pairs = baskets
     for side in ("item_a", "item_b"):
         pairs = pairs.withColumn(side, F.explode("items"))
         pairs = pairs.join(items.selectExpr(f"item AS {side}"), side, "left_semi")
     counts = pairs.where("item_a < item_b").groupBy("item_a", "item_b")
-    return counts.agg(F.count("*").alias("claims")).where(common)
+    return counts.agg(F.sum("claims").alias("claims")).where(common)

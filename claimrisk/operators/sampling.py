@@ -6,7 +6,7 @@ cluster size and survives task retries.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from claimrisk.errors import InputError
 from claimrisk.functions.draws import DEFAULT_SEED, random_index, random_long
 from claimrisk.operators.ranking import with_random_rank, with_rank
+from claimrisk.session import shuffle_partitions
 
 KEY = "provider"
 
@@ -25,7 +26,9 @@ TEST = "subset = 'test'"
 _DRAWS_PER_CHUNK = 10_000
 
 
-def _shuffled(rows: DataFrame, group: Sequence[str], seed: int, purpose: str, key: str):
+def _shuffled(
+    rows: DataFrame, group: Sequence[str], seed: int, purpose: str, key: str
+) -> DataFrame:
     return with_random_rank(rows, group, random_long(seed, purpose, *group, key), key)
 
 
@@ -108,15 +111,8 @@ def numbered(rows: DataFrame, group: Sequence[str], key: str = KEY) -> DataFrame
     return _shuffled(rows, group, 0, "numbering", key)
 
 
-def bootstrap(
-    rows: DataFrame,
-    group: Sequence[str],
-    draws: int,
-    bags: int = 1,
-    seed: int = DEFAULT_SEED,
-    key: str = KEY,
-) -> DataFrame:
-    """For each ``bag``, draw ``draws`` rows with replacement from every group, by ``draw_no``."""
+def _draws(rows: DataFrame, group: Sequence[str], draws: int, bags: int, seed: int) -> DataFrame:
+    """For each group, ``bag`` and ``draw_no``, the ``rank`` of a uniformly drawn row."""
     if bags < 1 or draws < 0:
         raise InputError("at least one bag is needed, and draws cannot be negative")
     # The draws of a group are generated in chunks, which are spread over the cluster.
@@ -126,20 +122,38 @@ def bootstrap(
         .where((F.col("members") > 0) & F.lit(draws > 0))
         .selectExpr("*", f"explode(sequence(0, {bags - 1})) AS bag")
         .selectExpr("*", f"explode(sequence(1L, {max(draws, 1)}L, {_DRAWS_PER_CHUNK})) AS first")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .repartition(shuffle_partitions(rows.sparkSession))
     )
     picks = chunks.selectExpr(
         "*", f"explode(sequence(first, least(first + {_DRAWS_PER_CHUNK - 1}, {draws}))) AS draw_no"
     )
     rank = random_index(F.col("members"), seed, "bootstrap", *group, "bag", "draw_no") + 1
-    picks = picks.select(*group, "bag", "draw_no", rank.alias("rank"))
+    return picks.select(*group, "bag", "draw_no", rank.alias("rank"))
+
+
+def bootstrap(
+    rows: DataFrame,
+    group: Sequence[str],
+    draws: int,
+    bags: int = 1,
+    seed: int = DEFAULT_SEED,
+    key: str = KEY,
+) -> DataFrame:
+    """For each ``bag``, draw ``draws`` rows with replacement from every group, by ``draw_no``."""
+    picks = _draws(rows, group, draws, bags, seed)
     drawn = picks.join(numbered(rows, group, key), [*group, "rank"])
     return drawn.select("bag", "draw_no", *rows.columns)
 
 
-def balanced_bags(
-    rows: DataFrame, bags: int, seed: int = DEFAULT_SEED, sizes: Mapping[int, int] | None = None
+def with_bags(
+    rows: DataFrame, group: Sequence[str], draws: int, bags: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
+    """The sample of ``bootstrap`` without copying rows: ``bags`` lists a bag once per draw."""
+    picks = _draws(rows, group, draws, bags, seed).groupBy(*group, "rank")
+    drawn = picks.agg(F.collect_list("bag").alias("bags"))
+    return numbered(rows, group).join(drawn, [*group, "rank"]).select(*rows.columns, "bags")
+
+
+def balanced_bags(rows: DataFrame, bags: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Bootstrap bags that hold as many rows of each label as the smaller class has."""
-    sizes = sizes or class_sizes(rows)
-    return bootstrap(rows, ["label"], min(sizes.values()), bags, seed)
+    return bootstrap(rows, ["label"], min(class_sizes(rows).values()), bags, seed)

@@ -33,7 +33,8 @@ def frequent_slot_values(
 ) -> DataFrame:
     """Learn which diagnoses and physicians are common enough in one slot to get a flag column."""
     shares = {"diagnosis": diagnosis_share, "physician": physician_share}
-    return codes.frequent_in_a_slot(Warehouse(spark, tables).claims, shares)
+    claims = Warehouse(spark, tables).claims.selectExpr("*", "1 AS claims")
+    return codes.frequent_in_a_slot(claims, shares)
 
 
 def top_codes(spark: SparkSession, tables: str) -> DataFrame:

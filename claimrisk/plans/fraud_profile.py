@@ -12,7 +12,11 @@ from claimrisk.functions.ratios import percent
 from claimrisk.functions.recode import or_zero
 from claimrisk.operators import profiling
 from claimrisk.operators.duplicates import duplicate_groups
-from claimrisk.operators.features import features_from_raw, with_duplicate_counts
+from claimrisk.operators.features import (
+    claims_per_patient,
+    features_from_raw,
+    with_duplicate_counts,
+)
 from claimrisk.operators.metrics import CASE_COST, CLAIM_COST
 from claimrisk.operators.ranking import quantile, value_positions, with_rank
 from claimrisk.schema import CLAIM_COLUMNS, DEDUCTIBLE, REIMBURSED
@@ -21,6 +25,7 @@ from claimrisk.sources.sinks import output_folder, write_table
 from claimrisk.sources.warehouse import Warehouse
 from claimrisk.vocabulary import FEATURES
 
+_DIMENSIONS = ("inpatient", "state", "county", "race")
 # A quantile sketch of this accuracy is off by at most one position in 10,000.
 _QUANTILE_ACCURACY = 10_000
 
@@ -41,13 +46,12 @@ def class_balance_weights(spark: SparkSession, tables: str) -> DataFrame:
 def segment_fraud_share(spark: SparkSession, tables: str) -> DataFrame:
     """Show in which settings, states, counties and races flagged providers' claims concentrate."""
     warehouse = Warehouse(spark, tables)
-    claims = warehouse.claims.join(warehouse.labelled, "provider")
     counts = (
-        claims.join(warehouse.beneficiaries, "beneid")
-        .unpivot("label", ["inpatient", "state", "county", "race"], "dimension", "segment")
+        claims_per_patient(warehouse.claims, warehouse.labelled, warehouse.beneficiaries)
+        .unpivot(["label", "claims"], list(_DIMENSIONS), "dimension", "segment")
         .where("segment IS NOT NULL")
         .groupBy("dimension", "segment")
-        .agg(F.count("*").alias("claims"), F.sum("label").alias("flagged_claims"))
+        .agg(F.sum("claims").alias("claims"), F.expr("sum(claims * label) AS flagged_claims"))
     )
     unflagged = F.expr("claims - flagged_claims")
     shares = profiling.with_group_totals(

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from claimrisk.functions.slots import distinct_codes
 from claimrisk.operators import itemsets
 from claimrisk.operators.codes import frequent_in_a_slot
+from claimrisk.operators.features import claims_per_patient
 from claimrisk.plans.codes import COMMON_PHYSICIAN_SHARE
 from claimrisk.schema import CONDITIONS, DIAGNOSIS_SLOTS, PHYSICIAN_ROLES
+from claimrisk.sources.scratch import materialize
 from claimrisk.sources.sinks import output_folder, write_table
 from claimrisk.sources.warehouse import Warehouse
 from claimrisk.vocabulary import MAIN_DIAGNOSES
@@ -17,16 +19,18 @@ from claimrisk.vocabulary import MAIN_DIAGNOSES
 MINED_CONDITIONS = tuple(name for name in CONDITIONS if name != "chroniccond_diabetes")
 
 
-def _rules(
-    claims: DataFrame, items: Column, min_support: float, min_confidence: float, output: str
-) -> DataFrame:
-    """Write the frequent sets of ``items`` to ``<output>/itemsets`` and return their rules."""
-    frequent = itemsets.itemsets_in_one_pass(claims.select(items.alias("items")), min_support)
+def _rules(baskets: DataFrame, min_support: float, min_confidence: float, output: str) -> DataFrame:
+    """Write the frequent sets of the baskets to ``<output>/itemsets`` and return their rules."""
+    frequent = itemsets.itemsets_in_one_pass(baskets, min_support)
     return itemsets.association_rules(write_table(frequent, f"{output}/itemsets"), min_confidence)
 
 
+def _one_per_claim(claims: DataFrame, items: Column) -> DataFrame:
+    return claims.select("beneid", "provider", items.alias("items"), F.lit(1).alias("claims"))
+
+
 def _diagnosis_baskets(spark: SparkSession, tables: str) -> DataFrame:
-    return Warehouse(spark, tables).claims.select(distinct_codes(DIAGNOSIS_SLOTS).alias("items"))
+    return _one_per_claim(Warehouse(spark, tables).claims, distinct_codes(DIAGNOSIS_SLOTS))
 
 
 def diagnosis_itemsets(spark: SparkSession, tables: str, min_support: float = 0.001) -> DataFrame:
@@ -53,7 +57,8 @@ def diagnosis_rules(
     dataset = Warehouse(spark, tables).dataset
     items = F.array_intersect(F.array(*DIAGNOSIS_SLOTS), F.lit(list(MAIN_DIAGNOSES)))
     output = output_folder(spark, output, "diagnosis-rules")
-    return _rules(dataset.usable(dataset.claims), items, min_support, min_confidence, output)
+    baskets = dataset.usable(_one_per_claim(dataset.claims, items))
+    return _rules(baskets, min_support, min_confidence, output)
 
 
 def condition_rules(
@@ -68,10 +73,10 @@ def condition_rules(
     warehouse = Warehouse(spark, tables)
     held = F.array(*(F.when(F.col(name) == 1, name) for name in conditions))
     patients = warehouse.beneficiaries.select("beneid", F.array_compact(held).alias("conditions"))
-    claims = warehouse.claims.join(warehouse.labelled, "provider").join(patients, "beneid")
+    claims = claims_per_patient(warehouse.claims, warehouse.labelled, patients)
     items = F.expr("if(label = 1, array_append(conditions, 'potentialfraud'), conditions)")
     output = output_folder(spark, output, "condition-rules")
-    return _rules(claims, items, min_support, min_confidence, output)
+    return _rules(claims.withColumn("items", items), min_support, min_confidence, output)
 
 
 def physician_rules(
@@ -83,11 +88,13 @@ def physician_rules(
 ) -> DataFrame:
     """Find common physicians who keep appearing on the same claims; they go to ``physicians``."""
     dataset = Warehouse(spark, tables).dataset
-    claims = dataset.usable(dataset.claims)
+    teams = dataset.of_known_patients(dataset.claims).groupBy("provider", *PHYSICIAN_ROLES)
+    teams = dataset.of_listed_providers(teams.agg(F.count("*").alias("claims")))
+    teams = materialize(teams, "teams")
     output = output_folder(spark, output, "physician-rules")
-    common = frequent_in_a_slot(claims, {"physician": COMMON_PHYSICIAN_SHARE})
+    common = frequent_in_a_slot(teams, {"physician": COMMON_PHYSICIAN_SHARE})
     # Fewer than 1 / share physicians can be common in each of the three roles.
     names = [row.item for row in write_table(common, f"{output}/physicians").collect()]
     roles = {role: F.when(F.col(role).isin(names), F.col(role)) for role in PHYSICIAN_ROLES}
-    items = distinct_codes(PHYSICIAN_ROLES)
-    return _rules(claims.withColumns(roles), items, min_support, min_confidence, output)
+    baskets = teams.withColumns(roles).withColumn("items", distinct_codes(PHYSICIAN_ROLES))
+    return _rules(baskets, min_support, min_confidence, output)

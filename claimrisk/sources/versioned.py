@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimrisk.operators.joins import lookup
 from claimrisk.operators.ranking import top_rows
 from claimrisk.sources.files import Location
 from claimrisk.sources.literals import empty_table
@@ -102,7 +103,7 @@ class KeyedTable:
             if keys is None:
                 return rows
             shared = [name for name in self.key if name in keys.columns]
-            return rows.join(keys.select(shared).distinct(), shared, "left_semi")
+            return lookup(rows, keys.select(shared).distinct(), shared, "left_semi")
 
         rows = load([generation])
         if later:

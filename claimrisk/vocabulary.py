@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import TypeVar
 
 from claimrisk.errors import InputError
 from claimrisk.schema import ANNUAL_AMOUNTS, COVER_MONTHS, DEDUCTIBLE, REIMBURSED
 
+Code = TypeVar("Code", str, int)
+
 # Frequently billed ICD-9 diagnoses, each flagged on every clean claim.
 FLAGGED_DIAGNOSES = tuple(
     """
@@ -55,9 +58,9 @@ PHYSICIAN_FEATURES = (
 FEATURE_SETS = ("full", "no_death", "procedures", "diagnoses", "physicians")
 
 
-def flag_names(prefix: str, codes: Iterable[str | int]) -> dict[str, str | int]:
+def flag_names(prefix: str, codes: Iterable[Code]) -> dict[str, Code]:
     """Column name to code: ``V5869`` under the prefix ``diag`` is named ``diag_v5869``."""
-    names: dict[str, str | int] = {}
+    names: dict[str, Code] = {}
     for code in codes:
         name = f"{prefix}_{re.sub('[^a-z0-9]', '_', str(code).lower())}"
         if names.setdefault(name, code) != code:
@@ -78,15 +81,24 @@ class Vocabulary:
     states: tuple[int, ...] = MAIN_STATES
     physicians: tuple[str, ...] = ()
 
+    @property
+    def diagnosis_flags(self) -> dict[str, str]:
+        """Column name to code, for every diagnosis that is flagged on a claim."""
+        return flag_names("diag", (*self.flagged_diagnoses, *self.main_diagnoses))
+
+    @property
+    def procedure_flags(self) -> dict[str, int]:
+        return flag_names("proc", self.procedures)
+
+    @property
+    def state_flags(self) -> dict[str, int]:
+        return flag_names("state", self.states)
+
     @property
     def sum_features(self) -> tuple[str, ...]:
         """The claim columns that are added up per provider."""
-        return (
-            *BASE_SUMS,
-            *flag_names("diag", self.main_diagnoses),
-            *flag_names("proc", self.procedures),
-            *flag_names("state", self.states),
-        )
+        diagnoses = flag_names("diag", self.main_diagnoses)
+        return (*BASE_SUMS, *diagnoses, *self.procedure_flags, *self.state_flags)
 
     def features(self, feature_set: str = "full") -> tuple[str, ...]:
         """The ordered feature names of one of ``FEATURE_SETS``."""

@@ -37,7 +37,7 @@ def test_a_providers_own_label_does_not_change_its_leave_out_risk(spark, awkward
 @pytest.mark.parametrize("mine", [itemsets.itemsets_by_level, itemsets.itemsets_in_one_pass])
 def test_miners_agree_with_fp_growth(spark, awkward_tables, mine):
     baskets = Warehouse(spark, awkward_tables).claims.select(
-        distinct_codes(DIAGNOSIS_SLOTS).alias("items")
+        distinct_codes(DIAGNOSIS_SLOTS).alias("items"), F.lit(1).alias("claims")
     )
     expected = FPGrowth(minSupport=0.005).fit(baskets).freqItemsets.collect()
     found = {tuple(row["items"]): row.claims for row in mine(baskets, 0.005).collect()}
@@ -46,8 +46,8 @@ def test_miners_agree_with_fp_growth(spark, awkward_tables, mine):
 
 
 def test_rules_have_sides_of_several_items_and_no_conviction_when_certain(spark):
-    rows = [(list(items),) for items in ("abc", "abc", "bc", "")]
-    baskets = spark.createDataFrame(rows, ["items"])
+    rows = [(["c", "a", "b"], 2), (["b", "c"], 1), ([], 1)]
+    baskets = spark.createDataFrame(rows, ["items", "claims"])
     rules = itemsets.association_rules(itemsets.itemsets_in_one_pass(baskets, 0.5), 0.6).collect()
     measures = {row[:2]: row[2:] for row in rules}
     assert len(measures) == 12

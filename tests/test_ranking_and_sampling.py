@@ -115,6 +115,12 @@ def test_bootstrap_draws_evenly_across_chunks(spark):
     assert drawn.provider.value_counts().between(4700, 5300).sum() == 5
 
 
+def test_bag_lists_hold_the_same_sample_as_copied_rows(spark):
+    rows = _providers(spark, 50)
+    listed = sampling.with_bags(rows, ["label"], 20, 3).selectExpr("provider", "explode(bags) bag")
+    assert_same_rows(listed, sampling.bootstrap(rows, ["label"], 20, 3).select("provider", "bag"))
+
+
 def test_there_are_no_bags_without_both_classes(spark):
     assert sampling.balanced_bags(_providers(spark, 5, flagged_every=1), 3).count() == 0
 

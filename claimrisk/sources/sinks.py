@@ -58,7 +58,7 @@ def replacing(spark: SparkSession, path: str, signs: Sequence[str] = ()) -> Iter
         yield path
         return
     written = any(target.holds(name) for name in (SUCCESS_MARKER, "_temporary", *signs))
-    if not (written or target.is_empty_folder()):
+    if not (written or target.is_empty_folder() or target.matching("part-*")):
         raise InputError(f"{path} exists and is not the output of an earlier run")
     parent, _, name = target.absolute.rpartition("/")
     stamp = f"{datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

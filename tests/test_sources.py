@@ -93,7 +93,6 @@ def test_unfinished_writes_are_not_read(spark, tmp_path):
         # What a job leaves when it dies while moving its files into place.
         write(1, spark.range(5, 6).selectExpr("id", "-1 AS value"))
         (tmp_path / folder / sinks.SUCCESS_MARKER).unlink()
-        (tmp_path / folder / "_temporary").mkdir()
         assert_same_rows(table.read(), rows)
         write(1, spark.range(2, 3).selectExpr("id", "id AS value"))
         assert as_dict(table.read(), "id", "value") == {0: 0, 1: 1, 2: 2}

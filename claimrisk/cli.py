@@ -136,8 +136,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and show the first rows of its result. Returns the exit status."""
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
-        for name, job in all_jobs().items():
-            print(f"{name:34}{summary(job)}")
+        sys.stdout.write("".join(f"{name:34}{summary(job)}\n" for name, job in all_jobs().items()))
         return 0
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("claimrisk").setLevel(logging.INFO)

@@ -6,7 +6,7 @@ import itertools
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.dataset import Dataset
@@ -42,7 +42,7 @@ def provider_rollup(claims: DataFrame, sums: Sequence[str], means: Sequence[str]
 def claims_per_patient(
     claims: DataFrame, labelled: DataFrame, beneficiaries: DataFrame
 ) -> DataFrame:
-    """Each patient's row once per ``inpatient`` and provider ``label`` that it has ``claims`` of.
+    """Patient rows with their number of ``claims`` per ``inpatient`` and provider ``label``.
 
     Claims are counted before they meet the patient table, so a busy patient is no hot key.
     """

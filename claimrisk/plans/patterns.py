@@ -16,6 +16,7 @@ from claimrisk.sources.sinks import output_folder, write_table
 from claimrisk.sources.warehouse import Warehouse
 from claimrisk.vocabulary import MAIN_DIAGNOSES
 
+# The conditions that become items by default: all but diabetes.
 MINED_CONDITIONS = tuple(name for name in CONDITIONS if name != "chroniccond_diabetes")
 
 

@@ -61,7 +61,7 @@ def replacing(spark: SparkSession, path: str, signs: Sequence[str] = ()) -> Iter
     if not (written or target.is_empty_folder() or target.matching("part-*")):
         raise InputError(f"{path} exists and is not the output of an earlier run")
     parent, _, name = target.absolute.rpartition("/")
-    stamp = f"{datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    stamp = f"{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     incoming = f"{parent}/_incoming-{name}-{stamp}"
     yield incoming
     aside = f"{parent}/_replaced/{name}-{stamp}"

@@ -37,6 +37,8 @@ def _summed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 class _RunningTotals:
+    """The three tables, fed with the latest version of each claim that a batch mentions."""
+
     def __init__(self, latest: DataFrame, output: str) -> None:
         spark = self._spark = latest.sparkSession
         self._claims = KeyedTable(spark, f"{output}/claims", latest.schema, CLAIM_KEY)

@@ -29,6 +29,16 @@ def test_unusable_input_ends_with_a_message(spark, small_tables, tmp_path, capsy
     assert "expected 4 inputs" in capsys.readouterr().err
 
 
+def test_watch_loads_what_has_landed(spark, tmp_path):
+    folders = [tmp_path / "inpatient", tmp_path / "outpatient"]
+    for folder in folders:
+        folder.mkdir()
+    (folders[1] / "monday.csv").write_text("ClaimID,BeneID,Provider\nC1,B1,P1\n")
+    assert main(["watch", *map(str, folders), "--output", f"{tmp_path}/out"]) == 0
+    loaded = spark.read.parquet(f"{tmp_path}/out/claims")
+    assert loaded.select("inpatient", "claimid").collect() == [(0, "C1")]
+
+
 def test_train_then_load_a_bundle_and_rank_its_providers(spark, small_tables, tmp_path):
     train = ["train", *Warehouse(spark, small_tables).raw_paths, "--output", f"{tmp_path}/risk"]
     assert main([*train, "--case-cost", "1", "--miss-cost", "10"]) == 0

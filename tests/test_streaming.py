@@ -85,6 +85,20 @@ def test_batches_stops_and_restarts_do_not_change_the_result(spark, awkward_tabl
     assert len(list((tmp_path / "out/checkpoint/commits").glob("[0-9]*"))) == 3
 
 
+def test_a_running_stream_folds_its_changes_into_a_new_snapshot(spark, awkward_tables, tmp_path):
+    feed = made_up.awkward_tables()["claim_feed"]
+    for part in range(10):
+        write_rows(tmp_path / f"claim_feed.parquet/{part}", "claim_feed", feed[part::10])
+    job = claims.latest_claims_job(_feed(Warehouse(spark, tmp_path)), f"{tmp_path}/out")
+    query = job.start(every="10 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert (tmp_path / "out/claims/generation=8/version=9").exists()
+    assert_same_rows(job.result(), run_sql(results_sql.LATEST_CLAIMS_SQL, awkward_tables))
+
+
 def test_earlier_claim_is_flagged_once_its_twins_arrive(spark, tmp_path):
     def arrive(part: str, **codes) -> dict:
         rows = [claim(claimid, diagnoses=[code]) for claimid, code in codes.items()]

@@ -4,18 +4,25 @@ from __future__ import annotations
 
 import itertools
 import logging
+from collections import defaultdict
+from collections.abc import Sequence
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.errors import InputError
 from claimrisk.operators.joins import lookup
 from claimrisk.operators.network import attending_staff, shared_staff
+from claimrisk.operators.profiling import with_group_totals
 from claimrisk.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+_LEVEL = "provider string, hops int, nearest string"
+_LEVELS_BETWEEN_POCKETS = 10
+
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("child").agg(F.min("parent").alias("lowest"))
@@ -41,13 +48,7 @@ def _are_stars(links: DataFrame) -> bool:
     return roles.where("child AND links > 1").isEmpty()
 
 
-def provider_components(claims: DataFrame) -> DataFrame:
-    """Each provider's ``component``: the lowest provider it reaches through shared physicians.
-
-    A physician ties each of their providers to the lowest one, not to all the others. Alternating
-    star steps (Kiveris et al. 2014) then flatten even long chains in logarithmically many passes.
-    """
-    staff = attending_staff(claims)
+def _components(staff: DataFrame, providers: DataFrame) -> DataFrame:
     hubs = staff.groupBy("physician").agg(F.min("provider").alias("parent"))
     links = lookup(staff, hubs, "physician").selectExpr("provider AS child", "parent")
     links = materialize(links.where("child != parent").distinct(), "component-links")
@@ -57,41 +58,90 @@ def provider_components(claims: DataFrame) -> DataFrame:
             logger.info("components settled after %d steps", step)
             break
     roots = links.withColumnRenamed("child", "provider")
-    providers = claims.select("provider").distinct()
     return providers.join(roots, "provider", "left").select(
         "provider", F.coalesce("parent", "provider").alias("component")
     )
 
 
-def hops_from(claims: DataFrame, sources: DataFrame) -> DataFrame:
+def provider_components(claims: DataFrame) -> DataFrame:
+    """Each provider's ``component``: the lowest provider it reaches through shared physicians.
+
+    A physician ties each of their providers to the lowest one, not to all the others. Alternating
+    star steps (Kiveris et al. 2014) then flatten even long chains in logarithmically many passes.
+    """
+    return _components(attending_staff(claims), claims.select("provider").distinct())
+
+
+def _next_level(staff: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+    """The providers one hop beyond the last level."""
+    physicians = (
+        staff.join(levels[-1], "provider")
+        .groupBy("physician")
+        .agg(F.min("nearest").alias("nearest"))
+    )
+    # Links run both ways, so only the last two levels can be met again.
+    seen = reduce(DataFrame.unionByName, levels[-2:]).select("provider")
+    return (
+        lookup(staff, physicians, "physician")
+        .groupBy("provider")
+        .agg(F.lit(len(levels)).alias("hops"), F.min("nearest").alias("nearest"))
+        .join(seen, "provider", "left_anti")
+    )
+
+
+def _search_pocket(links: pd.DataFrame) -> pd.DataFrame:
+    """Search on through one small pocket from its providers that already have ``hops``."""
+    physicians_of, providers_of = defaultdict(list), defaultdict(list)
+    for provider, physician in zip(links.provider, links.physician):
+        physicians_of[provider].append(physician)
+        providers_of[physician].append(provider)
+    starts = links.dropna().drop_duplicates("provider").sort_values("nearest")
+    # The queue stays sorted by hops and source, so the first visit is the one that wins.
+    queue = list(zip(starts.provider, starts.hops.astype(int), starts.nearest))
+    seen = set(starts.provider)
+    for provider, hops, nearest in queue:
+        for physician in physicians_of[provider]:
+            reached = set(providers_of.pop(physician, ())) - seen
+            seen |= reached
+            queue.extend((partner, hops + 1, nearest) for partner in reached)
+    return pd.DataFrame(queue[len(starts) :], columns=["provider", "hops", "nearest"])
+
+
+def _finish_pockets(
+    staff: DataFrame, levels: Sequence[DataFrame], pocket_links: int
+) -> tuple[DataFrame, DataFrame]:
+    """Split what is unexplored into connected pockets, and finish each small one within a task.
+
+    Returns the providers found that way, and the links of the pockets that are still too large.
+    """
+    left = staff.join(reduce(DataFrame.unionByName, levels[:-1]), "provider", "left_anti")
+    left = materialize(left, "unexplored")
+    left = lookup(left, _components(left, left.select("provider").distinct()), "provider")
+    left = left.join(levels[-1], "provider", "left")
+    sized = with_group_totals(left, ["component"], links=F.count("*"), starts=F.count("hops"))
+    pockets = materialize(sized.where("starts > 0"), "pockets")
+    small = F.col("links") <= pocket_links
+    found = pockets.where(small).groupBy("component").applyInPandas(_search_pocket, _LEVEL)
+    return found, pockets.where(~small).select(staff.columns)
+
+
+def hops_from(claims: DataFrame, sources: DataFrame, pocket_links: int = 200_000) -> DataFrame:
     """Each provider's distance in ``hops`` to the ``nearest`` source, through shared physicians.
 
-    All sources are searched from at once, breadth first, until nothing new is reached. The lowest
-    source wins a tie. Both columns are null for a provider that no source reaches.
+    The lowest source wins a tie, and both columns are null for a provider that no source reaches.
+    All sources are searched from at once, one hop per step. So that a long thin chain does not
+    cost a step per link, pockets of at most ``pocket_links`` are finished every few steps.
     """
-    providers = claims.select("provider").distinct()
     staff = materialize(shared_staff(attending_staff(claims)).drop("providers"), "shared-staff")
-    levels = [sources.selectExpr("provider", "0 AS hops", "provider AS nearest")]
-    for hops in itertools.count(1):
-        physicians = (
-            staff.join(levels[-1], "provider")
-            .groupBy("physician")
-            .agg(F.min("nearest").alias("nearest"))
-        )
-        # Links run both ways, so only the last two levels can be met again.
-        seen = reduce(DataFrame.unionByName, levels[-2:]).select("provider")
-        reached = (
-            lookup(staff, physicians, "physician")
-            .groupBy("provider")
-            .agg(F.lit(hops).alias("hops"), F.min("nearest").alias("nearest"))
-            .join(seen, "provider", "left_anti")
-        )
-        reached = materialize(reached, "hop")
-        if reached.isEmpty():
-            logger.info("the farthest provider is %d hops from a source", hops - 1)
-            break
+    levels, pockets = [sources.selectExpr("provider", "0 AS hops", "provider AS nearest")], []
+    while not (reached := materialize(_next_level(staff, levels), "hop")).isEmpty():
         levels.append(reached)
-    return providers.join(reduce(DataFrame.unionByName, levels), "provider", "left")
+        if len(levels) % _LEVELS_BETWEEN_POCKETS == 0:
+            found, staff = _finish_pockets(staff, levels, pocket_links)
+            pockets.append(found)
+    logger.info("the search ended after %d steps", len(levels))
+    distances = reduce(DataFrame.unionByName, levels + pockets)
+    return claims.select("provider").distinct().join(distances, "provider", "left")
 
 
 def _spread_once(edges: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:

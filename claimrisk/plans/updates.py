@@ -47,14 +47,13 @@ class ClaimStore:
     def merge(self, feed: DataFrame) -> None:
         """Upsert the latest version of every fed claim; only those claims are written."""
         fed = fed_claims(feed)
-        keys = fed.select(*CLAIM_KEY)
         messages = fed.select(*self._messages.key).distinct()
         self._messages.commit(self._messages.next_version(), messages)
-        versions = self._messages.read(keys=keys).groupBy(*CLAIM_KEY)
-        versions = versions.agg(F.count("*").alias("versions"))
+        # Counted before any join, since one claim may have a large share of all messages.
+        versions = self._messages.read().groupBy(*CLAIM_KEY).agg(F.count("*").alias("versions"))
 
         # A stored row has no version, so any message beats it.
-        known = self._claims.read(keys=keys).drop("versions")
+        known = self._claims.read(keys=fed).drop("versions")
         outcome = F.expr("if(bool_or(outcome IN ('kept', 'updated')), 'updated', 'inserted')")
         merged = latest_versions(known.unionByName(fed, allowMissingColumns=True), outcome=outcome)
         self._claims.commit(self._claims.next_version(), merged.join(versions, list(CLAIM_KEY)))

@@ -16,7 +16,7 @@ from claimrisk.errors import InputError
 from claimrisk.operators.joins import lookup
 from claimrisk.operators.network import attending_staff, shared_staff
 from claimrisk.operators.profiling import with_group_totals
-from claimrisk.sources.scratch import materialize
+from claimrisk.sources.scratch import iteration_steps, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -48,26 +48,35 @@ def _are_stars(links: DataFrame) -> bool:
     return roles.where("child AND links > 1").isEmpty()
 
 
-def _components(staff: DataFrame, providers: DataFrame) -> DataFrame:
-    hubs = staff.groupBy("physician").agg(F.min("provider").alias("parent"))
-    links = lookup(staff, hubs, "physician").selectExpr("provider AS child", "parent")
-    links = materialize(links.where("child != parent").distinct(), "component-links")
-    for step in itertools.count(1):
-        links = materialize(_towards_stars(links), "component-links")
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For a table of two linked nodes per row: each ``node``'s ``component``.
+
+    A component is named by its lowest node, which gets no row itself. Alternating star steps
+    (Kiveris et al. 2014) flatten even long chains in logarithmically many passes.
+    """
+    store = iteration_steps(edges.sparkSession, "component-links")
+    ends = edges.columns
+    links = edges.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent"))
+    links = store(links.where("child != parent").distinct())
+    for step in itertools.count():
         if _are_stars(links):
             logger.info("components settled after %d steps", step)
-            break
-    roots = links.withColumnRenamed("child", "provider")
-    return providers.join(roots, "provider", "left").select(
-        "provider", F.coalesce("parent", "provider").alias("component")
+            return links.toDF("node", "component")
+        links = store(_towards_stars(links))
+
+
+def _components(staff: DataFrame, providers: DataFrame) -> DataFrame:
+    hubs = staff.groupBy("physician").agg(F.min("provider").alias("hub"))
+    roots = connected_components(lookup(staff, hubs, "physician").select("provider", "hub"))
+    return providers.join(roots.withColumnRenamed("node", "provider"), "provider", "left").select(
+        "provider", F.coalesce("component", "provider").alias("component")
     )
 
 
 def provider_components(claims: DataFrame) -> DataFrame:
     """Each provider's ``component``: the lowest provider it reaches through shared physicians.
 
-    A physician ties each of their providers to the lowest one, not to all the others. Alternating
-    star steps (Kiveris et al. 2014) then flatten even long chains in logarithmically many passes.
+    A physician ties each of their providers to the lowest one, not to all the others.
     """
     return _components(attending_staff(claims), claims.select("provider").distinct())
 

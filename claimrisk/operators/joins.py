@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -40,10 +41,27 @@ def outer_lookup(rows: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     return joined
 
 
+def _bytes_of(value: Column, data_type: T.DataType) -> Column:
+    """An upper estimate of the memory that one value takes."""
+    none = F.lit(0).cast("bigint")
+    match data_type:
+        case T.StringType() | T.BinaryType():
+            content = F.octet_length(value)
+        case T.StructType():
+            content = sum(_bytes_of(value[field.name], field.dataType) for field in data_type)
+        case T.ArrayType(elementType=element):
+            content = F.aggregate(value, none, lambda total, item: total + _bytes_of(item, element))
+        case _:
+            content = none
+    return _BYTES_PER_FIELD + F.coalesce(content, none)
+
+
 def fits_broadcast(table: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
     """Measure whether ``table`` takes at most ``limit`` bytes in memory."""
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint")
-    for name, data_type in table.dtypes:
-        if data_type == "string":
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """A stored table, marked for broadcast if it measures small and else left to be shuffled."""
+    return F.broadcast(table) if fits_broadcast(table, limit) else table

@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -59,6 +60,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _stored(rows.sparkSession, rows, scratch_path(rows.sparkSession, purpose))
 
 
+def iteration_steps(
+    spark: SparkSession, purpose: str, keep: int = 1
+) -> Callable[[DataFrame], DataFrame]:
+    """A ``materialize`` for loops: storing a step releases all but the last ``keep`` steps."""
+    removers: deque[Callable[[], None]] = deque()
+
+    def store(rows: DataFrame) -> DataFrame:
+        folder = scratch_path(spark, purpose)
+        removers.append(Location(spark, folder).create_temporary_folder())
+        stored = _stored(spark, rows, f"{folder}/rows")
+        while len(removers) > keep:
+            removers.popleft()()
+        return stored
+
+    return store
+
+
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a ``materialize`` whose tables last for the block only, as an endless stream needs.

@@ -14,6 +14,10 @@ PORTION_BYTES = 2**21
 # Even an empty text takes working memory, for one padded window.
 _BYTES_PER_ROW = 256
 
+_LETTER_OR_SPACE = np.array(
+    [byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint8
+)
+
 
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of non-null ``texts``, each of about ``size`` bytes or one longer text."""
@@ -40,6 +44,26 @@ def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return totals[ends] - totals[ends - lengths]
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all non-null ``texts`` in one array, and how many each text has."""
+    wide = texts.cast(pa.large_binary())
+    _, offsets, data = wide.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[wide.offset :][: len(wide) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
+
+
+def letters_only(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, with one space for each run of ASCII characters other than letters."""
+    data, lengths = utf8_bytes(pc.utf8_lower(texts))
+    data = _LETTER_OR_SPACE[data]
+    is_kept = data != ord(" ")
+    is_kept[1:] |= is_kept[:-1]
+    is_kept[starts_of(lengths)[lengths > 0]] = True
+    offsets = np.concatenate([[0], np.cumsum(run_sums(is_kept, lengths))])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[is_kept])]
+    return pa.Array.from_buffers(pa.large_string(), len(texts), buffers)
+
+
 class Words(NamedTuple):
     """The words of several texts: ``codes`` into ``distinct``, and ``counts`` per text."""
 

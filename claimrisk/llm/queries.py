@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.llm.corpus import read_table, whole_text
 from claimrisk.llm.decontamination import find_contamination
+from claimrisk.llm.language import fit_languages
 from claimrisk.llm.line_chunks import remove_repeated_chunks
 from claimrisk.llm.mixing import Mix, list_sources, mix_sources
 from claimrisk.llm.near_duplicates import near_duplicate_groups
+from claimrisk.llm.personal_data import fit_span_finder
+from claimrisk.llm.samples import in_fold
 from claimrisk.llm.sharding import assign_shards
+from claimrisk.llm.span_rules import KINDS
 from claimrisk.llm.token_files import write_token_files
 from claimrisk.llm.tokenizing import vocabulary_file
+from claimrisk.llm.toxicity import ToxicityLearner
 from claimrisk.sources.sinks import output_folder
 
 VOCABULARY = "word_bpe_49k.json"
@@ -37,6 +42,34 @@ def shard_assignments(spark: SparkSession, tables: str, shards: int = 16) -> Dat
     )
 
 
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Predict every document's language, having learned from two thirds of the documents."""
+    docs, held_out = read_table(spark, tables), in_fold(3, 1)
+    predicted = fit_languages(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _listed(spans: Column) -> Column:
+    named = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(named, ",")
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """List the personal data in every document, with counts and a digest of what the rules found."""
+    docs = read_table(spark, tables)
+    by_rule = F.filter("spans", lambda span: span.by_rule)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span.kind == kind)).cast("bigint")
+
+    return fit_span_finder(docs).find(docs).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(_listed(by_rule), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """Tell for every document whether it holds an item of ``benchmark``, and which."""
     docs = read_table(spark, tables).select("doc_id", "text")
@@ -53,6 +86,13 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, tables))
 
 
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document for toxicity, having learned from three quarters of ``labels``."""
+    docs, held_out = read_table(spark, tables), in_fold(4, 2)
+    model = ToxicityLearner().fit(docs, read_table(spark, tables, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def token_index(docs: DataFrame, output: str | None = None) -> DataFrame:
     """Write ``docs`` as token files, and list where each lies with a checksum of its stored ids."""
     folder = output_folder(docs.sparkSession, output, "tokens")

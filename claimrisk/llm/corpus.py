@@ -35,7 +35,8 @@ def document_key() -> Column:
 
 def row_key(docs: DataFrame) -> Column:
     """Like ``document_key``, but equal only for rows that agree in every column."""
-    cells = [F.coalesce(F.concat(F.lit("="), cell.cast("string")), F.lit("")) for cell in docs]
+    values = (F.struct("*")[name].cast("string") for name in docs.columns)
+    cells = [part for value in values for part in (value, value.isNull())]
     halves = (F.xxhash64(F.lit(half), *cells).alias(half) for half in ("high", "low"))
     return F.struct("doc_id", *halves)
 

@@ -8,14 +8,15 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.concurrency import map_concurrently
 from claimrisk.errors import InputError
-from claimrisk.sources.scratch import enable_checkpoints
+from claimrisk.operators.sampling import stratified_sample
+from claimrisk.sources.scratch import enable_checkpoints, materialize
 
 BALANCED = "balanced"
 UNWEIGHTED = (1.0, 1.0)
@@ -51,11 +52,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of ``provider``, ``label`` and ``features``, with their class sizes and vector width."""
+    """Rows of ``provider``, ``label`` and ``features``, with their class sizes and vector width.
+
+    In a sample, ``stands_for`` tells how many providers each row of label 0 and 1 represents.
+    """
 
     rows: DataFrame
     sizes: Mapping[int, int]
     width: int
+    stands_for: tuple[float, float] = (1.0, 1.0)
 
     @property
     def spark(self) -> SparkSession:
@@ -78,6 +83,26 @@ class TrainingSet:
         """Rows in a fixed partitioning and order, on which MLlib's seeded sampling depends."""
         return rows.repartition(self.tasks, "provider").sortWithinPartitions("provider")
 
+    def scaled(self, weights: tuple[float, float]) -> tuple[float, float]:
+        """Class weights that give each label of a sample the total weight it has in all rows."""
+        return weights[0] * self.stands_for[0], weights[1] * self.stands_for[1]
+
+    @contextmanager
+    def at_most(self, max_rows: int, seed: int) -> Iterator[TrainingSet]:
+        """All rows, or a seeded sample of ``max_rows`` in which the rarer label keeps up to half."""
+        if max_rows < 2:
+            raise InputError(f"a fit needs room for at least two rows, not {max_rows}")
+        if self.count <= max_rows:
+            yield self
+            return
+        kept = {
+            label: min(size, max(max_rows // 2, max_rows - self.sizes[1 - label]))
+            for label, size in self.sizes.items()
+        }
+        stands_for = tuple(self.sizes[label] / kept[label] if kept[label] else 1.0 for label in (0, 1))
+        with training_set(materialize(stratified_sample(self.rows, kept, seed), "sample")) as sample:
+            yield replace(sample, stands_for=stands_for)
+
 
 @contextmanager
 def training_set(rows: DataFrame) -> Iterator[TrainingSet]:

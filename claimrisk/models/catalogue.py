@@ -19,7 +19,7 @@ from claimrisk.models.composite import (
     Voting,
 )
 from claimrisk.models.logistic import Logistic
-from claimrisk.models.mllib import AnyEstimator
+from claimrisk.models.mllib import ITERATION_LIMIT, AnyEstimator
 from claimrisk.models.svm import KernelSvm
 from claimrisk.models.trees import Boosting, Forest, RebalancedForest
 
@@ -109,7 +109,7 @@ def automatic_catalogue() -> dict[str, Learner]:
         "naive_bayes": AnyEstimator(lambda _: NaiveBayes(modelType="gaussian")),
         "neural_network": AnyEstimator(
             lambda width: MultilayerPerceptronClassifier(
-                layers=[width, 8, 2], maxIter=25, seed=DEFAULT_SEED
+                layers=[width, 8, 2], tol=0.01, maxIter=ITERATION_LIMIT, seed=DEFAULT_SEED
             )
         ),
     }

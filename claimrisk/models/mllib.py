@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,11 @@ from pyspark.sql import functions as F
 from claimrisk.models.base import UNWEIGHTED, Learner, Model, TrainingSet
 from claimrisk.operators.metrics import predict
 
+logger = logging.getLogger(__name__)
+
+# Solvers stop on their tolerance. This only ends one that never would, with a warning.
+ITERATION_LIMIT = 1_000
+
 VECTOR = "_vector"
 WEIGHT = "_weight"
 
@@ -34,7 +40,13 @@ def fit_estimator(estimator: Estimator, rows: DataFrame, weight: Column) -> Tran
     )
     if hasattr(estimator, "setWeightCol"):
         estimator.setWeightCol(WEIGHT)
-    return estimator.setFeaturesCol(VECTOR).fit(instances)
+    model = estimator.setFeaturesCol(VECTOR).fit(instances)
+    if estimator.hasParam("tol") and getattr(model, "hasSummary", False):
+        summary = model.summary() if callable(model.summary) else model.summary
+        if summary.totalIterations >= estimator.getMaxIter():
+            name = type(estimator).__name__
+            logger.warning("%s did not converge in %d iterations", name, summary.totalIterations)
+    return model
 
 
 @dataclass(frozen=True)

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +26,18 @@ from claimrisk.models.mllib import MllibModel, class_weight, fit_estimator
 from claimrisk.operators.sampling import with_bags
 from claimrisk.sources.scratch import materialize
 
-# A model has to fit in one process, but a deep tree grows with its training rows. Leaves are
-# therefore kept large enough that a tree has about this many at most. Every row is still used.
-MAX_LEAVES = 10_000
+# A fitted model has to fit in one process, and deep trees grow with their training rows. A tree
+# learner therefore fits on at most its ``max_rows`` labelled rows; see ``TrainingSet.at_most``.
+# Nothing else about a model depends on the number of rows, and every row is still scored.
+MAX_FIT_ROWS = 500_000
 
-# MLlib counts a row once however often it was drawn; a bootstrap sample holds this share of them.
-_BOOTSTRAP_SHARE = 1 - 1 / math.e
+
+def _fit_bounded(
+    estimator: Estimator, training: TrainingSet, weights: tuple[float, float], max_rows: int
+) -> Model:
+    with training.at_most(max_rows, estimator.getSeed()) as sample:
+        weight = class_weight(sample.scaled(weights))
+        return MllibModel([fit_estimator(estimator, sample.rows, weight)])
 
 
 @dataclass(frozen=True)
@@ -43,7 +48,7 @@ class Forest(Learner):
     criterion: str = "gini"
     max_depth: int = 30
     class_weights: ClassWeights = UNWEIGHTED
-    max_leaves: int = MAX_LEAVES
+    max_rows: int = MAX_FIT_ROWS
     seed: int = DEFAULT_SEED
 
     def fit(self, training: TrainingSet) -> Model:
@@ -52,13 +57,12 @@ class Forest(Learner):
             impurity=self.criterion,
             maxDepth=self.max_depth,
             featureSubsetStrategy="sqrt",
-            minInstancesPerNode=math.ceil(_BOOTSTRAP_SHARE * training.count / self.max_leaves),
             # Otherwise all trees grown so far are sent to every task at every level.
             cacheNodeIds=True,
             seed=self.seed,
         )
-        weight = class_weight(resolve_weights(self.class_weights, training.sizes))
-        return MllibModel([fit_estimator(estimator, training.rows, weight)])
+        weights = resolve_weights(self.class_weights, training.sizes)
+        return _fit_bounded(estimator, training, weights, self.max_rows)
 
 
 @dataclass(frozen=True)
@@ -73,10 +77,14 @@ class RebalancedForest(Learner):
     trees: int = 30
     criterion: str = "gini"
     max_depth: int = 30
-    max_leaves: int = MAX_LEAVES
+    max_rows: int = MAX_FIT_ROWS
     seed: int = DEFAULT_SEED
 
     def fit(self, training: TrainingSet) -> Model:
+        with training.at_most(self.max_rows, self.seed) as sample:
+            return self._fit_bags(sample)
+
+    def _fit_bags(self, training: TrainingSet) -> Model:
         group = ["label"] if self.undersample else []
         draws = min(training.sizes.values()) if self.undersample else training.count
         if not draws:
@@ -84,24 +92,18 @@ class RebalancedForest(Learner):
         keys = training.rows.select("provider", "label")
         drawn = materialize(with_bags(keys, group, draws, self.trees, self.seed), "bags")
 
-        sizes, members = [{0: 0, 1: 0} for _ in range(self.trees)], [0] * self.trees
-        copies = drawn.selectExpr("label", "bags", "posexplode(bags) AS (index, bag)")
-        classes = copies.groupBy("bag", "label").agg(
-            F.count("*"), F.expr("count_if(array_position(bags, bag) = index + 1)")
-        )
-        for bag, label, size, distinct in classes.collect():
+        sizes = [{0: 0, 1: 0} for _ in range(self.trees)]
+        copies = drawn.selectExpr("label", "explode(bags) AS bag")
+        for bag, label, size in copies.groupBy("bag", "label").count().collect():
             sizes[bag][label] = size
-            members[bag] += distinct
 
         with cached(training.laid_out(training.rows.join(drawn, keys.columns))) as rows:
             trees = map_concurrently(
-                training.spark,
-                lambda bag: self._grow(rows, bag, sizes[bag], members[bag]),
-                range(self.trees),
+                training.spark, lambda bag: self._grow(rows, bag, sizes[bag]), range(self.trees)
             )
         return MllibModel(trees)
 
-    def _grow(self, rows: DataFrame, bag: int, sizes: dict[int, int], members: int) -> Transformer:
+    def _grow(self, rows: DataFrame, bag: int, sizes: dict[int, int]) -> Transformer:
         """One tree on the rows of a bag, each weighted by its class and its number of draws."""
         tree = RandomForestClassifier(
             numTrees=1,
@@ -109,7 +111,6 @@ class RebalancedForest(Learner):
             impurity=self.criterion,
             maxDepth=self.max_depth,
             featureSubsetStrategy="sqrt",
-            minInstancesPerNode=math.ceil(members / self.max_leaves),
             seed=self.seed + bag,
         )
         copies = F.expr(f"size(bags) - size(array_remove(bags, {bag}))")
@@ -131,7 +132,7 @@ class Boosting(Learner):
     row_share: float = 1.0
     positive_weight: float = 1.0
     min_leaf_weight: float = 0.0
-    max_leaves: int = MAX_LEAVES
+    max_rows: int = MAX_FIT_ROWS
     seed: int = DEFAULT_SEED
 
     def fit(self, training: TrainingSet) -> Model:
@@ -144,7 +145,6 @@ class Boosting(Learner):
             stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
             minWeightFractionPerNode=leaf_share if can_split else 0.0,
-            minInstancesPerNode=math.ceil(self.row_share * training.count / self.max_leaves),
             seed=self.seed,
         )
-        return MllibModel([fit_estimator(estimator, training.rows, class_weight(weights))])
+        return _fit_bounded(estimator, training, weights, self.max_rows)

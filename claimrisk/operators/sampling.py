@@ -6,7 +6,7 @@ cluster size and survives task retries.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -55,6 +55,14 @@ def holdout(
     return ranked.select(*rows.columns, F.when(is_test, "test").otherwise("train").alias(name))
 
 
+def stratified_sample(
+    rows: DataFrame, sizes: Mapping[int, int], seed: int = DEFAULT_SEED, key: str = KEY
+) -> DataFrame:
+    """As many rows of labels 0 and 1 as ``sizes`` says, drawn without replacement."""
+    ranked = _shuffled(rows, ["label"], seed, "sample", key)
+    return ranked.where(f"rank <= if(label = 1, {sizes[1]}, {sizes[0]})").select(*rows.columns)
+
+
 def _require_folds(folds: int) -> None:
     if folds < 2:
         raise InputError(f"at least two folds are needed, not {folds}")

@@ -112,7 +112,7 @@ def test_logistic_over_many_partitions_equals_mllibs(spark, monkeypatch):
 LEARNERS = {
     "lasso": Deskewed(Standardized(Logistic("lasso", c=0.05))),
     "forest": Forest(trees=10, max_depth=4, class_weights=BALANCED),
-    "small_forest": Forest(trees=4, max_leaves=5),
+    "sampled_forest": Forest(trees=4, max_depth=3, max_rows=150),
     "reweighted_forest": RebalancedForest(undersample=False, trees=6, max_depth=2),
     "undersampled_forest": RebalancedForest(undersample=True, trees=6, max_depth=2),
     "boosting": Boosting(trees=4, max_depth=2, row_share=0.7),
@@ -170,8 +170,31 @@ def test_importances_favour_the_signal_and_ignore_the_constant(models):
         models["svm"].importances()
 
 
-def test_leaf_limits_bound_the_size_of_trees(models, train):
-    assert all(tree.numNodes <= 9 for tree in models["small_forest"].members[0].trees)
+def test_a_fit_sample_keeps_the_rare_label_and_the_weight_of_both(train):
+    with training_set(train) as training, training.at_most(200, seed=1) as sample:
+        assert sample.count == 200 and sample.sizes[1] == training.sizes[1]
+        assert sample.total_weight(sample.scaled((1, 10))) == pytest.approx(
+            training.total_weight((1, 10))
+        )
+
+
+def test_a_small_cluster_is_found_among_many_rows_unless_leaves_must_be_heavy(spark):
+    rows = spark.range(300_000).selectExpr(
+        "string(id) AS provider", "int(id < 20) AS label", "array(double(id < 20)) AS features"
+    )
+    learners = [Boosting(1, 1, min_leaf_weight=weight) for weight in (1, 25)] + [Forest(3, max_depth=1)]
+    with training_set(rows) as training:
+        fits = fit_all(learners, training)
+    flagged = [fit.model.score(rows.where("label = 1")).where("prediction = 1") for fit in fits]
+    assert [each.count() for each in flagged] == [20, 0, 20]
+
+
+def test_a_solver_that_runs_out_of_iterations_says_so(train, caplog):
+    Standardized(KernelSvm(iteration_limit=2)).train(train)
+    assert "LinearSVC did not converge in 2 iterations" in caplog.text
+
+
+def test_the_least_leaf_weight_bounds_the_size_of_trees(train):
     for leaf_weight, nodes in ((150, 3), (250, 1)):
         boosted = Boosting(trees=1, max_depth=5, min_leaf_weight=leaf_weight).train(train)
         assert boosted.members[0].totalNumNodes == nodes

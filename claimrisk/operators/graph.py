@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import itertools
 import logging
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +18,10 @@ from claimrisk.sources.scratch import iteration_steps, materialize
 
 logger = logging.getLogger(__name__)
 
-_LEVEL = "provider string, hops int, nearest string"
-_LEVELS_BETWEEN_POCKETS = 10
+_HOPS_BETWEEN_TRIMS = 3
+_HOPS_BEFORE_SHORTCUTS = 4 * _HOPS_BETWEEN_TRIMS
+# Each level bypasses a third of every chain, so this many leave nothing of any real one.
+_SHORTCUT_LEVELS = 60
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
@@ -81,75 +81,88 @@ def provider_components(claims: DataFrame) -> DataFrame:
     return _components(attending_staff(claims), claims.select("provider").distinct())
 
 
-def _next_level(staff: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
-    """The providers one hop beyond the last level."""
-    physicians = (
-        staff.join(levels[-1], "provider")
-        .groupBy("physician")
-        .agg(F.min("nearest").alias("nearest"))
-    )
-    # Links run both ways, so only the last two levels can be met again.
-    seen = reduce(DataFrame.unionByName, levels[-2:]).select("provider")
-    return (
-        lookup(staff, physicians, "physician")
-        .groupBy("provider")
-        .agg(F.lit(len(levels)).alias("hops"), F.min("nearest").alias("nearest"))
-        .join(seen, "provider", "left_anti")
+def _offers(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The best label that each node can get over one edge from one of ``labels``."""
+    label = F.expr("struct(label.length + length AS length, label.source)")
+    reached = lookup(edges, labels, "node").groupBy(F.col("other").alias("node"))
+    return reached.agg(F.min(label).alias("label"))
+
+
+def _relaxed(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pass the new labels on over two edges, which is one hop, and mark those that improve."""
+    near = _offers(edges, labels.where("is_new"))
+    offers = near.union(_offers(edges, near)).selectExpr("*", "true AS is_new")
+    both = offers.union(labels.withColumn("is_new", F.lit(False)))
+    best = both.groupBy("node").agg(F.min(F.struct("label", "is_new")).alias("best"))
+    return best.select("node", "best.*")
+
+
+def _avoiding(edges: DataFrame, nodes: DataFrame, *ends: str) -> DataFrame:
+    kept = edges
+    for end in ends:
+        kept = kept.join(nodes.select(F.col("node").alias(end)), end, "left_anti")
+    return kept.select(edges.columns)
+
+
+def _bypassable(edges: DataFrame, level: int) -> DataFrame:
+    """Nodes with at most two neighbours, ``a`` and ``b``, chosen so that none of them are adjacent."""
+    edge = F.struct("other", "length")
+    ends = edges.groupBy("node").agg(F.min(edge).alias("a"), F.max(edge).alias("b"), F.count("*"))
+    thin = ends.where("`count(1)` <= 2").select("node", "a", "b")
+    outbid = thin.selectExpr("node AS rival", "explode(array(a.other, b.other)) AS node").where(
+        f"xxhash64(rival, {level}) <= xxhash64(node, {level})"
     )
+    return thin.join(outbid, "node", "left_anti")
 
 
-def _search_pocket(links: pd.DataFrame) -> pd.DataFrame:
-    """Search on through one small pocket from its providers that already have ``hops``."""
-    physicians_of, providers_of = defaultdict(list), defaultdict(list)
-    for provider, physician in zip(links.provider, links.physician):
-        physicians_of[provider].append(physician)
-        providers_of[physician].append(provider)
-    starts = links.dropna().drop_duplicates("provider").sort_values("nearest")
-    # The queue stays sorted by hops and source, so the first visit is the one that wins.
-    queue = list(zip(starts.provider, starts.hops.astype(int), starts.nearest))
-    seen = set(starts.provider)
-    for provider, hops, nearest in queue:
-        for physician in physicians_of[provider]:
-            reached = set(providers_of.pop(physician, ())) - seen
-            seen |= reached
-            queue.extend((partner, hops + 1, nearest) for partner in reached)
-    return pd.DataFrame(queue[len(starts) :], columns=["provider", "hops", "nearest"])
-
-
-def _finish_pockets(
-    staff: DataFrame, levels: Sequence[DataFrame], pocket_links: int
-) -> tuple[DataFrame, DataFrame]:
-    """Split what is unexplored into connected pockets, and finish each small one within a task.
-
-    Returns the providers found that way, and the links of the pockets that are still too large.
+def _shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
+    """Edges that skip ever longer stretches of thin chains (Miller and Reif 1985).
+
+    Each is as long as a real path, so no distance changes, but a chain can then be crossed in
+    logarithmically many steps.
     """
-    left = staff.join(reduce(DataFrame.unionByName, levels[:-1]), "provider", "left_anti")
-    left = materialize(left, "unexplored")
-    left = lookup(left, _components(left, left.select("provider").distinct()), "provider")
-    left = left.join(levels[-1], "provider", "left")
-    sized = with_group_totals(left, ["component"], links=F.count("*"), starts=F.count("hops"))
-    pockets = materialize(sized.where("starts > 0"), "pockets")
-    small = F.col("links") <= pocket_links
-    found = pockets.where(small).groupBy("component").applyInPandas(_search_pocket, _LEVEL)
-    return found, pockets.where(~small).select(staff.columns)
-
-
-def hops_from(claims: DataFrame, sources: DataFrame, pocket_links: int = 200_000) -> DataFrame:
+    store = iteration_steps(edges.sparkSession, "contracted-links")
+    for level in range(_SHORTCUT_LEVELS):
+        bypassed = materialize(_bypassable(edges, level), "bypassed")
+        if bypassed.isEmpty():
+            return
+        bridges = bypassed.where("a != b").selectExpr(
+            "stack(2, a.other, b.other, b.other, a.other) AS (node, other)",
+            "a.length + b.length AS length",
+        )
+        yield bridges
+        left = _avoiding(edges, bypassed, "node", "other").union(bridges)
+        edges = store(left.groupBy("node", "other").agg(F.min("length").alias("length")))
+
+
+def hops_from(claims: DataFrame, sources: DataFrame) -> DataFrame:
     """Each provider's distance in ``hops`` to the ``nearest`` source, through shared physicians.
 
     The lowest source wins a tie, and both columns are null for a provider that no source reaches.
-    All sources are searched from at once, one hop per step. So that a long thin chain does not
-    cost a step per link, pockets of at most ``pocket_links`` are finished every few steps.
+    Labels spread from all sources at once until none improves. Edges into settled nodes are dropped
+    on the way, and chains that outlast the first hops get shortcuts.
     """
-    staff = materialize(shared_staff(attending_staff(claims)).drop("providers"), "shared-staff")
-    levels, pockets = [sources.selectExpr("provider", "0 AS hops", "provider AS nearest")], []
-    while not (reached := materialize(_next_level(staff, levels), "hop")).isEmpty():
-        levels.append(reached)
-        if len(levels) % _LEVELS_BETWEEN_POCKETS == 0:
-            found, staff = _finish_pockets(staff, levels, pocket_links)
-            pockets.append(found)
-    logger.info("the search ended after %d steps", len(levels))
-    distances = reduce(DataFrame.unionByName, levels + pockets)
+    spark = claims.sparkSession
+    store_edges, store_labels = (iteration_steps(spark, name) for name in ("hop-links", "hops"))
+    staff = shared_staff(attending_staff(claims)).selectExpr("'p' || provider p", "'d' || physician d")
+    edges = store_edges(staff.selectExpr("stack(2, p, d, d, p) AS (node, other)", "1 AS length"))
+    labels = sources.selectExpr(
+        "'p' || provider AS node", "struct(0 AS length, provider AS source) AS label", "true is_new"
+    )
+    for hop in itertools.count(1):
+        labels = store_labels(_relaxed(edges, labels))
+        if labels.where("is_new").isEmpty():
+            break
+        if hop % _HOPS_BETWEEN_TRIMS == 0:
+            settled = labels.where(f"label.length <= {2 * hop}")
+            edges = store_edges(_avoiding(edges, settled, "other"))
+        if hop == _HOPS_BEFORE_SHORTCUTS:
+            shortcuts = _shortcuts(_avoiding(edges, settled, "node"))
+            edges = store_edges(reduce(DataFrame.union, shortcuts, edges).hint("rebalance"))
+    logger.info("the search ended after %d steps", hop)
+    distances = labels.where("startswith(node, 'p')").selectExpr(
+        "substr(node, 2) AS provider", "int(label.length / 2) AS hops", "label.source AS nearest"
+    )
     return claims.select("provider").distinct().join(distances, "provider", "left")
 
 
@@ -190,12 +203,13 @@ def provider_centrality(
         .agg(F.sum("weight").alias("claims"), floor.alias("floor"))
     )
     start = F.col("floor") / (1 - contraction)
-    ranks = materialize(floors, "centrality").withColumns({"value": start, "previous": start})
+    store = iteration_steps(claims.sparkSession, "centrality")
+    ranks = store(floors).withColumns({"value": start, "previous": start})
 
     change = F.col("next_value") - F.col("value")
     stride, radius, momentum = 2 / (2 - contraction), contraction / (2 - contraction), 1.0
     for step in itertools.count():
-        ranks = materialize(_spread_once(edges, ranks, damping), "centrality")
+        ranks = store(_spread_once(edges, ranks, damping))
         if ranks.where(F.abs(change) > tolerance * F.col("floor")).isEmpty():
             logger.info("centrality settled after %d steps", step + 1)
             return ranks.selectExpr("provider", "claims", "next_value AS centrality")

@@ -117,15 +117,24 @@ def _linked_pairs(staff: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
+def _patients_in_common(links: DataFrame, staff: DataFrame) -> DataFrame:
+    """The only patients that a pair can share: those of several providers who share physicians."""
+    visits = links.where("network = 'patient'").selectExpr("provider", "neighbour AS beneid")
+    visits = lookup(visits, shared_staff(staff).select("provider").distinct(), "provider")
+    several = visits.groupBy("beneid").count().where("count > 1")
+    return lookup(visits, several, "beneid", "left_semi")
+
+
 def provider_overlaps(claims: DataFrame, tile_size: int = 1000) -> DataFrame:
     """Providers with an attending physician in common, and how far staff and patients overlap."""
     named = _links(claims).where("neighbour IS NOT NULL")
     links = materialize(named.select("provider", "network", "neighbour").distinct(), "links")
     staff = links.where("network = 'physician'").selectExpr("provider", "neighbour AS physician")
-    patients = links.where("network = 'patient'").selectExpr("provider", "neighbour AS beneid")
-    sizes = links.groupBy("provider").agg(
-        F.count_if(F.col("network") == "physician").alias("physicians"),
-        F.count_if(F.col("network") == "patient").alias("patients"),
+    patients = materialize(_patients_in_common(links, staff), "shared-patients")
+    sizes = (
+        staff.unionByName(patients, allowMissingColumns=True)
+        .groupBy("provider")
+        .agg(F.count("physician").alias("physicians"), F.count("beneid").alias("patients"))
     )
 
     pairs = _linked_pairs(staff, tile_size)
@@ -134,15 +143,22 @@ def provider_overlaps(claims: DataFrame, tile_size: int = 1000) -> DataFrame:
         pairs = lookup(pairs, of_side, f"provider_{side}")
     pairs = materialize(pairs, "provider-pairs")
 
-    # Walk the shorter patient list of each pair and probe the longer one.
+    # Walk the shorter patient list of each pair and probe the longer one. A long list is dealt into
+    # lanes, so that many tasks share the walks through it.
+    lanes = f"ceil(least(patients_a, patients_b) / {tile_size})"
     walked = pairs.selectExpr(
         "provider_a",
         "provider_b",
         "if(patients_a <= patients_b, provider_a, provider_b) AS provider",
         "if(patients_a <= patients_b, provider_b, provider_a) AS partner",
+        f"explode(sequence(0, greatest({lanes} - 1, 0))) AS lane",
+    )
+    dealt = lookup(patients, sizes, "provider").selectExpr(
+        "provider", "beneid", f"pmod(xxhash64(beneid), ceil(patients / {tile_size})) AS lane"
     )
     common = (
-        walked.join(patients, "provider")
+        walked.repartition(shuffle_partitions(claims.sparkSession), "provider", "lane")
+        .join(dealt, ["provider", "lane"])
         .join(patients.withColumnRenamed("provider", "partner"), ["partner", "beneid"], "left_semi")
         .groupBy("provider_a", "provider_b")
         .agg(F.count("*").alias("shared_patients"))

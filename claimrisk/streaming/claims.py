@@ -55,19 +55,20 @@ def weekly_volume_job(feed: DataFrame, output: str) -> StreamJob:
 def duplicate_flags_job(claims: DataFrame, output: str) -> StreamJob:
     """Keep every claim's duplicate flag in ``flags``, revising it when the claim's twin arrives.
 
-    Only the earliest claim of a signature can ever be unique, so the state holds that claim and a
-    count. Every arriving claim is flagged unless the state names it as the only one. "Earliest"
-    goes by batch time, which the checkpoint records and which must not run backwards.
+    Only the first claim of a signature can ever be unique, so the state holds that claim and a
+    count. Every arriving claim is flagged unless the state names it as the only one. "First" goes
+    by the order of the batches, never by a clock.
     """
     columns = [*CLAIM_KEY, "provider"]
     schema = "inpatient int, claimid string, provider string, duplicate int"
     flags = KeyedTable(claims.sparkSession, f"{output}/flags", schema, CLAIM_KEY)
+    signed = claims.select(code_signature().alias("signature"), F.struct(*columns).alias("claim"))
+    firsts = signed.dropDuplicates(["signature"]).withColumn("copies", F.lit(0))
     earliest = (
-        claims.select(code_signature().alias("signature"), *columns)
-        .withColumn("arrived", F.current_timestamp())
+        firsts.unionByName(signed.selectExpr("signature", "1 AS copies"), allowMissingColumns=True)
         .groupBy("signature")
-        .agg(F.min(F.struct("arrived", *columns)).alias("claim"), F.count("*").alias("copies"))
-        .selectExpr(*(f"claim.{name}" for name in columns), "int(copies > 1) AS duplicate")
+        .agg(F.min("claim").alias("claim"), F.sum("copies").alias("copies"))
+        .selectExpr("claim.*", "int(copies > 1) AS duplicate")
     )
 
     def on_batch(verdicts: DataFrame, number: int) -> None:

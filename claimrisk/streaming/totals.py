@@ -22,12 +22,14 @@ from claimrisk.sources.warehouse import Warehouse
 from claimrisk.streaming.runner import StreamJob, table_stream
 
 # Decimal sums can be taken back without leaving rounding errors that depend on batch boundaries.
-_MONEY = "decimal(38, 12)"
+# No decimal spans all doubles, so there is one sum per magnitude, in units of 65536 to that power.
+_UNITS = "decimal(38, 20)"
+_MAGNITUDE = f"int(greatest(floor(log2(abs({REIMBURSED})) / 16), -63))"
 _LINK = ["provider", "network", "neighbour"]
 _LINKS = "provider string, network string, neighbour string, claims bigint"
 _TOTALS = (
     "provider string, claim_count bigint, inpatient_count bigint, patient_connections bigint,"
-    f" attphys_connections bigint, paid_claims bigint, reimbursed {_MONEY}"
+    f" attphys_connections bigint, paid_claims bigint, reimbursed map<int, {_UNITS}>"
 )
 
 
@@ -36,6 +38,19 @@ def _summed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in amounts))
 
 
+def _reimbursed(known: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each provider's ``known`` sums per magnitude, with the signed amounts of ``moves`` added."""
+    changes = moves.where(f"{REIMBURSED} IS NOT NULL").selectExpr(
+        "provider",
+        f"{_MAGNITUDE} AS magnitude",
+        f"CAST(sign * {REIMBURSED} / pow(65536, {_MAGNITUDE}) AS {_UNITS}) AS units",
+    )
+    parts = changes.union(known.select("provider", F.explode("reimbursed")))
+    entries = F.sort_array(F.collect_list(F.struct("magnitude", "units")))
+    sums = _summed(parts, ["provider", "magnitude"]).groupBy("provider")
+    return sums.agg(F.map_from_entries(entries).alias("reimbursed"))
+
+
 class _RunningTotals:
     """The three tables, fed with the latest version of each claim that a batch mentions."""
 
@@ -83,7 +98,6 @@ class _RunningTotals:
             "sign AS claim_count",
             "sign * inpatient AS inpatient_count",
             f"if({REIMBURSED} IS NULL, 0, sign) AS paid_claims",
-            f"CAST(sign * {REIMBURSED} AS {_MONEY}) AS reimbursed",
         )
         gained = "int(claims > 0) - int(earlier > 0)"
         from_links = links.selectExpr(
@@ -91,15 +105,20 @@ class _RunningTotals:
             f"if(network = 'patient', {gained}, 0) AS patient_connections",
             f"if(network = 'physician', {gained}, 0) AS attphys_connections",
         )
-        rows = self._totals.read(before=number, keys=links)
+        known = self._totals.read(before=number, keys=links)
+        rows = known.drop("reimbursed")
         for changes in (from_claims, from_links):
             rows = rows.unionByName(changes, allowMissingColumns=True)
-        return _summed(rows, ["provider"])
+        return _summed(rows, ["provider"]).join(_reimbursed(known, moves), "provider", "left")
 
     def read(self) -> DataFrame:
+        mean = (
+            "aggregate(map_entries(reimbursed), 0D,"
+            " (mean, part) -> mean + double(part.value) / paid_claims * pow(65536, part.key))"
+        )
         return self._totals.read().selectExpr(
             "* EXCEPT (paid_claims, reimbursed)",
-            "try_divide(double(reimbursed), paid_claims) AS mean_reimbursed",
+            f"if(paid_claims > 0, {mean}, NULL) AS mean_reimbursed",
         )
 
 

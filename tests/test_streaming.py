@@ -156,3 +156,21 @@ def test_saved_watch_list_outlives_a_change_of_labels(spark, tmp_path):
         write_rows(tmp_path / f"claim_feed.parquet/{feed_id}", "claim_feed", arrival)
         alerts = messages.stream_high_risk_alerts(spark, str(tmp_path), f"{tmp_path}/out")
     assert as_dict(alerts, "feed_id", "top_fraud_pct") == {0: 100, 1: 100}
+
+
+def test_huge_and_tiny_amounts_are_taken_back_without_a_trace(spark, tmp_path):
+    def arrive(day: int, **paid: float) -> float:
+        arrivals = [
+            message(10 * day + number, day, claim(claimid, inscclaimamtreimbursed=amount))
+            for number, (claimid, amount) in enumerate(paid.items())
+        ]
+        write_rows(tmp_path / f"claim_feed.parquet/{day}", "claim_feed", arrivals)
+        return totals.stream_provider_totals(spark, str(tmp_path), f"{tmp_path}/out").first()[-1]
+
+    assert arrive(1, A=1.7e308, B=1.7e308, C=1e300, D=4e-300) == pytest.approx(8.5e307, rel=1e-7)
+    assert arrive(2, A=0.0, B=1e27, C=-1e27) == 1e-300
+
+
+def test_duplicate_flags_do_not_depend_on_a_clock(spark, awkward_tables, tmp_path):
+    job = claims.duplicate_flags_job(_claims(Warehouse(spark, awkward_tables)), str(tmp_path))
+    assert "timestamp" not in job.stream._jdf.queryExecution().analyzed().toString().lower()

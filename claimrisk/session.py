@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -21,10 +22,12 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Above 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
+_SKEW_VISIBILITY = "spark.shuffle.accurateBlockSkewedFactor"
+
 _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
-    # Above 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    _SKEW_VISIBILITY: "5",
     # One job generates more classes than the default cache holds, and many jobs share them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes wide plans slow to build.
@@ -37,6 +40,8 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    if shuffle_partitions(spark) > 2_000 and spark.conf.get(_SKEW_VISIBILITY, None) is None:
+        warnings.warn(f"hot keys cannot be split unless the session sets {_SKEW_VISIBILITY}=5")
     return spark
 
 

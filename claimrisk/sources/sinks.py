@@ -46,6 +46,21 @@ def writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Put finished output at ``path`` if a job stopped just after moving the old one aside."""
+    target = Location(spark, path)
+    parent, _, name = target.absolute.rpartition("/")
+    folder = Location(spark, parent)
+    if not folder.holds("_replaced") or target.exists():
+        return
+    for incoming in folder.matching("_incoming-*"):
+        version = incoming.rpartition("/_incoming-")[2]
+        if version.rsplit("-", 2)[0] == name and folder.holds(f"_replaced/{version}"):
+            Location(spark, incoming).move_to(path)
+            logger.info("finished the interrupted replacement of %s", path)
+            return
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str, signs: Sequence[str] = ()) -> Iterator[str]:
     """Yield an unused path whose content is at ``path`` once the block has ended without error.
@@ -53,6 +68,7 @@ def replacing(spark: SparkSession, path: str, signs: Sequence[str] = ()) -> Iter
     An existing ``path`` must be empty or hold what a write leaves behind, which includes any
     entry named in ``signs``. That keeps a mistyped path from displacing unrelated files.
     """
+    finish_swap(spark, path)
     target = Location(spark, path)
     if not target.exists():
         yield path
@@ -70,11 +86,11 @@ def replacing(spark: SparkSession, path: str, signs: Sequence[str] = ()) -> Iter
     logger.info("replaced %s; the earlier output is now %s", path, aside)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return it as stored."""
     spark = rows.sparkSession
     with replacing(spark, path) as target:
-        writer(rows).parquet(target)
+        writer(rows).parquet(target, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -93,6 +109,7 @@ def write_csv(rows: DataFrame, path: str, made_from: str | None = None) -> DataF
 
 
 def _manifest(spark: SparkSession, path: str) -> dict | None:
+    finish_swap(spark, path)
     location = Location(spark, f"{path}/{MANIFEST}")
     return json.loads(location.read_text()) if location.exists() else None
 

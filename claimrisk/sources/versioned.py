@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ from claimrisk.sources.literals import empty_table
 from claimrisk.sources.sinks import SUCCESS_MARKER, write_table
 
 _REMOVED = "_removed"
+_BUCKET = "bucket_of_"
 
 
 def _as_struct(schema: T.StructType | str) -> T.StructType:
@@ -54,6 +55,9 @@ class KeyedTable:
     The table is a snapshot plus later changes, all in one ``generation`` folder. Once the changes
     are many or large, they are folded into the snapshot of a new generation. Older generations are
     not read again, except to replay the latest commit, and are left to the storage's retention.
+
+    A large snapshot is laid out in folders of about ``bucket_bytes`` by a hash of ``spread_by``,
+    by default the key, so that reading a few keys opens a few files.
     """
 
     def __init__(
@@ -63,10 +67,13 @@ class KeyedTable:
         schema: T.StructType | str,
         key: Sequence[str],
         changes_kept: tuple[int, int] = (8, 200),
+        spread_by: Sequence[str] = (),
+        bucket_bytes: int = 64 * 2**20,
     ) -> None:
         self.spark, self.path, self.key = spark, path, list(key)
         self.schema = _as_struct(schema).toNullable()
         self._fewest_changes, self._most_changes = changes_kept
+        self._spread_by, self._bucket_bytes = list(spread_by or key), bucket_bytes
 
     def _folder(self, generation: int, version: int | None = None) -> str:
         folder = f"{self.path}/generation={generation}"
@@ -82,6 +89,22 @@ class KeyedTable:
                 return versions
         return []
 
+    def _bucket(self, buckets: int) -> Column:
+        values = (F.col(name).cast(self.schema[name].dataType) for name in self._spread_by)
+        return F.pmod(F.xxhash64(*values), F.lit(buckets)).alias(f"{_BUCKET}{buckets}")
+
+    def _bucket_folders(self, generation: int) -> list[str]:
+        return Location(self.spark, self._folder(generation, generation)).matching(f"{_BUCKET}*=*")
+
+    def _snapshot_paths(self, generation: int, keys: DataFrame | None) -> list[str]:
+        """The folders of a snapshot that can hold any of ``keys``."""
+        folders = self._bucket_folders(generation)
+        if not folders or keys is None or not {*self._spread_by} <= {*keys.columns}:
+            return [self._folder(generation, generation)]
+        buckets = int(folders[0].rpartition(_BUCKET)[2].partition("=")[0])
+        wanted = {str(number) for (number,) in keys.select(self._bucket(buckets)).distinct().collect()}
+        return [folder for folder in folders if folder.rpartition("=")[2] in wanted] or folders[:1]
+
     def next_version(self) -> int:
         """0 for a table that has never been written."""
         return max(self._versions(), default=-1) + 1
@@ -96,18 +119,18 @@ class KeyedTable:
             return empty_table(self.spark, self.schema)
         generation, *later = versions
 
-        def load(numbers: Sequence[int]) -> DataFrame:
+        def load(paths: Sequence[str]) -> DataFrame:
             stored = T.StructType([*self.schema, T.StructField(_REMOVED, T.BooleanType())])
             reader = self.spark.read.schema(stored).option("basePath", self._folder(generation))
-            rows = reader.parquet(*(self._folder(generation, number) for number in numbers))
+            rows = reader.parquet(*paths).select(*stored.names, "version")
             if keys is None:
                 return rows
             shared = [name for name in self.key if name in keys.columns]
             return lookup(rows, keys.select(shared).distinct(), shared, "left_semi")
 
-        rows = load([generation])
+        rows = load(self._snapshot_paths(generation, keys))
         if later:
-            changes = load(later)
+            changes = load([self._folder(generation, version) for version in later])
             unchanged = rows.join(changes, self.key, "left_anti")
             if len(later) > 1:
                 changes = top_rows(changes, self.key, [F.desc("version")], 1).drop("place")
@@ -123,12 +146,22 @@ class KeyedTable:
         generation, *later = [*self._versions(before=version), version]
         write_table(changes, self._folder(generation, version))
         if self._needs_snapshot(generation, len(later)) and self._versions()[0] != version:
-            write_table(self.read(), self._folder(version, version))
+            self._write_snapshot(version, Location(self.spark, self._folder(generation)).size())
+
+    def _write_snapshot(self, version: int, size: int) -> None:
+        rows, path, buckets = self.read(), self._folder(version, version), size // self._bucket_bytes
+        if buckets < 2:
+            write_table(rows, path)
+        else:
+            rows = rows.select("*", self._bucket(buckets))
+            write_table(rows.repartition(rows.columns[-1]), path, partition_by=rows.columns[-1])
 
     def _needs_snapshot(self, generation: int, changes: int) -> bool:
         """Waiting for changes half the snapshot's size bounds how often a row is rewritten."""
-        if changes < self._fewest_changes:
+        if not changes:
             return False
         snapshot = Location(self.spark, self._folder(generation, generation)).size()
+        if changes < self._fewest_changes:
+            return snapshot >= 2 * self._bucket_bytes and not self._bucket_folders(generation)
         everything = Location(self.spark, self._folder(generation)).size()
         return changes >= self._most_changes or everything > 1.5 * snapshot

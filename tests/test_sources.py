@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from claimrisk.errors import InputError
-from claimrisk.session import configure
+from claimrisk.session import SQL_DEFAULTS, configure
 from claimrisk.sources import scratch, sinks
 from claimrisk.sources.versioned import AppendOnlyTable, KeyedTable
 from tests.made_up import ODD_TEXTS
@@ -121,3 +121,28 @@ def test_short_lived_tables_are_removed_and_nothing_else(spark):
 def test_settings_of_the_session_win_over_the_defaults(spark):
     with settings(spark, {"spark.sql.codegen.maxFields": 77}):
         assert configure(spark).conf.get("spark.sql.codegen.maxFields") == "77"
+
+
+def test_a_swap_that_stopped_between_its_two_moves_is_finished(spark, tmp_path):
+    sinks.write_csv(spark.range(3), f"{tmp_path}/t")
+    sinks.write_csv(spark.range(5), f"{tmp_path}/t")
+    (aside,) = (tmp_path / "_replaced").iterdir()
+    (tmp_path / "t").rename(tmp_path / f"_incoming-{aside.name}")
+    assert_same_rows(sinks.read_csv(spark, f"{tmp_path}/t"), spark.range(5))
+
+
+def test_a_few_keys_of_a_large_table_are_read_from_a_few_of_its_files(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["id"], bucket_bytes=20_000)
+    table.commit(0, spark.range(100_000).selectExpr("id", "id AS value"))
+    table.commit(1, spark.range(1).selectExpr("id", "-1 AS value"))
+    table.commit(2, spark.range(1, 2).selectExpr("id", "-2 AS value").coalesce(1))
+    some = table.read(keys=spark.range(3).selectExpr("int(id) AS id"))
+    assert as_dict(some, "id", "value") == {0: -1, 1: -2, 2: 2}
+    assert len(some.inputFiles()) <= 4 and len(table.read().inputFiles()) > 30
+    assert table.read().count() == 100_000
+
+
+def test_a_session_that_would_hide_hot_keys_is_warned_about(spark):
+    bare = {**SQL_DEFAULTS, "spark.sql.shuffle.partitions": "4000"}
+    with pytest.warns(UserWarning, match="accurateBlockSkewedFactor"):
+        configure(SimpleNamespace(conf=bare))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimrisk.functions.csv_text import VALUE_KINDS, parse_as, unquote, value_kind
-from claimrisk.operators.joins import lookup
+from claimrisk.operators.joins import broadcast_if_small
 from claimrisk.schema import BENEFICIARIES, INPATIENT, OUTPATIENT
 from claimrisk.sources.delivery import Delivery
+from claimrisk.sources.scratch import materialize
 
 REQUIRED_COLUMNS = {
     "inpatient": INPATIENT.names,
@@ -115,7 +116,8 @@ def reject_repeats(records: DataFrame, key: Sequence[str]) -> DataFrame:
         .where("copies > 1")
     )
     reason = F.coalesce("reason", F.when(place > F.col("first_place"), "repeated_key"))
-    marked = lookup(records, repeated, key, "left").withColumn("reason", reason)
+    repeated = broadcast_if_small(materialize(repeated, "repeated-keys"))
+    marked = records.join(repeated, list(key), "left").withColumn("reason", reason)
     return marked.select(records.columns)
 
 

@@ -67,19 +67,22 @@ def validate_bundle(delivery: Delivery, output: str) -> tuple[DataFrame, list[st
     return report, lacking
 
 
-def load_bundle(spark: SparkSession, paths: Mapping[str, str], output: str) -> Dataset:
+def load_tables(
+    spark: SparkSession, paths: Mapping[str, str], output: str, with_providers: bool = True
+) -> Dataset:
+    """Load the claims, the patients and, unless there is to be none, the provider list."""
+    loaders = [load_claims, load_beneficiaries, *([load_providers] if with_providers else [])]
+    return Dataset(*map_concurrently(spark, lambda load: load(spark, paths, output), loaders))
+
+
+def load_bundle(
+    spark: SparkSession, paths: Mapping[str, str], output: str, with_providers: bool = True
+) -> Dataset:
     """Validate a bundle, refuse it if it is unusable, and load its tables into ``output``."""
     _, lacking = validate_bundle(Delivery.from_paths(spark, paths), output)
     if lacking:
         raise InputError(f"the bundle is unusable: there is no data for {', '.join(lacking)}")
-    return Dataset(
-        *run_concurrently(
-            spark,
-            lambda: load_claims(spark, paths, output),
-            lambda: load_beneficiaries(spark, paths, output),
-            lambda: load_providers(spark, paths, output),
-        )
-    )
+    return load_tables(spark, paths, output, with_providers)
 
 
 def require_inputs(spark: SparkSession, paths: Sequence[str], names: Sequence[str]) -> None:
@@ -102,19 +105,24 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def load_dataset(
-    spark: SparkSession, paths: Sequence[str], output: str, allow_empty: bool = False
+    spark: SparkSession,
+    paths: Sequence[str],
+    output: str,
+    allow_empty: bool = False,
+    with_providers: bool = True,
 ) -> Dataset:
     """Open inpatient claims, outpatient claims, beneficiaries and providers, given in that order.
 
     They are either all Parquet tables or all CSV, which is validated and loaded into ``output``.
+    Unless ``with_providers``, there are only the first three, and every billing provider counts.
     """
-    require_inputs(spark, paths, RAW_TABLES)
+    require_inputs(spark, paths, RAW_TABLES if with_providers else RAW_TABLES[:3])
     formats = {_is_parquet(spark, path) for path in paths}
     if len(formats) > 1:
         raise InputError("the inputs must be all Parquet or all CSV")
     if formats == {False}:
-        dataset = load_bundle(spark, dict(zip(ingest.BUNDLE_FOLDERS, paths)), output)
-        if not allow_empty:
+        dataset = load_bundle(spark, dict(zip(ingest.BUNDLE_FOLDERS, paths)), output, with_providers)
+        if with_providers and not allow_empty:
             require_rows(dataset.providers, "providers")
         return dataset
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 from claimrisk.functions.csv_text import header_names, split_fields
 from claimrisk.operators.joins import lookup
 from claimrisk.sources.files import Location
-from claimrisk.sources.literals import empty_table
+from claimrisk.sources.literals import empty_table, small_table
 from claimrisk.sources.scratch import materialize
-from claimrisk.sources.sinks import replacing, writer
+from claimrisk.sources.sinks import SUCCESS_MARKER, replacing, writer
 
 _LINES_PER_PIECE = 500_000
 _TEXT_LINES = "folder string, path string, start bigint, line_text string"
+_NAMES = "_names"
 _FILE = ["folder", "file_name"]
 _SPLIT = ["folder", "path", "start"]
 
@@ -32,17 +34,28 @@ def text_lines(text: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _file_name(path: str) -> Column:
-    """A plain file's own name, or the name that ``unpack`` put into the path of a piece."""
-
-    def unescape(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    # A piece's name is escaped by ``unpack``, then as a folder name, then as part of a URI.
-    piece = r"/piece=[0-9]+-([^/]*)/[^/]*\z"
-    original = F.url_decode(unescape(unescape(F.regexp_extract(path, piece, 1))))
-    return F.when(F.col(path).rlike(piece), original).otherwise(
-        unescape(F.substring_index(path, "/", -1))
+def _relative_name(spark: SparkSession, root: str) -> Column:
+    """The part of ``path`` below the folder ``root``, or its last part if ``root`` is the file."""
+    fixed = re.sub(r"[^/]*[*?\[{].*", "", Location(spark, root).absolute)
+    parts = F.array_remove(F.split("path", "/"), "")
+    first = F.least(F.lit(len(re.findall("[^/]+", fixed)) + 1), F.size(parts))
+    escaped = F.array_join(F.slice(parts, first, F.size(parts)), "/")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
+def _with_file_names(rows: DataFrame, paths: Mapping[str, str]) -> DataFrame:
+    """Add the ``file_name`` of each ``path``; a piece has that of the file it was cut from."""
+    spark, name = rows.sparkSession, F.lit(None).cast("string")
+    for folder, root in paths.items():
+        name = F.when(F.col("folder") == folder, _relative_name(spark, root)).otherwise(name)
+    tables = {re.sub(r"/folder=[^/]*/?\Z", f"/{_NAMES}", root) for root in paths.values()}
+    tables = [table for table in tables - {*paths.values()} if Location(spark, table).exists()]
+    if not tables:
+        return rows.withColumn("file_name", name)
+    names = spark.read.schema("file_id string, file_name string").parquet(*tables).distinct()
+    pieces = rows.withColumn("file_id", F.regexp_extract("path", r"/piece=\d+-(\w+)/[^/]*\z", 1))
+    return pieces.join(names, "file_id", "left").select(
+        *rows.columns, F.coalesce("file_name", name).alias("file_name")
     )
 
 
@@ -52,12 +65,14 @@ class Delivery:
 
     ``lines`` has ``position`` and ``line_text``. ``blocks`` has ``folder``, ``file_name``,
     ``header_text``, the ``header_position`` if the block holds the header, and the ``offset`` that
-    makes a position a line number. Both have the ``key`` columns.
+    makes a position a line number. Both have the ``key`` columns. ``listed`` holds the folders that
+    were read in full, in which a file may also have no line at all.
     """
 
     lines: DataFrame
     blocks: DataFrame
     key: Sequence[str]
+    listed: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_table(cls, lines: DataFrame) -> Delivery:
@@ -71,18 +86,17 @@ class Delivery:
         return cls(positioned, materialize(blocks, "headers"), _FILE)
 
     @classmethod
-    def from_text(cls, text: DataFrame) -> Delivery:
-        """From ``text_lines``. Lines are numbered per split, so files may be of any size."""
+    def from_text(cls, text: DataFrame, paths: Mapping[str, str]) -> Delivery:
+        """From the ``text_lines`` of ``paths``, numbered per split so that files may be any size."""
         ordered = text.withColumn("read_order", F.monotonically_increasing_id())
         position = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("read_order"))
         splits = ordered.groupBy(*_SPLIT).agg(
             F.expr("if(start = 0, min_by(line_text, read_order), NULL) AS first_line"),
             F.expr("count(*) - int(start = 0) AS data_lines"),
-            _file_name("path").alias("file_name"),
         )
         so_far = Window.partitionBy(*_FILE).orderBy("path", "start")
         earlier_lines = F.sum("data_lines").over(so_far) - F.col("data_lines")
-        blocks = splits.select(
+        blocks = _with_file_names(splits, paths).select(
             *_SPLIT,
             "file_name",
             F.last("first_line", ignorenulls=True).over(so_far).alias("header_text"),
@@ -93,12 +107,16 @@ class Delivery:
 
     @classmethod
     def from_paths(cls, spark: SparkSession, paths: Mapping[str, str]) -> Delivery:
-        """From CSV files, or folders of them, given by the folder name they are reported under."""
+        """From CSV files, or folders of them, given by the folder name they are reported under.
+
+        A file is named by its path within its folder.
+        """
         parts = [
             text_lines(spark.read.text(path, recursiveFileLookup=True), folder)
             for folder, path in paths.items()
         ]
-        return cls.from_text(reduce(DataFrame.union, parts or [empty_table(spark, _TEXT_LINES)]))
+        text = reduce(DataFrame.union, parts or [empty_table(spark, _TEXT_LINES)])
+        return replace(cls.from_text(text, paths), listed=paths)
 
     def _with_headers(self) -> DataFrame:
         split = self.blocks.withColumn("header", split_fields("header_text"))
@@ -106,7 +124,17 @@ class Delivery:
 
     def files(self) -> DataFrame:
         """Each file's ``folder``, ``file_name`` and ``header``: its column names in lower case."""
-        return self._with_headers().select(*_FILE, "header").distinct()
+        spark, headers = self.lines.sparkSession, self._with_headers().select(*_FILE, "header")
+        listing = [
+            {"folder": folder, "path": file}
+            for folder, path in self.listed.items()
+            for file in spark.read.text(path, recursiveFileLookup=True).inputFiles()
+        ]
+        if not listing:
+            return headers.distinct()
+        found = _with_file_names(small_table(spark, listing), self.listed).select(_FILE).distinct()
+        known = found.join(headers.distinct(), _FILE, "left")
+        return known.withColumn("header", F.coalesce("header", F.array()))
 
     def data_lines(self, **per_file: Column) -> DataFrame:
         """Each line after a header, with values that are computed once from its file's header."""
@@ -124,6 +152,11 @@ class Delivery:
         return split.withColumn("ragged", F.expr("size(fields) != width")).drop("width")
 
 
+def is_unpacked(spark: SparkSession, root: str) -> bool:
+    """Whether ``unpack`` has written ``root`` to the end."""
+    return Location(spark, root).holds(f"{_NAMES}/{SUCCESS_MARKER}")
+
+
 def unpacked_folders(spark: SparkSession, root: str, folders: Sequence[str]) -> dict[str, str]:
     """The paths of those of the folders that ``unpack`` has put files into."""
     paths = {folder: f"{root}/folder={folder}" for folder in folders}
@@ -136,7 +169,8 @@ def unpack(
     """Write the files that a table of lines holds below ``root``, and return their folders.
 
     A long file is written in pieces that each repeat the header, so no task has to write all of it.
-    ``Delivery`` reads the pieces back as one file.
+    Pieces are named by a digest, since a file's own name may be any text; a table beside the
+    folders holds the names, and ``Delivery`` reads the pieces back as one file under its name.
     """
     delivery = Delivery.from_table(lines.where(F.col("folder").isin(*folders)))
     data = delivery.data_lines(header_line=F.col("header_position")).selectExpr(
@@ -149,13 +183,15 @@ def unpack(
     headers = pieces.join(delivery.blocks, _FILE).selectExpr(
         *_FILE, "piece", "header_position AS line_no", "header_text AS line_text"
     )
+    file_id = F.sha2("file_name", 256).alias("file_id")
     in_order = (
         data.union(headers)
-        .withColumn("piece", F.expr("format_string('%019d-%s', piece, url_encode(file_name))"))
+        .withColumn("piece", F.format_string("%019d-%s", "piece", file_id))
         .repartition("folder", "piece")
         .sortWithinPartitions("folder", "piece", "line_no")
         .select("folder", "piece", "line_text")
     )
     with replacing(lines.sparkSession, root) as target:
         writer(in_order).partitionBy("folder", "piece").text(target)
+        writer(delivery.blocks.select(file_id, "file_name")).parquet(f"{target}/{_NAMES}")
     return unpacked_folders(lines.sparkSession, root, folders)

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from claimrisk.concurrency import run_concurrently
 from claimrisk.operators import ingest
 from claimrisk.schema import INPATIENT, REIMBURSED
-from claimrisk.sources.delivery import Delivery, text_lines, unpack, unpacked_folders
+from claimrisk.sources.delivery import Delivery, is_unpacked, text_lines, unpack, unpacked_folders
 from claimrisk.sources.files import Location
 from claimrisk.sources.literals import empty_table
 from claimrisk.sources.scratch import short_lived_tables
-from claimrisk.sources.sinks import SUCCESS_MARKER, output_folder
+from claimrisk.sources.sinks import output_folder
 from claimrisk.sources.versioned import AppendOnlyTable
 from claimrisk.sources.warehouse import Warehouse
 from claimrisk.streaming.runner import FILES_PER_BATCH, StreamJob, file_source
@@ -54,7 +54,7 @@ def landing_job(
 
     def on_batch(text: DataFrame, number: int) -> None:
         with short_lived_tables(spark) as store:
-            records = store(ingest.typed_claims(Delivery.from_text(text)))
+            records = store(ingest.typed_claims(Delivery.from_text(text, paths)))
             run_concurrently(
                 spark,
                 lambda: claims.append(number, ingest.accepted(records, claims.schema.names)),
@@ -81,7 +81,7 @@ def stream_csv_claims_ingest(
     """Lay out the delivered claim files in ``landing``, and load them in several batches."""
     output = output_folder(spark, output, "landing")
     landing = f"{output}/landing"
-    if not Location(spark, landing).holds(SUCCESS_MARKER):
+    if not is_unpacked(spark, landing):
         unpack(Warehouse(spark, tables).read("delivery_lines"), landing, ingest.CLAIM_FOLDERS)
     paths = unpacked_folders(spark, landing, ingest.CLAIM_FOLDERS)
     if not paths:

@@ -53,7 +53,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return features.prepare(
-        spark, options.mode, options.inputs, options.output, options.feature_set
+        spark,
+        options.mode,
+        options.inputs,
+        options.output,
+        options.feature_set,
+        with_providers=not options.no_provider_list,
     )
 
 
@@ -112,6 +117,9 @@ def _parser() -> argparse.ArgumentParser:
     prepare.add_argument("mode", choices=features.MODES)
     prepare.add_argument("inputs", nargs="+", help=f"{_RAW_INPUTS}; or the folder 'clean' wrote")
     prepare.add_argument("--feature-set", choices=FEATURE_SETS, default="full")
+    prepare.add_argument(
+        "--no-provider-list", action="store_true", help="take three inputs and keep all providers"
+    )
 
     bundle = command("bundle", _bundle, "validate and load a CSV bundle, and build its features")
     bundle.add_argument("inputs", nargs="+", help=f"the folders {', '.join(BUNDLE_FOLDERS)}")

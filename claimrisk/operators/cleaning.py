@@ -11,21 +11,35 @@ from pyspark.sql import functions as F
 from claimrisk.dataset import Dataset, provider_labels
 from claimrisk.functions import dates, recode, slots
 from claimrisk.operators.duplicates import flag_duplicates
-from claimrisk.operators.joins import outer_lookup
+from claimrisk.operators.joins import broadcast_if_small, outer_lookup
 from claimrisk.schema import (
     ADMIT_CODE,
+    ANNUAL_AMOUNTS,
     BENEFICIARIES,
     CLAIM_COLUMNS,
+    CONDITIONS,
+    COVER_MONTHS,
     DEDUCTIBLE,
     DIAGNOSIS_SLOTS,
     GROUP_CODE,
     PHYSICIAN_ROLES,
     PROCEDURE_SLOTS,
+    REIMBURSED,
 )
 from claimrisk.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 CODED_COLUMNS = (*PHYSICIAN_ROLES, ADMIT_CODE, GROUP_CODE, *DIAGNOSIS_SLOTS, *PROCEDURE_SLOTS)
 
+# What a clean claim says about itself and its patient, before any flag or duration is derived.
+CORE_COLUMNS = (
+    *("inpatient", "claimid", "beneid", "provider"),
+    *("claimstartdt", "claimenddt", "admissiondt", "dischargedt", REIMBURSED, DEDUCTIBLE),
+    *(*PHYSICIAN_ROLES, *DIAGNOSIS_SLOTS, *PROCEDURE_SLOTS),
+    *("has_admit_code", "has_procedure", "procedure_count", "diagnosis_count"),
+    *("dob", "deceased", "gender_flag", "race", "renal", "state", "county"),
+    *(*COVER_MONTHS, *CONDITIONS, *ANNUAL_AMOUNTS),
+)
+
 _PATIENT_COLUMNS = tuple(
     name for name in BENEFICIARIES.names if name not in ("beneid", "renaldiseaseindicator")
 )
@@ -95,7 +109,7 @@ def clean_claims(dataset: Dataset, vocabulary: Vocabulary = DEFAULT_VOCABULARY)
     """
     claims = with_patients(impute_deductible(dataset.claims), dataset.beneficiaries, vocabulary)
     if dataset.providers is not None:
-        labels = provider_labels(dataset.providers)
+        labels = broadcast_if_small(provider_labels(dataset.providers))
         claims = claims.join(labels, "provider").selectExpr(*claims.columns, "label")
     return with_flags(flag_duplicates(claims), vocabulary)
 

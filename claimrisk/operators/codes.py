@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.functions.ratios import percent
@@ -49,6 +50,30 @@ def occurrences(claims: DataFrame, kinds: Sequence[str], *keep: str) -> DataFram
     )
 
 
+def _plain(code: str) -> Column:
+    """A code without dots and spaces and with a-z in upper case; nothing else changes."""
+    return F.translate(code, f"{string.ascii_lowercase}. ", string.ascii_uppercase)
+
+
+def search_codes(claims: DataFrame, fragments: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per claim, ``fragment`` and ``code_column`` whose plain ``code`` contains it.
+
+    The searched columns give way to ``code`` and ``plain_code``; the others are kept.
+    """
+    columns, fragments = list(dict.fromkeys(columns)), list(dict.fromkeys(fragments))
+    others = [name for name in claims.columns if name not in columns]
+    codes = F.array(*(F.col(column).cast("string") for column in columns))
+    return (
+        claims.select(*others, F.posexplode(codes).alias("position", "code"))
+        .where("code IS NOT NULL")
+        .withColumn("plain_code", _plain("code"))
+        .withColumn("fragment", F.explode(F.lit(fragments).cast("array<string>")))
+        .where(F.contains("plain_code", _plain("fragment")))
+        .withColumn("code_column", F.lower(F.lit(columns)[F.col("position")]))
+        .drop("position")
+    )
+
+
 def _with_share_of_kind(counts: DataFrame) -> DataFrame:
     # There is one total per entry of SLOTS_OF_KIND at most.
     totals = counts.groupBy("kind").agg(F.sum("occurrences").alias("total"))

@@ -65,11 +65,15 @@ def precision_recall_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
 
 def curve_areas(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The trapezoid areas under both curves, with the class sizes and the prevalence."""
+    return areas_of(threshold_counts(scored, by), by)
+
+
+def areas_of(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``curve_areas`` from the ``threshold_counts``."""
     precision = "try_divide(tp, tp + fp)"
     precision_before = "coalesce(try_divide(tp - new_tp, tp + fp - new_tp - new_fp), 1)"
     return (
-        threshold_counts(scored, by)
-        .groupBy(*by, "positives", "negatives")
+        points.groupBy(*by, "positives", "negatives")
         .agg(
             F.expr("sum(new_fp * (tp - new_tp / 2)) AS ordered_pairs"),
             F.expr(f"sum(new_tp * ({precision} + {precision_before}) / 2) AS precision_sum"),

@@ -56,38 +56,60 @@ def claims_per_patient(
     return counted.selectExpr(*beneficiaries.columns, "inline(kinds)").where("claims > 0")
 
 
-def with_duplicate_counts(providers: DataFrame, dataset: Dataset) -> DataFrame:
-    """Set ``duplicate`` on rows that hold each provider's usable ``claim_count``."""
-    one_offs = one_off_counts(dataset.usable(signed_claims(dataset.claims)))
+def _with_duplicates(providers: DataFrame, signed: DataFrame) -> DataFrame:
     return (
-        providers.join(one_offs, "provider", "left")
+        providers.join(one_off_counts(signed), "provider", "left")
         .withColumn("duplicate", F.col("claim_count") - or_zero("one_off_claims"))
         .drop("one_off_claims")
     )
 
 
-def own_features(
+def with_duplicate_counts(providers: DataFrame, dataset: Dataset) -> DataFrame:
+    """Set ``duplicate`` on rows that hold each provider's usable ``claim_count``."""
+    return _with_duplicates(providers, dataset.usable(signed_claims(dataset.claims)))
+
+
+def _own_sums(vocabulary: Vocabulary) -> list[str]:
+    return [name for name in vocabulary.sum_features if name != "duplicate"]
+
+
+def feature_inputs(
     claims: DataFrame, beneficiaries: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY
 ) -> DataFrame:
-    """The features that follow from a provider's own imputed claims: all but ``duplicate``."""
-    sums = [name for name in vocabulary.sum_features if name != "duplicate"]
+    """Imputed claims of known patients, reduced to what provider features are made of."""
     counted = replace(vocabulary, flagged_diagnoses=())
-    enriched = with_flags(with_patients(claims, beneficiaries, counted), counted)
-    return provider_rollup(enriched, sums, MEAN_FEATURES)
+    signed = claims.withColumn("signature", slots.code_signature())
+    return with_flags(with_patients(signed, beneficiaries, counted), counted).selectExpr(
+        "provider", "beneid", "attendingphysician", "signature", *_own_sums(counted), *MEAN_FEATURES
+    )
+
+
+def own_features(inputs: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """The features that follow from a provider's own ``feature_inputs``: all but ``duplicate``."""
+    return provider_rollup(inputs, _own_sums(vocabulary), MEAN_FEATURES)
 
 
 def features_from_raw(
-    dataset: Dataset, feature_set: str = "full", vocabulary: Vocabulary = DEFAULT_VOCABULARY
+    dataset: Dataset,
+    feature_set: str = "full",
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+    join_once: bool = False,
 ) -> DataFrame:
     """The features of every provider that has a usable claim.
 
     This equals ``features_from_clean(clean_claims(dataset))`` but shuffles far less: duplicates are
     counted without being flagged, and the provider list filters providers instead of claims.
+
+    With ``join_once`` the ``feature_inputs`` are stored, so that totals, degrees and duplicates
+    share one scan and one patient join. Without, features that nobody selects cost nothing.
     """
-    own = own_features(impute_deductible(dataset.claims), dataset.beneficiaries, vocabulary)
+    inputs = feature_inputs(impute_deductible(dataset.claims), dataset.beneficiaries, vocabulary)
+    if join_once:
+        inputs = materialize(inputs, "feature-inputs")
+    own = own_features(inputs, vocabulary)
     if dataset.providers is not None:
         own = own.join(dataset.providers.select("provider"), "provider")
-    features = with_duplicate_counts(own, dataset)
+    features = _with_duplicates(own, dataset.of_listed_providers(inputs))
     return _select_set(features, dataset.usable(dataset.claims), feature_set, vocabulary)
 
 

@@ -104,6 +104,19 @@ def metric_report(
     return with_metrics(confusion_counts(predicted, by)).withColumn("total_cost", prices.total())
 
 
+def scorecard(counts: DataFrame, baseline: str, **price_lists: Prices) -> DataFrame:
+    """Stored confusion counts per ``model_name``, with metrics and each list's cost and saving."""
+    costs = {name: prices.total() for name, prices in price_lists.items()}
+    base = counts.where(F.col("model_name") == baseline)
+    savings = {name: base.select(cost).scalar() - cost for name, cost in costs.items()}
+    return with_metrics(counts).select(
+        *counts.columns,
+        *("accuracy", "precision", "recall", "f_half", "f1", "f2", "balanced_accuracy"),
+        *(cost.alias(f"{name}_cost") for name, cost in costs.items()),
+        *(saving.alias(f"{name}_saving") for name, saving in savings.items()),
+    )
+
+
 def cost_cells(counts: DataFrame, by: Sequence[str], prices: Prices = PROVIDER_PRICES) -> DataFrame:
     """The confusion matrix as four rows per group, each with its shares and its cost."""
     negatives, positives = F.expr("tn + fp"), F.expr("fn + tp")
@@ -157,7 +170,7 @@ def resampled_summary(
     draws: int = 30,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Each metric's range over a model's folds, and its mean and deviation over resampled folds."""
+    """Each metric's range over a model's folds, and its spread over resampled folds."""
 
     def per_metric(rows: DataFrame, *keep: str):
         long = rows.unpivot([*by, "fold", *keep], list(metrics), "metric", "value")
@@ -175,5 +188,6 @@ def resampled_summary(
         F.array_join(in_draw_order["fold"].cast("array<string>"), ",").alias("drawn_folds"),
         F.avg("value").alias("boot_mean"),
         F.stddev_samp("value").alias("boot_std"),
+        *(F.percentile("value", quarter / 4).alias(f"q{quarter}") for quarter in (1, 2, 3)),
     )
     return observed.join(resampled, [*by, "metric"])

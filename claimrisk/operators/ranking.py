@@ -113,8 +113,10 @@ def top_rows(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered in ``place``.
 
-    For counts up to 1,000, Spark cuts every partition to that many rows per group before the
-    shuffle, so the size of a group does not matter.
+    Every partition is cut to that many rows per group before the shuffle, so the size of a group
+    does not matter. Spark does that by itself for counts up to 1,000.
     """
+    if not group:
+        rows = rows.orderBy(*order).limit(count)
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)

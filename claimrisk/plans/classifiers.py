@@ -16,18 +16,13 @@ from claimrisk.models import catalogue
 from claimrisk.models.base import Learner, TrainingSet, fit_all, training_set
 from claimrisk.models.composite import Standardized, oversampled_set
 from claimrisk.operators.metrics import PROVIDER_PRICES, Prices, metric_report
-from claimrisk.operators.sampling import TEST, TRAIN, holdout
-from claimrisk.plans.training_data import labelled_vectors
+from claimrisk.operators.sampling import TEST, TRAIN
+from claimrisk.plans.training_data import split_vectors
 from claimrisk.sources.literals import small_table
-from claimrisk.sources.scratch import materialize
 from claimrisk.sources.sinks import output_folder, write_table
 from claimrisk.sources.warehouse import Warehouse
 
 
-def _split(spark: SparkSession, tables: str) -> DataFrame:
-    return materialize(holdout(labelled_vectors(Warehouse(spark, tables))), "split")
-
-
 def _publish(scored: DataFrame, output: str, by: Sequence[str] = ()) -> DataFrame:
     scores = write_table(scored, f"{output}/scores")
     write_table(metric_report(scores.where(TEST), by), f"{output}/test_report")
@@ -38,7 +33,7 @@ def holdout_scores(
     spark: SparkSession, tables: str, learner: Learner, output: str | None = None
 ) -> DataFrame:
     """Train any learner on the training providers, and score them and the test providers."""
-    rows = _split(spark, tables)
+    rows = split_vectors(Warehouse(spark, tables))
     scored = learner.train(rows.where(TRAIN)).score(rows).drop("features")
     return _publish(scored, output_folder(spark, output, "scores"))
 
@@ -56,21 +51,22 @@ def _score_with_each(
     return reduce(DataFrame.union, scored)
 
 
-def _variant_scores(spark: SparkSession, tables: str, variants: Mapping[str, Learner]) -> DataFrame:
-    rows = _split(spark, tables)
+def variant_scores(spark: SparkSession, tables: str, variants: Mapping[str, Learner]) -> DataFrame:
+    """Train several learners on the same rows, and score every labelled provider per ``variant``."""
+    rows = split_vectors(Warehouse(spark, tables))
     with training_set(rows.where(TRAIN)) as training:
         return _score_with_each(variants, training, rows, "variant")
 
 
 def ridge_logistic_scores(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Score providers with ridge logistic regression, unweighted and with two class weightings."""
-    scored = _variant_scores(spark, tables, catalogue.RIDGE_VARIANTS)
+    scored = variant_scores(spark, tables, catalogue.RIDGE_VARIANTS)
     return _publish(scored, output_folder(spark, output, "scores"), ["variant"])
 
 
 def lasso_logistic_scores(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Score providers with lasso logistic regression, unweighted and tuned for recall."""
-    scored = _variant_scores(spark, tables, catalogue.LASSO_VARIANTS)
+    scored = variant_scores(spark, tables, catalogue.LASSO_VARIANTS)
     return _publish(scored, output_folder(spark, output, "scores"), ["variant"])
 
 
@@ -88,7 +84,7 @@ def compare_rebalancing(
         for remedy in catalogue.REMEDIES
     }
     output = output_folder(spark, output, "scores")
-    scores = write_table(_variant_scores(spark, tables, forests), f"{output}/scores")
+    scores = write_table(variant_scores(spark, tables, forests), f"{output}/scores")
     report = metric_report(scores.where(TEST), ["variant"], prices)
     return write_table(report, f"{output}/test_report")
 
@@ -143,7 +139,7 @@ def oversampled_model_scores(
 ) -> DataFrame:
     """Train three models on rows balanced with synthetic providers, and write ``class_counts``."""
     output = output_folder(spark, output, "scores")
-    rows = _split(spark, tables)
+    rows = split_vectors(Warehouse(spark, tables))
     with training_set(rows.where(TRAIN)) as real:
         scaler = Standardized.learn_step(real)
         with oversampled_set(replace(real, rows=scaler.apply(real.rows))) as balanced:

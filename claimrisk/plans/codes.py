@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.operators import codes
+from claimrisk.operators.learned_codes import LearnedCodes
 from claimrisk.operators.profiling import value_shares
-from claimrisk.schema import ADMIT_CODE, CLAIM_KEY, DIAGNOSIS_SLOTS, GROUP_CODE
+from claimrisk.schema import (
+    ADMIT_CODE,
+    CLAIM_KEY,
+    DIAGNOSIS_SLOTS,
+    GROUP_CODE,
+    PROCEDURE_SLOTS,
+    REIMBURSED,
+)
+from claimrisk.sources.sinks import output_folder, write_table
 from claimrisk.sources.warehouse import Warehouse
 
 # A value is common enough for a column of its own above these shares of all claims.
 COMMON_DIAGNOSIS_SHARE = 0.01
 COMMON_PHYSICIAN_SHARE = 0.002
 
+# ICD-9 families: hypertension, aftercare, uncomplicated diabetes, and puncture of a vessel.
+WATCHED_FRAGMENTS = ("401", "v58", "250.0", "38.9")
+CODE_COLUMNS = (*DIAGNOSIS_SLOTS, *PROCEDURE_SLOTS, ADMIT_CODE, GROUP_CODE)
+
 
 def frequent_group_and_admit_codes(
     spark: SparkSession, tables: str, group_pct: float = 0.3, admit_pct: float = 0.25
@@ -67,3 +82,42 @@ def provider_code_risk_leave_out(spark: SparkSession, tables: str) -> DataFrame:
     """Turn code fraud rates into provider features that the provider's own label cannot affect."""
     warehouse = Warehouse(spark, tables)
     return codes.leave_out_risk(warehouse.claims, warehouse.labelled)
+
+
+def claim_code_search(
+    spark: SparkSession,
+    tables: str,
+    fragments: Sequence[str] = WATCHED_FRAGMENTS,
+    columns: Sequence[str] = CODE_COLUMNS,
+) -> DataFrame:
+    """Find the claims with a code that contains a fragment, whatever its dots, spaces and case."""
+    warehouse = Warehouse(spark, tables)
+    found = codes.search_codes(warehouse.claims, fragments, columns)
+    return found.join(warehouse.listed, "provider", "left").select(
+        *("fragment", *CLAIM_KEY, "code_column", "code", "plain_code"),
+        *("beneid", "provider", "label", "claimstartdt", REIMBURSED),
+    )
+
+
+def learned_code_features(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    diagnosis_share: float = COMMON_DIAGNOSIS_SHARE,
+    physician_share: float = COMMON_PHYSICIAN_SHARE,
+    saved_list: str | None = None,
+) -> DataFrame:
+    """Learn the common diagnoses and physicians, and count each provider's claims with them.
+
+    Writes the ``learned`` list, ``claims`` with a flag per item and ``providers`` with a column per
+    item. With ``saved_list``, the ``learned`` table of an earlier run, nothing is learned anew.
+    """
+    warehouse, output = Warehouse(spark, tables), output_folder(spark, output, "learned-codes")
+    if saved_list:
+        items = spark.read.parquet(saved_list)
+    else:
+        items = frequent_slot_values(spark, tables, diagnosis_share, physician_share)
+    learned = LearnedCodes.of(write_table(items, f"{output}/learned"))
+    claims = write_table(learned.flag(warehouse.dataset.usable(warehouse.claims)), f"{output}/claims")
+    providers = learned.totals(claims).join(warehouse.listed, "provider")
+    return learned.per_item(write_table(providers, f"{output}/providers"), "claim_count", "label")

@@ -1,6 +1,13 @@
 """The code frequencies and fraud rates, stated in DuckDB SQL."""
 
-from claimrisk.plans.shared_sql import CLAIMS, DIAGNOSES, LISTED, PHYSICIANS, PROCEDURES
+from claimrisk.plans.shared_sql import (
+    CLAIMS,
+    DIAGNOSES,
+    LISTED,
+    PHYSICIANS,
+    PROCEDURES,
+    USABLE_CLAIMS,
+)
 
 _SLOTS = {
     "diagnosis": DIAGNOSES,
@@ -82,3 +89,34 @@ SELECT provider, count(code) AS occurrences, count(rate) AS rated_occurrences,
        avg(rate) AS mean_risk, max(rate) AS max_risk
 FROM (SELECT DISTINCT provider FROM {CLAIMS}) LEFT JOIN rated USING (provider) GROUP BY provider
 """
+
+CODE_SEARCH_SQL = f"""
+SELECT fragment, inpatient, claimid, code_column, code,
+       translate(replace(replace(code, '.', ''), ' ', ''),
+                 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS plain_code,
+       beneid, provider, label, claimstartdt, inscclaimamtreimbursed
+FROM (
+    UNPIVOT (SELECT inpatient, claimid, beneid, provider, claimstartdt, inscclaimamtreimbursed,
+                    COLUMNS('code')::VARCHAR FROM {CLAIMS})
+    ON COLUMNS('code') INTO NAME code_column VALUE code)
+LEFT JOIN {LISTED} USING (provider),
+     (VALUES ('401', '401'), ('v58', 'V58'), ('250.0', '2500'), ('38.9', '389')) f(fragment, plain)
+WHERE contains(plain_code, plain)
+"""
+
+LEARNED_CODE_FEATURES_SQL = f"""
+WITH learned AS (SELECT kind, item FROM ({FREQUENT_SLOT_VALUES_SQL})),
+known AS (SELECT coalesce(list(item), []) AS diagnoses FROM learned WHERE kind = 'diagnosis'),
+items AS (
+    FROM learned UNION ALL SELECT 'rest', unnest(['none_diagcode', 'other_diagcode', 'none_phy']))
+SELECT provider, kind, item,
+       count(*) FILTER (CASE
+           WHEN kind = 'diagnosis' THEN item IN ({DIAGNOSES})
+           WHEN kind = 'physician' THEN item IN ({PHYSICIANS})
+           WHEN item = 'none_diagcode' THEN coalesce({DIAGNOSES}) IS NULL
+           WHEN item = 'none_phy' THEN coalesce({PHYSICIANS}) IS NULL
+           ELSE NOT list_has_all(diagnoses, list_distinct([{DIAGNOSES}])) END) AS claims,
+       count(*) AS claim_count, label
+FROM {USABLE_CLAIMS} JOIN {LISTED} USING (provider), items, known
+GROUP BY provider, kind, item, label
+"""

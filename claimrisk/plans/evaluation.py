@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimrisk.functions.draws import DEFAULT_SEED
 from claimrisk.operators import curves, metrics
@@ -52,15 +51,7 @@ def model_scorecard(
     A missed fraud is priced twice: as a typical provider's billing, and as a single claim.
     """
     counts = materialize(_counts(spark, tables), "confusion-counts")
-    costs = {"provider": provider_prices.total(), "claim": claim_prices.total()}
-    base = counts.where(F.col("model_name") == baseline)
-    savings = {name: base.select(cost).scalar() - cost for name, cost in costs.items()}
-    return metrics.with_metrics(counts).select(
-        *counts.columns,
-        *("accuracy", "precision", "recall", "f_half", "f1", "f2", "balanced_accuracy"),
-        *(cost.alias(f"{name}_cost") for name, cost in costs.items()),
-        *(saving.alias(f"{name}_saving") for name, saving in savings.items()),
-    )
+    return metrics.scorecard(counts, baseline, provider=provider_prices, claim=claim_prices)
 
 
 def per_class_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -103,4 +94,5 @@ def bootstrap_metric_summary(
     """Show how stable each model's macro metrics are by resampling its validation folds."""
     counts = metrics.confusion_counts(_judged(spark, tables, "fold"), [*_MODEL, "fold"])
     fold_scores = materialize(metrics.with_metrics(counts), "fold-scores")
-    return metrics.resampled_summary(fold_scores, _MODEL, draws=draws, seed=seed)
+    summary = metrics.resampled_summary(fold_scores, _MODEL, draws=draws, seed=seed)
+    return summary.drop("q1", "q2", "q3")

@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from claimrisk.dataset import Dataset
 from claimrisk.errors import InputError
 from claimrisk.operators import cleaning, features
-from claimrisk.operators.ingest import BUNDLE_FOLDERS
+from claimrisk.operators.ingest import BUNDLE_FOLDERS, ESSENTIAL_FOLDERS
 from claimrisk.plans.ingest import (
     load_bundle,
     load_dataset,
+    load_tables,
     require_inputs,
     require_rows,
     unpack_delivery,
 )
 from claimrisk.schema import CLAIM_KEY
 from claimrisk.session import configure
+from claimrisk.sources.scratch import materialize
 from claimrisk.sources.sinks import (
     csv_stage,
     output_folder,
@@ -41,10 +43,11 @@ def prepare(
     feature_set: str = "full",
     vocabulary: Vocabulary = DEFAULT_VOCABULARY,
     allow_empty: bool = False,
+    with_providers: bool = True,
 ) -> DataFrame:
     """Clean claims, build provider features, or both, and write the result to ``output`` as CSV.
 
-    ``clean`` and ``both`` take the four raw inputs of ``load_dataset``; for CSV inputs, reports and
+    ``clean`` and ``both`` take the raw inputs of ``load_dataset``; for CSV inputs, reports and
     quarantined lines go to ``<output>_ingest``. ``features`` takes the folder that ``clean`` wrote.
     """
     if mode not in MODES:
@@ -57,10 +60,11 @@ def prepare(
         if not allow_empty:
             require_rows(claims, "clean claims")
         return write_csv(features.features_from_clean(claims, feature_set, vocabulary), output)
-    dataset = load_dataset(spark, inputs, f"{output}_ingest", allow_empty)
+    dataset = load_dataset(spark, inputs, f"{output}_ingest", allow_empty, with_providers)
     if mode == "clean":
         return write_csv(cleaning.clean_claims(dataset, vocabulary), output)
-    return write_csv(features.features_from_raw(dataset, feature_set, vocabulary), output)
+    table = features.features_from_raw(dataset, feature_set, vocabulary, join_once=True)
+    return write_csv(table, output)
 
 
 def claims_preprocess(spark: SparkSession, tables: str) -> DataFrame:
@@ -108,7 +112,7 @@ def bundle_features(spark: SparkSession, folders: Mapping[str, str], output: str
     """
     require_apart(configure(spark), output, list(folders.values()))
     dataset = load_bundle(spark, folders, output)
-    return write_csv(features.features_from_raw(dataset), f"{output}/features")
+    return write_csv(features.features_from_raw(dataset, join_once=True), f"{output}/features")
 
 
 def csv_bundle_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -117,6 +121,26 @@ def csv_bundle_features(spark: SparkSession, tables: str, output: str | None = N
     return bundle_features(spark, folders, output_folder(spark, output, "bundle-features"))
 
 
+def bundle_clean_claims(spark: SparkSession, folders: Mapping[str, str], output: str) -> DataFrame:
+    """From the CSV folders of both settings and of the patients to ``<output>/clean_claims``.
+
+    No provider list is needed, and ``prepare`` builds features from that folder alone. The typed
+    tables and the quarantine are written beside it.
+    """
+    require_apart(configure(spark), output, list(folders.values()))
+    dataset = load_tables(spark, folders, output, with_providers=False)
+    return write_csv(cleaning.clean_claims(dataset), f"{output}/clean_claims")
+
+
+def csv_bundle_clean_claims(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Load the delivered claims and patients, without a provider list, as one clean claim table."""
+    folders = unpack_delivery(spark, tables, *ESSENTIAL_FOLDERS)
+    claims = bundle_clean_claims(spark, folders, output_folder(spark, output, "bundle-claims"))
+    return claims.select(*cleaning.CORE_COLUMNS)
+
+
 def _learn_physicians(claims: DataFrame, output: str | None) -> list[str]:
     path = f"{output_folder(claims.sparkSession, output, 'physicians')}/physicians"
     return features.physician_list(write_table(features.busiest_physicians(claims), path))
@@ -155,6 +179,9 @@ def exploration_table(
     With ``spell_out_missing`` the export, but not the result, has ``None`` for missing codes.
     """
     table = cleaning.lossless_table(Warehouse(spark, tables).dataset)
-    export = cleaning.spell_out_missing(table) if spell_out_missing else table
-    write_csv(export, output_folder(spark, output, "exploration"))
+    output = output_folder(spark, output, "exploration")
+    if not spell_out_missing:
+        return write_csv(table, output)
+    table = materialize(table, "exploration")
+    write_csv(cleaning.spell_out_missing(table), output)
     return table

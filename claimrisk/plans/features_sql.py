@@ -1,5 +1,6 @@
 """The results of the cleaning and feature jobs, stated in DuckDB SQL."""
 
+from claimrisk.operators.cleaning import CORE_COLUMNS
 from claimrisk.plans import ingest_sql
 from claimrisk.plans.shared_sql import (
     AGE_AT_CLAIM,
@@ -95,6 +96,13 @@ DELIVERED_FEATURES_SQL = features_sql(
     )
 )
 
+_DELIVERED_WITHOUT_LIST = clean_claims_sql(
+    f"({ingest_sql.DELIVERED_CLAIMS_SQL})",
+    f"({ingest_sql.DELIVERED_BENEFICIARIES_SQL})",
+    "(SELECT DISTINCT provider, NULL AS label FROM raw)",
+)
+DELIVERED_CLEAN_CLAIMS_SQL = f"SELECT {', '.join(CORE_COLUMNS)} FROM ({_DELIVERED_WITHOUT_LIST})"
+
 _INDICATORS = {
     **{f"phy_{place}": f"ranked[{place}] IN ({PHYSICIANS})" for place in range(1, 11)},
     "none_phy": f"coalesce({PHYSICIANS}) IS NULL",

@@ -28,13 +28,16 @@ from claimrisk.sources.warehouse import RAW_TABLES, Warehouse
 from claimrisk.vocabulary import FEATURES
 
 
-def _feature_stage(spark: SparkSession, inputs: Sequence[str], output: str) -> DataFrame:
+def _feature_stage(
+    spark: SparkSession, inputs: Sequence[str], output: str, allow_empty: bool
+) -> DataFrame:
     """Features and labels in ``<output>/features``, reused if finished from the same inputs."""
     require_inputs(configure(spark), inputs, RAW_TABLES)
 
     def build() -> DataFrame:
-        dataset = load_dataset(spark, inputs, f"{output}/ingest", allow_empty=True)
-        return features_from_raw(dataset).join(provider_labels(dataset.providers), "provider")
+        dataset = load_dataset(spark, inputs, f"{output}/ingest", allow_empty)
+        table = features_from_raw(dataset, join_once=True)
+        return table.join(provider_labels(dataset.providers), "provider")
 
     return csv_stage(spark, f"{output}/features", inputs, build)
 
@@ -46,9 +49,13 @@ def train_and_evaluate(
     learner: Learner = FINAL_FOREST,
     prices: Prices = PROVIDER_PRICES,
     test_share: float = 0.3,
+    allow_empty: bool = False,
 ) -> DataFrame:
-    """From the four raw inputs to a saved ``model``, its ``scores`` and a ``test_report``."""
-    table = _feature_stage(spark, inputs, output).where(LABELLED)
+    """From the four raw inputs to a saved ``model``, its ``scores`` and a ``test_report``.
+
+    An input without rows is refused unless ``allow_empty``.
+    """
+    table = _feature_stage(spark, inputs, output, allow_empty).where(LABELLED)
     rows = holdout(assemble(table, FEATURES, "provider", "label"), test_share)
     rows = materialize(rows, "split")
     model = learner.train(rows.where(TRAIN))
@@ -67,10 +74,14 @@ def train_and_evaluate(
 
 
 def train_on_all(
-    spark: SparkSession, inputs: Sequence[str], output: str, learner: Learner = FINAL_FOREST
+    spark: SparkSession,
+    inputs: Sequence[str],
+    output: str,
+    learner: Learner = FINAL_FOREST,
+    allow_empty: bool = False,
 ) -> DataFrame:
     """Save a ``model`` of all labelled providers, and return the unlabelled ones' features."""
-    table = _feature_stage(spark, inputs, output)
+    table = _feature_stage(spark, inputs, output, allow_empty)
     model = learner.train(assemble(table.where(LABELLED), FEATURES, "provider", "label"))
     RiskModel(FEATURES, model).save(spark, f"{output}/model")
     return table.where(UNLABELLED)
@@ -96,8 +107,8 @@ def provider_risk_run(
     spark: SparkSession, tables: str, output: str | None = None, prices: Prices = PROVIDER_PRICES
 ) -> DataFrame:
     """Train the final forest, score the labelled providers and price its held-out errors."""
-    inputs = Warehouse(spark, tables).raw_paths
-    return train_and_evaluate(spark, inputs, output_folder(spark, output, "risk"), prices=prices)
+    inputs, output = Warehouse(spark, tables).raw_paths, output_folder(spark, output, "risk")
+    return train_and_evaluate(spark, inputs, output, prices=prices, allow_empty=True)
 
 
 def score_unlabelled_providers(
@@ -107,7 +118,7 @@ def score_unlabelled_providers(
     output = output_folder(spark, output, "ranking")
     stored, delivered = run_concurrently(
         spark,
-        lambda: train_on_all(spark, Warehouse(spark, tables).raw_paths, output),
+        lambda: train_on_all(spark, Warehouse(spark, tables).raw_paths, output, allow_empty=True),
         lambda: csv_bundle_features(spark, tables, f"{output}/delivery"),
     )
     origins = {"stored": stored, "delivery": delivered}

@@ -18,9 +18,16 @@ LABELLED = "label IS NOT NULL"
 UNLABELLED = "label IS NULL"
 
 
+def feature_table(warehouse: Warehouse) -> DataFrame:
+    """Provider features: built from the claims, or read from a folder that has them instead."""
+    if warehouse.holds("provider_features") and not warehouse.holds("outpatient_claims"):
+        return warehouse.spark.read.parquet(warehouse.path("provider_features"))
+    return features_from_raw(warehouse.dataset, join_once=True)
+
+
 def provider_vectors(warehouse: Warehouse) -> DataFrame:
     """Every provider with features as ``provider``, ``label`` (may be null) and ``features``."""
-    table = features_from_raw(warehouse.dataset).join(warehouse.listed, "provider")
+    table = feature_table(warehouse).join(warehouse.listed, "provider")
     return materialize(assemble(table, FEATURES, "provider", "label"), "provider-vectors")
 
 
@@ -29,6 +36,11 @@ def labelled_vectors(warehouse: Warehouse) -> DataFrame:
     return provider_vectors(warehouse).where(LABELLED)
 
 
+def split_vectors(warehouse: Warehouse) -> DataFrame:
+    """The ``labelled_vectors``, stored with the ``subset`` that holds out 30% of each label."""
+    return materialize(sampling.holdout(labelled_vectors(warehouse)), "split")
+
+
 def standardized_vectors(warehouse: Warehouse) -> DataFrame:
     """``provider_vectors`` as z-scores, scaled by the labelled providers alone."""
     vectors = provider_vectors(warehouse)

@@ -37,6 +37,7 @@ class ClaimStore:
             f"{folder}/messages",
             "inpatient int, claimid string, feed_id bigint",
             [*CLAIM_KEY, "feed_id"],
+            spread_by=CLAIM_KEY,
         )
 
     def initialize(self, stored: DataFrame) -> None:
@@ -49,8 +50,9 @@ class ClaimStore:
         fed = fed_claims(feed)
         messages = fed.select(*self._messages.key).distinct()
         self._messages.commit(self._messages.next_version(), messages)
-        # Counted before any join, since one claim may have a large share of all messages.
-        versions = self._messages.read().groupBy(*CLAIM_KEY).agg(F.count("*").alias("versions"))
+        # Counted before they meet the claims, since one may have a large share of all messages.
+        history = self._messages.read(keys=fed.select(*CLAIM_KEY))
+        versions = history.groupBy(*CLAIM_KEY).agg(F.count("*").alias("versions"))
 
         # A stored row has no version, so any message beats it.
         known = self._claims.read(keys=fed).drop("versions")
@@ -74,7 +76,7 @@ class FeatureStore:
     def initialize(self, stored: Dataset) -> None:
         """Write the features of the stored claims, unless the table already exists."""
         if self._table.next_version() == 0:
-            self._table.commit(0, features.features_from_raw(stored))
+            self._table.commit(0, features.features_from_raw(stored, join_once=True))
 
     def refresh(self, stored: Dataset, feed: DataFrame) -> None:
         """Apply ``feed``, which holds all messages received since the claims were stored.
@@ -95,7 +97,8 @@ class FeatureStore:
 
         current = self.read()
         their_claims = impute_deductible(merged.claims).join(touched, "provider", "left_semi")
-        own = features.own_features(their_claims, stored.beneficiaries).unionByName(
+        inputs = features.feature_inputs(their_claims, stored.beneficiaries).drop("signature")
+        own = features.own_features(materialize(inputs, "feature-inputs")).unionByName(
             current.join(touched, "provider", "left_anti").drop("duplicate")
         )
         fresh = features.with_duplicate_counts(own, merged).select(current.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimrisk.dataset import Dataset, provider_labels, stack_claims
 from claimrisk.schema import TABLES
 from claimrisk.session import configure
+from claimrisk.sources.files import Location
 
 RAW_TABLES = ("inpatient_claims", "outpatient_claims", "beneficiaries", "providers")
 
@@ -23,6 +24,9 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def holds(self, table: str) -> bool:
+        return Location(self.spark, self.path(table)).exists()
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
 

@@ -33,6 +33,7 @@ SQL_OF_JOB = {
     features.provider_features: features_sql.PROVIDER_FEATURES_SQL,
     features.provider_features_staged: features_sql.ALL_PROVIDER_FEATURES_SQL,
     features.csv_bundle_features: features_sql.DELIVERED_FEATURES_SQL,
+    features.csv_bundle_clean_claims: features_sql.DELIVERED_CLEAN_CLAIMS_SQL,
     features.exploration_table: features_sql.EXPLORATION_TABLE_SQL,
     features.provider_physician_features: features_sql.PHYSICIAN_FEATURES_SQL,
     features.claims_preprocess: features_sql.CLEAN_CLAIMS_SQL,
@@ -69,6 +70,8 @@ SQL_OF_JOB = {
     codes.high_risk_codes: codes_sql.HIGH_RISK_CODES_SQL,
     codes.claim_code_risk_encoding: codes_sql.CODE_RISK_ENCODING_SQL,
     codes.provider_code_risk_leave_out: codes_sql.LEAVE_OUT_RISK_SQL,
+    codes.claim_code_search: codes_sql.CODE_SEARCH_SQL,
+    codes.learned_code_features: codes_sql.LEARNED_CODE_FEATURES_SQL,
     patterns.diagnosis_itemsets: patterns_sql.DIAGNOSIS_ITEMSETS_SQL,
     patterns.diagnosis_rules: patterns_sql.DIAGNOSIS_RULES_SQL,
     patterns.condition_rules: patterns_sql.CONDITION_RULES_SQL,

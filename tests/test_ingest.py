@@ -10,7 +10,7 @@ from claimrisk.errors import InputError
 from claimrisk.plans import features, ingest
 from claimrisk.sources.delivery import Delivery, unpack
 from claimrisk.sources.warehouse import Warehouse
-from tests.made_up import claim, csv_lines, patient
+from tests.made_up import claim, csv_lines, file_lines, patient, write_tables
 from tests.support import as_dict, assert_same_rows, settings
 
 
@@ -115,3 +115,32 @@ def test_mixed_formats_are_refused(spark, bundle, small_tables, tmp_path):
     with pytest.raises(InputError, match="all Parquet or all CSV"):
         inputs = [*bundle[:3], f"{small_tables}/providers.parquet"]
         ingest.load_dataset(spark, inputs, str(tmp_path))
+
+
+def test_three_inputs_are_accepted_only_when_asked_for(spark, bundle, tmp_path):
+    with pytest.raises(InputError, match="expected 4 inputs"):
+        features.prepare(spark, "both", bundle[:3], f"{tmp_path}/features")
+    features.prepare(spark, "clean", bundle[:3], f"{tmp_path}/clean", with_providers=False)
+    table = features.prepare(spark, "features", [f"{tmp_path}/clean"], f"{tmp_path}/features")
+    assert as_dict(table, "provider", "claim_count") == {"P1": 2, "P2": 1}
+
+
+def test_files_are_told_apart_by_subfolder_and_an_empty_one_is_reported(spark, tmp_path):
+    _write(tmp_path / "in/jan/list.csv", ["Provider", "P1", "P2"])
+    _write(tmp_path / "in/feb/list.csv", ["Provider", "P3", "P4", "P5"])
+    _write(tmp_path / "in/feb/no thing.csv", [])
+    delivery = Delivery.from_paths(spark, {"providers": f"{tmp_path}/in"})
+    report, _ = ingest.validate_bundle(delivery, f"{tmp_path}/out")
+    assert sorted(report.select("file_name", "data_lines", "status").collect()) == [
+        ("feb/list.csv", 3, "ok"),
+        ("feb/no thing.csv", 0, "missing_columns"),
+        ("jan/list.csv", 2, "ok"),
+    ]
+
+
+def test_a_long_file_name_in_another_script_survives_unpacking(spark, tmp_path):
+    name = "амбулаторные_счета_за_январь_2009_" * 200 + ".csv"
+    lines = file_lines("outpatient", name, ["ClaimID,BeneID,Provider", "C1,B1,P1", "short"])
+    tables = write_tables(tmp_path / "tables", delivery_lines=lines)
+    assert ingest.csv_claims_ingest(spark, tables, f"{tmp_path}/out").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine/claims").first().file_name == name

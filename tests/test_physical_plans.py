@@ -70,3 +70,16 @@ def test_columns_and_filters_reach_the_scan(spark, small_tables):
 def test_unused_features_are_never_computed(spark, small_tables):
     table = features.features_from_raw(Warehouse(spark, small_tables).dataset)
     assert "clmdiagnosiscode" not in executed_plan(table.select("provider", "age"))
+
+
+def test_a_long_top_list_is_cut_in_every_partition(lopsided):
+    plan = executed_plan(ranking.top_rows(lopsided.claims, [], [F.desc("claimid")], 2_000))
+    assert "TakeOrderedAndProject(limit=2000" in plan and "Exchange" not in plan
+
+
+def test_stored_feature_inputs_take_one_scan_and_one_patient_join(spark, small_tables):
+    dataset = Warehouse(spark, small_tables).dataset
+    inputs = executed_plan(features.feature_inputs(dataset.claims, dataset.beneficiaries))
+    assert inputs.count("FileScan") == 3 and len(re.findall(r"Join \[beneid", inputs)) == 1
+    files = features.features_from_raw(dataset, join_once=True).inputFiles()
+    assert all("feature-inputs" in file or "providers.parquet" in file for file in files)

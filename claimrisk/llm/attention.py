@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from claimrisk.llm.batches import Windows, cover
+from claimrisk.llm.batches import Windows, cover, starts_of
 from claimrisk.llm.lexicon import Entries, Lexicon
 from claimrisk.llm.recurrent import Gru, Parameters, look_up, normal, sum_by
 
@@ -27,7 +27,7 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
 
 def _log_mean_odds(log_odds: np.ndarray, owners: np.ndarray) -> np.ndarray:
     counts = np.bincount(owners)
-    return np.logaddexp.reduceat(log_odds.astype(float), np.cumsum(counts) - counts) - np.log(counts)
+    return np.logaddexp.reduceat(log_odds.astype(float), starts_of(counts)) - np.log(counts)
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,9 @@ class AttentionNetwork:
     parameters: Parameters
 
     @classmethod
-    def untrained(cls, random: np.random.Generator, lexicon: Lexicon, hidden: int) -> AttentionNetwork:
+    def untrained(
+        cls, random: np.random.Generator, lexicon: Lexicon, hidden: int
+    ) -> AttentionNetwork:
         def embeddings(strengths: np.ndarray) -> np.ndarray:
             table = normal(random, 0.02, _WIDTH, len(strengths))
             table[0] += strengths / 4

@@ -53,7 +53,7 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def letters_only(texts: pa.Array) -> pa.Array:
-    """The texts in lower case, with one space for each run of ASCII characters other than letters."""
+    """The texts in lower case, with one space for each run of ASCII other than letters."""
     data, lengths = utf8_bytes(pc.utf8_lower(texts))
     data = _LETTER_OR_SPACE[data]
     is_kept = data != ord(" ")

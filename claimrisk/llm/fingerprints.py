@@ -102,7 +102,7 @@ def _compare(old: Mapping, new: Mapping) -> dict:
 
 
 def merkle_tree(text: Column | str) -> Column:
-    """The tree of a text: its ``root`` in hex, and the packed nodes of each level. Null is empty."""
+    """The tree of a text: its ``root`` in hex and each level's packed nodes. Null is empty."""
 
     @F.arrow_udf(from_arrow_schema(_TREE))
     def trees(texts: pa.Array) -> pa.Array:
@@ -129,7 +129,8 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
 
 def with_fingerprints(docs: DataFrame) -> DataFrame:
     """Add each text's Merkle ``tree`` and its root as ``fingerprint``. Null equals empty."""
-    return docs.withColumn("tree", merkle_tree("text")).withColumn("fingerprint", F.col("tree.root"))
+    rows = docs.withColumn("tree", merkle_tree("text"))
+    return rows.withColumn("fingerprint", F.col("tree.root"))
 
 
 def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:

@@ -69,8 +69,8 @@ class LanguageModel:
 def _build(excerpts: pa.Table) -> pa.Table:
     texts = letters_only(excerpts.sort_by("place")["text"].combine_chunks())
     reference = "\n".join(texts.to_pylist()).encode()
-    automaton = suffix_automaton(reference).tobytes()
-    return pa.table({"label": excerpts["label"][:1], "bytes": [len(reference)], "table": [automaton]})
+    table = suffix_automaton(reference).tobytes()
+    return pa.table({"label": excerpts["label"][:1], "bytes": [len(reference)], "table": [table]})
 
 
 def fit_languages(
@@ -86,10 +86,11 @@ def fit_languages(
     8 MB a language with the defaults. The automata are built in tasks.
     """
     rows = labelled.select(F.col("lang").cast("string").alias("label"), "text")
-    sizes = class_sizes(rows)
-    sample = sample_per_class(rows.where(F.col("text").rlike(_LETTER)), sizes, rows_per_language, seed)
+    usable = rows.where(F.col("text").rlike(_LETTER))
+    sample = sample_per_class(usable, class_sizes(rows), rows_per_language, seed)
     excerpts = sample.withColumn("text", excerpt(excerpt_chars, seed)).groupBy("label")
-    built = sorted(excerpts.applyInArrow(_build, "label string, bytes bigint, table binary").collect())
+    automata = excerpts.applyInArrow(_build, "label string, bytes bigint, table binary")
+    built = sorted(automata.collect())
     return LanguageModel(
         {language: np.frombuffer(table, np.int64) for language, _, table in built},
         {language: size for language, size, _ in built},

@@ -50,7 +50,7 @@ def _known_grams(words: pa.Array, known: pa.Array) -> Iterator[tuple[np.ndarray,
 
 
 def _telling(counts: np.ndarray, totals: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of the columns of counts per label, those that point most surely to label 1, and how surely."""
+    """The columns of counts per label that point most surely to label 1, and how surely."""
     expected = totals[:, None] / totals.sum() * counts.sum(axis=0)
     evidence = (counts * np.log((counts + 1e-9) / (expected + 1e-9))).sum(axis=0)
     evidence[counts[1] / totals[1] < _LEAST_LIFT * counts[0] / totals[0]] = 0
@@ -105,7 +105,8 @@ class Lexicon:
             counts += [np.bincount(places, row[owners], len(candidates)) for row in holders]
         grams, gram_strengths = _telling(counts, totals, most)
         words = texts.distinct.take(np.concatenate([telling, common]))
-        return cls(words, candidates.take(grams), np.pad(strengths, (0, len(common))), gram_strengths)
+        word_strengths = np.pad(strengths, (0, len(common)))
+        return cls(words, candidates.take(grams), word_strengths, gram_strengths)
 
     def entries(self, words: pa.Array) -> Entries:
         parts = [np.array(part) for part in _known_grams(words, self.grams)]

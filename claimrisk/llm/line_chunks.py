@@ -19,7 +19,7 @@ class Chunking:
 
     A rolling hash covers the hashes of the last ``window`` lines. A chunk ends where it is lower
     than at the ``reach`` lines on either side. That depends on nearby lines only, so a passage is
-    cut alike wherever it stands. Chunks have over ``reach`` lines, and 2 x ``reach`` + 1 on average.
+    cut alike wherever it stands. Chunks have over ``reach`` lines, 2 x ``reach`` + 1 on average.
     """
 
     window: int = 2

@@ -31,12 +31,11 @@ Source = str | None
 MAX_SOURCES = 100_000
 
 _SLOTS_PER_ROW = 4096
-_SOURCES = "source string, number int, source_size bigint, target double, words bigint"
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix holds ``volume`` times the words of the corpus, and no source over ``epochs`` times."""
+    """The mix holds ``volume`` times the corpus's words, and no source over ``epochs`` times."""
 
     volume: float = 1.5
     epochs: int = 2
@@ -114,11 +113,12 @@ def _slots(spark: SparkSession, counts: np.ndarray, seed: int) -> DataFrame:
         "first_draw": (counts.cumsum(axis=0) - counts)[used],
     }
     # A run can be of any length, so it is spread over the tasks in parts before it is counted out.
+    last = f"least(part + {_SLOTS_PER_ROW}, length) - 1"
     steps = (
         spark.createDataFrame(pa.table(runs))
         .selectExpr("*", f"explode(sequence(0, length - 1, {_SLOTS_PER_ROW})) AS part")
         .repartition(shuffle_partitions(spark), "shard", "number", "part")
-        .selectExpr("*", f"explode(sequence(part, least(part + {_SLOTS_PER_ROW}, length) - 1)) step")
+        .selectExpr("*", f"explode(sequence(part, {last})) AS step")
     )
     interleaving = random_long(seed, "slots", "shard")
     slot = permuted(F.expr("first_slot + step"), F.col("slots"), interleaving)
@@ -126,7 +126,7 @@ def _slots(spark: SparkSession, counts: np.ndarray, seed: int) -> DataFrame:
 
 
 def _drawn_blocks(slots: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add each slot's ``epoch`` and ``block``, and the words ``wanted`` that its source still owes."""
+    """Add each slot's ``epoch`` and ``block``, and the words still ``wanted`` from its source."""
     size, length = F.col("source_size"), recipe.block_words
     full, blocks = quotient(size, length), quotient(size + length - 1, length)
     epoch, turn = quotient(F.col("draw"), blocks), F.col("draw") % blocks
@@ -184,7 +184,7 @@ class Mix:
         )
 
     def blocks(self) -> DataFrame:
-        """Per ``shard`` and ``slot``: the ``source`` and the ``passages`` (``doc_id``, ``text``)."""
+        """Per ``shard`` and ``slot``: ``source`` and ``passages`` (``doc_id``, ``text``)."""
         piece = F.struct("shard", "slot", "offset", "first", "words")
         wanted = self.pieces.groupBy("key", "serial").agg(F.collect_list(piece).alias("pieces"))
 
@@ -231,12 +231,15 @@ def mix_sources(docs: DataFrame, weights: Mapping[Source, float], recipe: Recipe
     sizes = materialize(sizes, "document-sizes")
     totals = _per_source(sizes.groupBy("origin").sum("size"))
     targets = capped_targets(totals, weights, recipe)
-    settings = [
-        (source, number, totals[source], target, round(target))
-        for number, (source, target) in enumerate(targets.items())
-    ]
+    settings = {
+        "source": pa.array(list(totals), pa.string()),
+        "number": np.arange(len(totals), dtype=np.int32),
+        "source_size": pa.array(totals.values(), pa.int64()),
+        "target": pa.array(targets.values(), pa.float64()),
+        "words": pa.array(map(round, targets.values()), pa.int64()),
+    }
     spark = docs.sparkSession
-    sources = F.broadcast(spark.createDataFrame(settings, _SOURCES))
+    sources = F.broadcast(spark.createDataFrame(pa.table(settings)))
     sized = sizes.join(sources, F.expr("origin <=> source"))
 
     quotas = [recipe.blocks(round(targets[source]), size) for source, size in totals.items()]

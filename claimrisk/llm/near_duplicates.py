@@ -3,7 +3,7 @@
 No step pairs up all members of a bucket. Exact copies become one node first. Each node is then
 compared with the leader of each of its buckets, which connects a group of copies in linear work.
 Nodes that still share a bucket with another component go through an exact filter on their rarest
-shingles, which leaves only pairs that can reach the threshold. No link between bucket mates is lost.
+shingles, which leaves only pairs that can reach the threshold. No link within a bucket is lost.
 """
 
 from __future__ import annotations
@@ -61,8 +61,10 @@ class _Search:
     def followers(self, nodes: DataFrame) -> DataFrame:
         """Each ``node`` in each ``bucket`` that has another, lower node as its ``leader``."""
         members = nodes.select("node", F.explode("buckets").alias("bucket"))
-        shared = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-        leaders = self.side(shared.where("n > 1").drop("n"))
+        buckets = members.groupBy("bucket").agg(
+            F.min("node").alias("leader"), F.count("*").alias("members")
+        )
+        leaders = self.side(buckets.where("members > 1").drop("members"))
         return self.store(members.join(leaders, "bucket").where("node != leader"))
 
     def texts(self, docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -95,8 +97,9 @@ class _Search:
         left = F.row_number().over(frequent_first).cast("bigint")
         percent = self.rule.percent
         demand = F.col("size").cast("bigint") * percent
+        supply = left * (100 + percent) - demand
         postings = held.join(self.side(shared), "shingle").select(
-            "shingle", "node", demand.alias("demand"), (left * (100 + percent) - demand).alias("supply")
+            "shingle", "node", demand.alias("demand"), supply.alias("supply")
         )
         return self.store(postings.where(F.col("supply") * 100 >= F.col("demand") * percent))
 
@@ -187,8 +190,8 @@ def drop_near_duplicates(
     Between texts under that id the digest decides, and of rows with the same id and text one stays.
     """
     counted = _memberships(docs, rule, broadcast_bytes).groupBy("key", "keeper").count()
-    affected = counted.where("key != keeper OR count > 1").selectExpr("key", "key = keeper AS stays")
-    affected = materialize(affected, "near-duplicates")
+    affected = counted.where("key != keeper OR count > 1")
+    affected = materialize(affected.selectExpr("key", "key = keeper AS stays"), "near-duplicates")
     rows = packed(docs, key=document_key())
     kept = rows.join(broadcast_if_small(affected, broadcast_bytes), "key", "left_anti")
     repeated = affected.where("stays")

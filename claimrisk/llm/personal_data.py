@@ -69,7 +69,7 @@ class SpanFinder:
         return found
 
     def find(self, docs: DataFrame) -> DataFrame:
-        """Add ``spans``, each a ``kind``, ``start``, exclusive ``end`` and whether it is ``by_rule``.
+        """Add ``spans``, each a ``kind``, ``start``, exclusive ``end`` and the flag ``by_rule``.
 
         They are ordered by kind as in ``KINDS``, then by start. Rules of different kinds may
         overlap. Null and empty texts have no spans.
@@ -135,7 +135,7 @@ def fit_span_finder(
     """Train the tagger on the labelled spans in the column ``spans``, or else on the rules' spans.
 
     Labels have a ``kind`` of ``KINDS``, a ``start`` and an ``end``; a null list means unlabelled.
-    Tasks cut excerpts from at most ``sample_rows`` texts, and at most ``excerpts_per_group`` of each
+    Tasks cut excerpts from at most ``sample_rows`` texts; at most ``excerpts_per_group`` of each
     kind and of three sorts of ordinary text are trained on. With no span, only the rules remain.
     """
     labels = [F.col(spans).alias("spans")] if spans else []
@@ -179,6 +179,6 @@ def redact(text: Column | str = "text", spans: Column | str = "spans") -> Column
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.array([_redacted(a.as_py(), b.as_py()) for a, b in zip(texts, found)], pa.string())
+        return pa.array(map(_redacted, texts.to_pylist(), found.to_pylist()), pa.string())
 
     return redacted(text, spans)

@@ -55,7 +55,7 @@ def _listed(spans: Column) -> Column:
 
 
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
-    """List the personal data in every document, with counts and a digest of what the rules found."""
+    """List the personal data in every document, with counts and a digest of the rules' spans."""
     docs = read_table(spark, tables)
     by_rule = F.filter("spans", lambda span: span.by_rule)
 

@@ -49,4 +49,5 @@ def sample_per_class(
 def excerpt(length: int, seed: int) -> Column:
     """Up to ``length`` characters from a seeded place in ``text``."""
     room = F.greatest(F.length("text") - length + 1, F.lit(1))
-    return F.substring("text", (random_index(room, seed, "excerpt", "text") + 1).cast("int"), length)
+    start = random_index(room, seed, "excerpt", "text").cast("int")
+    return F.substring("text", start + 1, length)

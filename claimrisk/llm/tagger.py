@@ -17,9 +17,8 @@ WINDOW = 160
 OVERLAP = 32
 
 # Symbols are ASCII without case and with one digit, then any other character, then padding.
-_SYMBOLS = np.array(
-    [ord("0" if chr(code).isdigit() else chr(code).lower()) for code in range(128)] + [128], np.uint8
-)
+_ASCII = [ord("0" if chr(code).isdigit() else chr(code).lower()) for code in range(128)]
+_SYMBOLS = np.array([*_ASCII, 128], np.uint8)
 PADDING = 129
 
 _WIDTH = 8

@@ -20,7 +20,7 @@ from claimrisk.llm.samples import class_sizes, sample_per_class
 
 THRESHOLD = 0.3
 
-_TEXTS_PER_LABEL_AND_STEP = 16
+_BATCH_PER_LABEL = 16
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class ToxicityModel:
         return toxicity(whole_text())
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Add ``score``, the probability of the toxic label, and ``predicted``, 1 from ``threshold``.
+        """Add ``score``, the probability of label 1, and ``predicted``, 1 from ``threshold``.
 
         A text that is null or has no words scores 0.
         """
@@ -87,7 +87,7 @@ class ToxicityLearner:
         entries, starts = lexicon.entries(texts.distinct), starts_of(texts.counts)
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
         for _ in range(self.steps):
-            rows = np.concatenate([random.choice(each, _TEXTS_PER_LABEL_AND_STEP) for each in classes])
+            rows = np.concatenate([random.choice(each, _BATCH_PER_LABEL) for each in classes])
             counts = texts.counts[rows]
             used, codes = np.unique(texts.codes[ranges(starts[rows], counts)], return_inverse=True)
             optimizer.step(network.gradients(entries.of(used), codes, counts, labels[rows]))
@@ -106,8 +106,8 @@ class ToxicityLearner:
         prior = math.log((sizes.get(1, 0) + 0.1) / (sizes.get(0, 0) + 1))
 
         # At most two times rows_per_label ids, so the texts need not be shuffled to meet them.
-        chosen = F.broadcast(sample_per_class(known, sizes, self.rows_per_label, self.seed, "doc_id"))
-        texts = docs.select("doc_id", "text").join(chosen, "doc_id")
+        chosen = sample_per_class(known, sizes, self.rows_per_label, self.seed, "doc_id")
+        texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         texts = texts.groupBy("label", "text").agg(F.min("place").alias("place"))
         chars = F.sum(F.length("text")).over(Window.partitionBy("label").orderBy("place", "text"))
         texts = texts.where(F.length("text") <= self.longest_chars).withColumn("chars", chars)

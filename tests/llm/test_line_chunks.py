@@ -58,7 +58,8 @@ def test_only_later_copies_go_even_if_all_hashes_collide(spark, monkeypatch, col
     result = remove_repeated_chunks(docs, broadcast_bytes=0 if colliding else 2**26)
     assert as_dict(result, "doc_id", "text") == _plain_pass(docs)
     removed = as_dict(result, "doc_id", "lines_removed")
-    assert min(removed[0], removed[1]) > 45 and [removed[n] for n in range(2, 8)] == [0, 9, 0, 0, 0, 0]
+    assert min(removed[0], removed[1]) > 45
+    assert [removed[n] for n in range(2, 8)] == [0, 9, 0, 0, 0, 0]
 
 
 def test_odd_rows_and_a_repeated_row_stay_as_they_are(odd, empty):

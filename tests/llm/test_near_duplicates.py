@@ -20,7 +20,7 @@ def _brute_force(texts: list[str]) -> set:
     sets = [set(zip(*(each[step:] for step in range(min(5, len(each)))))) for each in words]
     groups = list(range(len(texts)))
     for a, b in itertools.combinations(range(len(texts)), 2):
-        if groups[a] != groups[b] and 0 < 75 * len(sets[a] | sets[b]) <= 100 * len(sets[a] & sets[b]):
+        if 0 < 75 * len(sets[a] | sets[b]) <= 100 * len(sets[a] & sets[b]):
             low, high = sorted((groups[a], groups[b]))
             groups = [low if group == high else group for group in groups]
     return {(n, len(sets[n]), group, n == group) for n, group in enumerate(groups)}
@@ -46,7 +46,8 @@ def _hard_texts() -> list[str]:
 def test_signatures_shift_one_permutation_and_estimate_resemblance():
     small, members = CirculantMinHash(6, seed=1, dimensions=16), np.array([1, 5, 30], np.uint64)
     places = small.scatter[members % 16]
-    assert list(small.signature(members)) == [np.roll(small.values, -k)[places].min() for k in range(6)]
+    expected = [np.roll(small.values, -shift)[places].min() for shift in range(6)]
+    assert list(small.signature(members)) == expected
     minhash = CirculantMinHash(2000, seed=1)
     hashes = np.random.default_rng(2).integers(0, 2**63, 2000).astype(np.uint64)
     agreement = minhash.signature(hashes[:1500]) == minhash.signature(hashes[500:])

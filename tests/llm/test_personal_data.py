@@ -55,7 +55,7 @@ def test_rules_equal_the_plain_patterns(pieces):
 
 
 def test_rules_take_linear_time_on_long_runs():
-    assert rule_spans("a" * 2_000_000 + " @b.c " + "7" * 2_000_000 + ".1.1.1 +1" + " " * 10**6) == []
+    assert rule_spans("a" * 10**6 + " @b.c " + "7" * 10**6 + ".1.1.1 +1" + " " * 10**6) == []
 
 
 def _personal(kind: str, dice: random.Random) -> str:

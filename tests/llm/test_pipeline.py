@@ -39,7 +39,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tables, tmp_path):
     dropped = [sorted((before - after).elements()) for before, after in zip(ids, ids[1:4])]
     assert dropped == [list(TOXIC), [7, 8, 400, 401], [402]]
 
-    kept, mixed = ([len(words_of(text)) for text in each["text"].to_pylist()] for each in stages[3:])
+    kept, mixed = ([len(words_of(text.as_py())) for text in each["text"]] for each in stages[3:])
     assert sum(mixed) == pytest.approx(1.5 * sum(kept), abs=3)
     assert stages[4]["n_chars"].to_pylist() == [*map(len, stages[4]["text"].to_pylist())]
     assert Counter(index["doc_id"].to_pylist()) == ids[4]

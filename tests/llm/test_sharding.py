@@ -14,7 +14,8 @@ from tests.llm.texts import bag, corpus
 
 
 def _positions(assigned, shards: int) -> list[int]:
-    return sorted(slot * shards + shard for shard, slot in bag(assigned, "shard", "slot").elements())
+    places = bag(assigned, "shard", "slot").elements()
+    return sorted(slot * shards + shard for shard, slot in places)
 
 
 def test_every_size_gives_a_permutation(spark):

@@ -68,7 +68,8 @@ def test_odd_rows_are_stored_in_id_order_and_stray_files_are_ignored(spark, odd,
         stored = write_token_files(odd, path, vocabulary_file(VOCABULARY), text_bytes=1000)
     rows = sorted(stored.collect(), key=lambda row: row.start)
     doc_ids, texts, *_ = zip(*odd_rows())
-    assert Counter((row.doc_id, row.ids) for row in rows) == Counter(zip(doc_ids, _stored_ids(texts)))
+    expected = Counter(zip(doc_ids, _stored_ids(texts)))
+    assert Counter((row.doc_id, row.ids) for row in rows) == expected
     assert [row.doc_id for row in rows] == [*sorted(filter(None, doc_ids)), None, None]
     assert [row.start for row in rows] == [0, *np.cumsum([row.n_tokens for row in rows[:-1]])]
 

@@ -54,8 +54,9 @@ def odd_rows() -> list[tuple]:
 def as_arrow(rows: Iterable[tuple]) -> pa.Table:
     """Documents from tuples of id and text and, optionally, language and source."""
     records = [dict(zip(DOCUMENTS.names, row)) for row in rows]
-    sized = [row | {"n_chars": None if row["text"] is None else len(row["text"])} for row in records]
-    return pa.Table.from_pylist(sized, DOCUMENTS)
+    for record in records:
+        record["n_chars"] = None if record["text"] is None else len(record["text"])
+    return pa.Table.from_pylist(records, DOCUMENTS)
 
 
 def corpus(spark: SparkSession, rows: Iterable[tuple], clashing: bool = False) -> DataFrame:

@@ -7,6 +7,8 @@ whatever those are called. An empty table passes through every stage as an empty
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from claimrisk.llm.decontamination import drop_contaminated
 from claimrisk.llm.near_duplicates import drop_near_duplicates
 from claimrisk.llm.queries import standard_mix, token_index
 from claimrisk.llm.toxicity import ToxicityLearner
+from claimrisk.session import build_session
 from claimrisk.sources.sinks import output_folder, write_table
 
 
@@ -66,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     index = last_stage(spark, docs, sf_dir, f"{folder}/token_files")
     return write_table(index, f"{folder}/{last_name}")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of the Parquet tables")
+    parser.add_argument("output", help="the folder to write to")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output).show(10)

@@ -1,6 +1,6 @@
 """Nearest-neighbour joins by Euclidean distance that do not compare all pairs.
 
-Space is cut into the Voronoi cells of a few pivot points. A query first visits its closest cells,
+Space is cut into the Voronoi cells of a few fitted pivots. A query first visits its closest cells,
 which is the approximate answer. For the exact answer it then visits only the cells that the
 triangle inequality cannot rule out (Lu et al. 2012). A crowded cell is cut into blocks of points
 and lanes of queries, so every task holds a tile of bounded size.
@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from claimrisk.functions.draws import DEFAULT_SEED, random_fraction
 from claimrisk.functions.vectors import squared_distances, squared_norms, to_matrix
 from claimrisk.operators.ranking import top_rows
 from claimrisk.sources.literals import empty_table
@@ -25,9 +26,12 @@ from claimrisk.sources.scratch import materialize
 
 TILE_ROWS = 20_000
 
-# Bounds what is collected and broadcast: one pivot, size and radius per cell.
+# Bounds what is collected and broadcast: a few sampled points, a size and a radius per cell.
 _MAX_CELLS = 16_384
 _MATRIX_ENTRIES = 2_000_000
+_SAMPLE_PER_CELL = 16
+_FITTING_STEPS = 4
+_QUERIES_PER_RING = 64
 # Far above the relative rounding error of ``squared_distances``; only ever widens a search.
 _SLACK = 1e-10
 _MATCHES = "provider string, neighbour string, distance double"
@@ -69,30 +73,59 @@ def _marked(marks: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.nonzero(marks)[1].astype(np.int32))
 
 
+def _rings(
+    sources: np.ndarray, bounds: np.ndarray, targets: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups of queries, each with the only points that can lie within their bounds.
+
+    Two vectors are at least as far apart as their distances from the points' centre differ.
+    """
+    centre = targets.mean(axis=0)
+    reach, away = (np.sqrt(squared_norms(vectors - centre)) for vectors in (targets, sources))
+    outwards, margins = np.argsort(reach), bounds + _SLACK * (away + bounds)
+    firsts = np.searchsorted(reach[outwards], away - margins)
+    ends = np.searchsorted(reach[outwards], away + margins, side="right")
+    order = np.argsort(firsts)
+    step = min(_QUERIES_PER_RING, max(1, _MATRIX_ENTRIES // len(targets)))
+    for group in np.split(order, range(step, len(order), step)):
+        if len(ring := outwards[firsts[group].min() : ends[group].max()]):
+            yield group, ring
+
+
 def _search_tile(queries: pa.Table, points: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` nearest points of one tile within its ``bound``; lower ids win ties."""
     no_ids = pa.array([], pa.string())
     found = [pa.table({"provider": no_ids, "neighbour": no_ids, "distance": np.empty(0)})]
     if not len(queries) or not len(points):
         return found[0]
-    points = points.sort_by("provider")
-    targets = to_matrix(points["features"])
-    last = min(k, len(points)) - 1
-    for chunk in _chunks(queries, len(points)):
-        sources = to_matrix(chunk["features"])
-        rough = squared_distances(sources, targets)
-        limit = np.partition(rough, last, axis=1)[:, last]
-        limit = np.minimum(limit, chunk["bound"].to_numpy() ** 2)
+    points, bounds = points.sort_by("provider"), queries["bound"].to_numpy()
+    all_sources, targets = to_matrix(queries["features"]), to_matrix(points["features"])
+    for group, ring in _rings(all_sources, bounds, targets):
+        sources, last = all_sources[group], min(k, len(ring)) - 1
+        rough = squared_distances(sources, targets[ring])
+        limit = np.minimum(np.partition(rough, last, axis=1)[:, last], bounds[group] ** 2)
         limit += _SLACK * (limit + squared_norms(sources))
-        source, target = np.nonzero(rough <= limit[:, None])
+        source, place = np.nonzero(rough <= limit[:, None])
+        target = ring[place]
         distance = np.sqrt(np.square(sources[source] - targets[target]).sum(axis=1))
         order = np.lexsort((target, distance, source))
         best = order[np.arange(len(source)) - np.searchsorted(source, source) < k]
-        columns = [chunk["provider"].take(source[best]), points["provider"].take(target[best])]
-        found.append(pa.table([*columns, distance[best]], schema=found[0].schema))
+        ids = queries["provider"].take(group[source[best]]), points["provider"].take(target[best])
+        found.append(pa.table([*ids, distance[best]], schema=found[0].schema))
     return pa.concat_tables(found)
 
 
+def _fitted_pivots(sample: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` centres from a few of Lloyd's steps. No exact result depends on them."""
+    pivots = sample[:count]
+    parts = np.array_split(sample, math.ceil(len(sample) * count / _MATRIX_ENTRIES))
+    for _ in range(_FITTING_STEPS):
+        nearest = np.concatenate([squared_distances(part, pivots).argmin(axis=1) for part in parts])
+        _, cells, sizes = np.unique(nearest, return_inverse=True, return_counts=True)
+        pivots = np.column_stack([np.bincount(cells, values) / sizes for values in sample.T])
+    return pivots
+
+
 @dataclass(frozen=True)
 class _CellIndex:
     """Stored points with their ``cell``, and the broadcast pivots, sizes and radii of the cells."""
@@ -106,8 +139,11 @@ class _CellIndex:
     def build(cls, points: DataFrame, count: int, k: int, tile_rows: int) -> _CellIndex:
         context = points.sparkSession.sparkContext
         wanted = min(math.ceil(math.sqrt(count) / 2), _MAX_CELLS)
-        chosen = points.select("features").distinct().orderBy(F.xxhash64("features")).limit(wanted)
-        pivots = context.broadcast(to_matrix(chosen.toArrow()["features"]))
+        draw = random_fraction(DEFAULT_SEED, "pivots", "provider").alias("draw")
+        share = _SAMPLE_PER_CELL * wanted / count
+        sample = points.select(draw, "features").where(F.col("draw") < share)
+        sample = to_matrix(sample.toArrow().sort_by("draw")["features"])
+        pivots = context.broadcast(_fitted_pivots(sample, wanted))
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

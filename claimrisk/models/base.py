@@ -89,7 +89,7 @@ class TrainingSet:
 
     @contextmanager
     def at_most(self, max_rows: int, seed: int) -> Iterator[TrainingSet]:
-        """All rows, or a seeded sample of ``max_rows`` in which the rarer label keeps up to half."""
+        """All rows, or a seeded sample of ``max_rows`` with up to half for the rarer label."""
         if max_rows < 2:
             raise InputError(f"a fit needs room for at least two rows, not {max_rows}")
         if self.count <= max_rows:
@@ -99,8 +99,9 @@ class TrainingSet:
             label: min(size, max(max_rows // 2, max_rows - self.sizes[1 - label]))
             for label, size in self.sizes.items()
         }
-        stands_for = tuple(self.sizes[label] / kept[label] if kept[label] else 1.0 for label in (0, 1))
-        with training_set(materialize(stratified_sample(self.rows, kept, seed), "sample")) as sample:
+        stands_for = tuple(max(self.sizes[label], 1) / max(kept[label], 1) for label in (0, 1))
+        rows = materialize(stratified_sample(self.rows, kept, seed), "sample")
+        with training_set(rows) as sample:
             yield replace(sample, stands_for=stands_for)
 
 

@@ -105,10 +105,12 @@ def _avoiding(edges: DataFrame, nodes: DataFrame, *ends: str) -> DataFrame:
 
 
 def _bypassable(edges: DataFrame, level: int) -> DataFrame:
-    """Nodes with at most two neighbours, ``a`` and ``b``, chosen so that none of them are adjacent."""
+    """Nodes with at most two neighbours, ``a`` and ``b``, of which no two are adjacent."""
     edge = F.struct("other", "length")
-    ends = edges.groupBy("node").agg(F.min(edge).alias("a"), F.max(edge).alias("b"), F.count("*"))
-    thin = ends.where("`count(1)` <= 2").select("node", "a", "b")
+    ends = edges.groupBy("node").agg(
+        F.min(edge).alias("a"), F.max(edge).alias("b"), F.count("*").alias("degree")
+    )
+    thin = ends.where("degree <= 2").drop("degree")
     outbid = thin.selectExpr("node AS rival", "explode(array(a.other, b.other)) AS node").where(
         f"xxhash64(rival, {level}) <= xxhash64(node, {level})"
     )
@@ -144,7 +146,8 @@ def hops_from(claims: DataFrame, sources: DataFrame) -> DataFrame:
     """
     spark = claims.sparkSession
     store_edges, store_labels = (iteration_steps(spark, name) for name in ("hop-links", "hops"))
-    staff = shared_staff(attending_staff(claims)).selectExpr("'p' || provider p", "'d' || physician d")
+    staff = shared_staff(attending_staff(claims))
+    staff = staff.selectExpr("'p' || provider AS p", "'d' || physician AS d")
     edges = store_edges(staff.selectExpr("stack(2, p, d, d, p) AS (node, other)", "1 AS length"))
     labels = sources.selectExpr(
         "'p' || provider AS node", "struct(0 AS length, provider AS source) AS label", "true is_new"

@@ -52,7 +52,7 @@ def _score_with_each(
 
 
 def variant_scores(spark: SparkSession, tables: str, variants: Mapping[str, Learner]) -> DataFrame:
-    """Train several learners on the same rows, and score every labelled provider per ``variant``."""
+    """Train several learners on the same rows, and score the providers per ``variant``."""
     rows = split_vectors(Warehouse(spark, tables))
     with training_set(rows.where(TRAIN)) as training:
         return _score_with_each(variants, training, rows, "variant")

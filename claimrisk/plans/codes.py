@@ -118,6 +118,7 @@ def learned_code_features(
     else:
         items = frequent_slot_values(spark, tables, diagnosis_share, physician_share)
     learned = LearnedCodes.of(write_table(items, f"{output}/learned"))
-    claims = write_table(learned.flag(warehouse.dataset.usable(warehouse.claims)), f"{output}/claims")
+    usable = warehouse.dataset.usable(warehouse.claims)
+    claims = write_table(learned.flag(usable), f"{output}/claims")
     providers = learned.totals(claims).join(warehouse.listed, "provider")
     return learned.per_item(write_table(providers, f"{output}/providers"), "claim_count", "label")

@@ -121,7 +121,8 @@ def load_dataset(
     if len(formats) > 1:
         raise InputError("the inputs must be all Parquet or all CSV")
     if formats == {False}:
-        dataset = load_bundle(spark, dict(zip(ingest.BUNDLE_FOLDERS, paths)), output, with_providers)
+        folders = dict(zip(ingest.BUNDLE_FOLDERS, paths))
+        dataset = load_bundle(spark, folders, output, with_providers)
         if with_providers and not allow_empty:
             require_rows(dataset.providers, "providers")
         return dataset

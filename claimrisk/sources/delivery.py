@@ -87,7 +87,7 @@ class Delivery:
 
     @classmethod
     def from_text(cls, text: DataFrame, paths: Mapping[str, str]) -> Delivery:
-        """From the ``text_lines`` of ``paths``, numbered per split so that files may be any size."""
+        """From the ``text_lines`` of ``paths``, numbered per split: files may be any size."""
         ordered = text.withColumn("read_order", F.monotonically_increasing_id())
         position = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("read_order"))
         splits = ordered.groupBy(*_SPLIT).agg(

@@ -102,7 +102,8 @@ class KeyedTable:
         if not folders or keys is None or not {*self._spread_by} <= {*keys.columns}:
             return [self._folder(generation, generation)]
         buckets = int(folders[0].rpartition(_BUCKET)[2].partition("=")[0])
-        wanted = {str(number) for (number,) in keys.select(self._bucket(buckets)).distinct().collect()}
+        numbers = keys.select(self._bucket(buckets)).distinct().collect()
+        wanted = {str(number) for (number,) in numbers}
         return [folder for folder in folders if folder.rpartition("=")[2] in wanted] or folders[:1]
 
     def next_version(self) -> int:
@@ -149,7 +150,8 @@ class KeyedTable:
             self._write_snapshot(version, Location(self.spark, self._folder(generation)).size())
 
     def _write_snapshot(self, version: int, size: int) -> None:
-        rows, path, buckets = self.read(), self._folder(version, version), size // self._bucket_bytes
+        rows, path = self.read(), self._folder(version, version)
+        buckets = size // self._bucket_bytes
         if buckets < 2:
             write_table(rows, path)
         else:

@@ -9,7 +9,16 @@ import pandas as pd
 import pytest
 
 from claimrisk.models.catalogue import REMEDIES
-from claimrisk.plans import classifiers, explanation, features_sql, risk, selection
+from claimrisk.plans import (
+    classifiers,
+    explanation,
+    features_sql,
+    model_reports,
+    rescoring,
+    risk,
+    selection,
+    updates_sql,
+)
 from claimrisk.plans.training_data_sql import STANDARDIZED_FEATURES_SQL
 from claimrisk.vocabulary import FEATURES
 from tests.support import roc_area, run_sql, started_jobs
@@ -73,6 +82,61 @@ def test_ensemble_follows_the_majority(run):
     assert run.table("test_report").balanced_accuracy.item() > 0.6
 
 
+@jobs(model_reports.final_model_costs)
+def test_final_models_are_priced_and_placed_on_one_test_set(run, labels):
+    card = run.rows.set_index("model_name")
+    assert set(card.index) == {"baseline", "forest", "logistic", "boosting", "ensemble"}
+    for name, rows in run.table("predictions").groupby("model_name"):
+        assert len(rows) == _test_size(labels) and card.loc[name, CELLS].tolist() == _counts(rows)
+    for kind, miss in (("provider", 589_000), ("claim", 3_800)):
+        cost = 100_000 * card.fp + miss * (card.fn - card.tp)
+        assert (card[f"{kind}_saving"] == cost["baseline"] - cost).all()
+        cheapest_first = cost.sort_index().sort_values(kind="stable").index
+        assert card[f"{kind}_place"][cheapest_first].tolist() == [1, 2, 3, 4, 5]
+
+
+@jobs(model_reports.model_family_stability)
+def test_stability_follows_from_the_drawn_folds(run, labels):
+    assert len(run.rows) == 18 and len(run.table("times")) == 12
+    assert set(run.rows.provider_count) == {len(labels) - _test_size(labels)}
+    assert set(run.table("times").drawn_folds) == set(run.rows.drawn_folds)
+    for _, row in run.rows.iterrows():
+        drawn = [row[f"fold_{fold}"] for fold in row.drawn_folds.split(",")]
+        expected = [np.mean(drawn), np.std(drawn, ddof=1), *np.quantile(drawn, [0.25, 0.5, 0.75])]
+        found = row[["boot_mean", "boot_std", "q1", "q2", "q3"]].tolist()
+        assert len(drawn) == 30 and found == pytest.approx(expected)
+
+
+@jobs(model_reports.trained_model_curves)
+def test_curves_follow_from_the_written_scores(run):
+    for name, scores in run.table("scores").groupby("model_name"):
+        points = run.rows[run.rows.model_name == name].sort_values("point_no")
+        assert points.threshold[1:].tolist() == sorted(set(scores.score), reverse=True)
+        flagged = scores.score.to_numpy() >= points.threshold.to_numpy()[:, None]
+        tp, fp = flagged @ scores.label.to_numpy(int), flagged @ (1 - scores.label.to_numpy(int))
+        cost = 100_000 * fp + 589_000 * (scores.label.sum() - 2 * tp)
+        assert points[["tp", "fp", "cost"]].T.to_numpy().tolist() == [[*tp], [*fp], [*cost]]
+        assert points.point_no[points.cheapest].tolist() == [cost.argmin()]
+        np.testing.assert_allclose(points.roc_area, roc_area(scores.label, scores.score))
+        np.testing.assert_allclose(points.pr_area, np.trapezoid(points.precision, points.recall))
+
+
+@jobs(rescoring.provider_risk_changes)
+def test_scores_change_only_where_the_feed_changes_features(run, medium_tables):
+    rows = run.rows.set_index("provider")
+    before, after = (
+        run_sql(sql, medium_tables).to_pandas().set_index("provider").reindex(rows.index).fillna(0)
+        for sql in (features_sql.PROVIDER_FEATURES_SQL, updates_sql.REFRESHED_FEATURES_SQL)
+    )
+    assert (rows.claims_before == before.claim_count).all()
+    assert (rows.claims_after == after.claim_count).all()
+    untouched = rows[(before == after).all(axis=1)]
+    assert len(untouched) and (untouched.score_before == untouched.score_after).all()
+    names = np.array(["not_suspect", "raised", "cleared", "still_suspect"])
+    assert (rows.change == names[2 * (rows.score_before > 0.5) + (rows.score_after > 0.5)]).all()
+    assert set(run.table("turned").provider) == set(rows.index[rows.change.isin(names[1:3])])
+
+
 @jobs(
     risk.provider_risk_run,
     classifiers.ridge_logistic_scores,

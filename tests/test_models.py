@@ -182,9 +182,9 @@ def test_a_small_cluster_is_found_among_many_rows_unless_leaves_must_be_heavy(sp
     rows = spark.range(300_000).selectExpr(
         "string(id) AS provider", "int(id < 20) AS label", "array(double(id < 20)) AS features"
     )
-    learners = [Boosting(1, 1, min_leaf_weight=weight) for weight in (1, 25)] + [Forest(3, max_depth=1)]
+    learners = [Boosting(1, 1, min_leaf_weight=weight) for weight in (1, 25)]
     with training_set(rows) as training:
-        fits = fit_all(learners, training)
+        fits = fit_all([*learners, Forest(3, max_depth=1)], training)
     flagged = [fit.model.score(rows.where("label = 1")).where("prediction = 1") for fit in fits]
     assert [each.count() for each in flagged] == [20, 0, 20]
 

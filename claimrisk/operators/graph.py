@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from claimrisk.errors import InputError
 from claimrisk.operators.joins import lookup
 from claimrisk.operators.network import attending_staff, shared_staff
-from claimrisk.operators.profiling import with_group_totals
 from claimrisk.sources.scratch import iteration_steps, materialize
 
 logger = logging.getLogger(__name__)

@@ -75,7 +75,7 @@ def write_token_files(
     vocabulary_path: str,
     end_id: int = 2,
     percentile: int = 90,
-    text_bytes: int = 24 * 2**20,
+    text_bytes: int = 12 * 2**20,
 ) -> DataFrame:
     """Encode every text, append ``end_id``, write the ids below ``path`` and return them as read.
 
@@ -89,7 +89,9 @@ def write_token_files(
     spark = docs.sparkSession
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    # A task encodes each distinct word once, so large tasks do less work in all.
+    tasks = max(shuffle_partitions(spark) // 4, spark.sparkContext.defaultParallelism)
+    ordered = texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     with replacing(spark, path, signs=[_MANIFEST, _FILES]) as target:
         write = partial(
             _write_files,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,8 @@ from claimrisk.llm.batches import portions, ranges, run_sums, split_words, start
 
 _ENCODED_AT_ONCE = 2**18
 _WORDS_PER_LINE = 256
+# The words met first are mostly the frequent ones. This many take about 70 MB.
+_WORDS_REMEMBERED = 1_500_000
 _SPACING_PROBE = " It's  a\tTest,\n\nof\r\n12 spaced\x0b\x0cwords . "
 
 
@@ -30,7 +32,7 @@ class Encoder:
     """Encodes texts without special tokens, and appends ``end_id`` to each.
 
     A vocabulary that drops white space encodes a text as it encodes its words one by one. Each
-    distinct word of a batch is then encoded once, which is several times faster.
+    distinct word is then encoded once and remembered for later batches, which is much faster.
     """
 
     def __init__(self, vocabulary: str, end_id: int) -> None:
@@ -43,6 +45,8 @@ class Encoder:
         marks_word_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         whole, split = self._each([_SPACING_PROBE])[0], self._each(_SPACING_PROBE.split())[0]
         self._by_word = bool(marks_word_ends) and np.array_equal(whole, split)
+        self._words = pa.array([], pa.large_string())
+        self._ids, self._lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -60,11 +64,17 @@ class Encoder:
             lengths[first : first + len(line)] = np.bincount(owners, minlength=len(line))
         return np.concatenate(ids), lengths
 
-    def _word_by_word(self, texts: pa.Array):
-        split = [split_words(portion) for portion in portions(texts)]
-        merged = pa.concat_arrays([words.distinct for words in split]).dictionary_encode()
-        table, lengths = self._each_word(merged.dictionary)
-        starts, entries = starts_of(lengths), merged.indices.to_numpy()
+    def _word_by_word(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        split, known = [split_words(portion) for portion in portions(texts)], len(self._words)
+        spellings = (words.distinct.cast(pa.large_string()) for words in split)
+        merged = pa.concat_arrays([self._words, *spellings]).dictionary_encode()
+        new_ids, new_lengths = self._each_word(merged.dictionary[known:])
+        table, lengths = np.append(self._ids, new_ids), np.append(self._lengths, new_lengths)
+        self._words = merged.dictionary[:_WORDS_REMEMBERED]
+        self._lengths = lengths[:_WORDS_REMEMBERED]
+        self._ids = table[: self._lengths.sum()]
+
+        starts, entries = starts_of(lengths), merged.indices.to_numpy()[known:]
         for words in split:
             used, entries = entries[words.codes], entries[len(words.distinct) :]
             yield table[ranges(starts[used], lengths[used])], run_sums(lengths[used], words.counts)
@@ -75,7 +85,8 @@ class Encoder:
             parts = self._word_by_word(texts)
         else:
             parts = (self._each(some.to_pylist()) for some in portions(texts, _ENCODED_AT_ONCE))
-        ids, counts = zip(
-            *((np.insert(ids, np.cumsum(counts), self._end_id), counts + 1) for ids, counts in parts)
-        )
-        return np.concatenate(ids), np.concatenate(counts)
+        ended, sizes = [], []
+        for ids, counts in parts:
+            ended.append(np.insert(ids, np.cumsum(counts), self._end_id))
+            sizes.append(counts + 1)
+        return np.concatenate(ended), np.concatenate(sizes)

@@ -139,11 +139,9 @@ def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
     Adds, per version, ``<version>_fingerprint`` and as ``<version>_changes`` what ``compare_trees``
     gives.
     """
-    rows = with_fingerprints(docs)
-    for version in versions:
-        rows = rows.withColumn(f"{version}_changes", merkle_tree(version))
     results = {}
     for version in versions:
-        results[f"{version}_fingerprint"] = F.col(f"{version}_changes.root")
-        results[f"{version}_changes"] = compare_trees("tree", f"{version}_changes")
-    return rows.withColumns(results)
+        tree = merkle_tree(version)
+        results[f"{version}_fingerprint"] = tree["root"]
+        results[f"{version}_changes"] = compare_trees("tree", tree)
+    return with_fingerprints(docs).withColumns(results)

@@ -51,14 +51,19 @@ def commonest_value(rows: DataFrame, column: str) -> Column:
     return counts.orderBy(F.desc("count"), column).limit(1).select(column).scalar()
 
 
-def impute_deductible(claims: DataFrame) -> DataFrame:
-    """Give inpatient claims without a deductible the commonest inpatient deductible.
+def usual_deductible(claims: DataFrame) -> Column:
+    """The commonest deductible of the inpatient claims, as a subquery."""
+    return commonest_value(claims.where("inpatient = 1"), DEDUCTIBLE)
+
+
+def impute_deductible(claims: DataFrame, usual: Column | None = None) -> DataFrame:
+    """Give inpatient claims without a deductible the ``usual`` one, by default their commonest.
 
     The hospital deductible is a flat yearly rate, so its mode is a sound guess. Outpatient
     deductibles vary by service and stay unknown.
     """
     inpatient = F.col("inpatient") == 1
-    usual = commonest_value(claims.where(inpatient), DEDUCTIBLE)
+    usual = usual_deductible(claims) if usual is None else usual
     return claims.withColumn(DEDUCTIBLE, F.coalesce(DEDUCTIBLE, F.when(inpatient, usual)))
 
 

@@ -75,13 +75,17 @@ def _own_sums(vocabulary: Vocabulary) -> list[str]:
 
 
 def feature_inputs(
-    claims: DataFrame, beneficiaries: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+    claims: DataFrame,
+    beneficiaries: DataFrame,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Imputed claims of known patients, reduced to what provider features are made of."""
+    """Imputed claims of known patients, reduced to what features are made of and to ``keep``."""
     counted = replace(vocabulary, flagged_diagnoses=())
     signed = claims.withColumn("signature", slots.code_signature())
     return with_flags(with_patients(signed, beneficiaries, counted), counted).selectExpr(
-        "provider", "beneid", "attendingphysician", "signature", *_own_sums(counted), *MEAN_FEATURES
+        *("provider", "beneid", "attendingphysician", "signature"),
+        *(*_own_sums(counted), *MEAN_FEATURES, *keep),
     )
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimrisk.operators.joins import broadcast_if_small
 from claimrisk.schema import CLAIM_COLUMNS, CLAIM_KEY
 
 # A claim's latest version is the highest in this order.
@@ -34,7 +35,14 @@ def latest_versions(versions: DataFrame, **summaries: Column) -> DataFrame:
     )
 
 
-def overlay(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """The stored claims with the ``latest`` fed versions added or put in their place."""
-    untouched = stored.join(latest, list(CLAIM_KEY), "left_anti")
-    return untouched.unionByName(latest.select(*stored.columns))
+def both_versions(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """The stored claims and the ``latest`` fed versions in one table.
+
+    ``is_stored`` marks the rows that count before the feed, ``is_merged`` those that count after.
+    """
+    fed = broadcast_if_small(latest.selectExpr(*CLAIM_KEY, "true AS is_fed"))
+    return (
+        stored.join(fed, list(CLAIM_KEY), "left")
+        .selectExpr(*stored.columns, "true AS is_stored", "is_fed IS NULL AS is_merged")
+        .union(latest.selectExpr(*stored.columns, "false", "true"))
+    )

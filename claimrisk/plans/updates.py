@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.dataset import Dataset
+from claimrisk.functions.recode import or_zero
+from claimrisk.functions.slots import code_signature
 from claimrisk.operators import features
-from claimrisk.operators.cleaning import impute_deductible
-from claimrisk.operators.feed import VERSION, fed_claims, latest_versions, overlay
+from claimrisk.operators.cleaning import impute_deductible, usual_deductible
+from claimrisk.operators.duplicates import one_off_counts
+from claimrisk.operators.feed import VERSION, both_versions, fed_claims, latest_versions
+from claimrisk.operators.joins import broadcast_if_small
 from claimrisk.schema import CLAIM_KEY, DEDUCTIBLE, INPATIENT
 from claimrisk.sources.scratch import materialize
 from claimrisk.sources.sinks import output_folder
@@ -65,6 +66,27 @@ class ClaimStore:
         return self._claims.read().drop(*VERSION)
 
 
+def _affected_claims(stored: Dataset, feed: DataFrame) -> DataFrame:
+    """The usable ``feature_inputs``, before and after the feed, that its changes bear on."""
+    latest = materialize(latest_versions(fed_claims(feed)), "latest-claims")
+    claims = both_versions(stored.claims, latest).withColumn("signature", code_signature())
+    usual = (usual_deductible(rows) for rows in (stored.claims, claims.where("is_merged")))
+    usual_before, usual_now = feed.sparkSession.range(1).select(*usual).first()
+    has_moved = "is_stored != is_merged"
+    if usual_before != usual_now:
+        has_moved += f" OR inpatient = 1 AND {DEDUCTIBLE} IS NULL"
+    moved = materialize(claims.where(has_moved).select("provider", "signature"), "moved-claims")
+
+    marks = {name: f"of_moved_{name}" for name in moved.columns}
+    for name, mark in marks.items():
+        values = materialize(moved.select(name, F.lit(True).alias(mark)).distinct(), "moved")
+        claims = claims.join(broadcast_if_small(values), name, "left")
+    claims = impute_deductible(claims.where(" OR ".join(marks.values())), F.lit(usual_now))
+    keep = ["is_stored", "is_merged", *marks.values()]
+    inputs = features.feature_inputs(claims, stored.beneficiaries, keep=keep)
+    return materialize(stored.of_listed_providers(inputs), "affected-claims")
+
+
 class FeatureStore:
     """A provider feature table that is refreshed in place."""
 
@@ -81,28 +103,29 @@ class FeatureStore:
     def refresh(self, stored: Dataset, feed: DataFrame) -> None:
         """Apply ``feed``, which holds all messages received since the claims were stored.
 
-        Features are rebuilt only for providers that gain, lose or change a claim, or that rely on
-        the imputed deductible. Duplicate counts are redone for all, since a new claim can be the
-        twin of anyone's. Only rows that differ are written.
+        The first version of the table is corrected by difference. Only two sorts of claims are
+        shuffled: those of a provider who gains, loses or changes one, and those that share their
+        signature with such a claim. Only rows that differ are written.
         """
-        latest = materialize(latest_versions(fed_claims(feed)), "latest-claims")
-        merged = replace(stored, claims=overlay(stored.claims, latest))
-        causes = (
-            feed,
-            stored.claims.join(latest, list(CLAIM_KEY), "left_semi"),
-            stored.claims.where(f"inpatient = 1 AND {DEDUCTIBLE} IS NULL"),
+        first, current = self._table.read(before=1), self.read()
+        affected = _affected_claims(stored, feed)
+        rebuilt = affected.where("of_moved_provider")
+        own = features.own_features(rebuilt.where("is_merged")).unionByName(
+            first.join(rebuilt.select("provider").distinct(), "provider", "left_anti"),
+            allowMissingColumns=True,
         )
-        touched = reduce(DataFrame.union, (rows.select("provider") for rows in causes)).distinct()
-        touched = materialize(stored.of_listed_providers(touched), "touched-providers")
-
-        current = self.read()
-        their_claims = impute_deductible(merged.claims).join(touched, "provider", "left_semi")
-        inputs = features.feature_inputs(their_claims, stored.beneficiaries).drop("signature")
-        own = features.own_features(materialize(inputs, "feature-inputs")).unionByName(
-            current.join(touched, "provider", "left_anti").drop("duplicate")
+        twins = affected.where("of_moved_signature")
+        lost = one_off_counts(twins.where("is_stored")).selectExpr("provider", "-one_off_claims")
+        one_offs = (
+            first.selectExpr("provider", "claim_count - duplicate AS one_offs")
+            .union(lost)
+            .union(one_off_counts(twins.where("is_merged")))
+            .groupBy("provider")
+            .agg(F.sum("one_offs").alias("one_offs"))
         )
-        fresh = features.with_duplicate_counts(own, merged).select(current.columns)
-        fresh = materialize(fresh, "refreshed-features")
+        duplicates = F.col("claim_count") - or_zero("one_offs")
+        fresh = own.join(one_offs, "provider", "left").withColumn("duplicate", duplicates)
+        fresh = materialize(fresh.select(current.columns), "refreshed-features")
         emptied = current.join(fresh, "provider", "left_anti")
         self._table.commit(self._table.next_version(), fresh.subtract(current), emptied)
 

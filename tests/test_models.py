@@ -179,12 +179,15 @@ def test_a_fit_sample_keeps_the_rare_label_and_the_weight_of_both(train):
 
 
 def test_a_small_cluster_is_found_among_many_rows_unless_leaves_must_be_heavy(spark):
+    # Each of the two features is common, and only the 20 flagged rows have both.
     rows = spark.range(300_000).selectExpr(
-        "string(id) AS provider", "int(id < 20) AS label", "array(double(id < 20)) AS features"
+        "string(id) AS provider",
+        "int(id < 20) AS label",
+        "array(double(id < 20 OR id % 3 = 0), double(id < 20 OR id % 3 = 1)) AS features",
     )
-    learners = [Boosting(1, 1, min_leaf_weight=weight) for weight in (1, 25)]
+    learners = [Boosting(1, 2, min_leaf_weight=weight) for weight in (1, 25)]
     with training_set(rows) as training:
-        fits = fit_all([*learners, Forest(3, max_depth=1)], training)
+        fits = fit_all([*learners, Forest(3, max_depth=2)], training)
     flagged = [fit.model.score(rows.where("label = 1")).where("prediction = 1") for fit in fits]
     assert [each.count() for each in flagged] == [20, 0, 20]
 

@@ -52,3 +52,10 @@ def test_refresh_reaches_providers_that_the_feed_never_names(spark, tmp_path):
     written = as_dict(spark.read.parquet(f"{changes}/version=1"), "provider", "duplicate")
     assert written == {"emptied": None, "imputed": 0, "twinned": 1, "new": 1}
     assert spark.read.parquet(f"{changes}/version=2").isEmpty()
+
+
+def test_a_small_feed_sets_few_claims_in_motion(spark, medium_tables):
+    warehouse = Warehouse(spark, medium_tables)
+    feed = warehouse.read("claim_feed").where("is_inpatient").orderBy("feed_id").limit(3)
+    affected = updates._affected_claims(warehouse.dataset, feed)
+    assert 0 < affected.count() < warehouse.claims.count() / 5

@@ -60,7 +60,9 @@ def with_rows(plan: DataFrame, docs: DataFrame) -> DataFrame:
 
     This is the only shuffle that the texts take. Identical rows are merged before it.
     """
-    return plan.join(packed(docs, key=row_key(docs)).dropDuplicates(["key"]), "key")
+    # With keys of exactly one type, the join can use the partitioning that the merge leaves.
+    key = row_key(docs).cast(plan.schema["key"].dataType)
+    return plan.join(packed(docs, key=key).dropDuplicates(["key"]), "key")
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

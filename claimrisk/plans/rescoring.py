@@ -19,10 +19,11 @@ _SCORES = "provider string, claim_count bigint, score double, prediction int"
 
 
 class ScoreStore:
-    """A saved ``model``, and a table of ``scores`` whose first version stays readable."""
+    """A saved ``model``, its ``first_scores``, and the ``scores`` that are kept current."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._model_path = spark, f"{folder}/model"
+        self._first = f"{folder}/first_scores"
         self._table = KeyedTable(spark, f"{folder}/scores", _SCORES, ["provider"])
 
     def initialize(self, features: DataFrame, labelled: DataFrame, learner: Learner) -> None:
@@ -31,7 +32,7 @@ class ScoreStore:
             rows = assemble(features.join(labelled, "provider"), FEATURES, "provider", "label")
             model = RiskModel(FEATURES, learner.train(rows))
             model.save(self._spark, self._model_path)
-            self._table.commit(0, model.score(features, "claim_count"))
+            self._table.commit(0, write_table(model.score(features, "claim_count"), self._first))
 
     def rescore(self, features: DataFrame) -> None:
         """Score ``features`` with the model as it was saved, and write the scores that differ."""
@@ -43,8 +44,8 @@ class ScoreStore:
 
     def changes(self) -> DataFrame:
         """Each provider's first and current claim count and score, and the ``change`` between."""
-        before, after = self._table.read(before=1).alias("old"), self._table.read().alias("new")
-        return before.join(after, "provider", "full").selectExpr(
+        before, after = self._spark.read.parquet(self._first), self._table.read()
+        return before.alias("old").join(after.alias("new"), "provider", "full").selectExpr(
             "provider",
             "coalesce(old.claim_count, 0) AS claims_before",
             "coalesce(new.claim_count, 0) AS claims_after",

@@ -15,7 +15,7 @@ from claimrisk.operators.feed import VERSION, both_versions, fed_claims, latest_
 from claimrisk.operators.joins import broadcast_if_small
 from claimrisk.schema import CLAIM_KEY, DEDUCTIBLE, INPATIENT
 from claimrisk.sources.scratch import materialize
-from claimrisk.sources.sinks import output_folder
+from claimrisk.sources.sinks import output_folder, write_table
 from claimrisk.sources.versioned import KeyedTable
 from claimrisk.sources.warehouse import Warehouse
 from claimrisk.vocabulary import FEATURES, MEAN_FEATURES
@@ -88,17 +88,19 @@ def _affected_claims(stored: Dataset, feed: DataFrame) -> DataFrame:
 
 
 class FeatureStore:
-    """A provider feature table that is refreshed in place."""
+    """A provider feature table that is refreshed in place, with a copy of its ``first`` state."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         columns = (f"{name} {'double' if name in MEAN_FEATURES else 'bigint'}" for name in FEATURES)
         schema = ", ".join(["provider string", *columns])
         self._table = KeyedTable(spark, folder, schema, ["provider"])
+        self._spark, self._first = spark, f"{folder}/first"
 
     def initialize(self, stored: Dataset) -> None:
         """Write the features of the stored claims, unless the table already exists."""
         if self._table.next_version() == 0:
-            self._table.commit(0, features.features_from_raw(stored, join_once=True))
+            table = features.features_from_raw(stored, join_once=True)
+            self._table.commit(0, write_table(table, self._first))
 
     def refresh(self, stored: Dataset, feed: DataFrame) -> None:
         """Apply ``feed``, which holds all messages received since the claims were stored.
@@ -107,7 +109,7 @@ class FeatureStore:
         shuffled: those of a provider who gains, loses or changes one, and those that share their
         signature with such a claim. Only rows that differ are written.
         """
-        first, current = self._table.read(before=1), self.read()
+        first, current = self._spark.read.parquet(self._first), self.read()
         affected = _affected_claims(stored, feed)
         rebuilt = affected.where("of_moved_provider")
         own = features.own_features(rebuilt.where("is_merged")).unionByName(

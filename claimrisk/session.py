@@ -15,6 +15,8 @@ SQL_DEFAULTS = {
     # The JVM never compiles a longer method, and interpreting one is ten times slower than
     # running the same operators unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A batch for Python is held several times over, outside the heap, so long rows need small ones.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(12 * 2**20),
     # Claims can arrive months late, so streaming state never expires and must live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

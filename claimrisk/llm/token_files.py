@@ -67,6 +67,7 @@ def _write_files(
             entry = {"part": part, "piece": piece, "file": name, "tokens": len(ids)}
             yield pa.RecordBatch.from_pylist([entry])
             piece += 1
+            pa.default_memory_pool().release_unused()
 
 
 def write_token_files(
@@ -75,13 +76,13 @@ def write_token_files(
     vocabulary_path: str,
     end_id: int = 2,
     percentile: int = 90,
-    text_bytes: int = 12 * 2**20,
+    text_bytes: int = 16 * 2**20,
 ) -> DataFrame:
     """Encode every text, append ``end_id``, write the ids below ``path`` and return them as read.
 
     Documents are in ascending ``doc_id`` order, with null ids last and equal ids ordered by text
     hash. A null or empty text is the end id alone, and a repeated row is written again. A file
-    holds about ``text_bytes`` of text, or one longer document. Blocks are packed at the width that
+    holds up to ``text_bytes`` of text, or one longer document. Blocks are packed at the width that
     fits ``percentile``% of their ids. No other column is stored.
     """
     if not 0 < percentile <= 100:

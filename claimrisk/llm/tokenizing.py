@@ -15,6 +15,7 @@ from claimrisk.llm.batches import portions, ranges, run_sums, split_words, start
 
 _ENCODED_AT_ONCE = 2**18
 _WORDS_PER_LINE = 256
+_SEPARATOR = "\x01"
 # The words met first are mostly the frequent ones. This many take about 70 MB.
 _WORDS_REMEMBERED = 1_500_000
 _SPACING_PROBE = " It's  a\tTest,\n\nof\r\n12 spaced\x0b\x0cwords . "
@@ -44,7 +45,8 @@ class Encoder:
         self._end_id = end_id
         marks_word_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         whole, split = self._each([_SPACING_PROBE])[0], self._each(_SPACING_PROBE.split())[0]
-        self._by_word = bool(marks_word_ends) and np.array_equal(whole, split)
+        self._separator, (separator_ids,) = self._each([_SEPARATOR])
+        self._by_word = marks_word_ends and separator_ids == 1 and np.array_equal(whole, split)
         self._words = pa.array([], pa.large_string())
         self._ids, self._lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
@@ -54,15 +56,19 @@ class Encoder:
         lengths = np.fromiter(map(len, ids), np.int64)
         return np.fromiter(itertools.chain.from_iterable(ids), np.uint32), lengths
 
+    def _line(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_each``, but as one text with separators, unless a word looks like one."""
+        ids, _ = self._each([f" {_SEPARATOR} ".join([*words, ""])])
+        ends = np.flatnonzero(ids == self._separator)
+        if len(ends) != len(words):
+            return self._each(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
     def _each_word(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.zeros(0, np.uint32)], np.zeros(len(words), np.int64)
-        for first in range(0, len(words), _WORDS_PER_LINE):
-            line = words[first : first + _WORDS_PER_LINE].to_numpy(zero_copy_only=False).tolist()
-            found = self._tokenizer.encode(line, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, np.uint32))
-            owners = np.array(found.word_ids, np.int64)
-            lengths[first : first + len(line)] = np.bincount(owners, minlength=len(line))
-        return np.concatenate(ids), lengths
+        starts = range(0, len(words) + 1, _WORDS_PER_LINE)
+        lines = (words.slice(start, _WORDS_PER_LINE) for start in starts)
+        ids, lengths = zip(*(self._line(line.to_numpy(False).tolist()) for line in lines))
+        return np.concatenate(ids), np.concatenate(lengths)
 
     def _word_by_word(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         split, known = [split_words(portion) for portion in portions(texts)], len(self._words)

@@ -53,9 +53,11 @@ def test_outliers_do_not_widen_their_blocks():
 
 @pytest.mark.parametrize("vocabulary", [VOCABULARY, "byte_bpe_50k.json"])
 def test_batches_are_encoded_as_the_tokenizer_encodes_each_text(vocabulary):
-    pieces = [*"aB1' \n\t\x0b\x1c\x85  ́​Σİ漢!", "'s", "<|endoftext|>", "the"]
+    odd = " \n\t\x0b\x1c\x85\xa0\u2028\u0301\u200b"
+    pieces = [*odd, *"aB1'Σİ漢!", "'s", "<|endoftext|>", "the"]
     dice = np.random.default_rng(1)
     texts = ["".join(dice.choice(pieces, size)) for size in dice.integers(0, 30, 2000)]
+    texts.append("a \x01 b\x01")
     encoder = Encoder(Path(vocabulary_file(vocabulary)).read_text(encoding="utf-8"), 2)
     ids, counts = encoder.encode(pa.array(texts))
     found = [each.tobytes() for each in np.split(ids, np.cumsum(counts)[:-1])]

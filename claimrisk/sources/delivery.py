@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimrisk.functions.csv_text import header_names, split_fields
-from claimrisk.operators.joins import lookup
+from claimrisk.operators.joins import broadcast_if_small
 from claimrisk.sources.files import Location
 from claimrisk.sources.literals import empty_table, small_table
 from claimrisk.sources.scratch import materialize
@@ -86,12 +86,19 @@ class Delivery:
         return cls(positioned, materialize(blocks, "headers"), _FILE)
 
     @classmethod
-    def from_text(cls, text: DataFrame, paths: Mapping[str, str]) -> Delivery:
-        """From the ``text_lines`` of ``paths``, numbered per split: files may be any size."""
-        ordered = text.withColumn("read_order", F.monotonically_increasing_id())
-        position = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("read_order"))
-        splits = ordered.groupBy(*_SPLIT).agg(
-            F.expr("if(start = 0, min_by(line_text, read_order), NULL) AS first_line"),
+    def from_text(
+        cls, text: DataFrame, paths: Mapping[str, str], store: Callable[[DataFrame], DataFrame]
+    ) -> Delivery:
+        """From the ``text_lines`` of ``paths``, numbered per split: files may be any size.
+
+        The lines of a split get consecutive positions as they are read, so one offset per split
+        numbers them without a shuffle. They are kept in ``store``, since a second reading may be
+        split differently once the cluster has gained or lost executors.
+        """
+        lines = store(text.withColumn("position", F.monotonically_increasing_id()))
+        splits = lines.groupBy(*_SPLIT).agg(
+            F.expr("min(position) AS first_position"),
+            F.expr("if(start = 0, min_by(line_text, position), NULL) AS first_line"),
             F.expr("count(*) - int(start = 0) AS data_lines"),
         )
         so_far = Window.partitionBy(*_FILE).orderBy("path", "start")
@@ -100,10 +107,10 @@ class Delivery:
             *_SPLIT,
             "file_name",
             F.last("first_line", ignorenulls=True).over(so_far).alias("header_text"),
-            F.expr("if(start = 0, 1, NULL) AS header_position"),
-            (earlier_lines + F.expr("int(start > 0)")).alias("offset"),
+            F.expr("if(start = 0, first_position, NULL) AS header_position"),
+            (earlier_lines + F.expr("if(start = 0, 1, 2) - first_position")).alias("offset"),
         )
-        return cls(ordered.select(*_SPLIT, position.alias("position"), "line_text"), blocks, _SPLIT)
+        return cls(lines, broadcast_if_small(store(blocks)), _SPLIT)
 
     @classmethod
     def from_paths(cls, spark: SparkSession, paths: Mapping[str, str]) -> Delivery:
@@ -116,7 +123,8 @@ class Delivery:
             for folder, path in paths.items()
         ]
         text = reduce(DataFrame.union, parts or [empty_table(spark, _TEXT_LINES)])
-        return replace(cls.from_text(text, paths), listed=paths)
+        store = partial(materialize, purpose="delivered-lines")
+        return replace(cls.from_text(text, paths, store), listed=paths)
 
     def _with_headers(self) -> DataFrame:
         split = self.blocks.withColumn("header", split_fields("header_text"))
@@ -140,7 +148,7 @@ class Delivery:
         """Each line after a header, with values that are computed once from its file's header."""
         blocks = self._with_headers().withColumns(per_file)
         return (
-            lookup(self.lines, blocks, self.key)
+            self.lines.join(blocks, list(self.key))
             .where("NOT position <=> header_position")
             .selectExpr(*_FILE, "offset + position AS line_no", "line_text", *per_file)
         )

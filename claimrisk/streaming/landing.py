@@ -54,7 +54,7 @@ def landing_job(
 
     def on_batch(text: DataFrame, number: int) -> None:
         with short_lived_tables(spark) as store:
-            records = store(ingest.typed_claims(Delivery.from_text(text, paths)))
+            records = store(ingest.typed_claims(Delivery.from_text(text, paths, store)))
             run_concurrently(
                 spark,
                 lambda: claims.append(number, ingest.accepted(records, claims.schema.names)),

@@ -11,7 +11,7 @@ from claimrisk.plans import features, ingest
 from claimrisk.sources.delivery import Delivery, unpack
 from claimrisk.sources.warehouse import Warehouse
 from tests.made_up import claim, csv_lines, file_lines, patient, write_tables
-from tests.support import as_dict, assert_same_rows, settings
+from tests.support import as_dict, assert_same_rows, executed_plan, settings
 
 
 def _write(path, lines, ending="\n"):
@@ -54,6 +54,15 @@ def test_a_file_read_in_many_splits_keeps_its_header_and_line_numbers(spark, tmp
     assert numbered == {number: str(number) for number in range(2, 3000)}
 
 
+def test_lines_keep_their_numbers_unshuffled_when_split_sizes_change(spark, tmp_path):
+    path = _write(tmp_path / "long.csv", ["N", *map(str, range(2, 3000))])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        lines = Delivery.from_paths(spark, {"numbers": path}).data_lines()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "hashpartitioning" not in executed_plan(lines)
+    assert as_dict(lines, "line_no", "line_text") == {n: str(n) for n in range(2, 3000)}
+
+
 def test_files_unpacked_in_pieces_load_like_whole_files(spark, awkward_tables, tmp_path):
     lines = Warehouse(spark, awkward_tables).read("delivery_lines")
     whole = unpack(lines, f"{tmp_path}/whole", ["outpatient", "absent"])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.functions.recode import fraud_label
+from claimrisk.operators.joins import matching_rows
 
 
 def stack_claims(inpatient: DataFrame, outpatient: DataFrame) -> DataFrame:
@@ -33,13 +34,13 @@ class Dataset:
 
     def of_known_patients(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``beneid`` is in the patient table."""
-        return rows.join(self.beneficiaries.select("beneid"), "beneid", "left_semi")
+        return matching_rows(rows, self.beneficiaries, "beneid")
 
     def of_listed_providers(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``provider`` is listed; all rows if there is no list."""
         if self.providers is None:
             return rows
-        return rows.join(self.providers.select("provider"), "provider", "left_semi")
+        return matching_rows(rows, self.providers, "provider")
 
     def usable(self, rows: DataFrame) -> DataFrame:
         """The rows that survive cleaning: those of a known patient and a listed provider."""

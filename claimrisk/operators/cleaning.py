@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimrisk.dataset import Dataset, provider_labels
 from claimrisk.functions import dates, recode, slots
-from claimrisk.operators.duplicates import flag_duplicates
+from claimrisk.operators.duplicates import flag_duplicates, signed_claims
 from claimrisk.operators.joins import broadcast_if_small, outer_lookup
 from claimrisk.schema import (
     ADMIT_CODE,
@@ -67,13 +67,8 @@ def impute_deductible(claims: DataFrame, usual: Column | None = None) -> DataFra
     return claims.withColumn(DEDUCTIBLE, F.coalesce(DEDUCTIBLE, F.when(inpatient, usual)))
 
 
-def with_patients(claims: DataFrame, beneficiaries: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Join claims to their patients, with the narrow derived columns of both.
-
-    Claims of unknown patients are dropped. Code flags stay packed until ``with_flags``, which
-    belongs after the last shuffle.
-    """
-    of_claim = {
+def _claim_measures(vocabulary: Vocabulary) -> dict[str, Column]:
+    return {
         "has_admit_code": recode.present(ADMIT_CODE),
         "procedure_count": slots.filled_count(PROCEDURE_SLOTS),
         "diagnosis_count": slots.filled_count(DIAGNOSIS_SLOTS),
@@ -82,12 +77,50 @@ def with_patients(claims: DataFrame, beneficiaries: DataFrame, vocabulary: Vocab
         **slots.code_masks(DIAGNOSIS_SLOTS, vocabulary.diagnosis_flags),
         **slots.code_masks(PROCEDURE_SLOTS, vocabulary.procedure_flags),
     }
-    of_patient = {
+
+
+def _code_flags(vocabulary: Vocabulary) -> dict[str, Column]:
+    return {
+        "has_procedure": F.expr("int(procedure_count > 0)"),
+        **slots.unpacked_flags(vocabulary.diagnosis_flags),
+        **slots.unpacked_flags(vocabulary.procedure_flags),
+    }
+
+
+def _patient_measures() -> dict[str, Column]:
+    return {
         "deceased": recode.present("dod"),
         "renal": recode.renal_flag(),
         "gender_flag": recode.equals("gender", 2),
         "num_chronic": recode.chronic_count(),
     }
+
+
+def _state_flags(vocabulary: Vocabulary) -> dict[str, Column]:
+    return {name: recode.equals("state", state) for name, state in vocabulary.state_flags.items()}
+
+
+def with_billing_columns(claims: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add those derived columns of a clean claim that do not depend on its patient."""
+    return claims.withColumns(_claim_measures(vocabulary)).withColumns(_code_flags(vocabulary))
+
+
+def patient_visits(
+    claims: DataFrame, beneficiaries: DataFrame, vocabulary: Vocabulary
+) -> DataFrame:
+    """Per claim of a known patient: its ``provider``, and the patient with derived columns."""
+    patients = beneficiaries.withColumns(_patient_measures())
+    visits = claims.select("provider", "beneid", "claimstartdt").join(patients, "beneid")
+    return visits.withColumns({"age": dates.age_at_claim(), **_state_flags(vocabulary)})
+
+
+def with_patients(claims: DataFrame, beneficiaries: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Join claims to their patients, with the narrow derived columns of both.
+
+    Claims of unknown patients are dropped. Code flags stay packed until ``with_flags``, which
+    belongs after the last shuffle.
+    """
+    of_claim, of_patient = _claim_measures(vocabulary), _patient_measures()
     patients = beneficiaries.withColumns(recode.condition_flags() | of_patient)
     joined = claims.withColumns(of_claim).join(patients, "beneid")
     return joined.selectExpr(*claims.columns, *_PATIENT_COLUMNS, *of_patient, *of_claim)
@@ -95,13 +128,7 @@ def with_patients(claims: DataFrame, beneficiaries: DataFrame, vocabulary: Vocab
 
 def with_flags(claims: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Complete the rows of ``with_patients`` with the age and one column per code and state."""
-    derived = {
-        "age": dates.age_at_claim(),
-        "has_procedure": F.expr("int(procedure_count > 0)"),
-        **slots.unpacked_flags(vocabulary.diagnosis_flags),
-        **slots.unpacked_flags(vocabulary.procedure_flags),
-        **{name: recode.equals("state", state) for name, state in vocabulary.state_flags.items()},
-    }
+    derived = {"age": dates.age_at_claim(), **_code_flags(vocabulary), **_state_flags(vocabulary)}
     masks = (name for name in claims.columns if name.startswith(slots.MASK_PREFIX))
     return claims.withColumns(derived).drop(*masks)
 
@@ -110,13 +137,15 @@ def clean_claims(dataset: Dataset, vocabulary: Vocabulary = DEFAULT_VOCABULARY)
     """One enriched row per usable claim, with its duplicate flag.
 
     With a provider list, only listed providers' claims are kept and each gets its ``label``.
-    Duplicates are marked after that, so a dropped claim makes no other claim a duplicate.
+    A dropped claim makes no other claim a duplicate. Duplicates are found from ids and signatures
+    alone, so whole claims meet the patients once.
     """
     claims = with_patients(impute_deductible(dataset.claims), dataset.beneficiaries, vocabulary)
     if dataset.providers is not None:
         labels = broadcast_if_small(provider_labels(dataset.providers))
         claims = claims.join(labels, "provider").selectExpr(*claims.columns, "label")
-    return with_flags(flag_duplicates(claims), vocabulary)
+    usable = dataset.usable(signed_claims(dataset.claims))
+    return with_flags(flag_duplicates(claims, among=usable), vocabulary)
 
 
 def lossless_table(dataset: Dataset, cutoff: datetime.date = dates.AGE_CUTOFF) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from claimrisk.functions.recode import or_zero, present
 from claimrisk.functions.slots import code_signature
-from claimrisk.operators.joins import lookup
+from claimrisk.operators.joins import BROADCAST_BYTES, broadcast_if_small
 from claimrisk.schema import ADMIT_CODE, DIAGNOSIS_SLOTS, PROCEDURE_SLOTS, REIMBURSED
+from claimrisk.sources.scratch import materialize
 
 
 def signed_claims(claims: DataFrame) -> DataFrame:
@@ -20,11 +21,19 @@ def signed_claims(claims: DataFrame) -> DataFrame:
     return claims.select("provider", "beneid", code_signature().alias("signature"))
 
 
-def flag_duplicates(claims: DataFrame) -> DataFrame:
-    """Add ``duplicate``: 1 on every claim whose signature occurs again, the first one too."""
+def flag_duplicates(
+    claims: DataFrame, among: DataFrame | None = None, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Add ``duplicate``: 1 on every claim whose signature occurs again, the first one too.
+
+    Occurrences are counted ``among`` the given ``signed_claims``, by default those of ``claims``.
+    Whole claims are shuffled only if the repeated signatures measure over ``broadcast_bytes``.
+    """
+    among = signed_claims(claims) if among is None else among
+    repeated = among.groupBy("signature").agg(F.count("*").alias("_copies")).where("_copies > 1")
+    repeated = broadcast_if_small(materialize(repeated, "repeated-signatures"), broadcast_bytes)
     signed = claims.withColumn("signature", code_signature())
-    repeated = signed.groupBy("signature").agg(F.count("*").alias("_copies")).where("_copies > 1")
-    return lookup(signed, repeated, "signature", "left").select(
+    return signed.join(repeated, "signature", "left").select(
         *claims.columns, present("_copies").alias("duplicate")
     )
 

@@ -13,12 +13,18 @@ from claimrisk.dataset import Dataset
 from claimrisk.errors import InputError
 from claimrisk.functions import slots
 from claimrisk.functions.recode import or_zero
-from claimrisk.operators.cleaning import impute_deductible, with_flags, with_patients
+from claimrisk.operators.cleaning import (
+    impute_deductible,
+    patient_visits,
+    usual_deductible,
+    with_billing_columns,
+    with_flags,
+    with_patients,
+)
 from claimrisk.operators.duplicates import one_off_counts, signed_claims
 from claimrisk.operators.network import provider_degrees
 from claimrisk.operators.ranking import top_rows
 from claimrisk.schema import DIAGNOSIS_SLOTS, PHYSICIAN_ROLES
-from claimrisk.sources.scratch import materialize
 from claimrisk.vocabulary import (
     BUSIEST_PHYSICIANS,
     DEFAULT_VOCABULARY,
@@ -27,15 +33,20 @@ from claimrisk.vocabulary import (
 )
 
 
+def _totals(sums: Sequence[str], means: Sequence[str]) -> list[Column]:
+    return [
+        *(F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`") for name in sums),
+        *(F.expr(f"avg(`{name}`) AS `{name}`") for name in means),
+    ]
+
+
 def provider_rollup(claims: DataFrame, sums: Sequence[str], means: Sequence[str]) -> DataFrame:
     """Per provider: ``claim_count``, its degrees, and the sums and means of the named columns.
 
     Patient attributes are weighted by claim. Nulls are skipped, and a sum of nothing is 0.
     """
     totals = claims.groupBy("provider").agg(
-        F.count("*").alias("claim_count"),
-        *(F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`") for name in sums),
-        *(F.expr(f"avg(`{name}`) AS `{name}`") for name in means),
+        F.count("*").alias("claim_count"), *_totals(sums, means)
     )
     return totals.join(provider_degrees(claims), "provider")
 
@@ -94,28 +105,34 @@ def own_features(inputs: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY)
     return provider_rollup(inputs, _own_sums(vocabulary), MEAN_FEATURES)
 
 
+def _held_by(rows: DataFrame, vocabulary: Vocabulary) -> tuple[list[str], list[str]]:
+    """The summed and the averaged features for which ``rows`` has a column."""
+    held = set(rows.columns)
+    sums = [name for name in _own_sums(vocabulary) if name in held]
+    return sums, [name for name in MEAN_FEATURES if name in held]
+
+
 def features_from_raw(
-    dataset: Dataset,
-    feature_set: str = "full",
-    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
-    join_once: bool = False,
+    dataset: Dataset, feature_set: str = "full", vocabulary: Vocabulary = DEFAULT_VOCABULARY
 ) -> DataFrame:
     """The features of every provider that has a usable claim.
 
-    This equals ``features_from_clean(clean_claims(dataset))`` but shuffles far less: duplicates are
-    counted without being flagged, and the provider list filters providers instead of claims.
-
-    With ``join_once`` the ``feature_inputs`` are stored, so that totals, degrees and duplicates
-    share one scan and one patient join. Without, features that nobody selects cost nothing.
+    This equals ``features_from_clean(clean_claims(dataset))`` but shuffles far less. Amounts and
+    codes are totalled where they are read, the one join with the patients' columns carries two ids
+    and a date per claim, and duplicates are counted without being flagged.
     """
-    inputs = feature_inputs(impute_deductible(dataset.claims), dataset.beneficiaries, vocabulary)
-    if join_once:
-        inputs = materialize(inputs, "feature-inputs")
-    own = own_features(inputs, vocabulary)
+    counted = replace(vocabulary, flagged_diagnoses=())
+    known = dataset.of_known_patients(dataset.claims)
+    usable = dataset.of_listed_providers(known)
+    imputed = impute_deductible(known, usual_deductible(dataset.claims))
+    billed = with_billing_columns(imputed, counted)
+    visits = patient_visits(dataset.claims, dataset.beneficiaries, counted)
+    of_patients = visits.groupBy("provider").agg(*_totals(*_held_by(visits, counted)))
+    own = provider_rollup(billed, *_held_by(billed, counted)).join(of_patients, "provider", "left")
     if dataset.providers is not None:
         own = own.join(dataset.providers.select("provider"), "provider")
-    features = _with_duplicates(own, dataset.of_listed_providers(inputs))
-    return _select_set(features, dataset.usable(dataset.claims), feature_set, vocabulary)
+    features = _with_duplicates(own, signed_claims(usable))
+    return _select_set(features, usable, feature_set, vocabulary)
 
 
 def features_from_clean(

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimrisk.sources.scratch import materialize
+
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 _BYTES_PER_FIELD = 24
@@ -65,3 +67,19 @@ def fits_broadcast(table: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """A stored table, marked for broadcast if it measures small and else left to be shuffled."""
     return F.broadcast(table) if fits_broadcast(table, limit) else table
+
+
+def matching_rows(
+    rows: DataFrame, table: DataFrame, key: str, limit: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The ``rows`` whose ``key`` is in the stored ``table``, for when nearly all of them are.
+
+    If the table's keys measure over ``limit`` bytes, the keys without a match are found instead,
+    from distinct keys alone. The rows themselves are shuffled only if those are too many as well.
+    """
+    keys = table.select(key)
+    if fits_broadcast(keys, limit):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    strays = materialize(rows.select(key).distinct().join(keys, key, "left_anti"), "stray-keys")
+    keyed = rows.where(F.col(key).isNotNull())
+    return keyed.join(broadcast_if_small(strays, limit), key, "left_anti")

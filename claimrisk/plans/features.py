@@ -63,7 +63,7 @@ def prepare(
     dataset = load_dataset(spark, inputs, f"{output}_ingest", allow_empty, with_providers)
     if mode == "clean":
         return write_csv(cleaning.clean_claims(dataset, vocabulary), output)
-    table = features.features_from_raw(dataset, feature_set, vocabulary, join_once=True)
+    table = features.features_from_raw(dataset, feature_set, vocabulary)
     return write_csv(table, output)
 
 
@@ -112,7 +112,7 @@ def bundle_features(spark: SparkSession, folders: Mapping[str, str], output: str
     """
     require_apart(configure(spark), output, list(folders.values()))
     dataset = load_bundle(spark, folders, output)
-    return write_csv(features.features_from_raw(dataset, join_once=True), f"{output}/features")
+    return write_csv(features.features_from_raw(dataset), f"{output}/features")
 
 
 def csv_bundle_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -36,7 +36,7 @@ def _feature_stage(
 
     def build() -> DataFrame:
         dataset = load_dataset(spark, inputs, f"{output}/ingest", allow_empty)
-        table = features_from_raw(dataset, join_once=True)
+        table = features_from_raw(dataset)
         return table.join(provider_labels(dataset.providers), "provider")
 
     return csv_stage(spark, f"{output}/features", inputs, build)

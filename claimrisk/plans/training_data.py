@@ -22,7 +22,7 @@ def feature_table(warehouse: Warehouse) -> DataFrame:
     """Provider features: built from the claims, or read from a folder that has them instead."""
     if warehouse.holds("provider_features") and not warehouse.holds("outpatient_claims"):
         return warehouse.spark.read.parquet(warehouse.path("provider_features"))
-    return features_from_raw(warehouse.dataset, join_once=True)
+    return features_from_raw(warehouse.dataset)
 
 
 def provider_vectors(warehouse: Warehouse) -> DataFrame:

@@ -99,7 +99,7 @@ class FeatureStore:
     def initialize(self, stored: Dataset) -> None:
         """Write the features of the stored claims, unless the table already exists."""
         if self._table.next_version() == 0:
-            table = features.features_from_raw(stored, join_once=True)
+            table = features.features_from_raw(stored)
             self._table.commit(0, write_table(table, self._first))
 
     def refresh(self, stored: Dataset, feed: DataFrame) -> None:

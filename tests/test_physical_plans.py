@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimrisk.dataset import Dataset, stack_claims
-from claimrisk.operators import cleaning, duplicates, features, network, ranking
+from claimrisk.operators import cleaning, duplicates, features, joins, network, ranking
 from claimrisk.plans import utilization
 from claimrisk.schema import BENEFICIARIES, INPATIENT
 from claimrisk.sources.scratch import materialize
 from claimrisk.sources.warehouse import Warehouse
-from tests.support import executed_plan, settings
+from tests.support import assert_same_rows, executed_plan, settings
 
 # What a large cluster looks like in small: nothing fits a broadcast, and kilobytes are a lot.
 AT_SCALE = {
@@ -39,15 +39,21 @@ def lopsided(spark) -> Dataset:
     return Dataset(stack_claims(claims, claims.limit(0)), patients, providers)
 
 
+def _with_half_the_providers_unlisted(data: Dataset):
+    listed = data.providers.where("int(provider) % 2 = 0")
+    return joins.matching_rows(data.claims, listed, "provider", limit=0)
+
+
 @pytest.mark.parametrize(
     ("query", "hot_keys"),
     [
-        (lambda data: duplicates.flag_duplicates(data.claims), {"signature"}),
+        (lambda data: duplicates.flag_duplicates(data.claims, broadcast_bytes=0), {"signature"}),
         (lambda data: network.attach_degrees(data.claims), {"provider"}),
         (cleaning.lossless_table, {"provider", "beneid"}),
-        (features.features_from_raw, {"provider", "beneid"}),
+        (features.features_from_raw, {"beneid"}),
+        (_with_half_the_providers_unlisted, {"provider"}),
     ],
-    ids=["duplicates", "degrees", "lossless", "features"],
+    ids=["duplicates", "degrees", "lossless", "features", "unlisted"],
 )
 def test_joins_on_hot_keys_are_split(spark, lopsided, query, hot_keys):
     with settings(spark, AT_SCALE):
@@ -77,9 +83,43 @@ def test_a_long_top_list_is_cut_in_every_partition(lopsided):
     assert "TakeOrderedAndProject(limit=2000" in plan and "Exchange" not in plan
 
 
-def test_stored_feature_inputs_take_one_scan_and_one_patient_join(spark, small_tables):
+def test_feature_inputs_take_one_scan_and_one_patient_join(spark, small_tables):
     dataset = Warehouse(spark, small_tables).dataset
     inputs = executed_plan(features.feature_inputs(dataset.claims, dataset.beneficiaries))
     assert inputs.count("FileScan") == 3 and len(re.findall(r"Join \[beneid", inputs)) == 1
-    files = features.features_from_raw(dataset, join_once=True).inputFiles()
-    assert all("feature-inputs" in file or "providers.parquet" in file for file in files)
+
+
+def test_features_shuffle_only_ids_and_a_date_by_patient(spark, small_tables):
+    with settings(spark, AT_SCALE):
+        plan = executed_plan(features.features_from_raw(Warehouse(spark, small_tables).dataset))
+    assert len(re.findall(r"SortMergeJoin\S* \[beneid#", plan)) == 1
+    assert "ReadSchema: struct<beneid:string,provider:string,claimstartdt:date>" in plan
+    assert not re.search(r"SortMergeJoin.*(LeftSemi|LeftAnti)", plan)
+
+
+@pytest.mark.parametrize(
+    ("limit", "join"),
+    [(2**20, "BroadcastHash.*LeftSemi"), (100, "BroadcastHash.*LeftAnti"), (0, "SortMergeJoin")],
+)
+def test_matching_rows_are_the_same_whatever_fits_a_broadcast(spark, limit, join):
+    rows = spark.sql("SELECT explode(array('1', '1', '99', '100', 'x', NULL)) AS key")
+    table = spark.range(101).selectExpr("string(nullif(id, 100)) AS key")
+    with settings(spark, AT_SCALE):
+        matching = joins.matching_rows(rows, table, "key", limit)
+        assert re.search(join, executed_plan(matching))
+        assert sorted(row.key for row in matching.collect()) == ["1", "1", "99"]
+
+
+def test_whole_claims_are_shuffled_only_to_meet_their_patients(spark, lopsided):
+    with settings(spark, AT_SCALE):
+        plan = executed_plan(cleaning.clean_claims(lopsided).selectExpr("max(xxhash64(*))"))
+    assert re.findall(r"SortMergeJoin\S* \[(\w+)#", plan) == ["beneid"]
+    assert "SortMergeJoin(skew=true)" in plan
+    assert not re.search(r"hashpartitioning\((signature|provider)#", plan)
+
+
+def test_duplicates_are_the_same_by_broadcast_and_by_shuffle(spark, awkward_tables):
+    claims = Warehouse(spark, awkward_tables).claims
+    shuffled = duplicates.flag_duplicates(claims, broadcast_bytes=0)
+    with settings(spark, AT_SCALE):
+        assert_same_rows(duplicates.flag_duplicates(claims), shuffled)

@@ -99,6 +99,12 @@ class ToxicityLearner:
         An id that is labelled more than once is toxic if any label says so. Null ids, other labels
         and null texts are left out, and equal texts with one label count once.
         """
+        model = self._fit_on_sample(docs, labels)
+        # Arrow would keep the sample's memory for as long as this process runs later stages.
+        pa.default_memory_pool().release_unused()
+        return model
+
+    def _fit_on_sample(self, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id")
         known = known.agg(F.max("toxic").cast("int").alias("label"))
         known = known.join(docs.select("doc_id"), "doc_id", "left_semi")

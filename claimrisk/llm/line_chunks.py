@@ -1,7 +1,12 @@
-"""Remove runs of lines that repeat anywhere in the corpus, using content-defined chunks."""
+"""Remove runs of lines that repeat anywhere in the corpus.
+
+The candidates are content-defined chunks and every window of two lines. The windows find short
+passages and the edges of long ones, which share their chunks with the lines around them.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -78,40 +83,76 @@ def _chunk_hash(lines: Column) -> Column:
     return F.xxhash64(lines)
 
 
+def _candidates(lines: Column, chunking: Chunking) -> Column:
+    """The spans of every two neighbouring lines and of the longer chunks."""
+    windows = F.transform(lines, lambda _, at: F.when(at > 0, _span(at - 1, at + 1)))
+    chunks = F.filter(chunking.spans(lines), lambda span: span["end"] - span["start"] > 2)
+    return F.array_compact(F.concat(windows, chunks))
+
+
 def _suspects(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """The ``key`` and ``span`` of each multi-line chunk whose hash occurs more than once."""
+    """The ``key`` and ``span`` of each candidate whose hash occurs more than once."""
 
     def hashed(lines: Column) -> Column:
         return F.transform(
-            chunking.spans(lines),
+            _candidates(lines, chunking),
             lambda span: F.struct(span.alias("span"), _chunk_hash(_cut(lines, span)).alias("hash")),
         )
 
     keyed = docs.select(document_key().alias("key"), "text")
     chunks = keyed.select("key", F.inline(let(_lines("text"), hashed)))
-    chunks = materialize(chunks.where("span.end - span.start > 1"), "line-chunks")
+    chunks = materialize(chunks, "line-chunks")
     repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
     return lookup(chunks, repeated, "hash").select("key", "span")
 
 
+def _place(lines: Column, span: Column) -> Column:
+    """The span itself, or the window before it if that is equal.
+
+    Three equal lines hold two equal windows. If the earlier one stays, the later one must too,
+    since they share a line.
+    """
+    start, end = span["start"], span["end"]
+    before, first, second = (F.get(lines, start + step).cast("binary") for step in (-1, 0, 1))
+    overlaps = (end - start == 2) & (before == first) & (first == second)
+    return F.when(overlaps, _span(start - 1, end - 1)).otherwise(span)
+
+
 def _later_copies(located: DataFrame) -> DataFrame:
-    """Of the ``spans`` of each ``text``, those whose bytes also stand at an earlier place."""
+    """Of the ``spans`` of each ``text``, those whose bytes also stand wholly before them."""
 
     def spelled(lines: Column) -> Column:
         return F.transform(
             "spans",
             lambda span: F.struct(
-                span.alias("span"), F.array_join(_cut(lines, span), "\n").alias("chunk")
+                span.alias("span"),
+                _place(lines, span).alias("place"),
+                F.array_join(_cut(lines, span), "\n").alias("chunk"),
             ),
         )
 
     chunks = located.select("key", F.inline(let(_lines("text"), spelled)))
     chunks = materialize(chunks.where(F.col("chunk").rlike(WORD)), "suspect-chunks")
     firsts = chunks.groupBy(F.col("chunk").cast("binary")).agg(
-        F.min(F.struct("key", "span")).alias("first")
+        F.min(F.struct("key", "place")).alias("first")
     )
-    places = chunks.select("key", "span")
-    return places.join(firsts.select("first.*"), places.columns, "left_anti")
+    places = chunks.select("key", "place", "span")
+    return places.join(firsts.select("first.*"), ["key", "place"], "left_anti")
+
+
+def _merged(spans: Column) -> Column:
+    """The sorted, maximal runs of the lines that ``spans`` cover."""
+
+    def runs(covered: Column) -> Column:
+        def edges(step: int) -> Column:
+            return F.filter(
+                covered, lambda line, at: ~F.get(covered, at + step).eqNullSafe(line + step)
+            )
+
+        return F.zip_with(edges(-1), edges(1), lambda first, last: _span(first, last + 1))
+
+    numbers = F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["end"] - 1)))
+    return let(F.sort_array(F.array_distinct(numbers)), runs)
 
 
 def _without(lines: Column, spans: Column) -> Column:
@@ -125,28 +166,29 @@ def _without(lines: Column, spans: Column) -> Column:
 def remove_repeated_chunks(
     docs: DataFrame, chunking: Chunking = Chunking(), broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Rewrite ``text`` so that every multi-line chunk is left at its first place only.
+    """Rewrite ``text`` so that every run of two or more lines is left at its first place only.
 
     Places are ordered by ``doc_id`` (null first), text digest and line. Hashes only name suspects:
-    a chunk goes if its bytes equal those of an earlier one, in the same document or another.
-    Adds ``chunks_removed`` and ``lines_removed``.
+    a run goes if its bytes equal those of one that ends before it, in the same document or another.
+    Adds ``lines_removed`` and ``chunks_removed``, the number of unbroken runs that they form.
 
-    Single lines and chunks of white space stay. Null and empty texts stay as they are, and a text
+    Single lines and runs of white space stay. Null and empty texts stay as they are, and a text
     that loses every line becomes empty. Rows with the same id and text are one document and get
     the same result. Span lists that measure over ``broadcast_bytes`` are joined by a shuffle.
     """
 
-    def per_document(places: DataFrame) -> DataFrame:
-        spans = places.groupBy("key").agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    def per_document(places: DataFrame, arrange: Callable[[Column], Column]) -> DataFrame:
+        spans = places.groupBy("key").agg(arrange(F.collect_set("span")).alias("spans"))
         return broadcast_if_small(materialize(spans, "chunk-spans"), broadcast_bytes)
 
     keyed = packed(docs, key=document_key())
-    located = keyed.select("key", "row.text").join(per_document(_suspects(docs, chunking)), "key")
+    suspects = per_document(_suspects(docs, chunking), F.sort_array)
+    located = keyed.select("key", "row.text").join(suspects, "key")
     text, spans = F.col("row.text"), F.col("spans")
     rewritten = let(_lines(text), lambda lines: _without(lines, spans))
     lines = F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
     return unpacked(
-        keyed.join(per_document(_later_copies(located)), "key", "left"),
+        keyed.join(per_document(_later_copies(located), _merged), "key", "left"),
         text=F.when(spans.isNull(), text).otherwise(rewritten),
         chunks_removed=F.coalesce(F.array_size(spans), F.lit(0)),
         lines_removed=F.coalesce(lines, F.lit(0)),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimrisk.llm import line_chunks
 from claimrisk.llm.line_chunks import Chunking, remove_repeated_chunks
 from claimrisk.llm.queries import texts_without_repeated_chunks
-from tests.llm.texts import bag, corpus, prose
+from tests.llm.texts import bag, corpus, prose, words_of
 from tests.support import as_dict
 
 PASSAGE = [prose(number, 4) for number in range(60)]
@@ -26,14 +26,16 @@ def _chunks(docs, chunking: Chunking = Chunking()) -> dict[int, list[tuple]]:
 
 
 def _plain_pass(docs) -> dict[int, str]:
-    seen, results = set(), {}
-    for doc_id, chunks in sorted(_chunks(docs).items()):
-        kept = []
-        for chunk in chunks:
-            if len(chunk) < 2 or not "".join(chunk).strip() or chunk not in seen:
-                kept += chunk
-            seen.add(chunk)
-        results[doc_id] = "\n".join(kept)
+    """Try the runs of up to six lines at every place, without chunks; they cover longer runs."""
+    first_ends, results = {}, {}
+    for doc_id, text in sorted(docs.select("doc_id", "text").collect()):
+        lines, copied = text.split("\n"), set()
+        for start in range(len(lines)):
+            for end in range(start + 2, min(start + 6, len(lines)) + 1):
+                run = "\n".join(lines[start:end])
+                if first_ends.setdefault(run, (doc_id, end)) <= (doc_id, start) and words_of(run):
+                    copied.update(range(start, end))
+        results[doc_id] = "\n".join(line for at, line in enumerate(lines) if at not in copied)
     return results
 
 
@@ -62,6 +64,29 @@ def test_only_later_copies_go_even_if_all_hashes_collide(spark, monkeypatch, col
     assert [removed[n] for n in range(2, 8)] == [0, 9, 0, 0, 0, 0]
 
 
+def test_short_passages_go_completely_from_any_host(spark):
+    rows, expected = [], {}
+    for size in range(2, 7):
+        for copy, (before, after) in enumerate(itertools.product(range(4), repeat=2)):
+            doc_id = 100 * size + copy
+            host = _own(doc_id, before + after)
+            text = "\n".join(host[:before] + _own(size, size) + host[before:])
+            rows.append((doc_id, text))
+            expected[doc_id] = ["\n".join(host), 1, size] if copy else [text, 0, 0]
+    result = remove_repeated_chunks(corpus(spark, rows))
+    found = result.select("doc_id", "text", "chunks_removed", "lines_removed").collect()
+    assert {doc_id: rest for doc_id, *rest in found} == expected
+
+
+def test_overlapping_copies_are_merged_and_leave_the_first_place_whole(spark):
+    left = {"aaa": "aaa", "bbbbb": "bb", "cdcdcd": "cd", "xaaay": "xy", "aacdzbb": "z"}
+    result = remove_repeated_chunks(corpus(spark, enumerate(map("\n".join, left))))
+    rows = result.orderBy("doc_id").collect()
+    assert [row.text for row in rows] == ["\n".join(lines) for lines in left.values()]
+    assert [row.chunks_removed for row in rows] == [0, 1, 1, 1, 2]
+    assert [row.lines_removed for row in rows] == [0, 3, 4, 3, 6]
+
+
 def test_odd_rows_and_a_repeated_row_stay_as_they_are(odd, empty):
     twice = odd.union(odd)
     result = remove_repeated_chunks(twice)

@@ -1,7 +1,7 @@
 """Remove runs of lines that repeat anywhere in the corpus.
 
-The candidates are content-defined chunks and every window of two lines. The windows find short
-passages and the edges of long ones, which share their chunks with the lines around them.
+The candidates are content-defined chunks, every window of two lines, and long single lines. The
+windows find short passages and the edges of long ones, which share chunks with the lines around.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from claimrisk.llm.corpus import WORD, document_key, let, packed, unpacked
 from claimrisk.operators.joins import BROADCAST_BYTES, broadcast_if_small, lookup
 from claimrisk.sources.scratch import materialize
 
+# A line of more words is a passage by itself. A shorter one may be a heading or a stock phrase.
+SHORT_LINE_WORDS = 50
+
 
 @dataclass(frozen=True)
 class Chunking:
@@ -83,11 +86,17 @@ def _chunk_hash(lines: Column) -> Column:
     return F.xxhash64(lines)
 
 
+def _is_long(line: Column) -> Column:
+    has_room = F.octet_length(line) > 2 * SHORT_LINE_WORDS
+    return has_room & (F.regexp_count(line, F.lit(WORD)) > SHORT_LINE_WORDS)
+
+
 def _candidates(lines: Column, chunking: Chunking) -> Column:
-    """The spans of every two neighbouring lines and of the longer chunks."""
+    """The spans of the long lines, of every two neighbouring lines and of the longer chunks."""
+    singles = F.transform(lines, lambda line, at: F.when(_is_long(line), _span(at, at + 1)))
     windows = F.transform(lines, lambda _, at: F.when(at > 0, _span(at - 1, at + 1)))
     chunks = F.filter(chunking.spans(lines), lambda span: span["end"] - span["start"] > 2)
-    return F.array_compact(F.concat(windows, chunks))
+    return F.array_compact(F.concat(singles, windows, chunks))
 
 
 def _suspects(docs: DataFrame, chunking: Chunking) -> DataFrame:
@@ -166,13 +175,14 @@ def _without(lines: Column, spans: Column) -> Column:
 def remove_repeated_chunks(
     docs: DataFrame, chunking: Chunking = Chunking(), broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Rewrite ``text`` so that every run of two or more lines is left at its first place only.
+    """Rewrite ``text`` so that every repeated run of lines is left at its first place only.
 
+    A run is two or more lines, or one line of over ``SHORT_LINE_WORDS`` words.
     Places are ordered by ``doc_id`` (null first), text digest and line. Hashes only name suspects:
     a run goes if its bytes equal those of one that ends before it, in the same document or another.
     Adds ``lines_removed`` and ``chunks_removed``, the number of unbroken runs that they form.
 
-    Single lines and runs of white space stay. Null and empty texts stay as they are, and a text
+    Lone short lines and runs of white space stay. Null and empty texts stay as they are, and a text
     that loses every line becomes empty. Rows with the same id and text are one document and get
     the same result. Span lists that measure over ``broadcast_bytes`` are joined by a shuffle.
     """

@@ -31,9 +31,10 @@ def _plain_pass(docs) -> dict[int, str]:
     for doc_id, text in sorted(docs.select("doc_id", "text").collect()):
         lines, copied = text.split("\n"), set()
         for start in range(len(lines)):
-            for end in range(start + 2, min(start + 6, len(lines)) + 1):
+            for end in range(start + 1, min(start + 6, len(lines)) + 1):
                 run = "\n".join(lines[start:end])
-                if first_ends.setdefault(run, (doc_id, end)) <= (doc_id, start) and words_of(run):
+                is_passage = len(words_of(run)) > (50 if end - start == 1 else 0)
+                if is_passage and first_ends.setdefault(run, (doc_id, end)) <= (doc_id, start):
                     copied.update(range(start, end))
         results[doc_id] = "\n".join(line for at, line in enumerate(lines) if at not in copied)
     return results
@@ -87,6 +88,21 @@ def test_overlapping_copies_are_merged_and_leave_the_first_place_whole(spark):
     assert [row.lines_removed for row in rows] == [0, 3, 4, 3, 6]
 
 
+@pytest.mark.parametrize("colliding", [False, True])
+def test_a_single_line_goes_if_it_has_over_fifty_words(spark, monkeypatch, colliding):
+    if colliding:
+        monkeypatch.setattr(line_chunks, "_chunk_hash", lambda lines: F.lit(0))
+    long, short = prose(1, 51), prose(2, 50)
+    left = {
+        f"{long}\n{long}\n{long}\na\n{short}": f"{long}\na\n{short}",
+        f"b\n{long}\nc\n{short}": f"b\nc\n{short}",
+        long: "",
+        long.upper(): long.upper(),
+    }
+    result = remove_repeated_chunks(corpus(spark, enumerate(left)))
+    assert as_dict(result, "doc_id", "text") == dict(enumerate(left.values()))
+
+
 def test_odd_rows_and_a_repeated_row_stay_as_they_are(odd, empty):
     twice = odd.union(odd)
     result = remove_repeated_chunks(twice)

@@ -1,7 +1,8 @@
 """A text classifier: a bidirectional GRU with attention pooling (Yang et al. 2016).
 
 Each step reads one word, as its own embedding beside that of its character n-grams. Attention pools
-a window's steps into its log-odds, and a text's odds are the mean odds of all its windows.
+a window's steps into its log-odds. Every window is scored, and a text's odds are the mean odds of
+its highest few, so that a passage does not fade as the text around it grows.
 """
 
 from __future__ import annotations
@@ -10,13 +11,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from claimrisk.llm.batches import Windows, cover, starts_of
+from claimrisk.llm.batches import Windows, cover, ranges, starts_of
 from claimrisk.llm.lexicon import Entries, Lexicon
 from claimrisk.llm.recurrent import Gru, Parameters, look_up, normal, sum_by
 
 WINDOW = 48
 OVERLAP = 8
 
+# More than one, so that a single doubtful word does not decide for a whole text.
+TOP_WINDOWS = 3
+
 _WIDTH = 6
 _WINDOWS_AT_ONCE = 1536
 
@@ -25,9 +29,15 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _log_mean_odds(log_odds: np.ndarray, owners: np.ndarray) -> np.ndarray:
+def _pool_windows(log_odds: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's log of the mean odds of its top windows, and each window's share in them."""
     counts = np.bincount(owners)
-    return np.logaddexp.reduceat(log_odds.astype(float), starts_of(counts)) - np.log(counts)
+    starts, taken = starts_of(counts), np.minimum(counts, TOP_WINDOWS)
+    top = np.lexsort((-log_odds, owners))[ranges(starts, taken)]
+    totals = np.logaddexp.reduceat(log_odds[top].astype(float), starts_of(taken))
+    shares = np.zeros(len(owners))
+    shares[top] = np.exp(log_odds[top] - totals[owners[top]])
+    return totals - np.log(taken), shares
 
 
 @dataclass(frozen=True)
@@ -78,7 +88,7 @@ class AttentionNetwork:
         windows = cover(counts, WINDOW, OVERLAP)
         groups = windows.groups(_WINDOWS_AT_ONCE)
         pooled = np.concatenate([self._pool(layer, vectors, codes, some)[0] for some in groups])
-        return _log_mean_odds(pooled, windows.owners) + self.parameters["bias"]
+        return _pool_windows(pooled, windows.owners)[0] + self.parameters["bias"]
 
     def gradients(
         self, entries: Entries, codes: np.ndarray, counts: np.ndarray, labels: np.ndarray
@@ -87,10 +97,9 @@ class AttentionNetwork:
         layer, vectors = Gru(self.parameters["gru"], learning=True), self._vectors(entries)
         windows = cover(counts, WINDOW, OVERLAP)
         pooled, outputs, attention, values = self._pool(layer, vectors, codes, windows)
-        texts = _log_mean_odds(pooled, windows.owners)
+        texts, shares = _pool_windows(pooled, windows.owners)
         errors = (logistic(texts + self.parameters["bias"]) - labels) / len(labels)
-        d_pooled = (errors / np.bincount(windows.owners))[windows.owners]
-        d_values = attention * (d_pooled * np.exp(pooled - texts[windows.owners]))
+        d_values = attention * (errors[windows.owners] * shares)
         d_heads = np.stack([d_values * (values - pooled), d_values], axis=1).astype(outputs.dtype)
         d_inputs, d_gru = layer.backward(self.parameters["heads"].T @ d_heads)
 

@@ -20,6 +20,7 @@ from claimrisk.llm.span_rules import KINDS
 from claimrisk.llm.token_files import write_token_files
 from claimrisk.llm.tokenizing import vocabulary_file
 from claimrisk.llm.toxicity import ToxicityLearner
+from claimrisk.llm.url_filter import ALLOW, BLOCK, UrlFilter
 from claimrisk.sources.sinks import output_folder
 
 VOCABULARY = "word_bpe_49k.json"
@@ -27,6 +28,15 @@ VOCABULARY = "word_bpe_49k.json"
 # The sources, in order of their names, take these weights in turn.
 WEIGHT_CYCLE = (3, 1, 2)
 
+# The host, path and verdict of each rule for page addresses.
+URL_RULES = (
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+)
+
 
 def shard_assignments(spark: SparkSession, tables: str, shards: int = 16) -> DataFrame:
     """Shuffle the documents into shards of equal row counts; list each with size and checksum."""
@@ -113,3 +123,11 @@ def standard_mix(docs: DataFrame) -> Mix:
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Mix the sources to their weights, and count the words taken from each document."""
     return standard_mix(read_table(spark, tables)).usage()
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Allow or block every page by ``URL_RULES``, or else by how its address is spelled."""
+    rows = (F.struct(*map(F.lit, rule)) for rule in URL_RULES)
+    rules = spark.tvf.inline(F.array(*rows)).toDF("host", "path", "verdict")
+    pages = read_table(spark, tables, "pages").select("page_id", "url")
+    return UrlFilter().judge(pages, rules).drop("url")

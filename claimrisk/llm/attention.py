@@ -1,8 +1,8 @@
-"""A text classifier: a bidirectional GRU with attention pooling (Yang et al. 2016).
+"""A classifier of word windows: a bidirectional GRU with attention pooling (Yang et al. 2016).
 
 Each step reads one word, as its own embedding beside that of its character n-grams. Attention pools
-a window's steps into its log-odds. Every window is scored, and a text's odds are the mean odds of
-its highest few, so that a passage does not fade as the text around it grows.
+a window's steps into its log-odds. Trained on equally many windows from texts of both labels, these
+are the log-likelihood ratio of the window: its evidence for label 1.
 """
 
 from __future__ import annotations
@@ -11,33 +11,29 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from claimrisk.llm.batches import Windows, cover, ranges, starts_of
+from claimrisk.llm.batches import Windows, ranges, starts_of
 from claimrisk.llm.lexicon import Entries, Lexicon
 from claimrisk.llm.recurrent import Gru, Parameters, look_up, normal, sum_by
 
-WINDOW = 48
-OVERLAP = 8
-
-# More than one, so that a single doubtful word does not decide for a whole text.
-TOP_WINDOWS = 3
+# Attention saturates, so two bad words count as two only in different windows. Hence short ones.
+WINDOW = 8
 
 _WIDTH = 6
-_WINDOWS_AT_ONCE = 1536
+_AT_ONCE = 2048
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _pool_windows(log_odds: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's log of the mean odds of its top windows, and each window's share in them."""
-    counts = np.bincount(owners)
-    starts, taken = starts_of(counts), np.minimum(counts, TOP_WINDOWS)
-    top = np.lexsort((-log_odds, owners))[ranges(starts, taken)]
-    totals = np.logaddexp.reduceat(log_odds[top].astype(float), starts_of(taken))
-    shares = np.zeros(len(owners))
-    shares[top] = np.exp(log_odds[top] - totals[owners[top]])
-    return totals - np.log(taken), shares
+def word_windows(counts: np.ndarray) -> Windows:
+    """Windows over texts of ``counts`` words, such that every word lies in exactly two."""
+    half = WINDOW // 2
+    sizes = -(-counts // half) + 1
+    owners = np.repeat(np.arange(len(counts)), sizes)
+    middles = half * ranges(np.zeros_like(sizes), sizes)
+    firsts, ends = np.maximum(middles - half, 0), np.minimum(middles + half, counts[owners])
+    return Windows(owners, starts_of(counts)[owners] + firsts, ends - firsts, WINDOW)
 
 
 @dataclass(frozen=True)
@@ -60,10 +56,12 @@ class AttentionNetwork:
                 "grams": embeddings(lexicon.gram_strengths),
                 "gru": Gru.initial(random, 2 * _WIDTH, hidden),
                 "heads": normal(random, 0.1, 2, 2 * hidden),
-                "bias": np.zeros(1, np.float32),
             }
         )
 
+    def in_precision(self, kind: type[np.floating]) -> AttentionNetwork:
+        return AttentionNetwork({name: each.astype(kind) for name, each in self.parameters.items()})
+
     def _vectors(self, entries: Entries) -> np.ndarray:
         """One column per word, and a last one of zeros for padding."""
         grams = self.parameters["grams"][:, entries.grams]
@@ -72,38 +70,34 @@ class AttentionNetwork:
         vectors = np.vstack([self.parameters["words"][:, entries.words], spelled])
         return np.pad(vectors, ((0, 0), (0, 1)))
 
-    def _pool(self, layer: Gru, vectors: np.ndarray, codes: np.ndarray, windows: Windows) -> tuple:
-        """Each window's pooled value, and the outputs, attention and values of its steps."""
-        outputs = layer.forward(look_up(vectors, windows.gather(codes, vectors.shape[1] - 1)))
+    def _pool(self, layer: Gru, vectors: np.ndarray, steps: np.ndarray) -> tuple:
+        """Each window's evidence, and the outputs, attention and values of its steps."""
+        outputs = layer.forward(look_up(vectors, steps))
         relevance, values = (self.parameters["heads"] @ outputs).swapaxes(0, 1)
         # The first step always takes part, so that a text without words has a score.
-        relevance[1:][~windows.filled()[1:]] = -np.inf
+        relevance[1:][steps[1:] == vectors.shape[1] - 1] = -np.inf
         attention = np.exp(relevance - relevance.max(axis=0))
         attention /= attention.sum(axis=0)
         return (attention * values).sum(axis=0), outputs, attention, values
 
-    def log_odds(self, entries: Entries, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Of texts with ``counts`` words each, given as ``codes`` into ``entries``."""
+    def evidence(self, entries: Entries, codes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+        """Of every window of texts with ``counts`` words each, as ``codes`` into ``entries``."""
         layer, vectors = Gru(self.parameters["gru"]), self._vectors(entries)
-        windows = cover(counts, WINDOW, OVERLAP)
-        groups = windows.groups(_WINDOWS_AT_ONCE)
-        pooled = np.concatenate([self._pool(layer, vectors, codes, some)[0] for some in groups])
-        return _pool_windows(pooled, windows.owners)[0] + self.parameters["bias"]
-
-    def gradients(
-        self, entries: Entries, codes: np.ndarray, counts: np.ndarray, labels: np.ndarray
-    ) -> Parameters:
-        """Of the texts' mean log loss."""
+        windows = word_windows(counts)
+        steps = (some.gather(codes, len(entries.words)) for some in windows.groups(_AT_ONCE))
+        found = np.concatenate([self._pool(layer, vectors, some)[0] for some in steps], dtype=float)
+        return np.split(found, np.flatnonzero(np.diff(windows.owners)) + 1)
+
+    def gradients(self, entries: Entries, steps: np.ndarray, labels: np.ndarray) -> Parameters:
+        """Of the mean log loss of windows (columns), whose padding is the code after the last."""
+        used, steps = np.unique(steps, return_inverse=True)
+        entries = entries.of(used[used < len(entries.words)])
         layer, vectors = Gru(self.parameters["gru"], learning=True), self._vectors(entries)
-        windows = cover(counts, WINDOW, OVERLAP)
-        pooled, outputs, attention, values = self._pool(layer, vectors, codes, windows)
-        texts, shares = _pool_windows(pooled, windows.owners)
-        errors = (logistic(texts + self.parameters["bias"]) - labels) / len(labels)
-        d_values = attention * (errors[windows.owners] * shares)
-        d_heads = np.stack([d_values * (values - pooled), d_values], axis=1).astype(outputs.dtype)
+        pooled, outputs, attention, values = self._pool(layer, vectors, steps)
+        d_values = attention * (logistic(pooled) - labels) / len(labels)
+        d_heads = np.stack([d_values * (values - pooled), d_values], axis=1)
         d_inputs, d_gru = layer.backward(self.parameters["heads"].T @ d_heads)
 
-        steps = windows.gather(codes, len(entries.words))
         d_vectors = sum_by(d_inputs.swapaxes(0, 1), steps, vectors.shape[1])[:, :-1]
         d_spelled = d_vectors[_WIDTH:] / np.sqrt(np.maximum(entries.gram_counts, 1))
         words, grams = (self.parameters[name].shape[1] for name in ("words", "grams"))
@@ -112,5 +106,4 @@ class AttentionNetwork:
             "grams": sum_by(d_spelled[:, entries.gram_owners], entries.grams, grams),
             "gru": d_gru,
             "heads": (d_heads @ outputs.swapaxes(1, 2)).sum(axis=0),
-            "bias": errors.sum(keepdims=True),
         }

@@ -16,11 +16,10 @@ from claimrisk.llm.batches import Words, ranges, starts_of, utf8_bytes
 _SHORTEST_GRAM, _LONGEST_GRAM = 3, 8
 
 _WORDS_AT_ONCE = 50_000
-_COMMON_WORDS = 128
 
 # An entry must be this many times as frequent under label 1, with this log-likelihood ratio
-# against chance. Rarer entries would only let the network learn single documents by heart.
-_LEAST_LIFT, _LEAST_EVIDENCE = 3.0, 10.0
+# against chance. Other entries would only let the network learn single documents by heart.
+_LEAST_LIFT, _LEAST_EVIDENCE = 8.0, 10.0
 
 
 def _grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -88,14 +87,12 @@ class Lexicon:
 
     @classmethod
     def learn(cls, texts: Words, labels: np.ndarray, most: int) -> Lexicon:
-        """The commonest words, and up to ``most`` words and n-grams that point to label 1."""
+        """Up to ``most`` words and n-grams that point to label 1."""
         holders = np.zeros((2, len(texts.distinct)))
         for label, codes in zip(labels, np.split(texts.codes, np.cumsum(texts.counts))):
             holders[label, codes] += 1
         totals = holders.sum(axis=1) + 1
         telling, strengths = _telling(holders, totals, most)
-        common = np.argsort(-holders.sum(axis=0), kind="stable")[:_COMMON_WORDS]
-        common = np.setdiff1d(common, telling)
 
         recurring = texts.distinct.filter(pa.array(holders[1] > 1))
         keys = pa.chunked_array([pc.unique(keys) for keys, _ in _grams(recurring)], pa.uint64())
@@ -104,9 +101,7 @@ class Lexicon:
         for places, owners in _known_grams(texts.distinct, candidates):
             counts += [np.bincount(places, row[owners], len(candidates)) for row in holders]
         grams, gram_strengths = _telling(counts, totals, most)
-        words = texts.distinct.take(np.concatenate([telling, common]))
-        word_strengths = np.pad(strengths, (0, len(common)))
-        return cls(words, candidates.take(grams), word_strengths, gram_strengths)
+        return cls(texts.distinct.take(telling), candidates.take(grams), strengths, gram_strengths)
 
     def entries(self, words: pa.Array) -> Entries:
         parts = [np.array(part) for part in _known_grams(words, self.grams)]

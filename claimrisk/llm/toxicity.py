@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,36 +10,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimrisk.functions.draws import DEFAULT_SEED
-from claimrisk.llm.attention import AttentionNetwork, logistic
-from claimrisk.llm.batches import Words, letters_only, portions, ranges, split_words, starts_of
+from claimrisk.llm.attention import AttentionNetwork, word_windows
+from claimrisk.llm.batches import Words, letters_only, portions, split_words, starts_of
 from claimrisk.llm.corpus import whole_text
 from claimrisk.llm.lexicon import Lexicon
+from claimrisk.llm.passages import Calibration, worst_passage
 from claimrisk.llm.recurrent import Adam
 from claimrisk.llm.samples import class_sizes, sample_per_class
 
 THRESHOLD = 0.3
 
-_BATCH_PER_LABEL = 16
+_WINDOWS_PER_LABEL = 576
+
+
+@dataclass(frozen=True)
+class Reader:
+    """A network with the lexicon that its embeddings belong to."""
+
+    lexicon: Lexicon
+    network: AttentionNetwork
+
+    def worst_passages(self, texts: Words) -> np.ndarray:
+        entries = self.lexicon.entries(texts.distinct)
+        evidence = self.network.evidence(entries, texts.codes, texts.counts)
+        return np.array([worst_passage(windows) for windows in evidence])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A network trained on equally many texts of both labels, and the labels' real log-odds.
+    """A reader and its calibration.
 
-    Without a network, for want of examples of both labels, every text gets the smoothed share of
+    Without them, for want of examples of both labels, every text gets the smoothed ``share`` of
     toxic labels.
     """
 
-    prior: float
-    lexicon: Lexicon | None = None
-    network: AttentionNetwork | None = None
+    share: float
+    reader: Reader | None = None
+    calibration: Calibration | None = None
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        distinct, codes, counts = split_words(letters_only(texts))
-        log_odds = np.full(len(texts), self.prior)
-        if self.network:
-            log_odds += self.network.log_odds(self.lexicon.entries(distinct), codes, counts)
-        return np.where(counts > 0, logistic(log_odds), 0.0)
+        words, chances = split_words(letters_only(texts)), self.share
+        if self.reader:
+            chances = self.calibration.probabilities(self.reader.worst_passages(words))
+        return np.where(words.counts > 0, chances, 0.0)
 
     def _score(self) -> Column:
         @F.arrow_udf("double")
@@ -79,19 +91,30 @@ class ToxicityLearner:
     steps: int = 300
     seed: int = DEFAULT_SEED
 
-    def train(self, texts: Words, labels: np.ndarray) -> tuple[Lexicon, AttentionNetwork]:
-        random = np.random.default_rng(self.seed)
+    def train(self, texts: Words, labels: np.ndarray, share: float) -> ToxicityModel:
+        """Fit on texts of both labels, drawn from a corpus of which ``share`` is toxic."""
         lexicon = Lexicon.learn(texts, labels, self.entries)
-        network = AttentionNetwork.untrained(random, lexicon, self.hidden)
+        reader = Reader(lexicon, self._trained_network(texts, labels, lexicon))
+        calibration = Calibration.fit(reader.worst_passages(texts), labels, share)
+        return ToxicityModel(share, reader, calibration)
+
+    def _trained_network(
+        self, texts: Words, labels: np.ndarray, lexicon: Lexicon
+    ) -> AttentionNetwork:
+        """Each step draws texts of both labels, and a window of each that stands for it."""
+        random = np.random.default_rng(self.seed)
+        # In single precision, the steps would grow rounding errors that differ between processors.
+        network = AttentionNetwork.untrained(random, lexicon, self.hidden).in_precision(np.float64)
         optimizer = Adam(network.parameters, rate=0.02, steps=self.steps)
-        entries, starts = lexicon.entries(texts.distinct), starts_of(texts.counts)
+        entries, windows = lexicon.entries(texts.distinct), word_windows(texts.counts)
+        sizes = np.bincount(windows.owners)
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
         for _ in range(self.steps):
-            rows = np.concatenate([random.choice(each, _BATCH_PER_LABEL) for each in classes])
-            counts = texts.counts[rows]
-            used, codes = np.unique(texts.codes[ranges(starts[rows], counts)], return_inverse=True)
-            optimizer.step(network.gradients(entries.of(used), codes, counts, labels[rows]))
-        return lexicon, network
+            rows = np.concatenate([random.choice(each, _WINDOWS_PER_LABEL) for each in classes])
+            drawn = starts_of(sizes)[rows] + random.integers(sizes[rows])
+            steps = windows.part(drawn).gather(texts.codes, len(entries.words))
+            optimizer.step(network.gradients(entries, steps, labels[rows]))
+        return network.in_precision(np.float32)
 
     def fit(self, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
@@ -109,7 +132,7 @@ class ToxicityLearner:
         known = known.agg(F.max("toxic").cast("int").alias("label"))
         known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
         sizes = class_sizes(known)
-        prior = math.log((sizes.get(1, 0) + 0.1) / (sizes.get(0, 0) + 1))
+        share = (sizes.get(1, 0) + 0.1) / (sum(sizes.values()) + 1.1)
 
         # At most two times rows_per_label ids, so the texts need not be shuffled to meet them.
         chosen = sample_per_class(known, sizes, self.rows_per_label, self.seed, "doc_id")
@@ -119,7 +142,7 @@ class ToxicityLearner:
         texts = texts.where(F.length("text") <= self.longest_chars).withColumn("chars", chars)
         sample = texts.where(F.col("chars") <= self.chars_per_label).toArrow()
         if len(sample["label"].unique()) < 2:
-            return ToxicityModel(prior)
+            return ToxicityModel(share)
         sample = sample.sort_by([("label", "ascending"), ("chars", "ascending")]).combine_chunks()
         plain = pa.concat_arrays([letters_only(some) for some in portions(sample["text"].chunk(0))])
-        return ToxicityModel(prior, *self.train(split_words(plain), sample["label"].to_numpy()))
+        return self.train(split_words(plain), sample["label"].to_numpy(), share)

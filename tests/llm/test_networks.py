@@ -1,5 +1,6 @@
 """The hand-written gradients and decoders, against finite differences and brute force."""
 
+import functools
 import itertools
 
 import numpy as np
@@ -9,9 +10,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from claimrisk.llm import tagger
-from claimrisk.llm.attention import AttentionNetwork
+from claimrisk.llm.attention import AttentionNetwork, word_windows
 from claimrisk.llm.batches import cover, letters_only, portions, split_words
 from claimrisk.llm.lexicon import Lexicon
+from claimrisk.llm.passages import Calibration, worst_passage
 from claimrisk.llm.recurrent import Lstm
 from tests.llm.texts import prose
 
@@ -56,13 +58,59 @@ def test_classifier_gradients_are_those_of_the_log_loss():
     words = split_words(pa.array(texts))
     lexicon = Lexicon.learn(words, labels, 50)
     network = AttentionNetwork.untrained(dice, lexicon, hidden=3)
-    inputs = (lexicon.entries(words.distinct), words.codes, words.counts)
+    entries, windows = lexicon.entries(words.distinct), word_windows(words.counts)
+    steps, labels = windows.gather(words.codes, len(entries.words)), labels[windows.owners]
     assert lexicon.words[0].as_py() == "zorgle"
 
     def loss() -> float:
-        return np.logaddexp(0, (1 - 2 * labels) * network.log_odds(*inputs)).mean()
-
-    _assert_gradients(network.parameters, loss, lambda: network.gradients(*inputs, labels), dice)
+        evidence = np.concatenate(network.evidence(entries, words.codes, words.counts))
+        return np.logaddexp(0, (1 - 2 * labels) * evidence).mean()
+
+    gradients = functools.partial(network.gradients, entries, steps, labels)
+    _assert_gradients(network.parameters, loss, gradients, dice)
+
+
+def _plain_gru(weights: np.ndarray, inputs: list[np.ndarray]) -> list[np.ndarray]:
+    states = [np.zeros(len(weights) // 4)]
+    for vector in inputs:
+        reset, keep, from_input, from_state = np.split(weights @ [*states[-1], 1, *vector], 4)
+        reset, keep = (1 / (1 + np.exp(-2 * sums)) for sums in (reset, keep))
+        states.append(keep * states[-1] + (1 - keep) * np.tanh(from_input + reset * from_state))
+    return states[1:]
+
+
+@pytest.mark.parametrize("count", [1, 4, 7, 8, 9, 75])
+def test_classifier_equals_a_plain_pass_over_all_passages(count):
+    dice, words = np.random.default_rng(count), split_words(pa.array([prose(count, count)]))
+    lexicon = Lexicon(words.distinct, pa.array([], pa.uint64()), np.ones(len(words.distinct)), [])
+    shapes = {"words": (6, len(words.distinct) + 1), "grams": (6, 0), "gru": (2, 12, 16)}
+    shapes["heads"] = (2, 6)
+    weights = {name: dice.normal(size=shape) for name, shape in shapes.items()}
+    vectors = [np.append(weights["words"][:, code], np.zeros(6)) for code in words.codes]
+
+    evidence = []
+    for start in range(-4, count, 4):
+        seen = vectors[max(start, 0) : start + 8]
+        window = (seen + [np.zeros(12)] * 8)[:8]
+        backward = _plain_gru(weights["gru"][1], window[::-1])[::-1]
+        outputs = np.hstack([_plain_gru(weights["gru"][0], window), backward])
+        relevance, values = weights["heads"] @ outputs[: len(seen)].T
+        evidence.append(np.average(values, weights=np.exp(relevance)))
+    (found,) = AttentionNetwork(weights).evidence(lexicon.entries(words.distinct), *words[1:])
+    assert found == pytest.approx(evidence)
+    gains = np.log1p(np.exp(2 * found - 2)) / 4 - 0.085
+    passages = itertools.combinations(range(len(gains) + 1), 2)
+    worst = max(gains[first:end].sum() for first, end in passages)
+    assert worst_passage(found) == pytest.approx(worst - np.log(len(gains)) / 2)
+
+
+def test_calibration_recovers_the_curve_that_made_the_labels():
+    dice, truth = np.random.default_rng(4), Calibration(slope=1.5, midpoint=6.0, noise=0.01)
+    passages = dice.uniform(-2, 10, 20_000)
+    labels = (dice.random(len(passages)) < truth.probabilities(passages)).astype(int)
+    thinned = (labels == 0) | (dice.random(len(labels)) < 0.2)
+    fitted = Calibration.fit(passages[thinned], labels[thinned], labels.mean())
+    assert (fitted.slope, fitted.noise) == (1.5, 0.01) and abs(fitted.midpoint - 6) < 0.15
 
 
 def test_decoding_finds_the_best_of_all_paths():

@@ -3,12 +3,14 @@
 Resemblance is useless here, since an item is a tiny part of a long document. So an item's sketch,
 its k lowest shingle hashes, is looked up among the document's hashes (Koslicki and Zabeti 2019).
 Items are partitioned by size, and a partition's upper bound sets its k (Zhu et al. 2016): one more
-than the shingles that an item may lack. A contained item therefore cannot be missed.
+than the shingles that an item may lack. A contained item therefore cannot be missed. That holds for
+any k of its shingles, so those that other items share, such as a question template, come last.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,19 +19,44 @@ from pyspark.sql import functions as F
 from claimrisk.errors import InputError
 from claimrisk.llm.corpus import let, packed, text_key, unpacked, whole_text
 from claimrisk.llm.feistel import quotient
-from claimrisk.operators.joins import BROADCAST_BYTES, broadcast_if_small
+from claimrisk.operators.joins import BROADCAST_BYTES, broadcast_if_small, lookup
 from claimrisk.sources.scratch import materialize
 
 _LOWEST_HASH = -(2**63)
 
+# The Unicode blocks of scripts without spaces: Thai, Lao, Myanmar, Khmer, kana and ideographs.
+_UNSPACED = (
+    r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
+    r"\x{20000}-\x{3FFFF}]"
+)
+
+# Per shingle length, each partition's fewest shingles and highest sketched hash.
+_Ceilings = dict[int, list[tuple[int, int]]]
+
+
+def _words() -> Column:
+    spaced = F.regexp_replace(F.lower(whole_text()), _UNSPACED, " $0 ")
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{M}\p{N}]"), "")
+
+
+def _shingles(words: Column, length: Column | int, form: Callable[[Column], Column]) -> Column:
+    """``form`` of every run of ``length`` words, repeats included."""
+    starts = F.slice(words, 1, F.greatest(F.size(words) - length + 1, F.lit(0)))
+    return F.transform(starts, lambda _, at: form(F.slice(words, at + 1, length)))
+
+
+def _shingle_set(words: Column, lengths: Iterable[Column | int]) -> Column:
+    spelled = (_shingles(words, length, lambda run: F.array_join(run, " ")) for length in lengths)
+    return F.array_distinct(F.concat(*spelled))
+
 
 @dataclass(frozen=True)
 class Containment:
     """A document contains an item if it has ``percent`` of the item's distinct shingles.
 
-    A shingle is a run of ``words`` words; case and punctuation are ignored. A text with fewer
-    words is one shingle, and a text without words has none and matches nothing. Tables that
-    measure over ``broadcast_bytes`` are joined by a shuffle.
+    A shingle is a run of ``words`` words, or all words of a shorter item. Case and punctuation are
+    ignored, and in a script without spaces each character is a word. An item without words matches
+    nothing. Tables that measure over ``broadcast_bytes`` are joined by a shuffle.
     """
 
     percent: int = 75
@@ -40,19 +67,6 @@ class Containment:
         if not 0 < self.percent <= 100 or self.words < 1:
             raise InputError("percent must be from 1 to 100 and words at least 1")
 
-    def shingles(self, form: Callable[[Column], Column]) -> Column:
-        """``form`` of every shingle of ``text``, repeats included."""
-        words = F.array_remove(F.split(F.lower(whole_text()), r"[^\p{L}\p{M}\p{N}]"), "")
-
-        def runs(found: Column) -> Column:
-            starts = F.slice(found, 1, F.greatest(F.size(found) - self.words + 1, F.lit(1)))
-            return F.transform(starts, lambda _, at: form(F.slice(found, at + 1, self.words)))
-
-        return let(words, runs)
-
-    def shingle_set(self) -> Column:
-        return F.array_distinct(self.shingles(lambda run: F.array_join(run, " ")))
-
     def may_lack(self, size: Column) -> Column:
         """How many of ``size`` shingles can be absent from a document that contains the item."""
         return quotient(size.cast("bigint") * (100 - self.percent), 100).cast("int")
@@ -62,21 +76,33 @@ class Containment:
 
 
 def _sketched_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
-    """One row per distinct item text: its shingles, size partition and sketch."""
+    """One row per distinct item text: its shingles, their length, its partition and its sketch."""
+
+    def shingled(words: Column) -> Column:
+        length = F.least(F.size(words), F.lit(rule.words))
+        return F.struct(
+            length.alias("length"),
+            _shingle_set(words, [length]).alias("wanted"),
+            F.array_distinct(_shingles(words, length, F.xxhash64)).alias("hashes"),
+        )
+
     texts = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("item_id"))
-    items = texts.select(
-        text_key().alias("item"),
-        "item_id",
-        rule.shingle_set().alias("wanted"),
-        F.array_sort(F.array_distinct(rule.shingles(F.xxhash64))).alias("hashes"),
+    shingles = F.inline(F.transform(F.array(_words()), shingled))
+    items = texts.select(text_key().alias("item"), "item_id", shingles)
+    hashes = items.select("item", F.explode("hashes").alias("hash"))
+    ranked = (
+        lookup(hashes, hashes.groupBy("hash").agg(F.count("*").alias("holders")), "hash")
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "hash"))).alias("ranked"))
     )
     size = F.size("wanted")
     upper_bound = F.pow(2, F.ceil(F.log2(size)))
-    sketch = F.slice("hashes", 1, rule.may_lack(upper_bound) + 1)
-    return items.where(size > 0).select(
-        "item",
-        "item_id",
-        "wanted",
+    sketch = F.filter(
+        F.slice("ranked", 1, rule.may_lack(upper_bound) + 1),
+        lambda shingle, at: (at <= rule.may_lack(size)) | (shingle["holders"] == 1),
+    )["hash"]
+    return items.join(ranked, "item").select(
+        *("item", "item_id", "wanted", "length"),
         upper_bound.alias("partition"),
         sketch.alias("sketch"),
         (size - rule.may_lack(size)).alias("fewest_shingles"),
@@ -84,27 +110,36 @@ def _sketched_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
     )
 
 
-def _document_sketch(items: DataFrame, rule: Containment) -> Column:
-    """A document's hashes, up to the highest that a partition it is long enough for asks about."""
-    # Partitions are powers of two, so there are at most 32 of them.
-    partitions = items.groupBy("partition").agg(
+def _ceilings(items: DataFrame, rule: Containment) -> _Ceilings:
+    # Partitions are powers of two, so there are at most 32, and one for each shorter length.
+    partitions = items.groupBy("length", "partition").agg(
         F.min("fewest_shingles"), F.max(F.array_max("sketch"))
     )
-    limits = [(fewest, highest) for _, fewest, highest in partitions.collect()]
+    ceilings = defaultdict(list)
+    for length, _, fewest, highest in sorted(partitions.collect()):
+        ceilings[length].append((fewest, highest))
+    return ceilings or {rule.words: []}
+
 
-    def below_ceiling(hashes: Column) -> Column:
-        ceiling = F.lit(_LOWEST_HASH)
-        for fewest, highest in limits:
-            ceiling = F.greatest(ceiling, F.when(F.size(hashes) >= fewest, highest))
+def _document_sketch(ceilings: _Ceilings) -> Column:
+    """A document's hashes, up to the highest that a partition it is long enough for asks about."""
+
+    def of_length(words: Column, length: int) -> Column:
+        hashes, ceiling = _shingles(words, length, F.xxhash64), F.lit(_LOWEST_HASH)
+        for fewest, highest in ceilings[length]:
+            ceiling = F.greatest(ceiling, F.when(F.size(words) - length + 1 >= fewest, highest))
         return let(ceiling, lambda highest: F.filter(hashes, lambda value: value <= highest))
 
-    return F.array_distinct(let(rule.shingles(F.xxhash64), below_ceiling))
+    sketch = let(_words(), lambda words: F.concat(*(of_length(words, each) for each in ceilings)))
+    return F.array_distinct(sketch)
 
 
-def _candidates(docs: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
+def _candidates(
+    docs: DataFrame, items: DataFrame, ceilings: _Ceilings, rule: Containment
+) -> DataFrame:
     """Pairs of a text ``key`` and an ``item`` whose sketch the text meets often enough."""
     postings = items.select("item", "fewest_hits", F.explode("sketch").alias("hash"))
-    sketches = docs.select(text_key().alias("key"), _document_sketch(items, rule).alias("sketch"))
+    sketches = docs.select(text_key().alias("key"), _document_sketch(ceilings).alias("sketch"))
     # An outer explode adds no size filter, which would compute the sketch a second time.
     probes = sketches.select("key", F.explode_outer("sketch").alias("hash"))
     hits = probes.join(rule.side(postings, "item-postings"), "hash").distinct()
@@ -115,12 +150,13 @@ def _candidates(docs: DataFrame, items: DataFrame, rule: Containment) -> DataFra
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> DataFrame:
     """Per distinct text and item in it: ``key``, ``item_id`` and the exact ``containment``."""
     items = materialize(_sketched_items(benchmark, rule), "benchmark-items")
-    candidates = materialize(_candidates(docs, items, rule), "containment-candidates")
+    ceilings = _ceilings(items, rule)
+    candidates = materialize(_candidates(docs, items, ceilings, rule), "containment-candidates")
     suspects = (
         docs.select(text_key().alias("key"), "text")
         .join(rule.side(candidates.select("key").distinct(), "suspects"), "key", "left_semi")
         .dropDuplicates(["key"])
-        .select("key", rule.shingle_set().alias("present"))
+        .select("key", let(_words(), lambda words: _shingle_set(words, ceilings)).alias("present"))
     )
     wanted = broadcast_if_small(items.select("item", "item_id", "wanted"), rule.broadcast_bytes)
     compared = suspects.join(candidates.join(wanted, "item"), "key").select(

@@ -6,6 +6,7 @@ import re
 import pandas as pd
 import pytest
 
+from claimrisk.llm import decontamination
 from claimrisk.llm.decontamination import Containment, drop_contaminated, find_contamination
 from claimrisk.llm.queries import benchmark_contamination
 from tests.llm.texts import bag, corpus, prose
@@ -14,15 +15,19 @@ ITEMS = "item_id bigint, text string"
 RESULT = ("doc_id", "contaminated", "n_items", "item_id", "containment")
 
 
-def _shingles(text: str) -> set:
-    words = re.findall(r"[^\W_]+", text.lower())
-    return set(zip(*(words[step:] for step in range(min(5, len(words))))))
+def _words(text: str) -> list[str]:
+    return re.findall(r"[一-鿿]|[^\W_一-鿿]+", text.lower())
+
+
+def _shingles(words: list[str], length: int) -> set:
+    return set(zip(*(words[step:] for step in range(min(length, len(words))))))
 
 
 def _brute_force(docs, items) -> set:
-    wanted, results = {item_id: _shingles(text) for item_id, text in items}, set()
+    wanted, results = {item_id: _shingles(_words(text), 5) for item_id, text in items}, set()
     for doc_id, text in docs:
-        present = _shingles(text)
+        words = _words(text)
+        present = set().union(*(_shingles(words, length) for length in range(1, 6)))
         shares = [(len(item & present) / len(item), -item_id) for item_id, item in wanted.items()]
         found = [share for share in shares if share[0] >= 0.75]
         share, item_id = max(found, default=(0.0, None))
@@ -46,6 +51,28 @@ def test_items_of_every_size_are_found_right_down_to_the_threshold(spark, broadc
     assert set(bag(found, *RESULT)) == _brute_force(docs, items)
 
 
+def test_items_of_a_few_words_or_without_spaces_are_found_in_long_documents(spark):
+    question = "哪一条河流经过这座古老的城市中心"
+    items = [(size, prose(size, size, "qu xe zo wy")) for size in range(1, 6)] + [(6, question)]
+    passages = [text for _, text in items] + [text[:-1] for _, text in items]
+    passages += [f"请问{question}呢", question[:9]]
+    docs = list(enumerate(f"{prose(1, 900)}, {passage}. {prose(2, 900)}" for passage in passages))
+    found = find_contamination(corpus(spark, docs), spark.createDataFrame(items, ITEMS))
+    results = set(bag(found, *RESULT))
+    assert results == _brute_force(docs, items)
+    assert {row[0] for row in results if row[1]} == {0, 1, 2, 3, 4, 5, 11, 12}
+
+
+def test_a_template_that_all_items_and_documents_share_pairs_none_of_them(spark):
+    opening, rule = prose(0, 13), Containment()
+    items = [(n, f"{opening} {prose(n, 4 + n % 20, 'qu xe zo wy pi fa')}") for n in range(500)]
+    docs = [(n, f"{prose(n, 30)} {opening} {prose(n + 1, 30)}") for n in range(1, 2000)]
+    sketched = decontamination._sketched_items(spark.createDataFrame(items, ITEMS), rule)
+    ceilings = decontamination._ceilings(sketched, rule)
+    pairs = decontamination._candidates(corpus(spark, [*docs, items[19]]), sketched, ceilings, rule)
+    assert 1 <= pairs.count() <= 5
+
+
 def test_odd_documents_and_odd_items(spark, odd, empty):
     copied, unnamed = prose(-7, 20), prose(9003, 12)
     items = [(5, copied), (4, copied), (None, unnamed), (1, None), (2, "?!"), (3, "lowest")]
@@ -53,9 +80,9 @@ def test_odd_documents_and_odd_items(spark, odd, empty):
     found = find_contamination(odd, benchmark)
     assert found.count() == odd.count()
     expected = {(7, True, 1, 4, 1.0): 2, (8, True, 1, 4, 1.0): 1, (None, True, 1, None, 1.0): 1}
-    expected[5, True, 1, 4, 1.0] = 1
+    expected |= {(5, True, 1, 4, 1.0): 1, (-(2**63), True, 1, 3, 1.0): 1}
     assert bag(found.where("contaminated"), *RESULT) == expected
-    clean = odd.where("text IS NULL OR doc_id NOT IN (5, 7, 8)")
+    clean = odd.where("text IS NULL OR doc_id > 0 AND doc_id NOT IN (5, 7, 8)")
     assert bag(drop_contaminated(odd, benchmark)) == bag(clean)
     assert bag(drop_contaminated(odd, benchmark.limit(0))) == bag(odd)
     assert find_contamination(empty, benchmark).isEmpty()

@@ -1,7 +1,8 @@
 """Remove runs of lines that repeat anywhere in the corpus.
 
-The candidates are content-defined chunks, every window of two lines, and long single lines. The
-windows find short passages and the edges of long ones, which share chunks with the lines around.
+Repeated content-defined chunks go first. A short passage, and the edges of a long one, share their
+chunks with the lines around them. So what no removed chunk covers is then compared in windows of
+two lines, and as single lines if they are long.
 """
 
 from __future__ import annotations
@@ -86,25 +87,45 @@ def _chunk_hash(lines: Column) -> Column:
     return F.xxhash64(lines)
 
 
-def _is_long(line: Column) -> Column:
-    has_room = F.octet_length(line) > 2 * SHORT_LINE_WORDS
-    return has_room & (F.regexp_count(line, F.lit(WORD)) > SHORT_LINE_WORDS)
+def _piece(start: Column, end: Column, is_chunk: bool, before: Column | None = None) -> Column:
+    """A span to compare. A window knows where the window ``before`` it starts."""
+    before = F.lit(None).cast("int") if before is None else before
+    return _span(start, end).withField("is_chunk", F.lit(is_chunk)).withField("before", before)
 
 
-def _candidates(lines: Column, chunking: Chunking) -> Column:
-    """The spans of the long lines, of every two neighbouring lines and of the longer chunks."""
-    singles = F.transform(lines, lambda line, at: F.when(_is_long(line), _span(at, at + 1)))
-    windows = F.transform(lines, lambda _, at: F.when(at > 0, _span(at - 1, at + 1)))
-    chunks = F.filter(chunking.spans(lines), lambda span: span["end"] - span["start"] > 2)
-    return F.array_compact(F.concat(singles, windows, chunks))
+def _pieces(lines: Column, chunking: Chunking, short_line_words: int) -> Column:
+    """The multi-line chunks, the windows of two lines, and the long lines.
 
+    Only lines with words are counted and cut, and a piece takes in the blank lines between them.
+    """
+
+    def is_long(at: Column) -> Column:
+        has_room = F.octet_length(lines[at]) > 2 * short_line_words
+        return has_room & (F.regexp_count(lines[at], F.lit(WORD)) > short_line_words)
+
+    def over(worded: Column) -> Column:
+        def chunk(span: Column) -> Column:
+            first, last = span["start"], span["end"] - 1
+            return F.when(first < last, _piece(worded[first], worded[last] + 1, True))
+
+        def window(at: Column, place: Column) -> Column:
+            before = F.get(worded, place - 2)
+            return F.when(place > 0, _piece(worded[place - 1], at + 1, False, before))
+
+        chunks = F.transform(chunking.spans(F.transform(worded, lambda at: lines[at])), chunk)
+        singles = F.transform(F.filter(worded, is_long), lambda at: _piece(at, at + 1, False))
+        return F.array_compact(F.concat(chunks, F.transform(worded, window), singles))
 
-def _suspects(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """The ``key`` and ``span`` of each candidate whose hash occurs more than once."""
+    numbers = F.transform(lines, lambda line, at: F.when(line.rlike(WORD), at))
+    return let(F.array_compact(numbers), over)
+
+
+def _suspects(docs: DataFrame, chunking: Chunking, short_line_words: int) -> DataFrame:
+    """The ``key`` and ``span`` of each piece whose hash occurs more than once."""
 
     def hashed(lines: Column) -> Column:
         return F.transform(
-            _candidates(lines, chunking),
+            _pieces(lines, chunking, short_line_words),
             lambda span: F.struct(span.alias("span"), _chunk_hash(_cut(lines, span)).alias("hash")),
         )
 
@@ -121,10 +142,9 @@ def _place(lines: Column, span: Column) -> Column:
     Three equal lines hold two equal windows. If the earlier one stays, the later one must too,
     since they share a line.
     """
-    start, end = span["start"], span["end"]
-    before, first, second = (F.get(lines, start + step).cast("binary") for step in (-1, 0, 1))
-    overlaps = (end - start == 2) & (before == first) & (first == second)
-    return F.when(overlaps, _span(start - 1, end - 1)).otherwise(span)
+    earlier, own = _span(span["before"], span["start"] + 1), _span(span["start"], span["end"])
+    first, second = (_cut(lines, each).cast("array<binary>") for each in (earlier, own))
+    return F.when(first == second, earlier).otherwise(own)
 
 
 def _later_copies(located: DataFrame) -> DataFrame:
@@ -134,14 +154,14 @@ def _later_copies(located: DataFrame) -> DataFrame:
         return F.transform(
             "spans",
             lambda span: F.struct(
-                span.alias("span"),
+                _span(span["start"], span["end"]).alias("span"),
                 _place(lines, span).alias("place"),
                 F.array_join(_cut(lines, span), "\n").alias("chunk"),
             ),
         )
 
     chunks = located.select("key", F.inline(let(_lines("text"), spelled)))
-    chunks = materialize(chunks.where(F.col("chunk").rlike(WORD)), "suspect-chunks")
+    chunks = materialize(chunks, "suspect-chunks")
     firsts = chunks.groupBy(F.col("chunk").cast("binary")).agg(
         F.min(F.struct("key", "place")).alias("first")
     )
@@ -149,6 +169,24 @@ def _later_copies(located: DataFrame) -> DataFrame:
     return places.join(firsts.select("first.*"), ["key", "place"], "left_anti")
 
 
+def _per_document(places: DataFrame, arrange: Callable[[Column], Column]) -> DataFrame:
+    spans = places.groupBy("key").agg(arrange(F.collect_set("span")).alias("spans"))
+    return materialize(spans, "chunk-spans")
+
+
+def _line_count(spans: Column | str) -> Column:
+    lines = F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    return F.coalesce(lines, F.lit(0))
+
+
+def _is_left_over(span: Column) -> Column:
+    """Whether a piece is a window or line that the removed ``chunks`` do not cover."""
+    covered = F.exists(
+        "chunks", lambda run: (run["start"] <= span["start"]) & (span["end"] <= run["end"])
+    )
+    return ~span["is_chunk"] & ~F.coalesce(covered, F.lit(False))
+
+
 def _merged(spans: Column) -> Column:
     """The sorted, maximal runs of the lines that ``spans`` cover."""
 
@@ -173,33 +211,46 @@ def _without(lines: Column, spans: Column) -> Column:
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, chunking: Chunking = Chunking(), broadcast_bytes: int = BROADCAST_BYTES
+    docs: DataFrame,
+    chunking: Chunking = Chunking(),
+    short_line_words: int = SHORT_LINE_WORDS,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Rewrite ``text`` so that every repeated run of lines is left at its first place only.
 
-    A run is two or more lines, or one line of over ``SHORT_LINE_WORDS`` words.
-    Places are ordered by ``doc_id`` (null first), text digest and line. Hashes only name suspects:
-    a run goes if its bytes equal those of one that ends before it, in the same document or another.
-    Adds ``lines_removed`` and ``chunks_removed``, the number of unbroken runs that they form.
+    A run is two or more lines with words and the blank lines between them, or one line of over
+    ``short_line_words`` words. Places are ordered by ``doc_id`` (null first), text digest and line.
+    Hashes only name suspects: a run goes if its bytes equal those of one that ends before it, in
+    the same document or another. Adds ``lines_removed``, of which ``lines_in_chunks`` went as whole
+    chunks, and ``chunks_removed``, the number of unbroken runs that they all form.
 
-    Lone short lines and runs of white space stay. Null and empty texts stay as they are, and a text
-    that loses every line becomes empty. Rows with the same id and text are one document and get
-    the same result. Span lists that measure over ``broadcast_bytes`` are joined by a shuffle.
+    Lone short lines, and blank lines outside a run, stay. Null and empty texts stay as they are,
+    and a text that loses every line becomes empty. Rows with the same id and text are one document
+    and get the same result. Span lists that measure over ``broadcast_bytes`` are joined by shuffle.
     """
+    keyed = packed(docs, key=document_key())
 
-    def per_document(places: DataFrame, arrange: Callable[[Column], Column]) -> DataFrame:
-        spans = places.groupBy("key").agg(arrange(F.collect_set("span")).alias("spans"))
-        return broadcast_if_small(materialize(spans, "chunk-spans"), broadcast_bytes)
+    def copies(suspects: DataFrame, is_wanted: Callable[[Column], Column]) -> DataFrame:
+        wanted = suspects.select("key", F.filter("spans", is_wanted).alias("spans"))
+        wanted = broadcast_if_small(wanted.where("size(spans) > 0"), broadcast_bytes)
+        located = keyed.select("key", "row.text").join(wanted, "key")
+        return _per_document(_later_copies(located), _merged)
 
-    keyed = packed(docs, key=document_key())
-    suspects = per_document(_suspects(docs, chunking), F.sort_array)
-    located = keyed.select("key", "row.text").join(suspects, "key")
+    suspects = _per_document(_suspects(docs, chunking, short_line_words), F.sort_array)
+    chunks = copies(suspects, lambda span: span["is_chunk"]).withColumnRenamed("spans", "chunks")
+    edges = copies(suspects.join(chunks, "key", "left"), _is_left_over)
     text, spans = F.col("row.text"), F.col("spans")
+    removed = chunks.join(edges, "key", "full").select(
+        "key",
+        _merged(F.flatten(F.array_compact(F.array("chunks", spans)))).alias("spans"),
+        _line_count("chunks").alias("in_chunks"),
+    )
+    removed = broadcast_if_small(materialize(removed, "removed-spans"), broadcast_bytes)
     rewritten = let(_lines(text), lambda lines: _without(lines, spans))
-    lines = F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
     return unpacked(
-        keyed.join(per_document(_later_copies(located), _merged), "key", "left"),
+        keyed.join(removed, "key", "left"),
         text=F.when(spans.isNull(), text).otherwise(rewritten),
         chunks_removed=F.coalesce(F.array_size(spans), F.lit(0)),
-        lines_removed=F.coalesce(lines, F.lit(0)),
+        lines_removed=_line_count(spans),
+        lines_in_chunks=F.coalesce("in_chunks", F.lit(0)),
     )

@@ -30,10 +30,11 @@ def _plain_pass(docs) -> dict[int, str]:
     first_ends, results = {}, {}
     for doc_id, text in sorted(docs.select("doc_id", "text").collect()):
         lines, copied = text.split("\n"), set()
-        for start in range(len(lines)):
-            for end in range(start + 1, min(start + 6, len(lines)) + 1):
+        worded = [at for at, line in enumerate(lines) if words_of(line)]
+        for place, start in enumerate(worded):
+            for end in (last + 1 for last in worded[place : place + 6]):
                 run = "\n".join(lines[start:end])
-                is_passage = len(words_of(run)) > (50 if end - start == 1 else 0)
+                is_passage = end - start > 1 or len(words_of(run)) > 50
                 if is_passage and first_ends.setdefault(run, (doc_id, end)) <= (doc_id, start):
                     copied.update(range(start, end))
         results[doc_id] = "\n".join(line for at, line in enumerate(lines) if at not in copied)
@@ -63,6 +64,20 @@ def test_only_later_copies_go_even_if_all_hashes_collide(spark, monkeypatch, col
     removed = as_dict(result, "doc_id", "lines_removed")
     assert min(removed[0], removed[1]) > 45
     assert [removed[n] for n in range(2, 8)] == [0, 9, 0, 0, 0, 0]
+    in_chunks = as_dict(result, "doc_id", "lines_in_chunks")
+    assert in_chunks[3] == 9 and 50 < in_chunks[1] <= removed[1] == len(PASSAGE)
+
+
+def test_blank_lines_make_no_run_and_do_not_break_one(spark):
+    left = {
+        "one\n\nSummary\n\ntwo\n \nthree": "one\n\nSummary\n\ntwo\n \nthree",
+        "four\n\nSummary\n\nfive six seven": "four\n\nSummary\n\nfive six seven",
+        "eight\ntwo\n \nthree\n\nnine": "eight\n\nnine",
+        "x\n\nx\n\nx": "x\n\nx\n\nx",
+        "ten\nfive six seven": "ten",
+    }
+    result = remove_repeated_chunks(corpus(spark, enumerate(left)), short_line_words=2)
+    assert as_dict(result, "doc_id", "text") == dict(enumerate(left.values()))
 
 
 def test_short_passages_go_completely_from_any_host(spark):
@@ -106,7 +121,7 @@ def test_a_single_line_goes_if_it_has_over_fifty_words(spark, monkeypatch, colli
 def test_odd_rows_and_a_repeated_row_stay_as_they_are(odd, empty):
     twice = odd.union(odd)
     result = remove_repeated_chunks(twice)
-    assert bag(result.drop("chunks_removed", "lines_removed")) == bag(twice)
+    assert bag(result.drop("chunks_removed", "lines_removed", "lines_in_chunks")) == bag(twice)
     assert remove_repeated_chunks(empty).isEmpty()
 
 

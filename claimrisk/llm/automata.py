@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 import numpy as np
 
-from claimrisk.llm.batches import cover, starts_of
+from claimrisk.llm.batches import Windows, cover, starts_of
 
 # This byte occurs in no UTF-8 text, so it can mark a free table slot.
 _FREE = 0xFF
 
-# A text is parsed in stretches side by side; no phrase runs from one into the next.
+# A text is parsed in stretches side by side, each from the state that the one before ends in.
 STRETCH = 512
 _PARSES_AT_ONCE = 16_384
 
@@ -74,16 +75,34 @@ class CrossParser:
         first = self._table[self._dead + 1 + np.arange(256)]
         self._restart = np.where(first & 0xFF == np.arange(256), first >> 8, self._dead)
 
+    def _parse(self, data: np.ndarray, stretches: Windows, states: np.ndarray) -> tuple:
+        """The states after the stretches (columns), and the phrases that begin within them."""
+        counts = np.zeros(states.shape, np.int16)
+        for byte, filled in zip(stretches.gather(data, _FREE), stretches.filled()):
+            slots = self._table.take(states + byte)
+            is_new = slots.astype(np.uint8) != byte
+            states = np.where(is_new, self._restart.take(byte, axis=1), slots >> 8)
+            counts += is_new & filled
+        return states, counts
+
     def phrases(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Phrases per text (row) and automaton (column). An unknown byte is a phrase by itself."""
-        totals = np.zeros((len(lengths), len(self._dead)), np.int64)
-        for stretches in cover(lengths, STRETCH, 0).groups(_PARSES_AT_ONCE // len(self._dead)):
-            states = np.repeat(self._dead, len(stretches.starts), axis=1)
-            counts = np.zeros(states.shape, np.int16)
-            for byte, filled in zip(stretches.gather(data, _FREE), stretches.filled()):
-                slots = self._table.take(states + byte)
-                is_new = slots.astype(np.uint8) != byte
-                states = np.where(is_new, self._restart.take(byte, axis=1), slots >> 8)
-                counts += is_new & filled
-            np.add.at(totals, stretches.owners, counts.T)
-        return totals
+        """Phrases per text (row) and automaton (column). An unknown byte is a phrase by itself.
+
+        All stretches first start a new phrase, and are parsed again until their seams agree.
+        Parses soon fall into step, so that mostly takes one more pass.
+        """
+        stretches, step = cover(lengths, STRETCH, 0), max(1, _PARSES_AT_ONCE // len(self._dead))
+        entries = np.repeat(self._dead, len(stretches.owners), axis=1)
+        exits, counts = np.empty_like(entries), np.empty_like(entries)
+        seams, due = np.flatnonzero(np.diff(stretches.owners) == 0) + 1, np.arange(entries.shape[1])
+        for passes in itertools.count(1):
+            for some in np.split(due, range(step, len(due), step)):
+                parsed = self._parse(data, stretches.part(some), entries.take(some, axis=1))
+                exits[:, some], counts[:, some] = parsed
+            due = seams[(entries[:, seams] != exits[:, seams - 1]).any(axis=0)]
+            if not len(due):
+                return np.add.reduceat(counts.T, starts_of(np.bincount(stretches.owners)))
+            if passes > 2:
+                # A periodic text may never fall into step, so later seams wait for earlier ones.
+                due = due[np.diff(stretches.owners[due], prepend=-1) > 0]
+            entries[:, due] = exits[:, due - 1]

@@ -20,7 +20,7 @@ from claimrisk.functions.draws import DEFAULT_SEED
 from claimrisk.llm.automata import CrossParser, suffix_automaton
 from claimrisk.llm.batches import letters_only, portions, utf8_bytes
 from claimrisk.llm.corpus import whole_text
-from claimrisk.llm.samples import class_sizes, excerpt, sample_per_class
+from claimrisk.llm.samples import MAX_CLASSES, class_sizes, excerpt, sample_per_class
 
 UNDETERMINED = "und"
 
@@ -78,16 +78,18 @@ def fit_languages(
     rows_per_language: int = 500,
     excerpt_chars: int = 400,
     seed: int = DEFAULT_SEED,
+    max_languages: int = MAX_CLASSES,
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a ``text`` with a letter.
 
     A language's reference is one excerpt of ``excerpt_chars`` from each of at most
     ``rows_per_language`` distinct texts. That bounds the model, which every task holds, at about
-    8 MB a language with the defaults. The automata are built in tasks.
+    8 MB a language with the defaults; more than ``max_languages`` are refused. The automata are
+    built in tasks.
     """
     rows = labelled.select(F.col("lang").cast("string").alias("label"), "text")
     usable = rows.where(F.col("text").rlike(_LETTER))
-    sample = sample_per_class(usable, class_sizes(rows), rows_per_language, seed)
+    sample = sample_per_class(usable, class_sizes(rows, max_languages), rows_per_language, seed)
     excerpts = sample.withColumn("text", excerpt(excerpt_chars, seed)).groupBy("label")
     automata = excerpts.applyInArrow(_build, "label string, bytes bigint, table binary")
     built = sorted(automata.collect())

@@ -19,12 +19,12 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def class_sizes(rows: DataFrame) -> dict[object, int]:
-    """The number of rows of each non-null ``label``."""
+def class_sizes(rows: DataFrame, most: int = MAX_CLASSES) -> dict[object, int]:
+    """The number of rows of each non-null ``label``; more than ``most`` labels are refused."""
     counts = rows.where("label IS NOT NULL").groupBy("label").count()
-    sizes = counts.limit(MAX_CLASSES + 1).collect()
-    if len(sizes) > MAX_CLASSES:
-        raise InputError(f"a model cannot tell more than {MAX_CLASSES} labels apart")
+    sizes = counts.limit(most + 1).collect()
+    if len(sizes) > most:
+        raise InputError(f"the model has room for {most} labels, and the rows have more")
     return dict(sorted(sizes))
 
 

@@ -2,11 +2,12 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from claimrisk.llm.automata import STRETCH, CrossParser, suffix_automaton
-from claimrisk.llm.language import fit_languages
+from claimrisk.llm.automata import CrossParser, suffix_automaton
+from claimrisk.llm.language import LanguageModel, fit_languages
 from claimrisk.llm.queries import document_languages
 from tests.llm.texts import bag, corpus, prose
 from tests.support import as_dict
@@ -17,8 +18,8 @@ SYLLABLES = {"xx": "ba ko ri mu te sa li no", "yy": "ba ki ro mu ta se lu ni", "
 def _phrases(text: bytes, reference: bytes) -> int:
     count = start = 0
     while start < len(text):
-        end, limit = start + 1, min(len(text), (start // STRETCH + 1) * STRETCH)
-        while end < limit and text[start : end + 1] in reference:
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in reference:
             end += 1
         count, start = count + 1, end
     return count
@@ -31,12 +32,24 @@ def _phrases(text: bytes, reference: bytes) -> int:
 )
 def test_phrase_counts_equal_a_plain_greedy_parse(references, texts):
     references = [reference.encode() for reference in references]
-    texts = [text.encode() for text in (*texts, texts[0] * 40)]
+    texts = [text.encode() for text in (*texts, texts[0] * 120)]
     parser = CrossParser([suffix_automaton(reference) for reference in references])
     found = parser.phrases(np.frombuffer(b"".join(texts), np.uint8), np.array([*map(len, texts)]))
     assert found.tolist() == [[_phrases(text, known) for known in references] for text in texts]
 
 
+def test_long_texts_get_the_language_and_score_of_an_uncut_parse(spark):
+    known = {name: f"{prose(1, 50, parts)} aaaaaaa".encode() for name, parts in SYLLABLES.items()}
+    automata = {name: suffix_automaton(reference) for name, reference in known.items()}
+    model = LanguageModel(automata, {name: len(reference) for name, reference in known.items()})
+    mixed = [f"{prose(n, 600)} {prose(n, 600, SYLLABLES['yy'])}" for n in range(2, 8)]
+    bits = np.log2([len(reference) + 256 for reference in known.values()]) + 4
+    for row in model.predict(corpus(spark, enumerate([*mixed, "a" * 9_000]))).collect():
+        costs = [_phrases(row.text.encode(), each) for each in known.values()] * bits / bits.mean()
+        assert row.lang_pred == list(known)[costs.argmin()]
+        assert row.score == pytest.approx(1 / np.exp(costs.min() - costs).sum(), rel=1e-9)
+
+
 def test_close_languages_of_unequal_size_are_told_apart_by_whole_texts(spark):
     sizes = {"xx": 200, "yy": 12, "zz": 30}
     rows = [(0, prose(n, 60, SYLLABLES[lang]), lang) for lang in sizes for n in range(sizes[lang])]

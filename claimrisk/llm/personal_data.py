@@ -3,6 +3,7 @@
 The rules' spans always stand. The tagger reads every character and adds what they cannot see, such
 as a phone number without its country code or an address written with [at]. It cannot do sums, so
 its spans must still pass their kind's check; an order number that fails Luhn's is left alone.
+Given labels, it also learns kinds that have no rule, such as names and street addresses.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from claimrisk.errors import InputError
 from claimrisk.functions.draws import DEFAULT_SEED
 from claimrisk.llm.batches import portions
 from claimrisk.llm.corpus import whole_text
@@ -33,6 +35,8 @@ _SPANS = pa.list_(
 # The last few characters of a span identify nobody, and serve as examples of ordinary text.
 _LONGEST_FRAGMENT = 6
 _WINDOWS_PER_STEP = 48
+# A tag is one byte, and 0 marks ordinary text.
+_MOST_KINDS = 255
 
 # Other ways to write each kind, as a pattern and its replacement. Training sees those as well.
 _RESPELLINGS = {
@@ -44,34 +48,36 @@ _RESPELLINGS = {
 _LOOKALIKE = re.compile(r"[0-9@+(\[][^ ]*")
 
 
-def _with_additions(found: Sequence[Span], tagged: Sequence[Span], length: int) -> list[Span]:
-    """The rules' spans and each tagged one that overlaps none of them, by kind and start."""
+def _additions(found: Sequence[Span], tagged: Sequence[Span], length: int) -> list[Span]:
+    """The tagged spans that overlap none of those that the rules found."""
     is_taken = np.zeros(length, bool)
     for span in found:
         is_taken[span.start : span.end] = True
-    added = [span for span in tagged if not is_taken[span.start : span.end].any()]
-    return sorted([*found, *added], key=lambda span: (KINDS.index(span.kind), span.start))
+    return [span for span in tagged if not is_taken[span.start : span.end].any()]
 
 
 @dataclass(frozen=True)
 class SpanFinder:
-    """The rules and, if there is one, a tagger."""
+    """The rules and, if there is one, a tagger whose tags from 1 on stand for ``kinds``."""
 
     tagger: Tagger | None = None
+    kinds: Sequence[str] = KINDS
 
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
         found, tagged = [rule_spans(text) for text in texts], {}
         for row, tag, start, end in self.tagger.runs(texts) if self.tagger else ():
-            if is_plausible(KINDS[tag - 1], texts[row][start:end]):
-                tagged.setdefault(row, []).append(Span(KINDS[tag - 1], start, end, by_rule=False))
+            kind = self.kinds[tag - 1]
+            if kind not in KINDS or is_plausible(kind, texts[row][start:end]):
+                tagged.setdefault(row, []).append(Span(kind, start, end, by_rule=False))
         for row, spans in tagged.items():
-            found[row] = _with_additions(found[row], spans, len(texts[row]))
+            found[row] += _additions(found[row], spans, len(texts[row]))
+            found[row].sort(key=lambda span: (self.kinds.index(span.kind), span.start))
         return found
 
     def find(self, docs: DataFrame) -> DataFrame:
         """Add ``spans``, each a ``kind``, ``start``, exclusive ``end`` and the flag ``by_rule``.
 
-        They are ordered by kind as in ``KINDS``, then by start. Rules of different kinds may
+        They are ordered by kind as in ``kinds``, then by start. Rules of different kinds may
         overlap. Null and empty texts have no spans.
         """
 
@@ -83,7 +89,7 @@ class SpanFinder:
         return docs.withColumn("spans", personal_spans(whole_text()))
 
 
-def _excerpts(text: str, spans: Sequence[dict], seed: int) -> Iterator[dict]:
+def _excerpts(text: str, spans: Sequence[dict], kinds: Sequence[str], seed: int) -> Iterator[dict]:
     """Tagged surroundings of a text's spans, of things that only look like one, and of prose.
 
     Each reaches a window's length to both sides, so that training can cut a window anywhere.
@@ -92,20 +98,21 @@ def _excerpts(text: str, spans: Sequence[dict], seed: int) -> Iterator[dict]:
     marked = np.zeros((len(text) + 2 * WINDOW, 2), np.uint8)
     marked[:, 0] = np.pad(symbols_of(text), WINDOW, constant_values=PADDING)
     for span in spans:
-        marked[WINDOW + span["start"] : WINDOW + span["end"], 1] = KINDS.index(span["kind"]) + 1
+        marked[WINDOW + span["start"] : WINDOW + span["end"], 1] = kinds.index(span["kind"]) + 1
 
     def around(group: str, start: int, end: int, spelling: str = "", tag: int = 0) -> dict:
         middle = np.column_stack([symbols_of(spelling), np.full(len(spelling), tag, np.uint8)])
         before, after = marked[start : start + WINDOW], marked[end + WINDOW : end + 2 * WINDOW]
-        return {"group": group, "marked": np.vstack([before, middle[:WINDOW], after]).tobytes()}
+        return {"group": group, "marked": np.vstack([before, middle, after]).tobytes()}
 
     for span in spans:
         kind, start, end = span["kind"], span["start"], span["end"]
-        spelling, tag = text[start:end], KINDS.index(kind) + 1
-        pattern, replacement = _RESPELLINGS[kind][random.integers(len(_RESPELLINGS[kind]))]
+        spelling, tag = text[start:end], kinds.index(kind) + 1
         yield around(kind, start, end, spelling, tag)
-        yield around(kind, start, end, re.sub(pattern, replacement, spelling), tag)
-        yield around("fragment", start, end, spelling[~random.integers(_LONGEST_FRAGMENT) :])
+        if kind in _RESPELLINGS:
+            pattern, replacement = _RESPELLINGS[kind][random.integers(len(_RESPELLINGS[kind]))]
+            yield around(kind, start, end, re.sub(pattern, replacement, spelling), tag)
+            yield around("fragment", start, end, spelling[~random.integers(_LONGEST_FRAGMENT) :])
     lookalikes = [match.start() for match in _LOOKALIKE.finditer(text)]
     for place in random.permutation([at for at in lookalikes if not marked[WINDOW + at, 1]])[:2]:
         yield around("lookalike", place, place)
@@ -116,13 +123,26 @@ def _excerpts(text: str, spans: Sequence[dict], seed: int) -> Iterator[dict]:
 def _draw_windows(groups: Sequence[Sequence[np.ndarray]], random: np.random.Generator) -> tuple:
     """Symbols and tags of windows cut from the excerpts, as many from each group."""
     windows = []
-    for number in range(_WINDOWS_PER_STEP):
+    for number in range(max(_WINDOWS_PER_STEP, len(groups))):
         group = groups[number % len(groups)]
         marked = group[random.integers(len(group))]
         windows.append(marked[random.integers(len(marked) - WINDOW + 1) :][:WINDOW])
     return tuple(np.array(windows).T)
 
 
+def _labelled_kinds(rows: DataFrame) -> tuple[str, ...]:
+    """``KINDS``, and then the other kinds among the ``spans``, which must all be sound."""
+    labels = rows.selectExpr("length(text) AS room", "explode(spans) AS span")
+    is_sound = F.expr("0 <= span.start AND span.start < span.end AND span.end <= room")
+    named = labels.select(F.when(is_sound, F.col("span.kind"))).distinct().limit(_MOST_KINDS + 1)
+    others = {kind for (kind,) in named.collect()} - set(KINDS)
+    if None in others:
+        raise InputError("every label needs a kind, and a start before an end within its text")
+    if len(KINDS) + len(others) > _MOST_KINDS:
+        raise InputError(f"the tagger cannot tell more than {_MOST_KINDS} kinds apart")
+    return (*KINDS, *sorted(others))
+
+
 def fit_span_finder(
     docs: DataFrame,
     spans: str | None = None,
@@ -134,20 +154,21 @@ def fit_span_finder(
 ) -> SpanFinder:
     """Train the tagger on the labelled spans in the column ``spans``, or else on the rules' spans.
 
-    Labels have a ``kind`` of ``KINDS``, a ``start`` and an ``end``; a null list means unlabelled.
+    Labels have any ``kind``, a ``start`` and an ``end``; a null list means unlabelled.
     Tasks cut excerpts from at most ``sample_rows`` texts; at most ``excerpts_per_group`` of each
     kind and of three sorts of ordinary text are trained on. With no span, only the rules remain.
     """
     labels = [F.col(spans).alias("spans")] if spans else []
     rows = docs.select(F.lit(0).alias("label"), whole_text().alias("text"), *labels).dropna()
     sample = sample_per_class(rows, class_sizes(rows), sample_rows, seed).repartition("place")
+    kinds = _labelled_kinds(rows) if spans else KINDS
     if not spans:
         sample = SpanFinder().find(sample)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labelled = zip(batch["text"].to_pylist(), batch["spans"].to_pylist())
-            found = [each for text, marks in labelled for each in _excerpts(text, marks, seed)]
+            found = [each for row in labelled for each in _excerpts(*row, kinds, seed)]
             yield pa.RecordBatch.from_pylist(found)
 
     excerpts = sample.select("text", "spans").mapInArrow(cut, "group string, marked binary")
@@ -155,12 +176,12 @@ def fit_span_finder(
     groups = {}
     for group, marked in sorted(chosen.select("group", "marked").collect()):
         groups.setdefault(group, []).append(np.frombuffer(marked, np.uint8).reshape(-1, 2))
-    if groups.keys().isdisjoint(KINDS):
+    if groups.keys().isdisjoint(kinds):
         return SpanFinder()
     random = np.random.default_rng(seed)
-    tagger = Tagger.untrained(random, len(KINDS) + 1, hidden)
+    tagger = Tagger.untrained(random, len(kinds) + 1, hidden)
     tagger.train(lambda: _draw_windows(list(groups.values()), random), steps)
-    return SpanFinder(tagger)
+    return SpanFinder(tagger, kinds)
 
 
 def _redacted(text: str | None, spans: Sequence[dict] | None) -> str | None:

@@ -9,11 +9,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from claimrisk.errors import InputError
 from claimrisk.llm.personal_data import SpanFinder, fit_span_finder, redact
 from claimrisk.llm.queries import personal_data_spans
 from claimrisk.llm.span_rules import KINDS, rule_spans
 from tests.llm.texts import bag, corpus, prose
 
+MARKED = "text string, marks array<struct<kind: string, start: int, end: int>>"
+
 
 def _luhn(digits: list[int]) -> bool:
     doubled = [(0, 2, 4, 6, 8, 1, 3, 5, 7, 9)[digit] for digit in digits[-2::-2]]
@@ -84,8 +87,31 @@ def _planted(seeds: range, respell=str) -> list[tuple[str, tuple]]:
 @pytest.fixture(scope="module")
 def finder(spark) -> SpanFinder:
     rows = [(text, [span]) for text, span in _planted(range(400))] + [("unlabelled", None)]
-    schema = "text string, marks array<struct<kind: string, start: int, end: int>>"
-    return fit_span_finder(spark.createDataFrame(rows, schema), "marks")
+    return fit_span_finder(spark.createDataFrame(rows, MARKED), "marks")
+
+
+def _with_name_or_address(seed: int) -> tuple[str, list[tuple]]:
+    """The people and streets are made up."""
+    first, last = prose(seed, 2, "ja ve du pe gy fo").title().split()
+    kinds = {"name": f"Dr. {first} {last}", "address": f"{seed % 97 + 1} {first} Street"}
+    kind, before = list(kinds)[seed % 2], prose(seed, 3 + seed % 40) + " "
+    span = (kind, len(before), len(before) + len(kinds[kind]))
+    return f"{before}{kinds[kind]} {prose(seed + 1, 25)}", [span]
+
+
+def test_kinds_without_a_rule_are_learned_from_labels(spark):
+    labelled = spark.createDataFrame(map(_with_name_or_address, range(400)), MARKED)
+    texts, spans = zip(*map(_with_name_or_address, range(1000, 1200)))
+    found = fit_span_finder(labelled, "marks").spans([f"{text} a@b.test" for text in texts])
+    assert all(row[0].kind == "email" and row[0].by_rule for row in found)
+    right = sum(span[:3] in truth for row, truth in zip(found, spans) for span in row)
+    assert right > 0.9 * len(spans) and right > 0.9 * sum(len(row) - 1 for row in found)
+
+
+@pytest.mark.parametrize("label", [(None, 0, 1), ("name", 2, 2), ("ip", 0, 5), None])
+def test_unsound_labels_are_refused(spark, label):
+    with pytest.raises(InputError, match="every label"):
+        fit_span_finder(spark.createDataFrame([("text", [label])], MARKED), "marks")
 
 
 def test_the_tagger_alone_finds_held_out_spans_exactly(finder):

@@ -1,26 +1,33 @@
 """Merkle trees of documents: equal roots mean equal texts, and differing branches locate edits.
 
-Below the root are sections, below those paragraphs (lines), and the leaves are their sentences. A
+Below the root are sections, below those paragraphs (lines), and the leaves are their phrases. A
 section ends at an empty paragraph or at one whose own digest says so, so an inserted paragraph
-changes one section and leaves the others as they were.
+changes one section and leaves the others as they were. Likewise, a phrase ends with its sentence
+or at a word whose last characters say so, which also cuts texts that have no punctuation.
 """
 
 from __future__ import annotations
 
+import itertools
 import struct
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-_LEVELS = ("sections", "paragraphs", "sentences")
+_LEVELS = ("sections", "paragraphs", "phrases")
 _PARAGRAPHS_PER_SECTION = 4
-_SENTENCE_END = ". "
+_WORDS_PER_PHRASE = 16
+# One odd multiplier for each of the characters that decide whether a phrase ends.
+_MULTIPLIERS = np.cumprod(np.full(6, 0x9E3779B1, np.uint32), dtype=np.uint32)
+# From Thai to the ideographs lie the scripts without spaces, where any character may end a word.
+_FIRST_UNSPACED, _LAST_UNSPACED = 0x0E00, 0x9FFF
 
 # A node is its start and end in code points, separator included, and its digest.
 Node = tuple[int, int, bytes]
@@ -36,22 +43,33 @@ def _parent(children: Sequence[Node], level: bytes) -> Node:
     return children[0][0], children[-1][1], digest.digest()
 
 
+def _phrase_ends(lines: str) -> list[int]:
+    """Where the phrases of complete lines end. No line has a say in the cuts of another."""
+    context = len(_MULTIPLIERS)
+    framed = np.frombuffer(("\n" * context + lines).encode("utf-32-le"), "<u4")
+    is_unspaced = (framed >= _FIRST_UNSPACED) & (framed <= _LAST_UNSPACED)
+    breaks = np.flatnonzero((framed <= ord(" ")) | is_unspaced)[context:]
+    recent = framed[breaks - np.arange(context)[:, None]]
+    hashes = (recent * _MULTIPLIERS[:, None]).sum(axis=0, dtype=np.uint32)
+    is_end = (hashes < 2**32 // _WORDS_PER_PHRASE) & (recent != ord("\n")).all(axis=0)
+    for mark in ".!?":
+        is_end |= recent[1] == ord(mark)
+    return (breaks[is_end | (recent[0] == ord("\n"))] + 1 - context).tolist()
+
+
 def _tree(text: str) -> dict:
-    sections, paragraphs, sentences, section_start, start = [], [], [], 0, 0
-    lines = text.split("\n")
-    for line in lines:
-        leaves, line_end = [], start + len(line) + 1
-        for sentence in line.split(_SENTENCE_END):
-            end = min(start + len(sentence) + len(_SENTENCE_END), line_end)
-            leaves.append((start, end, blake2b(sentence.encode(), digest_size=16).digest()))
-            start = end
-        sentences += leaves
-        paragraphs.append(_parent(leaves, b"paragraph"))
-        is_last = len(paragraphs) == len(lines)
-        if is_last or not line or paragraphs[-1][2][0] % _PARAGRAPHS_PER_SECTION == 0:
+    sections, paragraphs, phrases, section_start, paragraph_start = [], [], [], 0, 0
+    lines = text + "\n"
+    for start, end in itertools.pairwise([0, *_phrase_ends(lines)]):
+        phrases.append((start, end, blake2b(lines[start:end].encode(), digest_size=16).digest()))
+        if lines[end - 1] != "\n":
+            continue
+        paragraphs.append(_parent(phrases[paragraph_start:], b"paragraph"))
+        paragraph_start, (first, _, digest) = len(phrases), paragraphs[-1]
+        if end in (first + 1, len(lines)) or digest[0] % _PARAGRAPHS_PER_SECTION == 0:
             sections.append(_parent(paragraphs[section_start:], b"section"))
             section_start = len(paragraphs)
-    levels = zip(_LEVELS, (sections, paragraphs, sentences))
+    levels = zip(_LEVELS, (sections, paragraphs, phrases))
     stored = {name: b"".join([struct.pack(_NODE, *node) for node in row]) for name, row in levels}
     return {"root": _parent(sections, b"root")[2].hex(), **stored}
 
@@ -114,7 +132,7 @@ def merkle_tree(text: Column | str) -> Column:
 def compare_trees(old: Column | str, new: Column | str) -> Column:
     """Descend where two ``merkle_tree`` values differ; the texts themselves are not needed.
 
-    ``removed`` and ``added`` are the spans, in code points, of the sentences that only the old and
+    ``removed`` and ``added`` are the spans, in code points, of the phrases that only the old and
     only the new text has. ``likeness`` is the share of both texts outside them, from 0 to 1. Parts
     that only moved change the root but count as alike.
     """

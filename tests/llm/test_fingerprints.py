@@ -1,5 +1,8 @@
 """Merkle roots as equality tests, and trees as a way to locate edits."""
 
+from hashlib import blake2b
+
+import pytest
 from pyspark.sql import functions as F
 
 from claimrisk.llm.fingerprints import compare_versions, merkle_tree, with_fingerprints
@@ -40,6 +43,25 @@ def test_an_inserted_paragraph_leaves_the_other_sections_alone(spark):
     assert len(before) > 30 and len(before - after) <= 1
 
 
+@pytest.mark.parametrize(("ending", "space"), [("! ", " "), (" ", " "), ("", "")])
+def test_a_small_edit_stays_small_whatever_the_punctuation(spark, ending, space):
+    syllables = "ba ko ri mu te sa" if space else "山 水 火 木 金 土"
+    sentences = [prose(number, 12, syllables).replace(" ", space) for number in range(100)]
+    old = ending.join(sentences)
+    changes = _changes(spark, old, old.replace(sentences[9], f"new{space}{sentences[9]}"))
+    assert 0.9 < changes.likeness < 1
+    assert any(start <= old.index(sentences[9]) < end for start, end in changes.added)
+
+
+def test_a_root_is_the_hash_of_its_sections_paragraphs_and_phrases(spark):
+    def digest(level: bytes, *parts: bytes) -> bytes:
+        return blake2b(b"".join(parts), digest_size=16, person=level).digest()
+
+    paragraph = digest(b"paragraph", digest(b"", b"No! "), digest(b"", b"Why?\n"))
+    root = spark.range(1).select(merkle_tree(F.lit("No! Why?"))).first()[0].root
+    assert root == digest(b"root", digest(b"section", paragraph)).hex()
+
+
 def test_likeness_counts_repeats_and_runs_from_0_to_1(spark):
     assert _changes(spark, None, "") == (1.0, [], [])
     assert _changes(spark, "one", "other") == (0.0, [(0, 3)], [(0, 5)])

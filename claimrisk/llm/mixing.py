@@ -42,6 +42,7 @@ class Recipe:
     block_words: int = 1024
     shards: int = 16
     seed: int = DEFAULT_SEED
+    max_sources: int = MAX_SOURCES
 
     def __post_init__(self) -> None:
         if self.volume < 0 or min(self.epochs, self.block_words, self.shards) < 1:
@@ -53,17 +54,17 @@ class Recipe:
         return passes * -(-source_size // self.block_words) - (-rest // self.block_words)
 
 
-def _per_source(totals: DataFrame) -> dict[Source, int]:
+def _per_source(totals: DataFrame, most: int) -> dict[Source, int]:
     """Rows of a source and a number, in code point order with null last."""
-    rows = totals.limit(MAX_SOURCES + 1).collect()
-    if len(rows) > MAX_SOURCES:
-        raise InputError(f"there are over {MAX_SOURCES} sources; group them before mixing")
+    rows = totals.limit(most + 1).collect()
+    if len(rows) > most:
+        raise InputError(f"there are over {most} sources; group them or raise max_sources")
     return dict(sorted(rows, key=lambda row: (row[0] is None, row[0])))
 
 
-def list_sources(docs: DataFrame) -> list[Source]:
+def list_sources(docs: DataFrame, max_sources: int = MAX_SOURCES) -> list[Source]:
     """The distinct values of ``source``, in code point order with null last."""
-    return list(_per_source(docs.groupBy("source").count()))
+    return list(_per_source(docs.groupBy("source").count(), max_sources))
 
 
 def capped_targets(
@@ -229,7 +230,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[Source, float], recipe: Recipe
         F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size"),
     )
     sizes = materialize(sizes, "document-sizes")
-    totals = _per_source(sizes.groupBy("origin").sum("size"))
+    totals = _per_source(sizes.groupBy("origin").sum("size"), recipe.max_sources)
     targets = capped_targets(totals, weights, recipe)
     settings = {
         "source": pa.array(list(totals), pa.string()),

@@ -39,7 +39,10 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often, and as far, as the mix takes it. Texts without words go."""
-    return standard_mix(docs).documents().withColumn("n_chars", F.length("text").cast("bigint"))
+    mixed = standard_mix(docs).documents()
+    if "n_chars" not in docs.columns:
+        return mixed
+    return mixed.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def write_tokens(

@@ -87,10 +87,13 @@ def _chunk_hash(lines: Column) -> Column:
     return F.xxhash64(lines)
 
 
-def _piece(start: Column, end: Column, is_chunk: bool, before: Column | None = None) -> Column:
-    """A span to compare. A window knows where the window ``before`` it starts."""
-    before = F.lit(None).cast("int") if before is None else before
-    return _span(start, end).withField("is_chunk", F.lit(is_chunk)).withField("before", before)
+def _piece(start: Column, end: Column, is_chunk: bool) -> Column:
+    """A span to compare, as one number, since all suspects have to travel to their texts."""
+    return F.shiftleft(start.cast("bigint"), 32) + 2 * end.cast("bigint") + int(is_chunk)
+
+
+def _span_of(piece: Column) -> Column:
+    return _span(F.shiftright(piece, 32).cast("int"), F.shiftright(piece % 2**32, 1).cast("int"))
 
 
 def _pieces(lines: Column, chunking: Chunking, short_line_words: int) -> Column:
@@ -109,8 +112,7 @@ def _pieces(lines: Column, chunking: Chunking, short_line_words: int) -> Column:
             return F.when(first < last, _piece(worded[first], worded[last] + 1, True))
 
         def window(at: Column, place: Column) -> Column:
-            before = F.get(worded, place - 2)
-            return F.when(place > 0, _piece(worded[place - 1], at + 1, False, before))
+            return F.when(place > 0, _piece(worded[place - 1], at + 1, False))
 
         chunks = F.transform(chunking.spans(F.transform(worded, lambda at: lines[at])), chunk)
         singles = F.transform(F.filter(worded, is_long), lambda at: _piece(at, at + 1, False))
@@ -121,19 +123,21 @@ def _pieces(lines: Column, chunking: Chunking, short_line_words: int) -> Column:
 
 
 def _suspects(docs: DataFrame, chunking: Chunking, short_line_words: int) -> DataFrame:
-    """The ``key`` and ``span`` of each piece whose hash occurs more than once."""
+    """The ``key`` and each ``piece`` whose hash occurs more than once."""
 
     def hashed(lines: Column) -> Column:
         return F.transform(
             _pieces(lines, chunking, short_line_words),
-            lambda span: F.struct(span.alias("span"), _chunk_hash(_cut(lines, span)).alias("hash")),
+            lambda piece: F.struct(
+                piece.alias("piece"), _chunk_hash(_cut(lines, _span_of(piece))).alias("hash")
+            ),
         )
 
     keyed = docs.select(document_key().alias("key"), "text")
     chunks = keyed.select("key", F.inline(let(_lines("text"), hashed)))
     chunks = materialize(chunks, "line-chunks")
     repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
-    return lookup(chunks, repeated, "hash").select("key", "span")
+    return lookup(chunks, repeated, "hash").select("key", "piece")
 
 
 def _place(lines: Column, span: Column) -> Column:
@@ -142,36 +146,36 @@ def _place(lines: Column, span: Column) -> Column:
     Three equal lines hold two equal windows. If the earlier one stays, the later one must too,
     since they share a line.
     """
-    earlier, own = _span(span["before"], span["start"] + 1), _span(span["start"], span["end"])
-    first, second = (_cut(lines, each).cast("array<binary>") for each in (earlier, own))
-    return F.when(first == second, earlier).otherwise(own)
+    start = F.greatest(2 * span["start"] + 1 - span["end"], F.lit(0))
+    earlier = _span(start, span["start"] + 1)
+    first, second = (_cut(lines, each).cast("array<binary>") for each in (earlier, span))
+    return F.when(first == second, earlier).otherwise(span)
+
+
+def _spelled_out(located: DataFrame) -> DataFrame:
+    """Store the ``pieces`` of each ``text`` with their bytes."""
+
+    def spelled(lines: Column, piece: Column) -> Column:
+        span = _span_of(piece)
+        return F.struct(
+            (piece % 2 == 1).alias("is_chunk"),
+            span.alias("span"),
+            _place(lines, span).alias("place"),
+            F.array_join(_cut(lines, span), "\n").alias("chunk"),
+        )
 
+    pieces = let(_lines("text"), lambda lines: F.transform("pieces", lambda of: spelled(lines, of)))
+    return materialize(located.select("key", F.inline(pieces)), "suspect-chunks")
 
-def _later_copies(located: DataFrame) -> DataFrame:
-    """Of the ``spans`` of each ``text``, those whose bytes also stand wholly before them."""
 
-    def spelled(lines: Column) -> Column:
-        return F.transform(
-            "spans",
-            lambda span: F.struct(
-                _span(span["start"], span["end"]).alias("span"),
-                _place(lines, span).alias("place"),
-                F.array_join(_cut(lines, span), "\n").alias("chunk"),
-            ),
-        )
-
-    chunks = located.select("key", F.inline(let(_lines("text"), spelled)))
-    chunks = materialize(chunks, "suspect-chunks")
+def _later_copies(chunks: DataFrame) -> DataFrame:
+    """Per document, the merged ``spans`` of the pieces whose bytes also stand before them."""
     firsts = chunks.groupBy(F.col("chunk").cast("binary")).agg(
         F.min(F.struct("key", "place")).alias("first")
     )
     places = chunks.select("key", "place", "span")
-    return places.join(firsts.select("first.*"), ["key", "place"], "left_anti")
-
-
-def _per_document(places: DataFrame, arrange: Callable[[Column], Column]) -> DataFrame:
-    spans = places.groupBy("key").agg(arrange(F.collect_set("span")).alias("spans"))
-    return materialize(spans, "chunk-spans")
+    copies = places.join(firsts.select("first.*"), ["key", "place"], "left_anti")
+    return copies.groupBy("key").agg(_merged(F.collect_set("span")).alias("spans"))
 
 
 def _line_count(spans: Column | str) -> Column:
@@ -179,14 +183,6 @@ def _line_count(spans: Column | str) -> Column:
     return F.coalesce(lines, F.lit(0))
 
 
-def _is_left_over(span: Column) -> Column:
-    """Whether a piece is a window or line that the removed ``chunks`` do not cover."""
-    covered = F.exists(
-        "chunks", lambda run: (run["start"] <= span["start"]) & (span["end"] <= run["end"])
-    )
-    return ~span["is_chunk"] & ~F.coalesce(covered, F.lit(False))
-
-
 def _merged(spans: Column) -> Column:
     """The sorted, maximal runs of the lines that ``spans`` cover."""
 
@@ -230,22 +226,23 @@ def remove_repeated_chunks(
     """
     keyed = packed(docs, key=document_key())
 
-    def copies(suspects: DataFrame, is_wanted: Callable[[Column], Column]) -> DataFrame:
-        wanted = suspects.select("key", F.filter("spans", is_wanted).alias("spans"))
-        wanted = broadcast_if_small(wanted.where("size(spans) > 0"), broadcast_bytes)
-        located = keyed.select("key", "row.text").join(wanted, "key")
-        return _per_document(_later_copies(located), _merged)
+    def side(table: DataFrame) -> DataFrame:
+        return broadcast_if_small(table, broadcast_bytes)
 
-    suspects = _per_document(_suspects(docs, chunking, short_line_words), F.sort_array)
-    chunks = copies(suspects, lambda span: span["is_chunk"]).withColumnRenamed("spans", "chunks")
-    edges = copies(suspects.join(chunks, "key", "left"), _is_left_over)
+    suspects = _suspects(docs, chunking, short_line_words).groupBy("key")
+    suspects = materialize(suspects.agg(F.collect_set("piece").alias("pieces")), "suspects")
+    pieces = _spelled_out(keyed.select("key", "row.text").join(side(suspects), "key"))
+    chunks = materialize(_later_copies(pieces.where("is_chunk")).toDF("key", "chunks"), "chunks")
+    is_covered = "exists(chunks, run -> run.start <= span.start AND span.end <= run.end)"
+    others = pieces.where("NOT is_chunk").join(side(chunks), "key", "left")
+    edges = _later_copies(others.where(f"{is_covered} IS NOT TRUE"))
     text, spans = F.col("row.text"), F.col("spans")
     removed = chunks.join(edges, "key", "full").select(
         "key",
         _merged(F.flatten(F.array_compact(F.array("chunks", spans)))).alias("spans"),
         _line_count("chunks").alias("in_chunks"),
     )
-    removed = broadcast_if_small(materialize(removed, "removed-spans"), broadcast_bytes)
+    removed = side(materialize(removed, "removed-spans"))
     rewritten = let(_lines(text), lambda lines: _without(lines, spans))
     return unpacked(
         keyed.join(removed, "key", "left"),

@@ -1,257 +1,257 @@
 """Nearest-neighbour joins by Euclidean distance that do not compare all pairs.
 
-Space is cut into the Voronoi cells of a few fitted pivots. A query first visits its closest cells,
-which is the approximate answer. For the exact answer it then visits only the cells that the
-triangle inequality cannot rule out (Lu et al. 2012). A crowded cell is cut into blocks of points
-and lanes of queries, so every task holds a tile of bounded size.
+A query first gets a bound on the distance of its neighbours, from its closest cells or from hints.
+It then visits only the cells that its bound reaches (see ``cells``), where bounds on a few
+principal axes rule out nearly all points (see ``tile_search``). No bound excludes a true neighbour.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimrisk.functions.draws import DEFAULT_SEED, random_fraction
-from claimrisk.functions.vectors import squared_distances, squared_norms, to_matrix
+from claimrisk.functions.vectors import to_matrix
+from claimrisk.operators.cells import CellIndex, Cells, in_chunks
+from claimrisk.operators.joins import lookup
 from claimrisk.operators.ranking import top_rows
+from claimrisk.operators.tile_search import SLACK, Shortlist, Tile
 from claimrisk.sources.literals import empty_table
 from claimrisk.sources.scratch import materialize
 
 TILE_ROWS = 20_000
 
-# Bounds what is collected and broadcast: a few sampled points, a size and a radius per cell.
-_MAX_CELLS = 16_384
-_MATRIX_ENTRIES = 2_000_000
-_SAMPLE_PER_CELL = 16
-_FITTING_STEPS = 4
-_QUERIES_PER_RING = 64
-# Far above the relative rounding error of ``squared_distances``; only ever widens a search.
-_SLACK = 1e-10
+# These bound what is collected and broadcast: a few points per cell, and in a self-join one number
+# for each pair of cells.
+_MAX_CELLS, _MAX_PAIRED_CELLS = 16_384, 2_048
 _MATCHES = "provider string, neighbour string, distance double"
+_ARROW_MATCHES = pa.schema({"provider": "string", "neighbour": "string", "distance": "double"})
+_NO_CELLS = "CAST(array() AS array<int>)"
 
 
-def _chunks(rows: pa.RecordBatch | pa.Table, columns: int) -> Iterator[pa.RecordBatch | pa.Table]:
-    """Slices of the rows that give a small matrix against ``columns`` other vectors."""
-    step = max(1, _MATRIX_ENTRIES // columns)
-    return (rows.slice(start, step) for start in range(0, len(rows), step))
+@dataclass(frozen=True)
+class Effort:
+    """Counts the pairs that a search ``bounded`` on principal axes and ``measured`` in full."""
 
+    bounded: Accumulator[int]
+    measured: Accumulator[int]
 
-def _closest_cells(distances: np.ndarray, sizes: np.ndarray, probes: int, k: int) -> np.ndarray:
-    """Mark each query's ``probes`` closest cells, and more until they hold ``k`` points."""
-    order = np.argsort(distances, axis=1)
-    held_before = np.cumsum(sizes[order], axis=1) - sizes[order]
-    marks = np.empty(distances.shape, dtype=bool)
-    np.put_along_axis(marks, order, (held_before < k) | (np.arange(len(sizes)) < probes), axis=1)
-    return marks
+    @classmethod
+    def counting(cls, spark: SparkSession) -> Effort:
+        return cls(spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0))
 
+    def add(self, tile: Tile) -> None:
+        self.bounded.add(tile.bounded)
+        self.measured.add(tile.measured)
 
-def _cells_within(
-    queries: np.ndarray, bounds: np.ndarray, pivots: np.ndarray, radii: np.ndarray
-) -> np.ndarray:
-    """Mark the cells that can hold a point no farther from a query than its bound."""
-    distances = squared_distances(queries, pivots)
-    home = pivots[distances.argmin(axis=1)]
-    bounds = bounds[:, None]
-    scale = (squared_norms(queries) + squared_norms(home))[:, None] + squared_norms(pivots)
-    slack = _SLACK * (scale + bounds**2)
-    between_pivots = np.sqrt(squared_distances(home, pivots) + slack)
-    beyond_home = distances - distances.min(axis=1, keepdims=True)
-    reaches_border = beyond_home - slack <= 2 * bounds * between_pivots
-    return reaches_border & (distances - slack <= (bounds + radii) ** 2)
 
+def _matches(found: Shortlist, owners: pa.Table, others: pa.Table) -> pa.Table:
+    own, other, distances = found.best()
+    ids = owners["provider"].take(own), others["provider"].take(other)
+    return pa.table([*ids, distances], schema=_ARROW_MATCHES)
 
-def _marked(marks: np.ndarray) -> pa.Array:
-    """For each matrix row, the list of its marked columns."""
-    offsets = np.concatenate([[0], np.cumsum(marks.sum(axis=1))]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.nonzero(marks)[1].astype(np.int32))
 
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    ranked = top_rows(matches, ["provider"], ["distance", "neighbour"], k)
+    return ranked.select("provider", "place", "neighbour", "distance")
 
-def _rings(
-    sources: np.ndarray, bounds: np.ndarray, targets: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Groups of queries, each with the only points that can lie within their bounds.
 
-    Two vectors are at least as far apart as their distances from the points' centre differ.
-    """
-    centre = targets.mean(axis=0)
-    reach, away = (np.sqrt(squared_norms(vectors - centre)) for vectors in (targets, sources))
-    outwards, margins = np.argsort(reach), bounds + _SLACK * (away + bounds)
-    firsts = np.searchsorted(reach[outwards], away - margins)
-    ends = np.searchsorted(reach[outwards], away + margins, side="right")
-    order = np.argsort(firsts)
-    step = min(_QUERIES_PER_RING, max(1, _MATRIX_ENTRIES // len(targets)))
-    for group in np.split(order, range(step, len(order), step)):
-        if len(ring := outwards[firsts[group].min() : ends[group].max()]):
-            yield group, ring
-
-
-def _search_tile(queries: pa.Table, points: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` nearest points of one tile within its ``bound``; lower ids win ties."""
-    no_ids = pa.array([], pa.string())
-    found = [pa.table({"provider": no_ids, "neighbour": no_ids, "distance": np.empty(0)})]
-    if not len(queries) or not len(points):
-        return found[0]
-    points, bounds = points.sort_by("provider"), queries["bound"].to_numpy()
-    all_sources, targets = to_matrix(queries["features"]), to_matrix(points["features"])
-    for group, ring in _rings(all_sources, bounds, targets):
-        sources, last = all_sources[group], min(k, len(ring)) - 1
-        rough = squared_distances(sources, targets[ring])
-        limit = np.minimum(np.partition(rough, last, axis=1)[:, last], bounds[group] ** 2)
-        limit += _SLACK * (limit + squared_norms(sources))
-        source, place = np.nonzero(rough <= limit[:, None])
-        target = ring[place]
-        distance = np.sqrt(np.square(sources[source] - targets[target]).sum(axis=1))
-        order = np.lexsort((target, distance, source))
-        best = order[np.arange(len(source)) - np.searchsorted(source, source) < k]
-        ids = queries["provider"].take(group[source[best]]), points["provider"].take(target[best])
-        found.append(pa.table([*ids, distance[best]], schema=found[0].schema))
-    return pa.concat_tables(found)
-
-
-def _fitted_pivots(sample: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` centres from a few of Lloyd's steps. No exact result depends on them."""
-    pivots = sample[:count]
-    parts = np.array_split(sample, math.ceil(len(sample) * count / _MATRIX_ENTRIES))
-    for _ in range(_FITTING_STEPS):
-        nearest = np.concatenate([squared_distances(part, pivots).argmin(axis=1) for part in parts])
-        _, cells, sizes = np.unique(nearest, return_inverse=True, return_counts=True)
-        pivots = np.column_stack([np.bincount(cells, values) / sizes for values in sample.T])
-    return pivots
+def _with_bounds(rows: DataFrame, matches: DataFrame, k: int) -> DataFrame:
+    """Add as ``bound`` the distance of each row's ``k``-th match; with fewer it is infinite."""
+    distances = F.sort_array(F.collect_list("distance"))
+    bounds = matches.groupBy("provider").agg(F.get(distances, k - 1).alias("bound"))
+    return rows.join(bounds, "provider", "left").fillna(math.inf, "bound")
 
 
-@dataclass(frozen=True)
-class _CellIndex:
-    """Stored points with their ``cell``, and the broadcast pivots, sizes and radii of the cells."""
+def _visit(index: CellIndex, routes: DataFrame, k: int, effort: Effort | None) -> DataFrame:
+    """The best matches of each query in every block of the cells it is routed to."""
 
-    points: DataFrame
-    cells: Broadcast
-    k: int
-    tile_rows: int
+    def search(queries: pa.Table, points: pa.Table) -> pa.Table:
+        if not len(queries) or not len(points):
+            return _ARROW_MATCHES.empty_table()
+        points = points.sort_by("provider")
+        tile = Tile(to_matrix(points["features"]))
+        found = tile.search(to_matrix(queries["features"]), queries["bound"].to_numpy(), k)
+        if effort:
+            effort.add(tile)
+        return _matches(found, queries, points)
 
-    @classmethod
-    def build(cls, points: DataFrame, count: int, k: int, tile_rows: int) -> _CellIndex:
-        context = points.sparkSession.sparkContext
-        wanted = min(math.ceil(math.sqrt(count) / 2), _MAX_CELLS)
-        draw = random_fraction(DEFAULT_SEED, "pivots", "provider").alias("draw")
-        share = _SAMPLE_PER_CELL * wanted / count
-        sample = points.select(draw, "features").where(F.col("draw") < share)
-        sample = to_matrix(sample.toArrow().sort_by("draw")["features"])
-        pivots = context.broadcast(_fitted_pivots(sample, wanted))
-
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for chunk in _chunks(batch, len(pivots.value)):
-                    vectors = to_matrix(chunk["features"])
-                    cell = squared_distances(vectors, pivots.value).argmin(axis=1)
-                    reach = np.sqrt(squared_norms(vectors - pivots.value[cell]))
-                    chunk = chunk.append_column("cell", pa.array(cell, pa.int32()))
-                    yield chunk.append_column("reach", pa.array(reach))
-
-        # Among identical points the lowest ids win every tie, so no later copy can be an answer.
-        copies = [F.xxhash64("features"), "features"]
-        eligible = top_rows(points, copies, ["provider"], k).select("provider", "features")
-        schema = "provider string, features array<double>, cell int, reach double"
-        assigned = materialize(eligible.mapInArrow(assign, schema), "cells")
-        sizes, radii = np.zeros((2, len(pivots.value)))
-        extents = assigned.groupBy("cell").agg(F.count("*"), F.max("reach"))
-        for cell, size, radius in extents.collect():
-            sizes[cell], radii[cell] = size, radius
-        cells = context.broadcast((pivots.value, sizes, radii))
-        return cls(assigned.drop("reach"), cells, k, tile_rows)
-
-    def route(self, queries: DataFrame, probes: int | None) -> DataFrame:
-        """Set the ``cells`` each query visits: its closest, or else those left within its bound."""
-        cells, k = self.cells, self.k
-
-        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pivots, sizes, radii = cells.value
-            for batch in batches:
-                for chunk in _chunks(batch, len(pivots)):
-                    vectors = to_matrix(chunk["features"])
-                    if probes:
-                        marks = _closest_cells(squared_distances(vectors, pivots), sizes, probes, k)
-                    else:
-                        marks = _cells_within(vectors, chunk["bound"].to_numpy(), pivots, radii)
-                        visited = chunk["cells"]
-                        owners = np.repeat(np.arange(len(chunk)), visited.value_lengths())
-                        marks[owners, visited.flatten().to_numpy()] = False
-                    yield chunk.set_column(3, "cells", _marked(marks & (sizes > 0)))
-
-        schema = "provider string, features array<double>, bound double, cells array<int>"
-        routed = queries.select("provider", "features", "bound", "cells").mapInArrow(choose, schema)
-        return materialize(routed, "routes")
-
-    def visit(self, routes: DataFrame) -> DataFrame:
-        """The best matches of each query in every block of the cells it is routed to."""
-        visits = routes.withColumn("cell", F.explode("cells")).drop("cells")
-        pieces = F.ceil(F.count("*") / self.tile_rows)
-        lanes = visits.groupBy("cell").agg(pieces.alias("lanes"))
-        blocks = self.points.groupBy("cell").agg(pieces.alias("blocks"))
-        layout = F.broadcast(lanes.join(blocks, "cell"))
-
-        def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
-            return (
-                rows.join(layout, "cell")
-                .selectExpr(
-                    *(f"{name} AS {name}" for name in rows.columns),
-                    f"pmod(xxhash64(provider), {own}s) AS {own}",
-                    f"explode(sequence(0, {other}s - 1)) AS {other}",
-                )
-                .groupBy("cell", "block", "lane")
-            )
-
-        k = self.k
-        return (
-            tiles(visits, "lane", "block")
-            .cogroup(tiles(self.points, "block", "lane"))
-            .applyInArrow(lambda queries, points: _search_tile(queries, points, k), _MATCHES)
-        )
+    return index.meet(routes.select("provider", "features", "bound", "cells"), search, _MATCHES)
 
 
-def _best(matches: DataFrame, k: int) -> DataFrame:
-    ranked = top_rows(matches, ["provider"], ["distance", "neighbour"], k)
-    return ranked.select("provider", "place", "neighbour", "distance")
+def _hinted_matches(queries: DataFrame, points: DataFrame, hints: DataFrame, k: int) -> DataFrame:
+    """The distances to each query's first ``k`` hints that are among the points."""
+    usable = lookup(hints, points.selectExpr("provider AS neighbour"), "neighbour", "left_semi")
+    usable = usable.join(queries, "provider", "left_semi").groupBy("provider", "neighbour")
+    ranked = usable.agg(F.min("place").alias("hinted"))
+    firsts = top_rows(ranked, ["provider"], ["hinted", "neighbour"], k).join(queries, "provider")
+    pairs = lookup(firsts, points.toDF("neighbour", "towards"), "neighbour")
+    squares = "zip_with(features, towards, (own, other) -> (own - other) * (own - other))"
+    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
+    return pairs.selectExpr("provider", distance)
+
+
+def _cell_count(points: int, exact: bool, most: int = _MAX_CELLS) -> int:
+    """Visits cost more than the pairs within a tile, so an exact search takes large cells."""
+    return min(math.ceil(math.sqrt(points) / (8 if exact else 2)), most)
+
+
+def _left_to_visit(cells: Cells, queries: pa.RecordBatch) -> np.ndarray:
+    marks = cells.within(to_matrix(queries["features"]), queries["bound"].to_numpy())
+    owners = np.repeat(np.arange(len(queries)), queries["visited"].value_lengths())
+    marks[owners, queries["visited"].flatten().to_numpy()] = False
+    return marks
 
 
 def nearest_neighbours(
-    queries: DataFrame, points: DataFrame, k: int, exact: bool = True, tile_rows: int = TILE_ROWS
+    queries: DataFrame,
+    points: DataFrame,
+    k: int,
+    exact: bool = True,
+    tile_rows: int = TILE_ROWS,
+    hints: DataFrame | None = None,
+    effort: Effort | None = None,
 ) -> DataFrame:
     """For each query, its ``k`` nearest points, or all if there are fewer.
 
     Both tables hold a unique ``provider`` and its ``features``. The result has ``provider``,
     ``place`` from 1, ``neighbour`` and the true ``distance``; the lower id wins a tie. If not
     ``exact``, a few neighbours may be farther than the best possible ones.
+
+    ``hints`` is the result of an earlier search among more points or otherwise scaled features. It
+    spares an exact search its first pass. Wrong or missing hints cost time but change no result.
     """
-    points = points.select("provider", "features")
+    queries, points = (rows.select("provider", "features") for rows in (queries, points))
     count = points.count()
     if not count:
         return _best(empty_table(queries.sparkSession, _MATCHES), k)
-    index = _CellIndex.build(points, count, k, tile_rows)
-    unbounded = queries.selectExpr(
-        "provider", "features", "double('inf') AS bound", "CAST(array() AS array<int>) AS cells"
+    index = CellIndex.build(points, count, _cell_count(count, exact), k, tile_rows)
+    if exact and hints is not None:
+        bounded = _with_bounds(queries, _hinted_matches(queries, points, hints, k), k)
+        routes = index.route(bounded.withColumn("visited", F.expr(_NO_CELLS)), _left_to_visit)
+        return _best(_visit(index, routes, k, effort), k)
+
+    probes = 1 if exact else max(4, math.ceil(math.log2(count) / 2))
+    routes = index.route(
+        queries, lambda cells, rows: cells.closest(to_matrix(rows["features"]), probes, k)
     )
-    probes = 2 if exact else max(4, math.ceil(math.log2(count) / 2))
-    routes = index.route(unbounded, probes)
-    nearby = _best(index.visit(routes), k)
+    nearby = _best(_visit(index, routes.withColumn("bound", F.lit(math.inf)), k, effort), k)
     if not exact:
         return nearby
     nearby = materialize(nearby.drop("place"), "nearby")
-    bounds = nearby.groupBy("provider").agg(F.max("distance").alias("bound"))
-    remaining = index.route(routes.drop("bound").join(bounds, "provider"), probes=None)
-    return _best(nearby.unionByName(index.visit(remaining)), k)
+    bounded = _with_bounds(routes.withColumnRenamed("cells", "visited"), nearby, k)
+    return _best(nearby.union(_visit(index, index.route(bounded, _left_to_visit), k, effort)), k)
+
+
+def _within_blocks(index: CellIndex, k: int, effort: Effort | None) -> DataFrame:
+    def search(points: pa.Table) -> pa.Table:
+        points = points.sort_by("provider")
+        tile = Tile(to_matrix(points["features"]))
+        found = tile.among_themselves(k)
+        if effort:
+            effort.add(tile)
+        return _matches(found, points, points)
+
+    return index.points.groupBy("cell", "block").applyInArrow(search, _MATCHES)
+
+
+def _depths(index: CellIndex) -> np.ndarray:
+    """How far the bounds of each cell (row) reach across its border with every other, if at all."""
+    shared = index.cells
+
+    def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, count = shared.value, len(shared.value.sizes)
+        deepest = np.full((count, count), -np.inf)
+        for chunk in in_chunks(batches, count):
+            vectors, bounds = to_matrix(chunk["features"]), chunk["bound"].to_numpy()
+            homes = chunk["cell"].to_numpy()
+            depths = (1 + SLACK) * bounds[:, None] - cells.to_borders(vectors, homes)
+            np.maximum.at(deepest, homes, np.where(cells.within(vectors, bounds), depths, -np.inf))
+        pairs = np.flatnonzero(deepest > -np.inf)
+        yield pa.record_batch({"pair": pairs, "depth": deepest.ravel()[pairs]})
+
+    found = index.points.mapInArrow(overlaps, "pair bigint, depth double")
+    found = found.groupBy("pair").agg(F.max("depth").alias("depth")).toArrow()
+    depths = np.full((len(shared.value.sizes),) * 2, -np.inf)
+    depths.flat[found["pair"].to_numpy()] = found["depth"].to_numpy()
+    return depths
 
 
-def nearest_others(points: DataFrame, k: int) -> DataFrame:
-    """Each point's exact ``k`` nearest other points."""
-    found = nearest_neighbours(points, points, k + 1)
-    return _best(found.where("provider != neighbour").drop("place"), k)
+def _across_blocks(index: CellIndex, k: int, effort: Effort | None) -> DataFrame:
+    """The matches of points with a ``bound`` in other blocks; every two blocks meet only once.
+
+    Of two cells, the one whose bounds reach deeper travels. It sends the points that reach the
+    other cell, and those so close to the border that a point of the other cell may reach them.
+    """
+    depths = index.points.sparkSession.sparkContext.broadcast(_depths(index))
+
+    def choose(cells: Cells, rows: pa.RecordBatch) -> np.ndarray:
+        vectors, homes = to_matrix(rows["features"]), rows["home"].to_numpy()
+        outward, inward = depths.value[homes], depths.value[:, homes].T
+        others = np.arange(len(cells.sizes))
+        travels = (outward > inward) | (outward == inward) & (homes[:, None] < others)
+        is_sought = (inward > -np.inf) & (cells.to_borders(vectors, homes) <= inward)
+        reaches = cells.within(vectors, rows["bound"].to_numpy())
+        return travels & (reaches | is_sought) | (homes[:, None] == others)
+
+    def exchange(guests: pa.Table, hosts: pa.Table) -> pa.Table:
+        if not len(guests) or not len(hosts):
+            return _ARROW_MATCHES.empty_table()
+        guests, hosts = guests.sort_by("provider"), hosts.sort_by("provider")
+        theirs, ours = (Shortlist(rows["bound"].to_numpy(), k) for rows in (guests, hosts))
+        visiting, tile = (Tile(to_matrix(rows["features"])) for rows in (guests, hosts))
+        tile.exchange(visiting, theirs, ours)
+        if effort:
+            effort.add(visiting)
+            effort.add(tile)
+        return pa.concat_tables([_matches(theirs, guests, hosts), _matches(ours, hosts, guests)])
+
+    rows = index.points.selectExpr("provider", "features", "bound", "cell home", "block home_block")
+    only = "cell != home OR block > home_block"
+    return index.meet(index.route(rows, choose), exchange, _MATCHES, only)
+
+
+def _among_copies(points: DataFrame, indexed: DataFrame, k: int) -> DataFrame:
+    """The matches of the points that were not indexed because over ``k`` others are identical."""
+    ids = F.sort_array(F.collect_list("provider")).alias("ids")
+    crowds = indexed.groupBy("features").agg(ids).where(F.size("ids") > k)
+    spare = lookup(points, crowds, "features").where(F.col("provider") > F.col("ids")[k])
+    return spare.selectExpr("provider", f"explode(slice(ids, 1, {k}))", "0D")
+
+
+def nearest_others(
+    points: DataFrame,
+    k: int,
+    exact: bool = True,
+    tile_rows: int = TILE_ROWS,
+    effort: Effort | None = None,
+) -> DataFrame:
+    """Each point's ``k`` nearest other points, in the form of ``nearest_neighbours``.
+
+    The join is symmetric: a pair is looked at from one side only, and its distance serves both. If
+    not ``exact``, points meet only those of their own block, and may get fewer or farther ones.
+    """
+    points = points.select("provider", "features")
+    count = points.count()
+    if count < 2:
+        return _best(empty_table(points.sparkSession, _MATCHES), k)
+    cells = _cell_count(count, True, _MAX_PAIRED_CELLS)
+    index = CellIndex.build(points, count, cells, k + 1, tile_rows)
+    matches = _within_blocks(index, k, effort)
+    if not exact:
+        return _best(matches, k)
+    matches = materialize(matches, "nearby")
+    bounded = replace(index, points=materialize(_with_bounds(index.points, matches, k), "bounded"))
+    matches = matches.union(_across_blocks(bounded, k, effort))
+    if index.cells.value.sizes.sum() < count:
+        matches = matches.union(_among_copies(points, index.points, k))
+    return _best(matches, k)
 
 
 def with_neighbour_labels(neighbours: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -262,10 +262,12 @@ def with_neighbour_labels(neighbours: DataFrame, labelled: DataFrame) -> DataFra
     )
 
 
-def neighbour_votes(queries: DataFrame, labelled: DataFrame, k: int = 5) -> DataFrame:
+def neighbour_votes(
+    queries: DataFrame, labelled: DataFrame, k: int = 5, hints: DataFrame | None = None
+) -> DataFrame:
     """Label each query by the majority of its exact ``k`` nearest labelled providers."""
     return (
-        with_neighbour_labels(nearest_neighbours(queries, labelled, k), labelled)
+        with_neighbour_labels(nearest_neighbours(queries, labelled, k, hints=hints), labelled)
         .groupBy("provider")
         .agg(
             F.expr("int(count(*)) AS neighbours"),

@@ -6,7 +6,7 @@ import math
 import time
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
@@ -105,19 +105,24 @@ class TrainingSet:
             yield replace(sample, stands_for=stands_for)
 
 
-@contextmanager
-def training_set(rows: DataFrame) -> Iterator[TrainingSet]:
-    """Lay out and cache labelled feature vectors for as many fits as the block makes."""
-    enable_checkpoints(rows.sparkSession)
+def measured_set(rows: DataFrame) -> TrainingSet:
+    """Labelled feature vectors as they lie, with their class sizes and width."""
     rows = rows.select("provider", "label", "features")
     negatives, positives, width = rows.selectExpr(
         "count_if(label = 0)", "count_if(label = 1)", "max(size(features))"
     ).first()
     if not negatives + positives:
         raise InputError("there are no labelled providers to train on")
-    measured = TrainingSet(rows, {0: negatives, 1: positives}, width)
-    with cached(measured.laid_out(rows.where("label IN (0, 1)"))) as kept:
-        yield TrainingSet(kept, measured.sizes, width)
+    return TrainingSet(rows.where("label IN (0, 1)"), {0: negatives, 1: positives}, width)
+
+
+@contextmanager
+def training_set(rows: DataFrame) -> Iterator[TrainingSet]:
+    """Lay out and cache labelled feature vectors for as many fits as the block makes."""
+    enable_checkpoints(rows.sparkSession)
+    measured = measured_set(rows)
+    with cached(measured.laid_out(measured.rows)) as kept:
+        yield replace(measured, rows=kept)
 
 
 class Model(ABC):
@@ -154,6 +159,10 @@ class Learner(ABC):
 
         return map_concurrently(training.spark, timed, learners)
 
+    def primed(self, everything: Callable[[], TrainingSet]) -> Learner:
+        """A learner with the same results that is quicker on many subsets of ``everything``."""
+        return self
+
     def train(self, rows: DataFrame) -> Model:
         """Fit on a table of ``provider``, ``label`` and ``features``."""
         with training_set(rows) as training:

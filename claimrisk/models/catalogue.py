@@ -18,6 +18,7 @@ from claimrisk.models.composite import (
     Standardized,
     Voting,
 )
+from claimrisk.models.exact_forest import REMEDIES
 from claimrisk.models.logistic import Logistic
 from claimrisk.models.mllib import ITERATION_LIMIT, AnyEstimator
 from claimrisk.models.svm import KernelSvm
@@ -26,9 +27,6 @@ from claimrisk.models.trees import Boosting, Forest, RebalancedForest
 # The production model, tuned for precision because a wrong accusation is expensive.
 FINAL_FOREST = Forest(trees=100, criterion="entropy", max_depth=29, class_weights=BALANCED)
 
-# The ways in which a forest can make up for the rare label.
-REMEDIES = ("none", "tenfold", "balanced", "balanced_subsample", "undersample", "oversample")
-
 SUBSAMPLE_WEIGHTED_FOREST = RebalancedForest(undersample=False, trees=30, max_depth=1)
 BALANCED_FOREST = RebalancedForest(undersample=True, trees=16, max_depth=6)
 

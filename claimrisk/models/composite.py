@@ -7,7 +7,7 @@ held-out rows, in cross-validation either.
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -24,11 +24,15 @@ from claimrisk.models.base import (
     fit_all,
     training_set,
 )
-from claimrisk.operators.neighbours import neighbour_votes
+from claimrisk.models.splits import Binning
+from claimrisk.operators.neighbours import nearest_others, neighbour_votes
 from claimrisk.operators.oversampling import balanced_table, synthetic_minority
 from claimrisk.operators.scaling import Scaler
 from claimrisk.sources.scratch import materialize
 
+# With two folds or more, nearly every row then has enough hints outside its own fold.
+_HINTS_PER_NEIGHBOUR = 4
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -59,7 +63,7 @@ class Compression:
 class PreparedModel(Model):
     """A model that sees the features only after a learned ``step``."""
 
-    step: Scaler | Selection | Compression
+    step: Scaler | Selection | Compression | Binning
     model: Model
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -86,6 +90,13 @@ class _Prepared(Learner):
     def fit(self, training: TrainingSet) -> PreparedModel:
         return self.fit_many([self], training)[0].model
 
+    def primed(self, everything: Callable[[], TrainingSet]) -> Learner:
+        def prepared() -> TrainingSet:
+            training = everything()
+            return replace(training, rows=self.learn_step(training).apply(training.rows))
+
+        return replace(self, learner=self.learner.primed(prepared))
+
     @classmethod
     def fit_many(cls, learners: Sequence[_Prepared], training: TrainingSet) -> list[Fit]:
         step = cls.learn_step(training)
@@ -185,18 +196,29 @@ class NeighbourModel(Model):
 
     examples: DataFrame
     neighbours: int
+    hints: DataFrame | None = None
 
     def score(self, rows: DataFrame) -> DataFrame:
-        votes = neighbour_votes(rows, self.examples, self.neighbours)
+        votes = neighbour_votes(rows, self.examples, self.neighbours, self.hints)
         scores = votes.selectExpr("provider", "positive_votes / neighbours AS score", "prediction")
         return rows.drop("score", "prediction").join(scores, "provider")
 
 
 @dataclass(frozen=True)
 class NearestNeighbours(Learner):
-    """Predicts the majority label of the exact nearest training rows."""
+    """Predicts the majority label of the exact nearest training rows.
+
+    Once primed, it has ``hints``: likely neighbours among all rows, found once and without labels.
+    Each fold starts from them, and still finds its own exact neighbours under its own scaling.
+    """
 
     neighbours: int = 5
+    hints: DataFrame | None = None
+
+    def primed(self, everything: Callable[[], TrainingSet]) -> Learner:
+        wanted = _HINTS_PER_NEIGHBOUR * self.neighbours
+        likely = nearest_others(everything().rows, wanted, exact=False).drop("distance")
+        return replace(self, hints=materialize(likely, "hints"))
 
     def fit(self, training: TrainingSet) -> Model:
-        return NeighbourModel(materialize(training.rows, "examples"), self.neighbours)
+        return NeighbourModel(materialize(training.rows, "examples"), self.neighbours, self.hints)

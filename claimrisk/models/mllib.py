@@ -8,8 +8,9 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Estimator, Transformer
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.models.base import UNWEIGHTED, Learner, Model, TrainingSet
@@ -49,6 +50,21 @@ def fit_estimator(estimator: Estimator, rows: DataFrame, weight: Column) -> Tran
     return model
 
 
+def first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The model that boosting had reached after ``count`` trees. Only the JVM can assemble it."""
+    if count >= model.getNumTrees:
+        return model
+    jvm, trees = SparkSession.active()._jvm, [tree._java_obj for tree in model.trees[:count]]
+    package = jvm.org.apache.spark.ml
+    shorter = package.classification.GBTClassificationModel(
+        model.uid,
+        model._new_java_array(trees, package.regression.DecisionTreeRegressionModel),
+        model._new_java_array(model.treeWeights[:count], jvm.double),
+        model.numFeatures,
+    )
+    return GBTClassificationModel(shorter).setFeaturesCol(model.getFeaturesCol())
+
+
 @dataclass(frozen=True)
 class MllibModel(Model):
     """One or more MLlib models; the score is their mean probability of label 1."""

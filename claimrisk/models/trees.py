@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +18,16 @@ from claimrisk.models.base import (
     BALANCED,
     UNWEIGHTED,
     ClassWeights,
+    Fit,
     Learner,
     Model,
     TrainingSet,
     cached,
     resolve_weights,
 )
-from claimrisk.models.mllib import MllibModel, class_weight, fit_estimator
+from claimrisk.models.composite import PreparedModel
+from claimrisk.models.mllib import MllibModel, class_weight, first_trees, fit_estimator
+from claimrisk.models.splits import Binning
 from claimrisk.operators.sampling import with_bags
 from claimrisk.sources.scratch import materialize
 
@@ -32,14 +37,6 @@ from claimrisk.sources.scratch import materialize
 MAX_FIT_ROWS = 500_000
 
 
-def _fit_bounded(
-    estimator: Estimator, training: TrainingSet, weights: tuple[float, float], max_rows: int
-) -> Model:
-    with training.at_most(max_rows, estimator.getSeed()) as sample:
-        weight = class_weight(sample.scaled(weights))
-        return MllibModel([fit_estimator(estimator, sample.rows, weight)])
-
-
 @dataclass(frozen=True)
 class Forest(Learner):
     """A random forest that tries the square root of the features at each split."""
@@ -62,7 +59,9 @@ class Forest(Learner):
             seed=self.seed,
         )
         weights = resolve_weights(self.class_weights, training.sizes)
-        return _fit_bounded(estimator, training, weights, self.max_rows)
+        with training.at_most(self.max_rows, self.seed) as sample:
+            weight = class_weight(sample.scaled(weights))
+            return MllibModel([fit_estimator(estimator, sample.rows, weight)])
 
 
 @dataclass(frozen=True)
@@ -123,7 +122,8 @@ class Boosting(Learner):
     """Gradient-boosted trees on log loss, each grown on a random ``row_share`` of the rows.
 
     A flagged row weighs ``positive_weight`` and any other 1. No leaf holds less total weight than
-    ``min_leaf_weight``.
+    ``min_leaf_weight``. Splits lie at ``bins`` quantiles of each label among all fitted rows, so a
+    value that a few flagged providers have can get one however many other providers there are.
     """
 
     trees: int = 50
@@ -134,8 +134,25 @@ class Boosting(Learner):
     min_leaf_weight: float = 0.0
     max_rows: int = MAX_FIT_ROWS
     seed: int = DEFAULT_SEED
+    bins: int = 32
 
-    def fit(self, training: TrainingSet) -> Model:
+    @classmethod
+    def fit_many(cls, learners: Sequence[Boosting], training: TrainingSet) -> list[Fit]:
+        """Learners that differ only in their number of trees share the fit of the largest."""
+        by_size = sorted(learners, key=lambda learner: learner.trees)
+        largest = {replace(learner, trees=0): learner for learner in by_size}
+        fits = dict(zip(largest, super().fit_many(list(largest.values()), training)))
+
+        def shortened(learner: Boosting) -> Fit:
+            settings = replace(learner, trees=0)
+            whole, seconds = fits[settings]
+            model = MllibModel([first_trees(whole.model.members[0], learner.trees)])
+            share = learner.trees / largest[settings].trees
+            return Fit(replace(whole, model=model), share * seconds)
+
+        return [shortened(learner) for learner in learners]
+
+    def fit(self, training: TrainingSet) -> PreparedModel:
         weights = resolve_weights((1.0, self.positive_weight), training.sizes)
         leaf_share = self.min_leaf_weight / training.total_weight(weights)
         can_split = leaf_share < 0.5
@@ -147,4 +164,10 @@ class Boosting(Learner):
             minWeightFractionPerNode=leaf_share if can_split else 0.0,
             seed=self.seed,
         )
-        return _fit_bounded(estimator, training, weights, self.max_rows)
+        with training.at_most(self.max_rows, self.seed) as sample:
+            binning = Binning.fit(sample.rows, self.bins)
+            # MLlib looks for its splits in as many rows as the square of this, so in all of them.
+            estimator.setMaxBins(max(math.isqrt(sample.count), *map(len, binning.cuts)) + 1)
+            with cached(binning.apply(sample.rows)) as binned:
+                fitted = fit_estimator(estimator, binned, class_weight(sample.scaled(weights)))
+        return PreparedModel(binning, MllibModel([fitted]))

@@ -7,7 +7,6 @@ optimizer its real size.
 from __future__ import annotations
 
 import tempfile
-import threading
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator
@@ -20,7 +19,6 @@ from claimrisk.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_lock = threading.Lock()
 _run_folders: dict[tuple[str, str], str] = {}
 
 
@@ -37,12 +35,12 @@ def shared_folder(spark: SparkSession) -> str:
 def _run_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     run = (spark.sparkContext.applicationId, shared)
-    with _lock:
-        if run not in _run_folders:
-            folder = f"{shared}/claimrisk-{uuid.uuid4().hex}"
-            Location(spark, folder).create_temporary_folder()
-            _run_folders[run] = folder
-        return _run_folders[run]
+    if run not in _run_folders:
+        folder = f"{shared}/claimrisk-{uuid.uuid4().hex}"
+        Location(spark, folder).create_temporary_folder()
+        # Of two threads that get here together, one leaves an empty folder until the end.
+        _run_folders.setdefault(run, folder)
+    return _run_folders[run]
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -9,8 +10,9 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-import pandas as pd
+import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.schema import TABLES
@@ -62,12 +64,45 @@ def as_dict(rows: DataFrame, key: str, value: str) -> dict:
     return {row[key]: row[value] for row in rows.collect()}
 
 
-def roc_area(labels: pd.Series, scores: pd.Series) -> float:
+def roc_area(labels: ArrayLike, scores: ArrayLike) -> float:
     """The share of flagged-unflagged pairs that are in the right order, by brute force."""
-    differences = scores[labels == 1].to_numpy()[:, None] - scores[labels == 0].to_numpy()
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    differences = scores[labels == 1][:, None] - scores[labels == 0]
     return (differences > 0).mean() + (differences == 0).mean() / 2
 
 
+def plain_tree(vectors, labels, names, weights, criterion="entropy", max_depth=29) -> pa.Table:
+    """The nodes of a classification tree, by trying every split of every node in turn."""
+    nodes, pending = [], [(1, np.arange(len(labels)))]
+
+    def mass(rows: np.ndarray) -> float:
+        """Weight times impurity."""
+        totals = (np.bincount(labels[rows], minlength=2) * weights).tolist()
+        shares = [total / sum(totals) for total in totals if total]
+        if criterion == "gini":
+            return sum(totals) * sum(share * (1 - share) for share in shares)
+        return -sum(totals) * sum(share * math.log2(share) for share in shares)
+
+    while pending:
+        node, rows = pending.pop()
+        sizes, depth, splits = np.bincount(labels[rows], minlength=2), node.bit_length() - 1, []
+        weight, before = sizes @ weights, mass(rows)
+        tried = names if sizes.all() and depth < max_depth else ()
+        for name, column in zip(tried, vectors[rows].T):
+            for low, high in itertools.pairwise(np.unique(column)):
+                after = mass(rows[column <= low]) + mass(rows[column > low])
+                splits.append((name, (low + high) / 2, (before - after) / weight))
+        highest = max((gain for _, _, gain in splits), default=0)
+        best = min((split for split in splits if split[2] >= highest - 1e-9), default=(None,) * 3)
+        nodes.append((node, depth, *best, len(rows), sizes[1], sizes[1] * weights[1] / weight))
+        if splits:
+            is_left = vectors[rows, names.index(best[0])] <= best[1]
+            pending += [(2 * node, rows[is_left]), (2 * node + 1, rows[~is_left])]
+    types = {"node": "int64", "depth": "int32", "feature": "string", "threshold": "double"}
+    types |= {"gain": "double", "provider_count": "int64", "flagged_providers": "int64"}
+    return pa.table([*map(list, zip(*nodes))], schema=pa.schema(types | {"score": "double"}))
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended up with."""
     rows.collect()

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from claimrisk.models.catalogue import REMEDIES
@@ -17,11 +18,12 @@ from claimrisk.plans import (
     rescoring,
     risk,
     selection,
+    tree_tuning,
     updates_sql,
 )
 from claimrisk.plans.training_data_sql import STANDARDIZED_FEATURES_SQL
 from claimrisk.vocabulary import FEATURES
-from tests.support import roc_area, run_sql, started_jobs
+from tests.support import assert_same_rows, plain_tree, roc_area, run_sql, started_jobs
 
 CELLS = ["tn", "fp", "fn", "tp"]
 
@@ -228,6 +230,52 @@ def test_search_marks_one_winner_on_shared_folds_and_tests_it(run, labels):
     assert run.table("test_report")[CELLS].to_numpy().sum() == _test_size(labels)
 
 
+@jobs(tree_tuning.forest_tuning_run)
+def test_the_full_forest_search_tests_its_first_most_precise_setting(run, labels):
+    rows, settings = run.rows, ["criterion", "max_depth", "trees"]
+    assert len(rows) == len(rows.drop_duplicates([*settings, "fold"])) == 6_000
+    assert set(rows.provider_count) == {len(labels) - _test_size(labels)}
+    assert max(np.ptp(rows.tp + rows.fn), np.ptp(rows.tn + rows.fp)) <= 1
+    np.testing.assert_allclose(rows.fold_score, (rows.tp / (rows.tp + rows.fp)).fillna(0))
+    np.testing.assert_allclose(rows.mean_score, rows.groupby(settings).fold_score.transform("mean"))
+    ranked = rows.sort_values(["mean_score", *settings], ascending=[False, False, True, True])
+    assert ranked.best.tolist() == ranked.test_tp.notna().tolist() == [True] * 10 + [False] * 5_990
+    tested = ranked.filter(like="test_").iloc[0].tolist()
+    assert tested == run.table("test_report")[CELLS].iloc[0].tolist()
+    assert sum(tested) == _test_size(labels) and len(run.table("importances")) == len(FEATURES)
+
+
+def short_boosting_search(spark, tables, output: str):
+    return tree_tuning.boosting_tuning_run(spark, tables, output, trees=(2, 10), folds=3, repeats=2)
+
+
+@jobs(short_boosting_search)
+def test_the_boosting_search_has_one_winner_per_measure(run, labels):
+    rows = run.rows.assign(precision=lambda rows: (rows.tp / (rows.tp + rows.fp)).fillna(0))
+    rows["macro_f1"] = sum(hits / (2 * hits + rows.fp + rows.fn) for hits in (rows.tp, rows.tn))
+    candidates = rows.groupby(["learning_rate", "max_depth", "trees", "row_share"])
+    assert candidates.size().tolist() == [6] * 90
+    assert set(rows.provider_count) == {len(labels) - _test_size(labels)}
+    spread = candidates.precision.transform("std", ddof=0)
+    np.testing.assert_allclose(rows.std_precision, spread, atol=1e-12)
+    for measure in ("precision", "macro_f1"):
+        means = rows[f"mean_{measure}"]
+        np.testing.assert_allclose(means, candidates[measure].transform("mean"))
+        assert means[rows[f"best_{measure}"]].tolist() == [means.max()] * 6
+        assert run.table(f"{measure}/test_report")[CELLS].to_numpy().sum() == _test_size(labels)
+    assert run.table("macro_f1/importances").importance.sum() == pytest.approx(1)
+
+
+@jobs(tree_tuning.exact_split_tree)
+def test_the_exact_tree_of_the_providers_equals_a_plain_recursion(run, labels, medium_tables):
+    table = run_sql(features_sql.PROVIDER_FEATURES_SQL, medium_tables).to_pandas()
+    vectors = table.set_index("provider").loc[labels.index].fillna(0).to_numpy(float)
+    weights = len(labels) / 2 / np.bincount(labels)
+    expected = plain_tree(vectors, labels.to_numpy(), FEATURES, weights)
+    assert_same_rows(pa.Table.from_pandas(run.rows, expected.schema), expected)
+    assert run.table("rules").provider_count.sum() == len(labels)
+
+
 @jobs(selection.compare_model_families)
 def test_families_are_placed_by_mean_macro_f1(run, labels):
     means = run.rows.groupby("place").macro_f1.mean()

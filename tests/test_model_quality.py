@@ -4,7 +4,7 @@ import shutil
 
 import pytest
 
-from claimrisk.plans import classifiers, explanation, model_reports, selection
+from claimrisk.plans import classifiers, explanation, model_reports, selection, tree_tuning
 from claimrisk.plans.training_data import feature_table
 from claimrisk.sources.warehouse import Warehouse
 from tests.support import roc_area, started_jobs
@@ -22,10 +22,18 @@ BOUNDS = {
     classifiers.subsample_weighted_forest_scores: (0.85, 0.65),
     classifiers.balanced_forest_scores: (0.85, 0.65),
     classifiers.weighted_boosting_scores: (0.85, 0),
+    classifiers.boosted_tree_scores: (0.87, 0),
     classifiers.kernel_svm_scores: (0.83, 0),
     classifiers.ridge_logistic_scores: (0.87, 0),
 }
-LEAST_BEST_SCORE = {selection.logistic_grid_search: 0.55, selection.class_weight_search: 0.87}
+LEAST_BEST_SCORE = {
+    selection.logistic_grid_search: 0.55,
+    selection.class_weight_search: 0.87,
+    selection.forest_grid_search: 0.45,
+    selection.boosting_grid_search: 0.68,
+    selection.weighted_boosting_grid_search: 0.85,
+    tree_tuning.forest_tuning_run: 0.68,
+}
 
 
 def jobs(*functions):
@@ -62,6 +70,34 @@ def test_searches_find_a_good_candidate(started, job):
     assert started[job].result().to_pandas().mean_score.max() > LEAST_BEST_SCORE[job]
 
 
+@jobs(tree_tuning.forest_tuning_run)
+def test_the_tuned_forest_is_precise_on_held_out_providers(started, job):
+    winner = started[job].result().to_pandas().query("best").iloc[0]
+    assert winner.test_tp / (winner.test_tp + winner.test_fp) > 0.6
+
+
+def part_of_the_boosting_grid(spark, tables):
+    part = {"learning_rates": [0.01, 0.1], "depths": [3], "trees": [50, 100], "row_shares": [0.5]}
+    return tree_tuning.boosting_tuning_run(spark, tables, **part)
+
+
+@jobs(part_of_the_boosting_grid)
+def test_tuned_boosting_is_precise_and_balanced(started, job):
+    rows = started[job].result().to_pandas()
+    assert rows.mean_precision.max() > 0.68 and rows.mean_macro_f1.max() > 0.78
+
+
+@jobs(selection.cross_validated_scores)
+def test_out_of_fold_scores_rank_providers(started, job):
+    assert started[job].result().to_pandas().fold_roc_area.mean() > 0.85
+
+
+@jobs(explanation.compare_importances)
+def test_boosting_and_the_forest_rely_on_similar_features(started, job):
+    rows = started[job].result().to_pandas()
+    assert rows.boosting_z.corr(rows.forest_z) > 0
+
+
 @jobs(explanation.forest_feature_importance)
 def test_inpatient_claims_matter_more_than_cover_or_state(started, job):
     places = started[job].result().to_pandas().set_index("feature").place

@@ -18,8 +18,10 @@ from claimrisk.models.composite import (
     Standardized,
     Voting,
 )
+from claimrisk.models.exact_forest import ExactForest
 from claimrisk.models.logistic import LinearModel, Logistic
 from claimrisk.models.mllib import class_weight, fit_estimator
+from claimrisk.models.newton_boosting import NewtonBoosting
 from claimrisk.models.storage import RiskModel
 from claimrisk.models.svm import KernelSvm
 from claimrisk.models.trees import Boosting, Forest, RebalancedForest
@@ -117,6 +119,8 @@ LEARNERS = {
     "undersampled_forest": RebalancedForest(undersample=True, trees=6, max_depth=2),
     "boosting": Boosting(trees=4, max_depth=2, row_share=0.7),
     "weighted_boosting": Boosting(trees=4, max_depth=2, positive_weight=9),
+    "exact_forest": ExactForest(trees=10, max_depth=4, remedy=BALANCED),
+    "newton_boosting": NewtonBoosting(trees=10, row_share=0.7, bins=None),
     "svm": Standardized(KernelSvm(class_weights=BALANCED, calibrated=True)),
     "neighbours": OnFeatures([0, 1], NearestNeighbours(9)),
     "oversampled": Standardized(Oversampled(Logistic())),
@@ -161,7 +165,7 @@ def test_each_rebalanced_tree_sees_both_classes_with_equal_weight(train, undersa
 
 
 def test_importances_favour_the_signal_and_ignore_the_constant(models):
-    for name in ("forest", "boosting", "undersampled_forest"):
+    for name in ("forest", "boosting", "undersampled_forest", "exact_forest", "newton_boosting"):
         shares = models[name].importances()
         assert sum(shares) == pytest.approx(1) and np.argmax(shares) == 0 and shares[4] == 0
     assert np.flatnonzero(models["lasso"].importances()).tolist() in ([0], [0, 1])
@@ -200,7 +204,7 @@ def test_a_solver_that_runs_out_of_iterations_says_so(train, caplog):
 def test_the_least_leaf_weight_bounds_the_size_of_trees(train):
     for leaf_weight, nodes in ((150, 3), (250, 1)):
         boosted = Boosting(trees=1, max_depth=5, min_leaf_weight=leaf_weight).train(train)
-        assert boosted.members[0].totalNumNodes == nodes
+        assert boosted.model.members[0].totalNumNodes == nodes
 
 
 def test_forest_is_the_same_for_any_input_layout(models, train, held_out):

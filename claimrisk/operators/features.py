@@ -100,11 +100,6 @@ def feature_inputs(
     )
 
 
-def own_features(inputs: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    """The features that follow from a provider's own ``feature_inputs``: all but ``duplicate``."""
-    return provider_rollup(inputs, _own_sums(vocabulary), MEAN_FEATURES)
-
-
 def _held_by(rows: DataFrame, vocabulary: Vocabulary) -> tuple[list[str], list[str]]:
     """The summed and the averaged features for which ``rows`` has a column."""
     held = set(rows.columns)

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimrisk.operators.joins import broadcast_if_small
 from claimrisk.schema import CLAIM_COLUMNS, CLAIM_KEY
 
 # A claim's latest version is the highest in this order.
@@ -35,14 +34,23 @@ def latest_versions(versions: DataFrame, **summaries: Column) -> DataFrame:
     )
 
 
-def both_versions(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """The stored claims and the ``latest`` fed versions in one table.
+def claim_moves(counted: DataFrame, fed: DataFrame) -> DataFrame:
+    """Each fed claim's latest version with ``sign`` 1, and the one it replaces with ``sign`` -1.
 
-    ``is_stored`` marks the rows that count before the feed, ``is_merged`` those that count after.
+    ``counted`` holds the versions applied so far; one without a version is older than any message.
+    A claim whose latest version is already among them does not move.
     """
-    fed = broadcast_if_small(latest.selectExpr(*CLAIM_KEY, "true AS is_fed"))
+    known = counted.withColumn("is_counted", F.lit(True))
+    claim, version = F.struct(*fed.columns), F.struct(*VERSION)
     return (
-        stored.join(fed, list(CLAIM_KEY), "left")
-        .selectExpr(*stored.columns, "true AS is_stored", "is_fed IS NULL AS is_merged")
-        .union(latest.selectExpr(*stored.columns, "false", "true"))
+        known.unionByName(fed, allowMissingColumns=True)
+        .groupBy(*CLAIM_KEY)
+        .agg(
+            F.max_by(claim, F.when(F.col("is_counted"), version)).alias("replaced"),
+            F.max_by(claim, version).alias("latest"),
+        )
+        .where("NOT replaced.feed_id <=> latest.feed_id")
+        .selectExpr("stack(2, replaced, -1, latest, 1) AS (claim, sign)")
+        .where("claim IS NOT NULL")
+        .select("claim.*", "sign")
     )

@@ -58,10 +58,14 @@ def _bytes_of(value: Column, data_type: T.DataType) -> Column:
     return _BYTES_PER_FIELD + F.coalesce(content, none)
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """An upper estimate of the memory that a row of ``table`` takes."""
+    return sum(_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
+
+
 def fits_broadcast(table: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
     """Measure whether ``table`` takes at most ``limit`` bytes in memory."""
-    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (table.agg(F.sum(row_bytes(table))).first()[0] or 0) <= limit
 
 
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
@@ -69,6 +73,21 @@ def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFr
     return F.broadcast(table) if fits_broadcast(table, limit) else table
 
 
+def hashes_fit_broadcast(count: int, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether ``count`` 64-bit hashes take at most ``limit`` bytes in memory."""
+    return count * _BYTES_PER_FIELD <= limit
+
+
+def sift(rows: DataFrame, key: Sequence[str], hashes: DataFrame, are_few: bool) -> DataFrame:
+    """The ``rows`` whose ``xxhash64`` of ``key`` is in a one-column table, for when few are.
+
+    If the hashes ``are_few`` by ``hashes_fit_broadcast``, the rows are dropped where they are read.
+    """
+    hashes = hashes.toDF("_hash")
+    hashes = F.broadcast(hashes) if are_few else hashes.distinct().hint("rebalance")
+    return rows.join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_semi")
+
+
 def matching_rows(
     rows: DataFrame, table: DataFrame, key: str, limit: int = BROADCAST_BYTES
 ) -> DataFrame:

@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimrisk.concurrency import run_concurrently
 from claimrisk.dataset import Dataset
-from claimrisk.functions.recode import or_zero
+from claimrisk.errors import InputError
 from claimrisk.functions.slots import code_signature
-from claimrisk.operators import features
-from claimrisk.operators.cleaning import impute_deductible, usual_deductible
-from claimrisk.operators.duplicates import one_off_counts
-from claimrisk.operators.feed import VERSION, both_versions, fed_claims, latest_versions
-from claimrisk.operators.joins import broadcast_if_small
+from claimrisk.operators import tallies
+from claimrisk.operators.features import feature_inputs
+from claimrisk.operators.feed import VERSION, claim_moves, fed_claims, latest_versions
+from claimrisk.operators.joins import BROADCAST_BYTES, hashes_fit_broadcast, sift
 from claimrisk.schema import CLAIM_KEY, DEDUCTIBLE, INPATIENT
-from claimrisk.sources.scratch import materialize
-from claimrisk.sources.sinks import output_folder, write_table
-from claimrisk.sources.versioned import KeyedTable
+from claimrisk.sources.sinks import output_folder
+from claimrisk.sources.versioned import AppendOnlyTable, KeyedTable
 from claimrisk.sources.warehouse import Warehouse
 from claimrisk.vocabulary import FEATURES, MEAN_FEATURES
 
+# A message moves two claims. Each has a row of sums, and three tallies of two credits each.
+_KEYS_PER_MESSAGE = 14
+
+_FEATURE_TABLE = "provider string, " + ", ".join(
+    f"{name} {'double' if name in MEAN_FEATURES else 'bigint'}" for name in FEATURES
+)
+_DEDUCTIBLES = "amount double, claims bigint"
+
 
 class ClaimStore:
     """The claim table that feeds are merged into, with a ledger of the messages it has seen.
@@ -66,70 +75,103 @@ class ClaimStore:
         return self._claims.read().drop(*VERSION)
 
 
-def _affected_claims(stored: Dataset, feed: DataFrame) -> DataFrame:
-    """The usable ``feature_inputs``, before and after the feed, that its changes bear on."""
-    latest = materialize(latest_versions(fed_claims(feed)), "latest-claims")
-    claims = both_versions(stored.claims, latest).withColumn("signature", code_signature())
-    usual = (usual_deductible(rows) for rows in (stored.claims, claims.where("is_merged")))
-    usual_before, usual_now = feed.sparkSession.range(1).select(*usual).first()
-    has_moved = "is_stored != is_merged"
-    if usual_before != usual_now:
-        has_moved += f" OR inpatient = 1 AND {DEDUCTIBLE} IS NULL"
-    moved = materialize(claims.where(has_moved).select("provider", "signature"), "moved-claims")
+def _of_keys(rows: DataFrame, key: Sequence[str], named: DataFrame, are_few: bool) -> DataFrame:
+    """The rows whose key is among those ``named``, and perhaps a few whose key hashes alike."""
+    return sift(rows, key, named.select(F.xxhash64(*key)), are_few)
 
-    marks = {name: f"of_moved_{name}" for name in moved.columns}
-    for name, mark in marks.items():
-        values = materialize(moved.select(name, F.lit(True).alias(mark)).distinct(), "moved")
-        claims = claims.join(broadcast_if_small(values), name, "left")
-    claims = impute_deductible(claims.where(" OR ".join(marks.values())), F.lit(usual_now))
-    keep = ["is_stored", "is_merged", *marks.values()]
-    inputs = features.feature_inputs(claims, stored.beneficiaries, keep=keep)
-    return materialize(stored.of_listed_providers(inputs), "affected-claims")
+
+def _deductibles(moves: DataFrame) -> DataFrame:
+    known = moves.where(f"inpatient = 1 AND {DEDUCTIBLE} IS NOT NULL")
+    return known.selectExpr(f"{DEDUCTIBLE} AS amount", "sign AS claims")
 
 
 class FeatureStore:
-    """A provider feature table that is refreshed in place, with a copy of its ``first`` state."""
+    """A provider feature table that is refreshed in place, by the claims that changed alone.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        columns = (f"{name} {'double' if name in MEAN_FEATURES else 'bigint'}" for name in FEATURES)
-        schema = ", ".join(["provider string", *columns])
-        self._table = KeyedTable(spark, folder, schema, ["provider"])
-        self._spark, self._first = spark, f"{folder}/first"
+    Beside it lie the signed changes of every version (see ``operators.tallies``): the claim
+    ``moves``, the ``sums`` and the ``tallies``. They count once their version of the table is
+    written, so a stopped refresh can simply be run again. A feed whose keys take at most
+    ``broadcast_bytes`` shuffles nothing but the rows it bears on.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, broadcast_bytes: int = BROADCAST_BYTES
+    ) -> None:
+        claim = f"inpatient int, {INPATIENT.toDDL()}, received_at timestamp, feed_id bigint"
+        self._spark, self._broadcast_bytes = spark, broadcast_bytes
+        self._table = KeyedTable(spark, folder, _FEATURE_TABLE, ["provider"])
+        self._moves = AppendOnlyTable(spark, f"{folder}/moves", f"{claim}, sign int")
+        self._sums = AppendOnlyTable(spark, f"{folder}/sums", tallies.SUMS)
+        self._tallies = AppendOnlyTable(spark, f"{folder}/tallies", tallies.TALLIES)
+        self._amounts = AppendOnlyTable(spark, f"{folder}/deductibles", _DEDUCTIBLES)
 
     def initialize(self, stored: Dataset) -> None:
         """Write the features of the stored claims, unless the table already exists."""
-        if self._table.next_version() == 0:
-            table = features.features_from_raw(stored)
-            self._table.commit(0, write_table(table, self._first))
+        if self._table.next_version():
+            return
+        claims = stored.claims.withColumn("sign", F.lit(1))
+        listed = stored.of_listed_providers(claims)
+        inputs = feature_inputs(listed, stored.beneficiaries, keep=["sign"])
+
+        def count_deductibles() -> tuple[float | None, ...]:
+            counts = _deductibles(claims).groupBy("amount").agg(F.sum("claims").alias("claims"))
+            self._amounts.append(0, counts)
+            return self._usual_deductibles(self._moves.read(0), self._moves.read(0))
+
+        sums, changed, (usual, _) = run_concurrently(
+            self._spark,
+            lambda: self._sums.append(0, tallies.signed_sums(inputs)),
+            lambda: self._tallies.append(0, tallies.changed_tallies(inputs, self._tallies.read(0))),
+            count_deductibles,
+        )
+        credits = tallies.credits_of(changed)
+        self._table.commit(0, tallies.tallied_features(sums, self.read(), credits, usual))
+
+    def _usual_deductibles(self, applied: DataFrame, moves: DataFrame) -> tuple[float | None, ...]:
+        """The commonest inpatient deductible after the ``applied`` moves and after all."""
+        earlier = self._amounts.read().union(_deductibles(applied))
+        earlier = earlier.selectExpr("*", "claims AS earlier")
+        counts = earlier.union(_deductibles(moves).selectExpr("*", "0")).groupBy("amount")
+        counts = counts.agg(*(F.sum(name).alias(name) for name in ("earlier", "claims")))
+        commonest = "max_by(amount, if({0} > 0, struct({0}, -amount), NULL))".format
+        return tuple(counts.selectExpr(commonest("earlier"), commonest("claims")).first())
 
     def refresh(self, stored: Dataset, feed: DataFrame) -> None:
-        """Apply ``feed``, which holds all messages received since the claims were stored.
-
-        The first version of the table is corrected by difference. Only two sorts of claims are
-        shuffled: those of a provider who gains, loses or changes one, and those that share their
-        signature with such a claim. Only rows that differ are written.
-        """
-        first, current = self._spark.read.parquet(self._first), self.read()
-        affected = _affected_claims(stored, feed)
-        rebuilt = affected.where("of_moved_provider")
-        own = features.own_features(rebuilt.where("is_merged")).unionByName(
-            first.join(rebuilt.select("provider").distinct(), "provider", "left_anti"),
-            allowMissingColumns=True,
-        )
-        twins = affected.where("of_moved_signature")
-        lost = one_off_counts(twins.where("is_stored")).selectExpr("provider", "-one_off_claims")
-        one_offs = (
-            first.selectExpr("provider", "claim_count - duplicate AS one_offs")
-            .union(lost)
-            .union(one_off_counts(twins.where("is_merged")))
-            .groupBy("provider")
-            .agg(F.sum("one_offs").alias("one_offs"))
+        """Apply messages to the features of ``stored``. Feeds may overlap and come in any order."""
+        if not (version := self._table.next_version()):
+            raise InputError("the feature table must be initialized before it is refreshed")
+        few = hashes_fit_broadcast(_KEYS_PER_MESSAGE * feed.count(), self._broadcast_bytes)
+        fed, applied = fed_claims(feed), self._moves.read(version)
+        counted = stored.claims.unionByName(applied.where("sign = 1"), allowMissingColumns=True)
+        counted = _of_keys(counted, CLAIM_KEY, fed, few)
+        moves = self._moves.append(version, claim_moves(counted, fed))
+
+        listed = moves
+        if stored.providers is not None:
+            providers = _of_keys(stored.providers, ["provider"], moves, few)
+            listed = moves.join(providers, "provider", "left_semi")
+        patients = _of_keys(stored.beneficiaries, ["beneid"], moves, few)
+        inputs = feature_inputs(listed, patients, keep=["sign"])
+
+        def tally() -> DataFrame:
+            marks = tallies.tally_marks(moves.withColumn("signature", code_signature()))
+            earlier = _of_keys(self._tallies.read(version), tallies.TALLY_KEY, marks, few)
+            return self._tallies.append(version, tallies.changed_tallies(inputs, earlier))
+
+        added, changed, (usual_before, usual) = run_concurrently(
+            self._spark,
+            lambda: self._sums.append(version, tallies.signed_sums(inputs)),
+            tally,
+            lambda: self._usual_deductibles(applied, moves),
         )
-        duplicates = F.col("claim_count") - or_zero("one_offs")
-        fresh = own.join(one_offs, "provider", "left").withColumn("duplicate", duplicates)
-        fresh = materialize(fresh.select(current.columns), "refreshed-features")
-        emptied = current.join(fresh, "provider", "left_anti")
-        self._table.commit(self._table.next_version(), fresh.subtract(current), emptied)
+        sums, credits = self._sums.read(version + 1), tallies.credits_of(changed)
+        touched = credits.select("owner").union(added.select(F.xxhash64("provider")))
+        if usual != usual_before:
+            imputed = sums.where("imputed > 0").select(F.xxhash64("provider"))
+            touched, few = touched.union(imputed), False
+        sums, current = (sift(rows, ["provider"], touched, few) for rows in (sums, self.read()))
+        fresh = tallies.tallied_features(sums, current, credits, usual)
+        self._table.commit_marked(version, fresh, is_removed=F.col("claim_count") == 0)
 
     def read(self) -> DataFrame:
         return self._table.read()

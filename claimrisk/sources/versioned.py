@@ -7,6 +7,7 @@ job at a time may write to a table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,11 +40,13 @@ class AppendOnlyTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str) -> None:
         self.spark, self.path, self.schema = spark, path, _as_struct(schema)
 
-    def append(self, batch: int, rows: DataFrame) -> None:
-        write_table(rows.to(self.schema), f"{self.path}/batch={batch}")
+    def append(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Write a batch, and return it as stored."""
+        return write_table(rows.to(self.schema), f"{self.path}/batch={batch}")
 
-    def read(self) -> DataFrame:
-        paths = [f"{self.path}/batch={n}" for n in _finished(self.spark, self.path, "batch")]
+    def read(self, before: float = math.inf) -> DataFrame:
+        batches = _finished(self.spark, self.path, "batch")
+        paths = [f"{self.path}/batch={number}" for number in batches if number < before]
         if not paths:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -144,6 +147,19 @@ class KeyedTable:
         if removals is not None:
             marks = removals.select(*self.key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(marks, allowMissingColumns=True)
+        self._write_changes(version, changes)
+
+    def commit_marked(self, version: int, rows: DataFrame, is_removed: Column) -> None:
+        """Like ``commit``, from one table that is computed once."""
+        mark = F.when(is_removed, True).alias(_REMOVED)
+        values = (
+            name if name in self.key else f"if({_REMOVED}, NULL, {name}) AS {name}"
+            for name in self.schema.names
+        )
+        marked = rows.to(self.schema).select("*", mark)
+        self._write_changes(version, marked.selectExpr(*values, _REMOVED))
+
+    def _write_changes(self, version: int, changes: DataFrame) -> None:
         generation, *later = [*self._versions(before=version), version]
         write_table(changes, self._folder(generation, version))
         if self._needs_snapshot(generation, len(later)) and self._versions()[0] != version:

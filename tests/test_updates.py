@@ -1,6 +1,10 @@
 """Merging feeds into stored claims and refreshing provider features."""
 
+import pytest
+
+from claimrisk.errors import InputError
 from claimrisk.plans import updates, updates_sql
+from claimrisk.plans.features_sql import PROVIDER_FEATURES_SQL
 from claimrisk.sources.sinks import SUCCESS_MARKER
 from claimrisk.sources.warehouse import Warehouse
 from tests.made_up import claim, listed, message, patient, write_tables
@@ -54,8 +58,43 @@ def test_refresh_reaches_providers_that_the_feed_never_names(spark, tmp_path):
     assert spark.read.parquet(f"{changes}/version=2").isEmpty()
 
 
-def test_a_small_feed_sets_few_claims_in_motion(spark, medium_tables):
-    warehouse = Warehouse(spark, medium_tables)
-    feed = warehouse.read("claim_feed").where("is_inpatient").orderBy("feed_id").limit(3)
-    affected = updates._affected_claims(warehouse.dataset, feed)
-    assert 0 < affected.count() < warehouse.claims.count() / 5
+@pytest.mark.parametrize("broadcast_bytes", [2**26, 0])
+def test_overlapping_feeds_in_any_order_equal_a_rebuild(
+    spark, awkward_tables, tmp_path, broadcast_bytes
+):
+    warehouse = Warehouse(spark, awkward_tables)
+    store = updates.FeatureStore(spark, str(tmp_path), broadcast_bytes)
+    with pytest.raises(InputError, match="initialized"):
+        store.refresh(warehouse.dataset, warehouse.read("claim_feed"))
+    store.initialize(warehouse.dataset)
+    assert_same_rows(store.read(), run_sql(PROVIDER_FEATURES_SQL, awkward_tables))
+    for part in ("feed_id % 3 = 0", "feed_id >= 80", "feed_id < 120"):
+        store.refresh(warehouse.dataset, warehouse.read("claim_feed").where(part))
+    assert_same_rows(store.read(), run_sql(updates_sql.REFRESHED_FEATURES_SQL, awkward_tables))
+
+
+def test_a_correction_frees_its_twin_and_leaves_no_trace_of_a_huge_amount(spark, tmp_path):
+    def billed(claimid: str, provider: str, code: str, paid: float, **columns) -> dict:
+        return claim(claimid, "B1", provider, [code], inscclaimamtreimbursed=paid, **columns)
+
+    stored = [billed("C1", "P1", "a", 1e300, attendingphysician="D1")]
+    stored += [billed("C2", "P1", "b", 3e-9), billed("C3", "P2", "a", 0.1)]
+    tables = write_tables(
+        tmp_path,
+        outpatient_claims=stored,
+        beneficiaries=[patient("B1")],
+        providers=listed(P1=None, P2=None),
+        claim_feed=[message(1, 0, billed("C1", "P1", "c", 0.0))],
+    )
+    rows = updates.provider_features_refresh(spark, tables).orderBy("provider")
+    found = rows.select("duplicate", "attphys_connections", "inscclaimamtreimbursed").collect()
+    assert found == [(0, 1, 1.5e-9), (0, 1, 0.1)]
+
+
+def test_a_small_feed_sets_few_claims_in_motion(spark, medium_tables, tmp_path):
+    warehouse, store = Warehouse(spark, medium_tables), updates.FeatureStore(spark, str(tmp_path))
+    store.initialize(warehouse.dataset)
+    store.refresh(warehouse.dataset, warehouse.read("claim_feed").orderBy("feed_id").limit(3))
+    most = {"moves/batch": 6, "sums/batch": 6, "tallies/batch": 18, "generation=0/version": 12}
+    for folder, rows in most.items():
+        assert 0 < spark.read.parquet(f"{tmp_path}/{folder}=1").count() <= rows

@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimrisk.concurrency import run_concurrently
 from claimrisk.dataset import Dataset, provider_labels
 from claimrisk.functions import dates, recode, slots
-from claimrisk.operators.duplicates import flag_duplicates, signed_claims
-from claimrisk.operators.joins import broadcast_if_small, outer_lookup
+from claimrisk.operators.duplicates import Repeats, signed_claims
+from claimrisk.operators.joins import BROADCAST_BYTES, broadcast_if_small, outer_lookup
 from claimrisk.schema import (
     ADMIT_CODE,
     ANNUAL_AMOUNTS,
@@ -114,16 +115,23 @@ def patient_visits(
     return visits.withColumns({"age": dates.age_at_claim(), **_state_flags(vocabulary)})
 
 
-def with_patients(claims: DataFrame, beneficiaries: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def with_patients(
+    claims: DataFrame,
+    beneficiaries: DataFrame,
+    vocabulary: Vocabulary,
+    repeats: Repeats | None = None,
+) -> DataFrame:
     """Join claims to their patients, with the narrow derived columns of both.
 
     Claims of unknown patients are dropped. Code flags stay packed until ``with_flags``, which
-    belongs after the last shuffle.
+    belongs after the last shuffle. With ``repeats``, the same join also adds ``duplicate``.
     """
     of_claim, of_patient = _claim_measures(vocabulary), _patient_measures()
     patients = beneficiaries.withColumns(recode.condition_flags() | of_patient)
-    joined = claims.withColumns(of_claim).join(patients, "beneid")
-    return joined.selectExpr(*claims.columns, *_PATIENT_COLUMNS, *of_patient, *of_claim)
+    columns = [*claims.columns, *_PATIENT_COLUMNS, *of_patient, *of_claim]
+    if repeats is None:
+        return claims.withColumns(of_claim).join(patients, "beneid").selectExpr(*columns)
+    return repeats.flag(claims.withColumns(of_claim), patients).selectExpr(*columns, "duplicate")
 
 
 def with_flags(claims: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -133,19 +141,32 @@ def with_flags(claims: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return claims.withColumns(derived).drop(*masks)
 
 
-def clean_claims(dataset: Dataset, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+def clean_claims(
+    dataset: Dataset,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
     """One enriched row per usable claim, with its duplicate flag.
 
     With a provider list, only listed providers' claims are kept and each gets its ``label``.
     A dropped claim makes no other claim a duplicate. Duplicates are found from ids and signatures
-    alone, so whole claims meet the patients once.
+    alone, so whole claims meet the patients once, even if signatures exceed ``broadcast_bytes``.
     """
-    claims = with_patients(impute_deductible(dataset.claims), dataset.beneficiaries, vocabulary)
-    if dataset.providers is not None:
-        labels = broadcast_if_small(provider_labels(dataset.providers))
-        claims = claims.join(labels, "provider").selectExpr(*claims.columns, "label")
-    usable = dataset.usable(signed_claims(dataset.claims))
-    return with_flags(flag_duplicates(claims, among=usable), vocabulary)
+
+    def find_repeats() -> Repeats:
+        return Repeats.among(dataset.usable(signed_claims(dataset.claims)), broadcast_bytes)
+
+    def measure_labels() -> DataFrame | None:
+        listed = dataset.providers
+        return None if listed is None else broadcast_if_small(provider_labels(listed))
+
+    repeats, labels = run_concurrently(dataset.claims.sparkSession, find_repeats, measure_labels)
+    imputed = impute_deductible(dataset.claims)
+    claims = with_patients(imputed, dataset.beneficiaries, vocabulary, repeats)
+    if labels is not None:
+        *columns, duplicate = claims.columns
+        claims = claims.join(labels, "provider").selectExpr(*columns, "label", duplicate)
+    return with_flags(claims, vocabulary)
 
 
 def lossless_table(dataset: Dataset, cutoff: datetime.date = dates.AGE_CUTOFF) -> DataFrame:

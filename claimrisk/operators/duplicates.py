@@ -6,36 +6,101 @@ Short signatures are therefore very hot keys, which is why nothing here uses a w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.functions.recode import or_zero, present
 from claimrisk.functions.slots import code_signature
-from claimrisk.operators.joins import BROADCAST_BYTES, broadcast_if_small
+from claimrisk.operators.joins import BROADCAST_BYTES, broadcast_if_small, lookup, row_bytes
 from claimrisk.schema import ADMIT_CODE, DIAGNOSIS_SLOTS, PROCEDURE_SLOTS, REIMBURSED
 from claimrisk.sources.scratch import materialize
 
+# A patient with more repeated signatures gets several rows to carry them.
+_SIGNATURES_PER_LANE = 256
+
 
 def signed_claims(claims: DataFrame) -> DataFrame:
     """Each claim reduced to ``provider``, ``beneid`` and ``signature``, ready to be shuffled."""
     return claims.select("provider", "beneid", code_signature().alias("signature"))
 
 
-def flag_duplicates(
-    claims: DataFrame, among: DataFrame | None = None, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """Add ``duplicate``: 1 on every claim whose signature occurs again, the first one too.
+def _fewest_copies_that_fit(repeated: DataFrame, limit: int) -> int:
+    """A power of two such that the signatures with as many copies take at most ``limit`` bytes."""
+    sizes = repeated.groupBy(F.length(F.bin("_copies"))).agg(F.sum(row_bytes(repeated)))
+    for bits, size in sorted(sizes.collect(), reverse=True):
+        if (limit := limit - size) < 0:
+            return 2**bits
+    return 2
+
+
+def _in_lanes(rows: DataFrame, busy: DataFrame, lane: Column) -> DataFrame:
+    return rows.join(busy, "beneid", "left").select(*rows.columns, lane.alias("_lane"))
+
 
-    Occurrences are counted ``among`` the given ``signed_claims``, by default those of ``claims``.
-    Whole claims are shuffled only if the repeated signatures measure over ``broadcast_bytes``.
+def _lane_of(signature: Column) -> Column:
+    lanes = F.col("_lanes")
+    return F.when(lanes.isNotNull(), F.pmod(F.xxhash64(signature), lanes)).otherwise(0)
+
+
+@dataclass(frozen=True)
+class Repeats:
+    """The signatures that occur more than once, arranged so that no whole claim travels to them.
+
+    The ``heavy`` ones, as many as fit, are broadcast. The ``light`` ones are listed per patient
+    from ids and signatures alone, and reach the claims with the patient's row. ``busy`` names the
+    patients whose list is cut into lanes.
     """
-    among = signed_claims(claims) if among is None else among
-    repeated = among.groupBy("signature").agg(F.count("*").alias("_copies")).where("_copies > 1")
-    repeated = broadcast_if_small(materialize(repeated, "repeated-signatures"), broadcast_bytes)
-    signed = claims.withColumn("signature", code_signature())
-    return signed.join(repeated, "signature", "left").select(
-        *claims.columns, present("_copies").alias("duplicate")
-    )
+
+    heavy: DataFrame
+    light: DataFrame | None = None
+    busy: DataFrame | None = None
+
+    @classmethod
+    def among(cls, signed: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> Repeats:
+        """Find the repeats among some ``signed_claims``."""
+        counts = signed.groupBy("signature").agg(F.count("*").alias("_copies"))
+        repeated = materialize(counts.where("_copies > 1"), "repeated-signatures")
+        fewest = _fewest_copies_that_fit(repeated, broadcast_bytes)
+        heavy = F.broadcast(repeated.where(F.col("_copies") >= fewest))
+        if fewest == 2:
+            return cls(heavy)
+        rest = signed.join(heavy, "signature", "left_anti").select("beneid", "signature")
+        pairs = materialize(rest.join(repeated, "signature", "left_semi").distinct(), "twins")
+        lanes = F.ceil(F.count("*") / _SIGNATURES_PER_LANE).alias("_lanes")
+        busy = materialize(pairs.groupBy("beneid").agg(lanes).where("_lanes > 1"), "busy-patients")
+        busy = broadcast_if_small(busy, broadcast_bytes)
+        light = _in_lanes(pairs, busy, _lane_of(F.col("signature"))).groupBy("beneid", "_lane")
+        return cls(heavy, light.agg(F.collect_list("signature").alias("_light")), busy)
+
+    def _with_light(self, claims: DataFrame, patients: DataFrame | None) -> DataFrame:
+        key, claims = ["beneid", "_lane"], _in_lanes(claims, self.busy, _lane_of(code_signature()))
+        if patients is None:
+            return lookup(claims, self.light, key, "left")
+        every_lane = F.expr("explode(sequence(0, coalesce(_lanes, 1) - 1))")
+        patients = _in_lanes(patients, self.busy, every_lane)
+        return lookup(claims, patients.join(self.light, key, "left"), key)
+
+    def flag(self, claims: DataFrame, patients: DataFrame | None = None) -> DataFrame:
+        """Add ``duplicate`` to claims, and inner-join them to ``patients`` in the same shuffle."""
+        is_repeated = F.col("_copies").isNotNull()
+        if self.light is not None:
+            claims = self._with_light(claims, patients)
+            is_repeated |= F.coalesce(F.array_contains("_light", F.col("signature")), F.lit(False))
+        elif patients is not None:
+            claims = claims.join(patients, "beneid")
+        signed = claims.withColumn("signature", code_signature())
+        flagged = signed.join(self.heavy, "signature", "left").select(
+            *claims.columns, is_repeated.cast("int").alias("duplicate")
+        )
+        return flagged.drop("_lane", "_light")
+
+
+def flag_duplicates(claims: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Add ``duplicate``: 1 on every claim whose signature occurs again, the first one too."""
+    repeats = Repeats.among(signed_claims(claims), broadcast_bytes)
+    return repeats.flag(claims).select(*claims.columns, "duplicate")
 
 
 def one_off_counts(signed: DataFrame) -> DataFrame:

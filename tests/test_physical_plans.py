@@ -1,6 +1,7 @@
 """Properties of the executed plans that matter on a large cluster."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def _with_half_the_providers_unlisted(data: Dataset):
 @pytest.mark.parametrize(
     ("query", "hot_keys"),
     [
-        (lambda data: duplicates.flag_duplicates(data.claims, broadcast_bytes=0), {"signature"}),
+        (lambda data: duplicates.flag_duplicates(data.claims, broadcast_bytes=0), {"beneid"}),
         (lambda data: network.attach_degrees(data.claims), {"provider"}),
         (cleaning.lossless_table, {"provider", "beneid"}),
         (features.features_from_raw, {"beneid"}),
@@ -118,6 +119,26 @@ def test_whole_claims_are_shuffled_only_to_meet_their_patients(spark, lopsided):
     assert not re.search(r"hashpartitioning\((signature|provider)#", plan)
 
 
+def test_signatures_beyond_a_broadcast_reach_the_claims_with_their_patient(spark, lopsided):
+    # Besides the one heavy signature, 20,000 claims, many of the busiest patient, come in pairs.
+    is_paired = "claimid < 30000 AND int(claimid) % 3 < 2"
+    code = F.expr(f"if({is_paired}, 'x' || int(claimid) div 3, clmdiagnosiscode_1)")
+    paired = replace(lopsided, claims=lopsided.claims.withColumn("clmdiagnosiscode_1", code))
+    with settings(spark, AT_SCALE):
+        summary = cleaning.clean_claims(paired, broadcast_bytes=1_000).selectExpr(
+            "count_if(duplicate = int(claimid < 30000 OR int(claimid) % 3 = 2))",
+            "count(*)",
+            "max(xxhash64(*))",
+        )
+        plan = executed_plan(summary)
+        assert summary.collect()[0][:2] == (90_000, 90_000)
+    assert re.findall(r"SortMergeJoin\S* \[(\w+)#.*, (\w+)", plan) == [
+        ("beneid", "Inner"),
+        ("beneid", "LeftOuter"),
+    ]
+    assert not re.search(r"hashpartitioning\((signature|provider)#", plan)
+
+
 def test_duplicates_are_the_same_by_broadcast_and_by_shuffle(spark, awkward_tables):
     claims = Warehouse(spark, awkward_tables).claims
     shuffled = duplicates.flag_duplicates(claims, broadcast_bytes=0)

@@ -1,19 +1,23 @@
 """Running provider totals that take back what a corrected claim had added.
 
-Streaming aggregates cannot retract, so each batch is turned into signed changes against three
-tables: the counted version of each claim, the claims behind each provider's link to a patient or
-physician, and the totals. No provider is ever summed up again from its claims.
+Streaming aggregates cannot retract. So Spark's state store keeps the counted version of each claim
+and hands it back when a later one arrives. These signed changes are applied to two tables: the
+claims behind each provider's link to a patient or physician, and the totals. A batch reads no table
+of claims, and no provider is ever summed up again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from claimrisk.concurrency import run_concurrently
-from claimrisk.operators.feed import fed_claims, latest_versions
+from claimrisk.operators.feed import fed_claims
 from claimrisk.schema import CLAIM_KEY, REIMBURSED
 from claimrisk.sources.scratch import short_lived_tables
 from claimrisk.sources.sinks import output_folder
@@ -24,7 +28,9 @@ from claimrisk.streaming.runner import StreamJob, table_stream
 # Decimal sums can be taken back without leaving rounding errors that depend on batch boundaries.
 # No decimal spans all doubles, so there is one sum per magnitude, in units of 65536 to that power.
 _UNITS = "decimal(38, 20)"
-_MAGNITUDE = f"int(greatest(floor(log2(abs({REIMBURSED})) / 16), -63))"
+_MAGNITUDE = f"int(least(greatest(floor(log2(abs({REIMBURSED})) / 16), -63), 63))"
+_COUNTED = ("inpatient", "beneid", "provider", "attendingphysician", REIMBURSED)
+_STATE = {"received": "bigint", "feed_id": "bigint", "claim": "string"}
 _LINK = ["provider", "network", "neighbour"]
 _LINKS = "provider string, network string, neighbour string, claims bigint"
 _TOTALS = (
@@ -33,6 +39,45 @@ _TOTALS = (
 )
 
 
+def _latest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out the versions before the shuffle, since one claim may have a large share of them."""
+    for batch in batches:
+        ordered = pa.table(batch).sort_by([(name, "ascending") for name in _STATE])
+        claims = ordered.group_by(list(CLAIM_KEY), use_threads=False)
+        latest = claims.aggregate([(name, "last") for name in _STATE])
+        yield from latest.rename_columns(batch.schema.names).to_batches()
+
+
+def _replace_version(
+    _: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    latest = max(max(zip(*(rows[name].tolist() for name in _STATE))) for rows in arrivals)
+    counted = state.getOption
+    if counted is None or latest > counted:
+        state.update(latest)
+        yield pd.DataFrame([(latest[-1], counted and counted[-1])], columns=["added", "removed"])
+
+
+def _claim_moves(feed: DataFrame) -> DataFrame:
+    """Each claim's newest version with ``sign`` 1, and the one it replaces with -1."""
+    fed = fed_claims(feed)
+    versions = fed.selectExpr(
+        *(*CLAIM_KEY, "unix_micros(received_at) AS received", "feed_id"),
+        f"to_json(struct({', '.join(_COUNTED)})) AS claim",
+    )
+    claims = versions.mapInArrow(_latest_per_batch, versions.schema).groupBy(*CLAIM_KEY)
+    replacements = claims.applyInPandasWithState(
+        _replace_version,
+        outputStructType="added string, removed string",
+        stateStructType=", ".join(map(" ".join, _STATE.items())),
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    moves = replacements.selectExpr("stack(2, added, 1, removed, -1) AS (claim, sign)")
+    claim = F.from_json("claim", fed.select(*_COUNTED).schema).alias("claim")
+    return moves.where("claim IS NOT NULL").select(claim, "sign").select("claim.*", "sign")
+
+
 def _summed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     amounts = (name for name in rows.columns if name not in key)
     return rows.groupBy(*key).agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in amounts))
@@ -52,31 +97,23 @@ def _reimbursed(known: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 class _RunningTotals:
-    """The three tables, fed with the latest version of each claim that a batch mentions."""
+    """The two tables, fed with the ``_claim_moves`` of each batch."""
 
-    def __init__(self, latest: DataFrame, output: str) -> None:
-        spark = self._spark = latest.sparkSession
-        self._claims = KeyedTable(spark, f"{output}/claims", latest.schema, CLAIM_KEY)
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self._spark = spark
         self._links = KeyedTable(spark, f"{output}/links", _LINKS, _LINK)
         self._totals = KeyedTable(spark, f"{output}/providers", _TOTALS, ["provider"])
 
-    def update(self, latest: DataFrame, number: int) -> None:
+    def update(self, moves: DataFrame, number: int) -> None:
         """Apply one batch. Tables are read as they were before it, so a replay does the same."""
-
-        def commit(table: KeyedTable, rows: DataFrame, count: str) -> None:
-            table.commit(number, rows.where(f"{count} > 0"), rows.where(f"{count} = 0"))
-
         with short_lived_tables(self._spark) as store:
-            latest = store(latest)
-            replaced = self._claims.read(before=number, keys=latest)
-            moves = latest.selectExpr("*", "1 AS sign").union(replaced.selectExpr("*", "-1"))
+            moves = store(moves)
             links = store(self._changed_links(moves, number))
             totals = store(self._changed_totals(moves, links, number))
             run_concurrently(
                 self._spark,
-                lambda: self._claims.commit(number, latest),
-                lambda: commit(self._links, links, "claims"),
-                lambda: commit(self._totals, totals, "claim_count"),
+                lambda: self._links.commit_marked(number, links, F.col("claims") == 0),
+                lambda: self._totals.commit_marked(number, totals, F.col("claim_count") == 0),
             )
 
     def _changed_links(self, moves: DataFrame, number: int) -> DataFrame:
@@ -124,10 +161,8 @@ class _RunningTotals:
 
 def provider_totals_job(feed: DataFrame, output: str) -> StreamJob:
     """Keep each provider's totals over the latest versions of its claims in ``providers``."""
-    columns = ["claimid", "beneid", "provider", "attendingphysician", REIMBURSED]
-    latest = latest_versions(fed_claims(feed, columns))
-    totals = _RunningTotals(latest, output)
-    return StreamJob(latest, totals.update, output, totals.read)
+    totals = _RunningTotals(feed.sparkSession, output)
+    return StreamJob(_claim_moves(feed), totals.update, output, totals.read)
 
 
 def stream_provider_totals(

@@ -1,6 +1,7 @@
 """Streams give the batch answer however their input is cut up, and after being stopped midway."""
 
 import os
+import sys
 from dataclasses import replace
 
 import pytest
@@ -121,6 +122,7 @@ def test_a_correction_moves_its_claim_and_an_older_one_changes_nothing(spark, tm
     assert arrive(1, 10, "P1", 1e18) == [("P1", 1, 0, 1, 1, 1e18)]
     assert arrive(2, 20, "P2", 0.1) == [("P2", 1, 0, 1, 1, 0.1)]
     assert arrive(3, 15, "P1", 7.0) == [("P2", 1, 0, 1, 1, 0.1)]
+    assert sorted(os.listdir(tmp_path / "out")) == ["checkpoint", "links", "providers"]
 
 
 def test_landed_files_are_loaded_once_however_old_they_look(spark, tmp_path):
@@ -169,6 +171,7 @@ def test_huge_and_tiny_amounts_are_taken_back_without_a_trace(spark, tmp_path):
 
     assert arrive(1, A=1.7e308, B=1.7e308, C=1e300, D=4e-300) == pytest.approx(8.5e307, rel=1e-7)
     assert arrive(2, A=0.0, B=1e27, C=-1e27) == 1e-300
+    assert arrive(3, A=sys.float_info.max) == pytest.approx(sys.float_info.max / 4)
 
 
 def test_duplicate_flags_do_not_depend_on_a_clock(spark, awkward_tables, tmp_path):

@@ -35,11 +35,11 @@ class LearnedCodes:
     columns: Mapping[str, tuple[str, str]]
 
     @classmethod
-    def of(cls, learned: DataFrame) -> LearnedCodes:
+    def of(cls, learned: DataFrame, max_items: int = MAX_ITEMS) -> LearnedCodes:
         """From a table of ``kind``, which is diagnosis or physician, and ``item``."""
-        items = sorted(map(tuple, learned.select("kind", "item").limit(MAX_ITEMS + 1).collect()))
-        if len(items) > MAX_ITEMS:
-            raise InputError(f"over {MAX_ITEMS} items cannot each be a column; raise the shares")
+        items = sorted(map(tuple, learned.select("kind", "item").limit(max_items + 1).collect()))
+        if len(items) > max_items:
+            raise InputError(f"over {max_items} items cannot each be a column; raise the shares")
         rest = {name: ("rest", name) for name in _REST}
         return cls({_column_name(*item): item for item in items} | rest)
 

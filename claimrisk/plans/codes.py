@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.operators import codes
-from claimrisk.operators.learned_codes import LearnedCodes
+from claimrisk.operators.learned_codes import MAX_ITEMS, LearnedCodes
 from claimrisk.operators.profiling import value_shares
 from claimrisk.schema import (
     ADMIT_CODE,
@@ -106,18 +106,20 @@ def learned_code_features(
     diagnosis_share: float = COMMON_DIAGNOSIS_SHARE,
     physician_share: float = COMMON_PHYSICIAN_SHARE,
     saved_list: str | None = None,
+    max_items: int = MAX_ITEMS,
 ) -> DataFrame:
     """Learn the common diagnoses and physicians, and count each provider's claims with them.
 
     Writes the ``learned`` list, ``claims`` with a flag per item and ``providers`` with a column per
     item. With ``saved_list``, the ``learned`` table of an earlier run, nothing is learned anew.
+    A list of more than ``max_items`` is refused.
     """
     warehouse, output = Warehouse(spark, tables), output_folder(spark, output, "learned-codes")
     if saved_list:
         items = spark.read.parquet(saved_list)
     else:
         items = frequent_slot_values(spark, tables, diagnosis_share, physician_share)
-    learned = LearnedCodes.of(write_table(items, f"{output}/learned"))
+    learned = LearnedCodes.of(write_table(items, f"{output}/learned"), max_items)
     usable = warehouse.dataset.usable(warehouse.claims)
     claims = write_table(learned.flag(usable), f"{output}/claims")
     providers = learned.totals(claims).join(warehouse.listed, "provider")

@@ -211,6 +211,20 @@ EXPECTED = {
     evaluation.majority_vote: Expected(
         [("P1", 2, 1, 0), ("P2", 1, 1, 1), ("P3", 1, 0, 0), ("P4", 2, 2, 1)]
     ),
+    network.claims_with_degrees: Expected(
+        [(claimid, 2, 1) for claimid in ("I1", "I3", "O1")]
+        + [(claimid, 1, 1) for claimid in ("I2", "O2", "O4")],
+        columns="claimid attphys_connections patient_connections",
+    ),
+    codes.claim_code_risk_encoding: Expected(
+        [("I1", 600 / 7, 600 / 7, None), ("I3", 600 / 7, 600 / 7, None), ("O2", None, 50, None)]
+        + [("O3", 600 / 7, None, None)]
+        + [(claimid, 50, None, None) for claimid in ("I2", "O1", "O4")],
+        columns="claimid risk_1 risk_2 risk_4",
+    ),
+    codes.provider_code_risk_leave_out: Expected(
+        [("P1", 7, 7, 0, 0), ("P2", 2, 2, 100, 100), ("P4", 1, 1, 50, 50), ("P9", 1, 1, 50, 50)]
+    ),
     claims.stream_latest_claims: Expected([("C1", "P2", 3)], columns="claimid provider feed_id"),
     claims.stream_weekly_volume: Expected(
         [("P1", dt.date(2009, 1, 5), 2, 1, 10), ("P2", dt.date(2009, 1, 12), 1, 1, 9)]

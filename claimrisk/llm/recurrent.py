@@ -19,7 +19,7 @@ def normal(random: np.random.Generator, scale: float, *shape: int) -> np.ndarray
 
 
 def _to_gates(values: np.ndarray) -> None:
-    """Turn tanh(x) into the logistic function of 2x, in place."""
+    """Move squashed values to between 0 and 1, in place. For tanh, that is a logistic function."""
     values *= 0.5
     values += 0.5
 
@@ -28,6 +28,18 @@ def _gate_slope(gate: np.ndarray) -> np.ndarray:
     return 2 * gate * (1 - gate)
 
 
+def _algebraic_sigmoid(values: np.ndarray) -> np.ndarray:
+    """x / sqrt(1 + x²): shaped like tanh, which is several times slower on some processors."""
+    roots = np.square(values)
+    roots += 1
+    return np.divide(values, np.sqrt(roots, out=roots), out=roots)
+
+
+def _algebraic_slope(squashed: np.ndarray) -> np.ndarray:
+    room = np.maximum(1 - squashed**2, 0)
+    return room * np.sqrt(room)
+
+
 class Bidirectional(ABC):
     """One recurrent cell run in each direction. It remembers its last pass if it is ``learning``.
 
@@ -80,7 +92,10 @@ class Bidirectional(ABC):
 
 
 class Lstm(Bidirectional):
-    """Long short-term memory (Hochreiter and Schmidhuber 1997) with a forget gate."""
+    """Long short-term memory (Hochreiter and Schmidhuber 1997) with a forget gate.
+
+    It reads every character of a corpus, so it squashes with ``_algebraic_sigmoid``.
+    """
 
     @staticmethod
     def initial(random: np.random.Generator, width: int, hidden: int) -> np.ndarray:
@@ -90,22 +105,22 @@ class Lstm(Bidirectional):
         return weights
 
     def _step(self, sums, state):
-        np.tanh(sums, out=sums)
+        sums = _algebraic_sigmoid(sums)
         _to_gates(sums[:, : 3 * self.hidden])
         admit, keep, show, news = self._four(sums)
         cell = keep * state
         cell += admit * news
-        squashed = np.tanh(cell)
+        squashed = _algebraic_sigmoid(cell)
         return show * squashed, cell, (admit, keep, show, news, state, squashed)
 
     def _step_back(self, memo, d_output, d_state):
         admit, keep, show, news, previous, squashed = memo
-        d_cell = d_state + d_output * show * (1 - squashed**2)
+        d_cell = d_state + d_output * show * _algebraic_slope(squashed)
         d_sums = (
-            d_cell * news * _gate_slope(admit),
-            d_cell * previous * _gate_slope(keep),
-            d_output * squashed * _gate_slope(show),
-            d_cell * admit * (1 - news**2),
+            d_cell * news * _algebraic_slope(2 * admit - 1) / 2,
+            d_cell * previous * _algebraic_slope(2 * keep - 1) / 2,
+            d_output * squashed * _algebraic_slope(2 * show - 1) / 2,
+            d_cell * admit * _algebraic_slope(news),
         )
         return d_sums, d_cell * keep
 

@@ -91,10 +91,13 @@ def marked_lists(marks: np.ndarray) -> pa.Array:
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Stored ``points`` with their ``cell``, its ``blocks`` and their own ``block`` of them."""
+    """Stored ``points`` with their ``cell``, its ``blocks`` and their own ``block`` of them.
+
+    ``shared`` holds the ``Cells`` as a plain tuple, which executors can read without this package.
+    """
 
     points: DataFrame
-    cells: Broadcast[Cells]
+    shared: Broadcast[tuple]
     tile_rows: int
 
     @classmethod
@@ -128,17 +131,18 @@ class CellIndex:
         blocks = F.lit(np.ceil(sizes / tile_rows).astype(np.int32))[F.col("cell")]
         placed = assigned.select("provider", "features", "cell", blocks.alias("blocks"))
         placed = placed.withColumn("block", F.expr("int(pmod(xxhash64(provider), blocks))"))
-        return cls(placed, context.broadcast(Cells(pivots.value, sizes, radii)), tile_rows)
+        return cls(placed, context.broadcast((pivots.value, sizes, radii)), tile_rows)
 
     def route(
         self, rows: DataFrame, choose: Callable[[Cells, pa.RecordBatch], np.ndarray]
     ) -> DataFrame:
         """Store the rows with the ``cells`` that ``choose`` marks for each and that have points."""
-        cells = self.cells
+        shared = self.shared
 
         def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in in_chunks(batches, len(cells.value.sizes)):
-                marks = choose(cells.value, chunk) & (cells.value.sizes > 0)
+            cells = Cells(*shared.value)
+            for chunk in in_chunks(batches, len(cells.sizes)):
+                marks = choose(cells, chunk) & (cells.sizes > 0)
                 yield chunk.append_column("cells", marked_lists(marks))
 
         schema = f"{rows.schema.toNullable().toDDL()}, cells array<int>"

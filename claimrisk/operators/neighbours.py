@@ -163,11 +163,10 @@ def _within_blocks(index: CellIndex, k: int, effort: Effort | None) -> DataFrame
 
 def _depths(index: CellIndex) -> np.ndarray:
     """How far the bounds of each cell (row) reach across its border with every other, if at all."""
-    shared = index.cells
+    shared, count = index.shared, len(Cells(*index.shared.value).sizes)
 
     def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, count = shared.value, len(shared.value.sizes)
-        deepest = np.full((count, count), -np.inf)
+        cells, deepest = Cells(*shared.value), np.full((count, count), -np.inf)
         for chunk in in_chunks(batches, count):
             vectors, bounds = to_matrix(chunk["features"]), chunk["bound"].to_numpy()
             homes = chunk["cell"].to_numpy()
@@ -178,7 +177,7 @@ def _depths(index: CellIndex) -> np.ndarray:
 
     found = index.points.mapInArrow(overlaps, "pair bigint, depth double")
     found = found.groupBy("pair").agg(F.max("depth").alias("depth")).toArrow()
-    depths = np.full((len(shared.value.sizes),) * 2, -np.inf)
+    depths = np.full((count, count), -np.inf)
     depths.flat[found["pair"].to_numpy()] = found["depth"].to_numpy()
     return depths
 
@@ -249,7 +248,7 @@ def nearest_others(
     matches = materialize(matches, "nearby")
     bounded = replace(index, points=materialize(_with_bounds(index.points, matches, k), "bounded"))
     matches = matches.union(_across_blocks(bounded, k, effort))
-    if index.cells.value.sizes.sum() < count:
+    if Cells(*index.shared.value).sizes.sum() < count:
         matches = matches.union(_among_copies(points, index.points, k))
     return _best(matches, k)
 

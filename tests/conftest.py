@@ -1,9 +1,11 @@
 """One Spark session for all tests, and the folders of tables they run on."""
 
 import os
+import pickle
 from pathlib import Path
 
 import pytest
+from pyspark import SparkContext
 
 from claimrisk.session import build_session
 from tests import made_up
@@ -30,6 +32,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def portable_broadcasts():
+    """Executors may lack the package, and unlike a function a broadcast does not bring it along."""
+    plain = SparkContext.broadcast
+
+    def checked(context: SparkContext, value: object):
+        assert isinstance(value, bytes) or b"claimrisk." not in pickle.dumps(value)
+        return plain(context, value)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(SparkContext, "broadcast", checked)
+        yield
+
+
 def _sample_tables(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)

@@ -50,7 +50,7 @@ def _alone(learner, sample: Sample) -> TreeModel:
 
 @pytest.mark.parametrize(
     "tree",
-    [ExactTree(task_rows=120), ExactTree("gini", 1, (1, 4), task_rows=0), ExactTree("gini", 5)],
+    [ExactTree(task_rows=170), ExactTree("gini", 1, (1, 4), task_rows=0), ExactTree("gini", 5)],
     ids=["handed_over", "across_the_cluster", "in_tasks"],
 )
 def test_an_exact_tree_equals_a_plain_recursion(spark, tree):

@@ -7,7 +7,6 @@ two lines, and as single lines if they are long.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame

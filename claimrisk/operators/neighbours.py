@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 
 import numpy as np
 import pyarrow as pa
@@ -37,17 +37,19 @@ _NO_CELLS = "CAST(array() AS array<int>)"
 
 @dataclass(frozen=True)
 class Effort:
-    """Counts the pairs that a search ``bounded`` on principal axes and ``measured`` in full."""
+    """Counts the pairs that the tiles of a search ``bounded``, ``sharpened`` and ``measured``."""
 
     bounded: Accumulator[int]
+    sharpened: Accumulator[int]
     measured: Accumulator[int]
 
     @classmethod
     def counting(cls, spark: SparkSession) -> Effort:
-        return cls(spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0))
+        return cls(*(spark.sparkContext.accumulator(0) for _ in fields(cls)))
 
     def add(self, tile: Tile) -> None:
         self.bounded.add(tile.bounded)
+        self.sharpened.add(tile.sharpened)
         self.measured.add(tile.measured)
 
 

@@ -2,7 +2,9 @@
 
 A vector's sketch is its place on the tile's first principal axes and its distance from their span.
 Two sketches are never farther apart than their vectors. So boxes of sketches, and then single
-sketches, rule out most pairs exactly, and only the rest get a full distance.
+sketches, rule out most pairs exactly, and only the rest get a full distance. With one of two
+sketches mirrored in the span they are never closer than their vectors, which gives first bounds.
+A query for which many pairs are left is tried again with a sketch on twice the axes.
 """
 
 from __future__ import annotations
@@ -20,7 +22,12 @@ AXES = 15
 
 _LEAF_POINTS = 128
 _ENTRIES_AT_ONCE = 2**17
+_PAIRS_PER_BATCH = 2**19
+# With more pairs left in a box, one more matrix row is cheaper than measuring them one by one.
+_FEW_PAIRS = 2
 _BATCHES_REMEMBERED = 6
+# A squared ceiling within this factor of its floor bounds a search nearly as well as the distance.
+_TIGHT = 1.1
 # Far above the relative rounding error of a sketch; only ever widens a search.
 SLACK = 1e-10
 
@@ -81,7 +88,8 @@ class _Box(NamedTuple):
 class Tile:
     """At least one point, ready to be searched. A point's rank is its row number.
 
-    ``bounded`` counts the pairs whose sketches were compared, ``measured`` the full distances.
+    ``bounded`` counts the pairs whose sketches were compared, ``sharpened`` those of them that were
+    compared again on more axes, and ``measured`` the full distances.
     """
 
     def __init__(self, vectors: np.ndarray) -> None:
@@ -90,21 +98,18 @@ class Tile:
         directions = vectors - self._centre
         directions /= np.maximum(np.sqrt(squared_norms(directions)), np.finfo(float).tiny)[:, None]
         self._axes = np.linalg.eigh(directions.T @ directions).eigenvectors[:, ::-1].copy()
-        self._sketches = self._sketch(vectors)
+        self._sketches, self._sharper = self._sketch(vectors), self._sketch(vectors, 2 * AXES)
         self._root = _Box.around(self._sketches, np.arange(len(vectors)))
-        self.bounded = self.measured = 0
+        self.bounded = self.sharpened = self.measured = 0
 
-    def _sketch(self, vectors: np.ndarray) -> np.ndarray:
+    def _sketch(self, vectors: np.ndarray, axes: int = AXES) -> np.ndarray:
         turned = (vectors - self._centre) @ self._axes
-        return np.column_stack([turned[:, :AXES], np.sqrt(squared_norms(turned[:, AXES:]))])
+        return np.column_stack([turned[:, :axes], np.sqrt(squared_norms(turned[:, axes:]))])
 
     def _floors(self, sketches: np.ndarray, points: np.ndarray) -> np.ndarray:
         """Lower bounds of the squared distances from sketched vectors (rows) to some points."""
         self.bounded += len(sketches) * len(points)
-        others = self._sketches[points]
-        norms, other_norms = ((1 - SLACK) * squared_norms(each) for each in (sketches, others))
-        rows = np.column_stack([sketches, norms, np.ones(len(norms))])
-        return rows @ np.vstack([-2 * others.T, np.ones(len(points)), other_norms])
+        return _squared_gaps(sketches, self._sketches[points])
 
     def _guesses(self, queries: np.ndarray, rows: np.ndarray, k: int) -> Pairs:
         """For some rows of the queries, the ``k`` closest sketches in the box that they fall in."""
@@ -121,10 +126,29 @@ class Tile:
                 pairs.append([np.repeat(some, closest.shape[1]), box.points[closest].ravel()])
         return np.concatenate(pairs, axis=1)
 
+    def _first_bounds(self, queries: np.ndarray, bounds: np.ndarray, k: int) -> Pairs:
+        """Replace infinite ``bounds`` by the ceilings of ``k`` guesses; return those to measure.
+
+        Where sketches say nearly all about the vectors, no guess needs a full distance.
+        """
+        guesses = self._guesses(queries, np.flatnonzero(np.isinf(bounds)), k)
+        if len(self.vectors) < k:
+            return guesses
+        loose = [_NO_PAIRS]
+        for some in _in_steps(guesses.T.reshape(-1, k, 2), k * AXES):
+            rows, others = some[:, 0, 0], self._sketches[some[:, :, 1]]
+            own = self._sketch(queries[rows])[:, None]
+            floors = np.square(own - others).sum(axis=2)
+            margins = SLACK * (np.square(own) + np.square(others)).sum(axis=2)
+            ceilings = (floors + 4 * own[:, :, -1] * others[:, :, -1] + margins).max(axis=1)
+            bounds[rows] = np.sqrt(ceilings)
+            loose.append(some[ceilings > _TIGHT * floors.max(axis=1)].reshape(-1, 2).T)
+        return np.concatenate(loose, axis=1)
+
     def _close_pairs(self, queries: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         """Query rows, points and floors within the query's bound, which may shrink meanwhile."""
         sketches, pending = self._sketch(queries), [(self._root, np.arange(len(queries)))]
-        margins = SLACK * squared_norms(sketches)
+        margins, sharper = SLACK * squared_norms(sketches), self._sketch(queries, 2 * AXES)
         while pending:
             box, rows = pending.pop()
             own = sketches[rows]
@@ -135,16 +159,22 @@ class Tile:
                 continue
             for some in _in_steps(rows, len(box.points)):
                 floors = self._floors(sketches[some], box.points)
+                left = (floors <= bounds[some, None] ** 2).sum(axis=1, dtype=np.int16)
+                alive = np.flatnonzero(left)
+                some, floors, crowded = some[alive], floors[alive], left[alive] > _FEW_PAIRS
+                floors[crowded] = _squared_gaps(sharper[some[crowded]], self._sharper[box.points])
+                self.sharpened += int(crowded.sum()) * len(box.points)
                 near = np.flatnonzero(floors <= bounds[some, None] ** 2)
                 row, column = np.divmod(near, len(box.points))
                 yield some[row], box.points[column], floors.take(near)
 
     def _candidates(self, queries: np.ndarray, found: Shortlist, k: int) -> Iterator[Pairs]:
         """Batches of pairs, likeliest first. Each is to be offered before the next is asked for."""
-        yield self._guesses(queries, np.flatnonzero(np.isinf(found.bounds)), k)
+        yield self._first_bounds(queries, found.bounds, k)
         found.best()
         for rows, points, floors in _gathered(self._close_pairs(queries, found.bounds)):
-            order = np.lexsort((floors, rows))
+            # One key sorts far faster than two, and rounded floors are enough to pick the likely.
+            order = np.argsort(rows + np.log1p(floors.clip(0)) / 1024)
             pairs, floors = np.array([rows[order], points[order]]), floors[order]
             is_likely = _places(pairs[0]) < k
             yield pairs[:, is_likely]
@@ -195,6 +225,13 @@ class Tile:
             of_points.offer(points, rows, distances)
 
 
+def _squared_gaps(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Squared distances from sketches (rows) to others, which rounding never makes too large."""
+    norms, other_norms = ((1 - SLACK) * squared_norms(each) for each in (sketches, others))
+    rows = np.column_stack([sketches, norms, np.ones(len(norms))])
+    return rows @ np.vstack([-2 * others.T, np.ones(len(others)), other_norms])
+
+
 def _in_steps(rows: np.ndarray, partners: int) -> Iterator[np.ndarray]:
     step = max(1, _ENTRIES_AT_ONCE // partners)
     return (rows[start : start + step] for start in range(0, len(rows), step))
@@ -210,7 +247,7 @@ def _gathered(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[Iterable[np.n
     held, count = [], 0
     for part in parts:
         held.append(part)
-        if (count := count + len(part[0])) >= _ENTRIES_AT_ONCE:
+        if (count := count + len(part[0])) >= _PAIRS_PER_BATCH:
             yield map(np.concatenate, zip(*held))
             held, count = [], 0
     if held:

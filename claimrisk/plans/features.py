@@ -69,7 +69,7 @@ def prepare(
 
 def claims_preprocess(spark: SparkSession, tables: str) -> DataFrame:
     """Clean and enrich every claim of a known patient and a listed provider."""
-    return cleaning.clean_claims(Warehouse(spark, tables).dataset)
+    return cleaning.clean_claims(Warehouse(spark, tables).spread_dataset)
 
 
 def provider_features(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from claimrisk.sources.files import Location
 
 RAW_TABLES = ("inpatient_claims", "outpatient_claims", "beneficiaries", "providers")
 
+# The usual size of a Parquet row group, which one task has to read alone.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 class Warehouse:
     """Reads the tables of one folder with their fixed schemas."""
@@ -62,3 +66,14 @@ class Warehouse:
     @cached_property
     def dataset(self) -> Dataset:
         return Dataset(self.claims, self.beneficiaries, self.read("providers"))
+
+    @cached_property
+    def spread_dataset(self) -> Dataset:
+        """``dataset`` for jobs that do much per claim without shuffling the claims.
+
+        Claims that would fit one row group are dealt out to all cores. Larger tables are not moved.
+        """
+        if sum(Location(self.spark, path).size() for path in self.raw_paths[:2]) > _ROW_GROUP_BYTES:
+            return self.dataset
+        cores = self.spark.sparkContext.defaultParallelism
+        return replace(self.dataset, claims=self.claims.repartition(cores, "claimid"))

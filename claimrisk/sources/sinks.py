@@ -103,11 +103,15 @@ def write_csv(rows: DataFrame, path: str, made_from: str | None = None) -> DataF
     spark = rows.sparkSession
     with replacing(spark, path) as target:
         writer(rows).options(maxRecordsPerFile=_CSV_ROWS_PER_FILE, **_CSV_DIALECT).csv(target)
-        manifest = {"schema": rows.schema.jsonValue(), "made_from": made_from}
-        Location(spark, f"{target}/{MANIFEST}").write_text(json.dumps(manifest))
+        _write_manifest(rows, target, made_from)
     return read_csv(spark, path)
 
 
+def _write_manifest(rows: DataFrame, path: str, made_from: str | None) -> None:
+    manifest = {"schema": rows.schema.jsonValue(), "made_from": made_from}
+    Location(rows.sparkSession, f"{path}/{MANIFEST}").write_text(json.dumps(manifest))
+
+
 def _manifest(spark: SparkSession, path: str) -> dict | None:
     finish_swap(spark, path)
     location = Location(spark, f"{path}/{MANIFEST}")
@@ -145,6 +149,21 @@ def csv_stage(
     return write_csv(compute(), path, made_from)
 
 
+def table_stage(
+    spark: SparkSession, path: str, inputs: Sequence[str], compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """Like ``csv_stage``, for a Parquet table."""
+    made_from, manifest = _fingerprint(spark, inputs), _manifest(spark, path)
+    if manifest is not None and manifest["made_from"] == made_from:
+        logger.info("reusing the finished stage %s", path)
+        return spark.read.schema(T.StructType.fromJson(manifest["schema"])).parquet(path)
+    rows = compute()
+    with replacing(spark, path) as target:
+        writer(rows).parquet(target)
+        _write_manifest(rows, target, made_from)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def require_apart(spark: SparkSession, output: str, inputs: Sequence[str]) -> None:
     """Refuse an output path that is, holds or lies within one of the inputs."""
     target = Location(spark, output).absolute + "/"

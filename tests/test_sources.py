@@ -146,3 +146,22 @@ def test_a_session_that_would_hide_hot_keys_is_warned_about(spark):
     bare = {**SQL_DEFAULTS, "spark.sql.shuffle.partitions": "4000"}
     with pytest.warns(UserWarning, match="accurateBlockSkewedFactor"):
         configure(SimpleNamespace(conf=bare))
+
+
+def test_a_table_stage_runs_again_only_if_unfinished_or_its_input_changed(spark, tmp_path):
+    source, stage, runs = f"{tmp_path}/source", tmp_path / "stage", []
+
+    def doubled():
+        runs.append(1)
+        return spark.read.parquet(source).selectExpr("2 * id AS id")
+
+    def result() -> tuple[list[int], int]:
+        rows = sinks.table_stage(spark, str(stage), [source], doubled)
+        return sorted(row.id for row in rows.collect()), len(runs)
+
+    sinks.write_table(spark.range(2), source)
+    assert [result(), result()] == [([0, 2], 1)] * 2
+    (stage / sinks.MANIFEST).unlink()
+    assert result() == ([0, 2], 2)
+    sinks.write_table(spark.range(3), source)
+    assert [result(), result()] == [([0, 2, 4], 3)] * 2

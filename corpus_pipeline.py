@@ -8,6 +8,7 @@ whatever those are called. An empty table passes through every stage as an empty
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from claimrisk.llm.near_duplicates import drop_near_duplicates
 from claimrisk.llm.queries import standard_mix, token_index
 from claimrisk.llm.toxicity import ToxicityLearner
 from claimrisk.session import build_session
-from claimrisk.sources.sinks import output_folder, write_table
+from claimrisk.sources.sinks import output_folder, table_stage, write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,12 +65,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply ``STAGES`` to ``documents``, and return the last one's table.
 
-    ``output`` gets a Parquet table per stage and the folder ``token_files``.
+    ``output`` gets a Parquet table per stage and the folder ``token_files``. A run into the same
+    ``output`` resumes: a document stage that was finished from the same files is not run again.
     """
     folder, docs = output_folder(spark, output, "corpus"), read_table(spark, sf_dir)
     *preparations, (last_name, last_stage) = STAGES
+    inputs = [f"{sf_dir}/{table}.parquet" for table in ("documents", "labels", "benchmark")]
     for name, stage in preparations:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = table_stage(spark, f"{folder}/{name}", inputs, partial(stage, spark, docs, sf_dir))
+        inputs.append(f"{folder}/{name}")
     index = last_stage(spark, docs, sf_dir, f"{folder}/token_files")
     return write_table(index, f"{folder}/{last_name}")
 

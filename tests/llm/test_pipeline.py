@@ -1,13 +1,14 @@
 """The whole pipeline on a made-up corpus with planted cases; "zorgle" stands for an insult."""
 
 from collections import Counter
+from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.texts import CLASHING, DOCUMENTS, as_arrow, odd_rows, prose, words_of
+from tests.llm.texts import CLASHING, DOCUMENTS, as_arrow, bag, odd_rows, prose, words_of
 
 CLEAN, TOXIC = range(100, 220), range(300, 350)
 
@@ -30,10 +31,19 @@ def tables(tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tables, tmp_path):
-    index = corpus_pipeline.run(spark, tables, str(tmp_path)).toArrow()
+@pytest.fixture(scope="module")
+def output(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("stages")
+
+
+@pytest.fixture(scope="module")
+def index(spark, tables, output):
+    return corpus_pipeline.run(spark, tables, str(output)).toArrow().sort_by("start")
+
+
+def test_each_stage_acts_on_what_the_one_before_kept(tables, output, index):
     stages = [pq.read_table(f"{tables}/documents.parquet")]
-    stages += [pq.read_table(tmp_path / name) for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages += [pq.read_table(output / name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.column_names == [*DOCUMENTS.names, *CLASHING] for stage in stages)
     ids = [Counter(stage["doc_id"].to_pylist()) for stage in stages]
     dropped = [sorted((before - after).elements()) for before, after in zip(ids, ids[1:4])]
@@ -43,7 +53,35 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tables, tmp_path):
     assert sum(mixed) == pytest.approx(1.5 * sum(kept), abs=3)
     assert stages[4]["n_chars"].to_pylist() == [*map(len, stages[4]["text"].to_pylist())]
     assert Counter(index["doc_id"].to_pylist()) == ids[4]
-    assert list(tmp_path.glob("token_files/files/*.pfor"))
+    assert list(output.glob("token_files/files/*.pfor"))
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tables, output, index):
+    (output / "decontamination/_manifest.json").unlink()
+    resumed = corpus_pipeline.run(spark, tables, str(output))
+    assert resumed.toArrow().sort_by("start").equals(index)
+    redone = {path.name.partition("-")[0] for path in (output / "_replaced").iterdir()}
+    assert redone == {"decontamination", "mixing", "tokens", "token_files"}
+
+
+def _lose_shuffle_output(spark) -> int:
+    """Forget all map outputs, as when their executor is lost, and tell how many there were."""
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    shuffles = tracker.shuffleStatuses().keys().mkString(" ").split()
+    held = sum(tracker.getNumAvailableOutputs(int(shuffle)) for shuffle in shuffles)
+    tracker.removeOutputsOnExecutor("driver")
+    return held
+
+
+@pytest.mark.parametrize("place", [1, 2, 3], ids=lambda place: corpus_pipeline.STAGES[place][0])
+def test_a_stage_gives_the_same_rows_after_shuffle_output_is_lost(
+    spark, tables, output, index, place
+):
+    (before, _), (name, stage) = corpus_pipeline.STAGES[place - 1 : place + 1]
+    expected = bag(spark.read.parquet(f"{output}/{name}"))
+    rows = stage(spark, spark.read.parquet(f"{output}/{before}"), tables)
+    assert bag(rows) == expected and _lose_shuffle_output(spark) > 0
+    assert bag(rows) == expected
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))

@@ -18,9 +18,10 @@ from claimrisk.models.composite import (
     Standardized,
     Voting,
 )
-from claimrisk.models.exact_forest import REMEDIES
+from claimrisk.models.exact_forest import REMEDIES, ExactForest
 from claimrisk.models.logistic import Logistic
 from claimrisk.models.mllib import ITERATION_LIMIT, AnyEstimator
+from claimrisk.models.newton_boosting import NewtonBoosting
 from claimrisk.models.svm import KernelSvm
 from claimrisk.models.trees import Boosting, Forest, RebalancedForest
 
@@ -62,6 +63,13 @@ ENSEMBLE = Standardized(
     )
 )
 
+# The members of ``ENSEMBLE`` for many folds: each tree is grown in a task, not by a job per level.
+VOTERS = {
+    "logistic": LASSO,
+    "forest": ExactForest(trees=100, max_depth=30, remedy=BALANCED),
+    "boosting": NewtonBoosting(trees=100, max_depth=9, learning_rate=0.01, row_share=0.5),
+}
+
 # Fitted without class weights, on z-scores that oversampling has balanced.
 AFTER_OVERSAMPLING = {
     "logistic": Logistic(),

@@ -210,6 +210,24 @@ def test_fold_metrics_follow_from_the_out_of_fold_scores(run, labels):
     assert run.rows.fold_roc_area.mean() > 0.8
 
 
+@jobs(selection.cross_validated_ensemble)
+def test_the_majority_and_its_members_are_judged_on_the_same_contiguous_folds(run, labels):
+    votes = run.table("votes")
+    wide = votes.pivot(index=["provider", "fold"], columns="model_name", values="prediction")
+    assert (wide.majority == (wide.logistic + wide.forest + wide.boosting >= 2)).all()
+    assert len(wide) == sum(size - math.ceil(3 * size / 10) for size in labels.value_counts())
+    parts = np.array_split(wide.sort_index().reset_index().fold.to_numpy(), 10)
+    assert [set(part) for part in parts] == [{fold} for fold in range(10)]
+
+    rows = run.rows.set_index(["model_name", "fold"])
+    assert len(rows) == 40
+    for key, fold in votes.groupby(["model_name", "fold"]):
+        assert rows.loc[key, CELLS].tolist() == _counts(fold)
+    means = rows.macro_f1.groupby("model_name").transform("mean")
+    np.testing.assert_allclose(rows.mean_macro_f1, means)
+    assert means["majority"].min() > 0.6
+
+
 @jobs(
     selection.forest_grid_search,
     selection.boosting_grid_search,

@@ -1,5 +1,6 @@
 """Targets, shard counts, and the blocks and documents of a mix."""
 
+import itertools
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from claimrisk.llm.mixing import Recipe, capped_targets, list_sources, mix_sources, shard_counts
 from claimrisk.llm.queries import source_mix, standard_mix
-from tests.llm.texts import bag, corpus, odd_rows, words_of
+from tests.llm.texts import bag, corpus, odd_rows, plain_hash, plain_walk, words_of
 
 RECIPE = Recipe(block_words=16, shards=4)
 WEIGHTS = {"a": 3, "b": 1, None: 2}
@@ -59,6 +60,36 @@ def test_blocks_documents_and_usage_describe_one_mix(numbered):
     assert per_document == Counter(dict(zip(usage.doc_id, usage.taken)))
 
 
+def _plain_draws(rows: list, source: str | None, recipe: Recipe) -> list[str]:
+    """The words of one source in the order in which a mix draws them, through all epochs."""
+
+    def packing_order(row) -> int:
+        values = (None if value is None else str(value) for value in row)
+        cells = [part for value in values for part in (value, bytes([value is None, 0, 0, 0]))]
+        halves = (plain_hash(half, *cells) for half in ("high", "low"))
+        return plain_hash(f"packing/{recipe.seed}", row.doc_id, *halves)
+
+    own = sorted((row for row in rows if row.source == source), key=packing_order)
+    words = [word for row in own for word in row.text.split()]
+    blocks, drawn = list(itertools.batched(words, recipe.block_words)), []
+    full = len(words) // recipe.block_words
+    for epoch in range(recipe.epochs):
+        key = plain_hash(f"blocks/{recipe.seed}", source, epoch)
+        drawn += [blocks[plain_walk(turn, full, key)] for turn in range(full)] + blocks[full:]
+    return list(itertools.chain(*drawn))
+
+
+def test_the_mix_takes_the_words_that_a_plain_version_takes(numbered):
+    recipe, rows = Recipe(volume=1.0, block_words=16, shards=4), numbered.collect()
+    targets = {"a": 320, "b": 427, None: 853}
+    drawn = (_plain_draws(rows, source, recipe)[:words] for source, words in targets.items())
+    expected, mix = list(itertools.chain(*drawn)), mix_sources(numbered, WEIGHTS, recipe)
+    used = (word for row in mix.documents().collect() for word in row.text.split())
+    assert Counter(used) == Counter(expected)
+    taken = Counter({row.doc_id: row.taken for row in mix.usage().collect()})
+    assert taken == Counter(int(word.partition("/")[0]) for word in expected)
+
+
 def test_the_mix_follows_the_seed_and_not_the_layout(numbered):
     first = bag(mix_sources(numbered, WEIGHTS, RECIPE).usage())
     assert bag(mix_sources(numbered.repartition(5), WEIGHTS, RECIPE).usage()) == first

@@ -1,18 +1,16 @@
 """Feistel permutations, and the shards made from them."""
 
-import math
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import functions as F
 
 from claimrisk.llm.feistel import permuted
 from claimrisk.llm.queries import shard_assignments
 from claimrisk.llm.sharding import assign_shards, write_shards
-from tests.llm.texts import bag, corpus
+from tests.llm.texts import bag, corpus, plain_walk
 
 
 def _positions(assigned, shards: int) -> list[int]:
@@ -20,21 +18,10 @@ def _positions(assigned, shards: int) -> list[int]:
     return sorted(slot * shards + shard for shard, slot in places)
 
 
-def _plain_walk(value: int, size: int, key: int) -> int:
-    width = math.ceil(math.sqrt(size))
-    height = -(-size // width)
-    for number in range(1, 7):
-        (left, right), digest = divmod(value, height), 42
-        for part, length in ((key, 4), (number, 4), (right, 8)):
-            digest = xxhash.xxh64_intdigest(part.to_bytes(length, "little"), digest)
-        signed = digest - 2**64 * (digest >= 2**63)
-        value = width * right + (left + signed) % width
-    return value if value < size else _plain_walk(value, size, key)
-
-
 def test_a_permutation_equals_a_plain_feistel_walk(spark):
     moved = spark.range(1_000).select(permuted(F.col("id"), F.lit(1_000), F.lit(7)))
-    assert [to for (to,) in moved.collect()] == [_plain_walk(n, 1_000, 7) for n in range(1_000)]
+    key = (7).to_bytes(4, "little")
+    assert [to for (to,) in moved.collect()] == [plain_walk(n, 1_000, key) for n in range(1_000)]
 
 
 def test_every_size_gives_a_permutation(spark):

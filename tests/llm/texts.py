@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from collections.abc import Iterable
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENTS = pa.schema(
@@ -73,3 +75,22 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
+
+
+def plain_hash(*values: str | bytes | int | None) -> int:
+    """Spark's ``xxhash64``. Numbers count as 64-bit; pass narrower ones as their bytes."""
+    digest = 42
+    for value in (value for value in values if value is not None):
+        value = value.to_bytes(8, "little", signed=True) if isinstance(value, int) else value
+        digest = xxhash.xxh64_intdigest(value.encode() if isinstance(value, str) else value, digest)
+    return digest - 2**64 * (digest >= 2**63)
+
+
+def plain_walk(value: int, size: int, key: bytes | int) -> int:
+    """One place of a Feistel permutation with cycle walking."""
+    width = math.ceil(math.sqrt(size))
+    for number in range(1, 7):
+        left, right = divmod(value, -(-size // width))
+        shift = plain_hash(key, number.to_bytes(4, "little"), right)
+        value = width * right + (left + shift) % width
+    return value if value < size else plain_walk(value, size, key)

@@ -25,6 +25,7 @@ from claimrisk.llm.batches import portions, starts_of
 from claimrisk.llm.corpus import whole_text
 from claimrisk.llm.frames import DOCUMENT, TokenFile, encode_file
 from claimrisk.llm.tokenizing import Encoder
+from claimrisk.operators.joins import row_bytes
 from claimrisk.operators.ranking import running_totals
 from claimrisk.session import shuffle_partitions
 from claimrisk.sources.files import Location
@@ -33,6 +34,7 @@ from claimrisk.sources.sinks import replacing, writer
 
 _MANIFEST = "manifest"
 _FILES = "files"
+_FILES_READ_PER_TASK = 16
 
 
 def _file_system(folder: str) -> tuple[FileSystem, str]:
@@ -77,21 +79,26 @@ def write_token_files(
     end_id: int = 2,
     percentile: int = 90,
     text_bytes: int = 16 * 2**20,
+    task_bytes: int = 256 * 2**20,
 ) -> DataFrame:
     """Encode every text, append ``end_id``, write the ids below ``path`` and return them as read.
 
     Documents are in ascending ``doc_id`` order, with null ids last and equal ids ordered by text
     hash. A null or empty text is the end id alone, and a repeated row is written again. A file
     holds up to ``text_bytes`` of text, or one longer document. Blocks are packed at the width that
-    fits ``percentile``% of their ids. No other column is stored.
+    fits ``percentile``% of their ids. No other column is stored. The texts are measured first, and
+    there are enough tasks that each sorts and encodes about ``task_bytes`` of them at most.
     """
     if not 0 < percentile <= 100:
         raise InputError("percentile must be from 1 to 100")
+    if min(text_bytes, task_bytes) < 1:
+        raise InputError("text_bytes and task_bytes must be at least 1")
     spark = docs.sparkSession
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    size = texts.agg(F.sum(row_bytes(texts))).first()[0] or 0
     # A task encodes each distinct word once, so large tasks do less work in all.
-    tasks = max(shuffle_partitions(spark) // 4, spark.sparkContext.defaultParallelism)
+    tasks = max(-(-size // task_bytes), spark.sparkContext.defaultParallelism)
     ordered = texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     with replacing(spark, path, signs=[_MANIFEST, _FILES]) as target:
         write = partial(
@@ -137,6 +144,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all documents before it. ``ids`` holds little-endian unsigned 32-bit
     integers, ready for ``numpy.frombuffer``.
     """
-    manifest = spark.read.parquet(f"{path}/{_MANIFEST}").repartition(shuffle_partitions(spark))
+    manifest = spark.read.parquet(f"{path}/{_MANIFEST}")
+    tasks = max(manifest.count() // _FILES_READ_PER_TASK, shuffle_partitions(spark))
+    manifest = manifest.repartition(tasks)
     read = partial(_read_files, folder=Location(spark, path).absolute)
     return manifest.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")

@@ -18,7 +18,7 @@ from claimrisk.llm.frames import DOCUMENT, TokenFile, encode_file
 from claimrisk.llm.queries import VOCABULARY, tokenized_documents
 from claimrisk.llm.token_files import read_token_files, write_token_files
 from claimrisk.llm.tokenizing import Encoder, vocabulary_file
-from tests.llm.texts import bag, odd_rows
+from tests.llm.texts import bag, corpus, odd_rows
 
 NO_DOCUMENTS = np.zeros(0, DOCUMENT)
 
@@ -80,6 +80,15 @@ def test_odd_rows_are_stored_in_id_order_and_stray_files_are_ignored(spark, odd,
     assert len(files) > 2 and bag(read_token_files(spark, path)) == Counter(rows)
 
 
+def test_the_tasks_grow_with_the_texts_and_change_no_id(spark, tmp_path):
+    count = spark.sparkContext.defaultParallelism + 4
+    docs = corpus(spark, [(number, "word " * 2_000) for number in range(count)])
+    path, vocabulary = f"{tmp_path}/out", vocabulary_file(VOCABULARY)
+    stored = write_token_files(docs, path, vocabulary, task_bytes=10_000)
+    assert bag(stored, "ids") == {tuple(_stored_ids(["word " * 2_000])): count}
+    assert len({file.name.partition("-")[0] for file in Path(path).glob("files/*.pfor")}) == count
+
+
 def test_no_documents_give_no_tokens(empty, tmp_path):
     assert write_token_files(empty, f"{tmp_path}/out", vocabulary_file(VOCABULARY)).isEmpty()
 

@@ -90,3 +90,10 @@ def test_a_forest_from_tasks_agrees_with_mllibs_in_any_layout(spark, held_out, m
     scored = learner.train(rows).score(held_out).toArrow()
     assert (scored.to_pandas().score - expected).abs().mean() < 0.02
     assert_same_rows(learner.train(rows.repartition(3)).score(held_out), scored)
+
+
+def test_a_large_forest_is_saved_and_reloaded_as_a_table(spark, forest, held_out, tmp_path):
+    RiskModel(NAMES, forest).save(spark, f"{tmp_path}/model")
+    assert spark.read.parquet(f"{tmp_path}/model/model_parts/0").count() == 100
+    again = RiskModel.load(spark, f"{tmp_path}/model").score(disassemble(held_out, NAMES))
+    assert_same_rows(again, forest.score(held_out).select(again.columns))

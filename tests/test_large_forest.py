@@ -97,3 +97,8 @@ def test_a_large_forest_is_saved_and_reloaded_as_a_table(spark, forest, held_out
     assert spark.read.parquet(f"{tmp_path}/model/model_parts/0").count() == 100
     again = RiskModel.load(spark, f"{tmp_path}/model").score(disassemble(held_out, NAMES))
     assert_same_rows(again, forest.score(held_out).select(again.columns))
+
+
+def test_a_large_forest_relies_on_the_signal_and_not_on_the_constant(forest):
+    shares = forest.importances()
+    assert sum(shares) == pytest.approx(1) and np.argmax(shares) == 0 and shares[4] == 0

@@ -201,3 +201,21 @@ def test_candidates_follow_each_label_and_stay_few():
 def test_unusable_settings_are_refused(make):
     with pytest.raises(InputError):
         make()
+
+
+@pytest.mark.parametrize("learner", [ExactForest(11, max_depth=6), NewtonBoosting(4, 2)])
+def test_a_fit_in_tasks_collects_no_training_rows(spark, learner, monkeypatch):
+    sample = _planted(300)
+    rows = _table(spark, sample).repartition(3)
+
+    def without_features(fetch):
+        def checked(table):
+            assert "features" not in table.columns
+            return fetch(table)
+
+        return checked
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(rows), name, without_features(getattr(type(rows), name)))
+    found = learner.train(rows).probabilities(sample.vectors)
+    assert np.array_equal(found, _alone(learner, sample).probabilities(sample.vectors))

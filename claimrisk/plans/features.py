@@ -34,6 +34,13 @@ from claimrisk.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 MODES = ("clean", "features", "both")
 
+# Enriched claims as text take about ten times their Parquet size, so more than this is gzipped.
+_PLAIN_CSV_CLAIM_BYTES = 32 * 2**20
+
+
+def _gzipped(warehouse: Warehouse, compress: bool | None) -> bool:
+    return warehouse.claim_bytes > _PLAIN_CSV_CLAIM_BYTES if compress is None else compress
+
 
 def prepare(
     spark: SparkSession,
@@ -89,11 +96,12 @@ def physician_feature_set(
 
 
 def provider_features_staged(
-    spark: SparkSession, tables: str, output: str | None = None
+    spark: SparkSession, tables: str, output: str | None = None, compress: bool | None = None
 ) -> DataFrame:
     """Build features for all billing providers in two stages, with clean claims as CSV between.
 
-    A restart skips the first stage if it was finished from the same inputs.
+    A restart skips the first stage if it was finished from the same inputs. The clean claims are
+    gzipped if there are many, unless ``compress`` decides.
     """
     warehouse = Warehouse(spark, tables)
     output = output_folder(spark, output, "staged-features")
@@ -101,7 +109,8 @@ def provider_features_staged(
     require_inputs(spark, inputs, RAW_TABLES[:3])
     stage = f"{output}/clean_claims"
     dataset = Dataset(warehouse.claims, warehouse.beneficiaries)
-    csv_stage(spark, stage, inputs, lambda: cleaning.clean_claims(dataset))
+    compress = _gzipped(warehouse, compress)
+    csv_stage(spark, stage, inputs, lambda: cleaning.clean_claims(dataset), compress)
     return prepare(spark, "features", [stage], f"{output}/features", allow_empty=True)
 
 

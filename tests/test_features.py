@@ -231,3 +231,11 @@ def test_physician_list_is_reported_and_can_be_replaced(spark, case, tmp_path):
     assert as_dict(ranked, "place", "physician") == {1: "PHY1", 2: "PHY2", 3: "PHY3"}
     given = features.provider_physician_features(spark, case.folder, physicians=["PHY2"])
     assert as_dict(given, "provider", "phy_1") == {"PRV1": 0, "PRV2": 2}
+
+
+def test_many_clean_claims_are_staged_gzipped(spark, case, tmp_path, monkeypatch):
+    monkeypatch.setattr(features, "_PLAIN_CSV_CLAIM_BYTES", 0)
+    plain = features.provider_features_staged(spark, case.folder, f"{tmp_path}/a", compress=False)
+    assert_same_rows(features.provider_features_staged(spark, case.folder, f"{tmp_path}/b"), plain)
+    for run, suffix in (("a", ".csv"), ("b", ".gz")):
+        assert {path.suffix for path in tmp_path.glob(f"{run}/clean_claims/part-*")} == {suffix}

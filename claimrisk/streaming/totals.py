@@ -8,6 +8,8 @@ of claims, and no provider is ever summed up again.
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -30,7 +32,10 @@ from claimrisk.streaming.runner import StreamJob, table_stream
 _UNITS = "decimal(38, 20)"
 _MAGNITUDE = f"int(least(greatest(floor(log2(abs({REIMBURSED})) / 16), -63), 63))"
 _COUNTED = ("inpatient", "beneid", "provider", "attendingphysician", REIMBURSED)
-_STATE = {"received": "bigint", "feed_id": "bigint", "claim": "string"}
+_VERSION = ("received", "feed_id", "claim")
+# A call into Python costs far more than a claim does, so claims share entries of the state store.
+# A checkpoint can only be resumed with the number that it was written with.
+_STATE_GROUPS = 2**15
 _LINK = ["provider", "network", "neighbour"]
 _LINKS = "provider string, network string, neighbour string, claims bigint"
 _TOTALS = (
@@ -42,34 +47,40 @@ _TOTALS = (
 def _latest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Thin out the versions before the shuffle, since one claim may have a large share of them."""
     for batch in batches:
-        ordered = pa.table(batch).sort_by([(name, "ascending") for name in _STATE])
-        claims = ordered.group_by(list(CLAIM_KEY), use_threads=False)
-        latest = claims.aggregate([(name, "last") for name in _STATE])
+        ordered = pa.table(batch).sort_by([(name, "ascending") for name in _VERSION])
+        claims = ordered.group_by("key", use_threads=False)
+        latest = claims.aggregate([(name, "last") for name in _VERSION])
         yield from latest.rename_columns(batch.schema.names).to_batches()
 
 
-def _replace_version(
+def _replace_versions(
     _: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    latest = max(max(zip(*(rows[name].tolist() for name in _STATE))) for rows in arrivals)
-    counted = state.getOption
-    if counted is None or latest > counted:
-        state.update(latest)
-        yield pd.DataFrame([(latest[-1], counted and counted[-1])], columns=["added", "removed"])
+    counted, newer = json.loads(zlib.decompress(state.get[0])) if state.exists else {}, {}
+    for rows in arrivals:
+        for key, *version in zip(*(rows[name].tolist() for name in ("key", *_VERSION))):
+            if version > (newer.get(key) or counted.get(key, [])):
+                newer[key] = version
+    if newer:
+        state.update((zlib.compress(json.dumps(counted | newer).encode(), level=1),))
+        moves = [(latest[-1], counted.get(key, [None])[-1]) for key, latest in newer.items()]
+        yield pd.DataFrame(moves, columns=["added", "removed"])
 
 
 def _claim_moves(feed: DataFrame) -> DataFrame:
     """Each claim's newest version with ``sign`` 1, and the one it replaces with -1."""
     fed = fed_claims(feed)
     versions = fed.selectExpr(
-        *(*CLAIM_KEY, "unix_micros(received_at) AS received", "feed_id"),
+        f"to_json(struct({', '.join(CLAIM_KEY)})) AS key",
+        *("unix_micros(received_at) AS received", "feed_id"),
         f"to_json(struct({', '.join(_COUNTED)})) AS claim",
     )
-    claims = versions.mapInArrow(_latest_per_batch, versions.schema).groupBy(*CLAIM_KEY)
-    replacements = claims.applyInPandasWithState(
-        _replace_version,
+    group = F.pmod(F.xxhash64("key"), F.lit(_STATE_GROUPS))
+    claims = versions.mapInArrow(_latest_per_batch, versions.schema).withColumn("group", group)
+    replacements = claims.groupBy("group").applyInPandasWithState(
+        _replace_versions,
         outputStructType="added string, removed string",
-        stateStructType=", ".join(map(" ".join, _STATE.items())),
+        stateStructType="versions binary",
         outputMode="update",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )

@@ -177,3 +177,22 @@ def test_huge_and_tiny_amounts_are_taken_back_without_a_trace(spark, tmp_path):
 def test_duplicate_flags_do_not_depend_on_a_clock(spark, awkward_tables, tmp_path):
     job = claims.duplicate_flags_job(_claims(Warehouse(spark, awkward_tables)), str(tmp_path))
     assert "timestamp" not in job.stream._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_claims_that_share_a_state_entry_are_corrected_one_by_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(totals, "_STATE_GROUPS", 2)
+
+    def arrive(day: int, provider: str, count: int) -> dict:
+        bodies = (claim(f"C{number}", provider=provider) for number in range(count))
+        rows = [message(feed_id, day, body) for feed_id, body in enumerate(bodies, 100 * day)]
+        write_rows(tmp_path / f"claim_feed.parquet/{day}", "claim_feed", rows)
+        feed = table_stream(Warehouse(spark, str(tmp_path)), "claim_feed")
+        job = totals.provider_totals_job(feed, f"{tmp_path}/out")
+        query = job.start()
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+        return as_dict(job.result(), "provider", "claim_count")
+
+    assert arrive(10, "P1", 30) == {"P1": 30}
+    assert arrive(20, "P2", 10) == {"P1": 20, "P2": 10}
+    assert arrive(15, "P3", 25) == {"P1": 5, "P2": 10, "P3": 15}

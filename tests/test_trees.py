@@ -219,3 +219,14 @@ def test_a_fit_in_tasks_collects_no_training_rows(spark, learner, monkeypatch):
         monkeypatch.setattr(type(rows), name, without_features(getattr(type(rows), name)))
     found = learner.train(rows).probabilities(sample.vectors)
     assert np.array_equal(found, _alone(learner, sample).probabilities(sample.vectors))
+
+
+def test_boosting_candidates_share_their_sample_and_bins(spark, monkeypatch):
+    binned, plain = [], trees.Binning.fit
+    monkeypatch.setattr(trees.Binning, "fit", lambda *given: binned.append(1) or plain(*given))
+    rows = _table(spark, _planted(300))
+    learners = [Boosting(2, 2, positive_weight=weight, max_rows=200) for weight in (1, 9)]
+    with training_set(rows) as training:
+        fits = fit_all(learners, training)
+        assert len(binned) == 1
+        assert_same_rows(fits[1].model.score(rows), learners[1].fit(training).score(rows))

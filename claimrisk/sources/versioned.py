@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimrisk.operators.joins import lookup
+from claimrisk.operators.joins import fits_broadcast
 from claimrisk.operators.ranking import top_rows
 from claimrisk.sources.files import Location
 from claimrisk.sources.literals import empty_table
@@ -23,6 +23,9 @@ from claimrisk.sources.sinks import SUCCESS_MARKER, write_table
 _REMOVED = "_removed"
 _BUCKET = "bucket_of_"
 
+# One read holds several sets of keys at a time.
+_BROADCAST_KEY_BYTES = 16 * 2**20
+
 
 def _as_struct(schema: T.StructType | str) -> T.StructType:
     return T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -34,6 +37,11 @@ def _finished(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     return sorted(int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
 
 
+def _hash_join(keys: DataFrame) -> str:
+    """The hint with which a task holds only ``keys``, and need not sort the wide rows they pick."""
+    return "broadcast" if fits_broadcast(keys, _BROADCAST_KEY_BYTES) else "shuffle_hash"
+
+
 class AppendOnlyTable:
     """Rows that are added batch by batch and never change."""
 
@@ -122,20 +130,24 @@ class KeyedTable:
         if not versions:
             return empty_table(self.spark, self.schema)
         generation, *later = versions
+        wanted = None
+        if keys is not None:
+            wanted = keys.select([name for name in self.key if name in keys.columns])
+            wanted = wanted.distinct().hint("rebalance").hint(_hash_join(wanted))
 
         def load(paths: Sequence[str]) -> DataFrame:
             stored = T.StructType([*self.schema, T.StructField(_REMOVED, T.BooleanType())])
             reader = self.spark.read.schema(stored).option("basePath", self._folder(generation))
-            rows = reader.parquet(*paths).select(*stored.names, "version")
-            if keys is None:
-                return rows
-            shared = [name for name in self.key if name in keys.columns]
-            return lookup(rows, keys.select(shared).distinct(), shared, "left_semi")
+            return reader.parquet(*paths).select(*stored.names, "version")
+
+        def picked(rows: DataFrame) -> DataFrame:
+            return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
 
-        rows = load(self._snapshot_paths(generation, keys))
+        rows = picked(load(self._snapshot_paths(generation, keys)))
         if later:
             changes = load([self._folder(generation, version) for version in later])
-            unchanged = rows.join(changes, self.key, "left_anti")
+            hint, changes = _hash_join(changes.select(self.key)), picked(changes)
+            unchanged = rows.join(changes.select(self.key).hint(hint), self.key, "left_anti")
             if len(later) > 1:
                 changes = top_rows(changes, self.key, [F.desc("version")], 1).drop("place")
             rows = unchanged.unionByName(changes)

@@ -11,10 +11,10 @@ from pyspark.errors import PySparkException
 
 from claimrisk.errors import InputError
 from claimrisk.session import SQL_DEFAULTS, configure
-from claimrisk.sources import scratch, sinks
+from claimrisk.sources import scratch, sinks, versioned
 from claimrisk.sources.versioned import AppendOnlyTable, KeyedTable
 from tests.made_up import ODD_TEXTS
-from tests.support import as_dict, assert_same_rows, settings
+from tests.support import as_dict, assert_same_rows, executed_plan, settings
 
 PAIRS = "id bigint, value bigint"
 
@@ -165,3 +165,17 @@ def test_a_table_stage_runs_again_only_if_unfinished_or_its_input_changed(spark,
     assert result() == ([0, 2], 2)
     sinks.write_table(spark.range(3), source)
     assert [result(), result()] == [([0, 2, 4], 3)] * 2
+
+
+@pytest.mark.parametrize(("limit", "join"), [(0, "ShuffledHashJoin"), (2**20, "BroadcastHashJoin")])
+def test_stored_rows_are_not_sorted_to_meet_changes(spark, tmp_path, monkeypatch, limit, join):
+    monkeypatch.setattr(versioned, "_BROADCAST_KEY_BYTES", limit)
+    table = KeyedTable(spark, f"{tmp_path}/t", PAIRS, ["id"])
+    table.commit(0, spark.range(3).selectExpr("id", "0L AS value"))
+    table.commit(1, spark.range(2, 4).selectExpr("id", "1L AS value"))
+    reads = ((None, {0: 0, 1: 0, 2: 1, 3: 1}), (spark.range(1, 3), {1: 0, 2: 1}))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for keys, expected in reads:
+            plan = executed_plan(rows := table.read(keys=keys))
+            assert join in plan and "Sort" not in plan
+            assert as_dict(rows, "id", "value") == expected

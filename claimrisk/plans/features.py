@@ -181,16 +181,22 @@ def provider_physician_features(
 
 
 def exploration_table(
-    spark: SparkSession, tables: str, output: str | None = None, spell_out_missing: bool = False
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    spell_out_missing: bool = False,
+    compress: bool | None = None,
 ) -> DataFrame:
     """Combine every claim, patient and provider without loss, and export the table as CSV.
 
-    With ``spell_out_missing`` the export, but not the result, has ``None`` for missing codes.
+    With ``spell_out_missing`` the export, but not the result, has ``None`` for missing codes. It is
+    gzipped if there are many claims, unless ``compress`` decides.
     """
-    table = cleaning.lossless_table(Warehouse(spark, tables).dataset)
+    warehouse = Warehouse(spark, tables)
+    table, compress = cleaning.lossless_table(warehouse.dataset), _gzipped(warehouse, compress)
     output = output_folder(spark, output, "exploration")
     if not spell_out_missing:
-        return write_csv(table, output)
+        return write_csv(table, output, compress=compress)
     table = materialize(table, "exploration")
-    write_csv(cleaning.spell_out_missing(table), output)
+    write_csv(cleaning.spell_out_missing(table), output, compress=compress)
     return table

@@ -2,6 +2,7 @@
 
 import csv
 import datetime as dt
+import gzip
 from pathlib import Path
 
 import pytest
@@ -239,3 +240,11 @@ def test_many_clean_claims_are_staged_gzipped(spark, case, tmp_path, monkeypatch
     assert_same_rows(features.provider_features_staged(spark, case.folder, f"{tmp_path}/b"), plain)
     for run, suffix in (("a", ".csv"), ("b", ".gz")):
         assert {path.suffix for path in tmp_path.glob(f"{run}/clean_claims/part-*")} == {suffix}
+
+
+def test_a_large_export_is_gzipped_without_loss(spark, awkward_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(features, "_PLAIN_CSV_CLAIM_BYTES", 0)
+    table = features.exploration_table(spark, awkward_tables, f"{tmp_path}/x")
+    assert_same_rows(table, cleaning.lossless_table(Warehouse(spark, awkward_tables).dataset))
+    texts = (gzip.decompress(path.read_bytes()).decode() for path in tmp_path.glob("x/part-*"))
+    assert {text.partition("\n")[0] for text in texts} == {",".join(table.columns)}

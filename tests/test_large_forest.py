@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from claimrisk.models import catalogue, trees
+from claimrisk.models import catalogue, large_forest, trees
 from claimrisk.models.growing import Sample, packed_trees
 from claimrisk.models.large_forest import BinnedGrower
 from claimrisk.models.nodes import Trees
@@ -102,3 +102,18 @@ def test_a_large_forest_is_saved_and_reloaded_as_a_table(spark, forest, held_out
 def test_a_large_forest_relies_on_the_signal_and_not_on_the_constant(forest):
     shares = forest.importances()
     assert sum(shares) == pytest.approx(1) and np.argmax(shares) == 0 and shares[4] == 0
+
+
+@pytest.fixture
+def too_large_to_send(monkeypatch):
+    monkeypatch.setattr(trees, "_MOST_MLLIB_NODES", 0)
+    monkeypatch.setattr(large_forest, "_MOST_SENT_BYTES", 0)
+    monkeypatch.setattr(large_forest, "packed_trees", lambda _: pytest.fail("sent to the driver"))
+
+
+def test_a_forest_too_large_to_send_scores_without_the_driver(forest, held_out, too_large_to_send):
+    scored = forest.score(held_out).toArrow().sort_by("provider")
+    assert_same_rows(scored.select(held_out.columns), held_out)
+    grown = Trees.joined(map(Trees.unpacked, packed_trees(forest.trees)))
+    assert np.array_equal(scored["score"], sum(grown.values(_planted(1_000, 2).vectors)) / 100)
+    assert forest.score(held_out.where("label = 2")).collect() == []

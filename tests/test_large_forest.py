@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from claimrisk.models import catalogue, large_forest, trees
+from claimrisk.functions.draws import random_long
+from claimrisk.models import base, catalogue, large_forest, spread_forest, trees
 from claimrisk.models.growing import Sample, packed_trees
 from claimrisk.models.large_forest import BinnedGrower
 from claimrisk.models.nodes import Trees
@@ -15,6 +16,7 @@ from claimrisk.operators.scaling import disassemble
 from tests.support import assert_same_rows, roc_area
 
 NAMES = ("signal", "echo", "noise", "count", "constant")
+ENTROPY = Impurity("entropy", (1, 7))
 
 
 def _planted(count: int, seed: int) -> Sample:
@@ -117,3 +119,34 @@ def test_a_forest_too_large_to_send_scores_without_the_driver(forest, held_out,
     grown = Trees.joined(map(Trees.unpacked, packed_trees(forest.trees)))
     assert np.array_equal(scored["score"], sum(grown.values(_planted(1_000, 2).vectors)) / 100)
     assert forest.score(held_out.where("label = 2")).collect() == []
+
+
+@pytest.mark.parametrize(("depth", "task_rows"), [(30, 350), (1, 1)])
+def test_a_tree_spread_over_tasks_equals_one_grown_whole(spark, monkeypatch, depth, task_rows):
+    monkeypatch.setattr(trees, "_MOST_MLLIB_NODES", 0)
+    monkeypatch.setattr(trees, "_MOST_TASK_ROWS", task_rows)
+    # Of two features, every node tries both.
+    sample = _planted(600, 6)
+    sample = sample._replace(vectors=sample.vectors[:, :2])
+    rows, learner = _table(spark, sample), Forest(3, "entropy", depth, ENTROPY.weights)
+    packed = packed_trees(learner.train(rows).trees)
+    assert len(set(packed)) == 3
+
+    keys = rows.select(random_long(learner.seed, "bootstrap", "provider")).toArrow()[0].to_numpy()
+    cuts = [split_candidates(column, sample.labels, 32) for column in sample.vectors.T]
+    for number, tree in enumerate(map(Trees.unpacked, packed)):
+        copies = spread_forest._copies(keys.view(np.uint64), number)
+        assert copies.mean() == pytest.approx(1, abs=0.15)
+        drawn = sample.part(copies > 0)
+        expected = _plain_values(drawn, copies[copies > 0], cuts, ENTROPY, depth)
+        np.testing.assert_allclose(tree.values(drawn.vectors)[0], expected)
+
+
+def test_the_final_forest_is_given_every_one_of_very_many_rows(spark, monkeypatch):
+    rows = spark.range(1_200_000).selectExpr(
+        "string(id) AS provider", "int(id < 50) AS label", "array(double(id)) AS features"
+    )
+    monkeypatch.setattr(trees, "fit_spread_forest", lambda *given: given[:2])
+    training, binning = catalogue.FINAL_FOREST.fit(base.measured_set(rows))
+    assert training.rows.count() == 1_200_000 and training.stands_for == (1, 1)
+    assert sum(cut < 50 for cut in binning.cuts[0]) >= 32

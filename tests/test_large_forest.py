@@ -6,8 +6,10 @@ import pytest
 
 from claimrisk.functions.draws import random_long
 from claimrisk.models import base, catalogue, large_forest, spread_forest, trees
+from claimrisk.models.composite import PreparedModel, Selection, VotingModel
 from claimrisk.models.growing import Sample, packed_trees
 from claimrisk.models.large_forest import BinnedGrower
+from claimrisk.models.logistic import LinearModel
 from claimrisk.models.nodes import Trees
 from claimrisk.models.splits import CRITERIA, Binning, Impurity, split_candidates
 from claimrisk.models.storage import RiskModel
@@ -150,3 +152,21 @@ def test_the_final_forest_is_given_every_one_of_very_many_rows(spark, monkeypatc
     training, binning = catalogue.FINAL_FOREST.fit(base.measured_set(rows))
     assert training.rows.count() == 1_200_000 and training.stands_for == (1, 1)
     assert sum(cut < 50 for cut in binning.cuts[0]) >= 32
+
+
+def test_a_forest_too_large_to_send_votes_beside_other_members(forest, held_out, too_large_to_send):
+    yes, no = (LinearModel([0.0] * len(NAMES), intercept) for intercept in (1.0, -1.0))
+    voting = VotingModel(["yes", "forest", "no"], [yes, forest, no])
+    votes = PreparedModel(Selection(range(len(NAMES))), voting).score(held_out)
+    expected = forest.score(held_out).selectExpr(
+        *held_out.columns, "1 AS yes_vote", "prediction AS forest_vote", "prediction"
+    )
+    assert_same_rows(votes.select(expected.columns), expected)
+
+
+def test_the_boosted_voter_is_given_every_one_of_very_many_rows(spark, monkeypatch):
+    rows = spark.range(500_001).selectExpr(
+        "string(id) AS provider", "int(id % 2) AS label", "array(double(id % 7)) AS features"
+    )
+    monkeypatch.setattr(trees.Boosting, "_fit_binned", lambda *given: given[2].rows.count())
+    assert catalogue.ENSEMBLE.learner.members["boosting"].fit(base.measured_set(rows)) == 500_001

@@ -230,3 +230,17 @@ def test_boosting_candidates_share_their_sample_and_bins(spark, monkeypatch):
         fits = fit_all(learners, training)
         assert len(binned) == 1
         assert_same_rows(fits[1].model.score(rows), learners[1].fit(training).score(rows))
+
+
+def test_boosting_moves_its_rows_through_each_tree_only_once(monkeypatch):
+    sample, learner = _planted(1_500), NewtonBoosting(8, 5, 0.3, row_share=0.5)
+    with monkeypatch.context() as patch:
+        patch.setattr(Trees, "descent", lambda *_: pytest.fail("walked a second time"))
+        *earlier, last = learner.grow(sample)
+    # The last tree starts from the loss of all earlier ones, also on rows that those did not draw.
+    dice = np.random.default_rng(learner.seed)
+    drawn = sample.part([dice.permutation(1_500) < 750 for _ in range(8)][-1])
+    model = TreeModel(Trees.joined(earlier), len(NAMES), learner.prior(sample))
+    chance = model.probabilities(drawn.vectors)
+    step = (drawn.labels - chance).sum() / (chance @ (1 - chance) + 1)
+    assert last.value[0] == pytest.approx(0.3 * step, rel=1e-9)

@@ -10,7 +10,7 @@ from claimrisk.models.composite import PreparedModel, Selection, VotingModel
 from claimrisk.models.growing import Sample, packed_trees
 from claimrisk.models.large_forest import BinnedGrower
 from claimrisk.models.logistic import LinearModel
-from claimrisk.models.nodes import Trees
+from claimrisk.models.nodes import TreeModel, Trees
 from claimrisk.models.splits import CRITERIA, Binning, Impurity, split_candidates
 from claimrisk.models.storage import RiskModel
 from claimrisk.models.trees import Forest
@@ -170,3 +170,9 @@ def test_the_boosted_voter_is_given_every_one_of_very_many_rows(spark, monkeypat
     )
     monkeypatch.setattr(trees.Boosting, "_fit_binned", lambda *given: given[2].rows.count())
     assert catalogue.ENSEMBLE.learner.members["boosting"].fit(base.measured_set(rows)) == 500_001
+
+
+def test_importances_are_summed_where_the_trees_are_stored(forest, too_large_to_send):
+    grown = map(Trees.unpacked, packed_trees(forest.trees))
+    expected = np.mean([TreeModel(tree, len(NAMES)).importances() for tree in grown], axis=0)
+    np.testing.assert_allclose(forest.importances(), expected)

@@ -15,6 +15,7 @@ from claimrisk.models.splits import CRITERIA, Binning, Impurity, split_candidate
 from claimrisk.models.storage import RiskModel
 from claimrisk.models.trees import Forest
 from claimrisk.operators.scaling import disassemble
+from claimrisk.plans import risk
 from tests.support import assert_same_rows, roc_area
 
 NAMES = ("signal", "echo", "noise", "count", "constant")
@@ -176,3 +177,13 @@ def test_importances_are_summed_where_the_trees_are_stored(forest, too_large_to_
     grown = map(Trees.unpacked, packed_trees(forest.trees))
     expected = np.mean([TreeModel(tree, len(NAMES)).importances() for tree in grown], axis=0)
     np.testing.assert_allclose(forest.importances(), expected)
+
+
+def test_a_risk_run_scores_and_saves_a_forest_that_the_driver_never_holds(
+    spark, small_tables, tmp_path, too_large_to_send
+):
+    scores = risk.provider_risk_run(spark, small_tables, str(tmp_path)).toPandas()
+    trained = scores[scores.subset == "train"]
+    assert scores.provider.is_unique and roc_area(trained.label, trained.score) > 0.9
+    assert (scores.cost.isna() == (scores.subset == "train")).all()
+    assert RiskModel.load(spark, f"{tmp_path}/model").model.trees.count() == 100

@@ -51,11 +51,16 @@ def _score_with_each(
     return reduce(DataFrame.union, scored)
 
 
-def variant_scores(spark: SparkSession, tables: str, variants: Mapping[str, Learner]) -> DataFrame:
-    """Train several learners on the same rows, and score the providers per ``variant``."""
+def variant_scores(
+    spark: SparkSession, tables: str, variants: Mapping[str, Learner], only: str = "true"
+) -> DataFrame:
+    """Train several learners on the same rows, and score the providers per ``variant``.
+
+    Providers for whom ``only`` does not hold are not scored.
+    """
     rows = split_vectors(Warehouse(spark, tables))
     with training_set(rows.where(TRAIN)) as training:
-        return _score_with_each(variants, training, rows, "variant")
+        return _score_with_each(variants, training, rows.where(only), "variant")
 
 
 def ridge_logistic_scores(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

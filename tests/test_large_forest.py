@@ -14,8 +14,9 @@ from claimrisk.models.nodes import TreeModel, Trees
 from claimrisk.models.splits import CRITERIA, Binning, Impurity, split_candidates
 from claimrisk.models.storage import RiskModel
 from claimrisk.models.trees import Forest
+from claimrisk.operators.sampling import TEST
 from claimrisk.operators.scaling import disassemble
-from claimrisk.plans import risk
+from claimrisk.plans import classifiers, risk
 from tests.support import assert_same_rows, roc_area
 
 NAMES = ("signal", "echo", "noise", "count", "constant")
@@ -187,3 +188,11 @@ def test_a_risk_run_scores_and_saves_a_forest_that_the_driver_never_holds(
     assert scores.provider.is_unique and roc_area(trained.label, trained.score) > 0.9
     assert (scores.cost.isna() == (scores.subset == "train")).all()
     assert RiskModel.load(spark, f"{tmp_path}/model").model.trees.count() == 100
+
+
+def test_only_wanted_rows_are_dealt_to_a_forest(spark, held_out, monkeypatch, too_large_to_send):
+    split = held_out.selectExpr("*", "if(provider < 'P00300', 'test', 'train') AS subset")
+    monkeypatch.setattr(classifiers, "split_vectors", lambda _: split)
+    scores = classifiers.variant_scores(spark, "", {"forest": Forest(8)}, only=TEST).toPandas()
+    assert sorted(scores.provider) == [f"P{number:05}" for number in range(300)]
+    assert roc_area(scores.label, scores.score) > 0.8

@@ -196,3 +196,15 @@ def test_only_wanted_rows_are_dealt_to_a_forest(spark, held_out, monkeypatch, to
     scores = classifiers.variant_scores(spark, "", {"forest": Forest(8)}, only=TEST).toPandas()
     assert sorted(scores.provider) == [f"P{number:05}" for number in range(300)]
     assert roc_area(scores.label, scores.score) > 0.8
+
+
+def test_a_tree_is_the_same_however_many_rows_are_read_at_once(monkeypatch):
+    sample, grown = _planted(700, 7), []
+    binning = Binning([split_candidates(column, sample.labels, 8) for column in sample.vectors.T])
+    binned = Sample(binning.numbers(sample.vectors), sample.labels)
+    for rows in (13, 700):
+        monkeypatch.setattr(large_forest, "_ROWS_AT_ONCE", rows)
+        dice, grower = np.random.default_rng(8), BinnedGrower(binned, binning, ENTROPY)
+        grown.append(vars(grower.tree(dice.poisson(1, 700), 30, 2, dice)))
+    assert len(grown[0]["left"]) > 20
+    np.testing.assert_equal(*grown)

@@ -134,7 +134,8 @@ def tallied_features(
         _owned(sums, "provider", *_SUMMED),
         _owned(odd, *(f"claims * odd[{at}] AS odd_{name}" for at, name in enumerate(_AMOUNTS))),
         _owned(current, *DEGREE_FEATURES, "claim_count - duplicate AS one_offs"),
-        credits,
+        # Summed while they are narrow: there are several per claim, and the union is sorted.
+        credits.groupBy(*_OWNER).agg(*(F.sum(name).alias(name) for name in _CREDITS)),
     ]
     rows = reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
     numbers = (name for name in rows.columns if name not in ("provider", *_OWNER))

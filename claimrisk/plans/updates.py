@@ -16,6 +16,7 @@ from claimrisk.operators.features import feature_inputs
 from claimrisk.operators.feed import VERSION, claim_moves, fed_claims, latest_versions
 from claimrisk.operators.joins import BROADCAST_BYTES, hashes_fit_broadcast, sift
 from claimrisk.schema import CLAIM_KEY, DEDUCTIBLE, INPATIENT
+from claimrisk.session import small_tasks
 from claimrisk.sources.sinks import output_folder
 from claimrisk.sources.versioned import AppendOnlyTable, KeyedTable
 from claimrisk.sources.warehouse import Warehouse
@@ -107,11 +108,15 @@ class FeatureStore:
 
     def initialize(self, stored: Dataset) -> None:
         """Write the features of the stored claims, unless the table already exists."""
-        if self._table.next_version():
-            return
+        if not self._table.next_version():
+            with small_tasks(self._spark):
+                self._tally_stored(stored)
+
+    def _tally_stored(self, stored: Dataset) -> None:
         claims = stored.claims.withColumn("sign", F.lit(1))
         listed = stored.of_listed_providers(claims)
-        inputs = feature_inputs(listed, stored.beneficiaries, keep=["sign"])
+        # A task holds its share of the patients, and need not sort their claims.
+        inputs = feature_inputs(listed, stored.beneficiaries.hint("shuffle_hash"), keep=["sign"])
 
         def count_deductibles() -> tuple[float | None, ...]:
             counts = _deductibles(claims).groupBy("amount").agg(F.sum("claims").alias("claims"))
@@ -140,6 +145,10 @@ class FeatureStore:
         """Apply messages to the features of ``stored``. Feeds may overlap and come in any order."""
         if not (version := self._table.next_version()):
             raise InputError("the feature table must be initialized before it is refreshed")
+        with small_tasks(self._spark):
+            self._apply(stored, feed, version)
+
+    def _apply(self, stored: Dataset, feed: DataFrame, version: int) -> None:
         few = hashes_fit_broadcast(_KEYS_PER_MESSAGE * feed.count(), self._broadcast_bytes)
         fed, applied = fed_claims(feed), self._moves.read(version)
         counted = stored.claims.unionByName(applied.where("sign = 1"), allowMissingColumns=True)

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimrisk.dataset import Dataset, stack_claims
-from claimrisk.operators import cleaning, duplicates, features, joins, network, ranking
+from claimrisk.operators import cleaning, duplicates, features, joins, network, ranking, tallies
 from claimrisk.plans import utilization
 from claimrisk.schema import BENEFICIARIES, INPATIENT
+from claimrisk.session import small_tasks
 from claimrisk.sources.scratch import materialize
 from claimrisk.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, executed_plan, settings
@@ -144,3 +145,36 @@ def test_duplicates_are_the_same_by_broadcast_and_by_shuffle(spark, awkward_tabl
     shuffled = duplicates.flag_duplicates(claims, broadcast_bytes=0)
     with settings(spark, AT_SCALE):
         assert_same_rows(duplicates.flag_duplicates(claims), shuffled)
+
+
+def test_credits_are_summed_before_they_are_widened_to_features(spark):
+    sums = spark.sql("SELECT 'P1' AS provider, 900L AS claim_count")
+    sums = sums.to(spark.createDataFrame([], tallies.SUMS).schema)
+    claims = spark.range(900).selectExpr(
+        "'P1' provider", "string(id) beneid", "'D1' attendingphysician", "'a' signature", "1 sign"
+    )
+    changed = tallies.changed_tallies(claims, spark.createDataFrame([], tallies.TALLIES))
+    counts = ("claim_count", "duplicate", "patient_connections", "attphys_connections")
+    current = sums.selectExpr("provider", *(f"0L AS {name}" for name in counts))
+    table = tallies.tallied_features(sums, current, tallies.credits_of(changed), None)
+    assert re.search(r"(?s)Union.*HashAggregate\(keys=\[owner#", executed_plan(table))
+    assert table.select(*counts).collect() == [(900, 900, 900, 1)]
+
+
+def test_rows_are_thinned_and_not_sorted_to_meet_many_hashes(spark, lopsided):
+    hashes = spark.range(0, 90_000, 9).selectExpr("xxhash64(string(id))")
+    with settings(spark, AT_SCALE):
+        sifted = joins.sift(lopsided.claims, ["claimid"], hashes, False).selectExpr("count(*)")
+        plan = executed_plan(sifted)
+        assert sifted.collect() == [(10_000,)]
+    assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin", plan)
+    assert "Sort" not in plan
+
+
+def test_small_tasks_last_for_their_block_and_yield_to_a_named_size(spark):
+    session, size = spark.newSession(), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with small_tasks(session):
+        assert session.conf.get(size) == "16m"
+    assert session.conf.get(size, None) is None
+    with settings(session, {size: "1g"}), small_tasks(session):
+        assert session.conf.get(size) == "1g"

@@ -7,58 +7,128 @@ Both follow one rule, so the tree does not depend on where they hand over.
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimrisk.errors import InputError
 from claimrisk.functions.vectors import to_matrix
 from claimrisk.models.base import BALANCED, ClassWeights, resolve_weights
 from claimrisk.models.nodes import LEAF
-from claimrisk.models.splits import GAIN_TOLERANCE, ExactGrower, Impurity
-from claimrisk.operators.joins import broadcast_if_small, lookup
-from claimrisk.operators.ranking import running_totals
+from claimrisk.models.splits import GAIN_TOLERANCE, ExactGrower, Impurity, midpoints
+from claimrisk.operators.joins import broadcast_if_small
 from claimrisk.operators.sampling import class_sizes
 from claimrisk.sources.scratch import materialize
 
 _NODES = "node bigint, size_0 bigint, size_1 bigint, position int, threshold double, gain double"
 _DEEPEST = 62
 
+# How many rows of a cell have a value. A cell is twice the node plus the label.
+_COUNTS = np.dtype([("cell", "int64"), ("value", "float64"), ("size", "int64")])
+_STRETCH_ROWS = 500_000
+_DRAWS_PER_STRETCH = 100
+_BATCHES_AT_ONCE = 8
+
 
 def _sizes(rows: DataFrame, *by: str) -> DataFrame:
     return rows.groupBy(*by).agg(*(F.expr(f"count_if(label = {n}) AS size_{n}") for n in (0, 1)))
 
 
-def _best_splits(rows: DataFrame, impurity: Impurity) -> DataFrame:
-    """For each node with a varying feature: its best split's position, threshold and gain."""
-    values = rows.selectExpr("node", "label", "posexplode(features) AS (position, value)")
-    values = materialize(_sizes(values, "node", "position", "value"), "node-values")
-    amounts = {f"left_{label}": F.col(f"size_{label}") for label in (0, 1)}
-    left, sizes = ([F.col(name + ending) for name in amounts] for ending in ("", "_total"))
-    cuts = running_totals(values, ["node", "position"], ["value"], amounts)
-    gain = F.when(sum(left) < sum(sizes), impurity.gain(sizes, left)).alias("gain")
-    cuts = materialize(cuts.select("node", "position", "value", gain), "node-cuts")
-    chosen = (
-        lookup(cuts, cuts.groupBy("node").agg(F.max("gain").alias("highest")), "node")
-        .where(F.col("gain") >= F.col("highest") - GAIN_TOLERANCE)
+def _borders(rows: DataFrame, count: int, width: int) -> list[np.ndarray]:
+    """Values that cut each feature into even stretches. The tree does not depend on them."""
+    if (stretches := math.ceil(count / _STRETCH_ROWS)) < 2:
+        return [np.zeros(0)] * width
+    drawn = rows.select("features").sample(min(_DRAWS_PER_STRETCH * stretches / count, 1.0), seed=0)
+    ordered = np.sort(to_matrix(drawn.toArrow()["features"]), axis=0)
+    return [*map(np.unique, ordered[np.arange(1, stretches) * len(ordered) // stretches].T)]
+
+
+def _counted(cells: np.ndarray, places: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """By value, the ``_COUNTS`` of rows that have these values and ``places`` among the cells."""
+    distinct, ranks = np.unique(values, return_inverse=True)
+    keys, sizes = np.unique(ranks * len(cells) + places, return_counts=True)
+    counts, (ranks, places) = np.empty(len(keys), _COUNTS), np.divmod(keys, len(cells))
+    counts["cell"], counts["value"], counts["size"] = cells[places], distinct[ranks], sizes
+    return counts
+
+
+def _lumped(*parts: np.ndarray) -> np.ndarray:
+    """Counts in order of value as one for each cell, at its lowest value."""
+    counts = np.concatenate(parts)
+    _, firsts, places = np.unique(counts["cell"], return_index=True, return_inverse=True)
+    lumps = counts[firsts]
+    lumps["size"] = np.bincount(places, counts["size"])
+    return lumps
+
+
+def _stretches(counts: np.ndarray, borders: np.ndarray) -> list[bytes]:
+    """The counts of each stretch, between lumps that stand for all those below and above it."""
+    parts, none = np.split(counts, counts["value"].searchsorted(borders, "right")), counts[:0]
+    below = itertools.accumulate(parts[:-1], _lumped, initial=none)
+    above = itertools.accumulate(parts[:0:-1], lambda rest, own: _lumped(own, rest), initial=none)
+    return [np.concatenate(around).tobytes() for around in zip(below, parts, [*above][::-1])]
+
+
+def _leading_cuts(
+    counts: np.ndarray, borders: np.ndarray, stretch: int, impurity: Impurity
+) -> dict[str, np.ndarray]:
+    """For each node, the cuts above the values of one stretch that tie for its highest gain."""
+    counts = counts[np.lexsort((counts["value"], counts["cell"] >> 1))]
+    nodes, starts, owners = np.unique(counts["cell"] >> 1, return_index=True, return_inverse=True)
+    values, sizes = counts["value"], counts["size"] * (counts["cell"] & 1 == [[0], [1]])
+    is_step = (values[:-1] != values[1:]) & ~np.isnan(values[:-1]) & (np.diff(owners) == 0)
+    at = np.flatnonzero(is_step & (borders.searchsorted(values[:-1]) == stretch))
+    owners, totals = owners[at], np.add.reduceat(sizes, starts, axis=1)
+    left = sizes.cumsum(axis=1)[:, at] - (totals.cumsum(axis=1) - totals)[:, owners]
+    gains, highest = impurity.gain(totals[:, owners], left), np.full(len(nodes), -np.inf)
+    np.maximum.at(highest, owners, gains)
+    tied = gains >= highest[owners] - GAIN_TOLERANCE
+    thresholds = midpoints(values[at[tied]], values[at[tied] + 1])
+    return {"node": nodes[owners[tied]], "threshold": thresholds, "gain": gains[tied]}
+
+
+def _best_splits(rows: DataFrame, borders: Sequence[np.ndarray], impurity: Impurity) -> DataFrame:
+    """For each node with a varying feature: its best split's position, threshold and gain.
+
+    A task searches one stretch of one feature, so one shuffle serves all nodes of a level.
+    """
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in itertools.batched(filter(len, batches), _BATCHES_AT_ONCE):
+            own = pa.Table.from_batches(some)
+            cells = 2 * own["node"].to_numpy() + own["label"].to_numpy()
+            cells, places = np.unique(cells, return_inverse=True)
+            for position, values in enumerate(to_matrix(own["features"]).T):
+                parts = _stretches(_counted(cells, places, values), borders[position])
+                keys = {"position": [position] * len(parts), "stretch": range(len(parts))}
+                yield pa.record_batch(keys | {"counts": parts})
+
+    def searched(parts: pa.Table) -> pa.Table:
+        (position, *_), (stretch, *_), packed = parts.to_pydict().values()
+        counts = np.frombuffer(b"".join(packed), _COUNTS)
+        cuts = _leading_cuts(counts, borders[position], stretch, impurity)
+        return pa.table(cuts | {"position": np.full(len(cuts["node"]), position, np.int32)})
+
+    highest = F.max("gain").over(Window.partitionBy("node"))
+    return (
+        rows.mapInArrow(dealt, "position bigint, stretch bigint, counts binary")
+        .groupBy("position", "stretch")
+        .applyInArrow(searched, "node bigint, threshold double, gain double, position int")
+        .groupBy("node", "gain")
+        .agg(F.min(F.struct("position", "threshold")).alias("cut"))
+        .withColumn("is_tied", F.col("gain") >= highest - GAIN_TOLERANCE)
+        .where("is_tied")
         .groupBy("node")
-        .agg(F.expr("min(struct(position, value AS low, greatest(gain, 0) AS gain)) AS best"))
+        .agg(F.expr("min(struct(cut.position, cut.threshold, greatest(gain, 0) AS gain)) AS best"))
         .select("node", "best.*")
     )
-    return (
-        lookup(values, chosen, ["node", "position"])
-        .where("value > low")
-        .groupBy(chosen.columns)
-        .agg(F.min("value").alias("high"))
-        .withColumn("halfway", F.expr("low / 2 + high / 2"))
-        .withColumn("threshold", F.expr("if(low <= halfway AND halfway < high, halfway, low)"))
-        .select("node", "position", "threshold", "gain")
-    )
 
 
 def _subtree(rows: pa.Table, impurity: Impurity, max_depth: int) -> pa.Table:
@@ -100,7 +170,7 @@ class ExactTree:
         if not 0 <= self.max_depth <= _DEEPEST:
             raise InputError(f"node numbers allow a depth from 0 to {_DEEPEST}")
 
-    def _grow(self, rows: DataFrame, impurity: Impurity) -> DataFrame:
+    def _grow(self, rows: DataFrame, borders: list[np.ndarray], impurity: Impurity) -> DataFrame:
         nodes, handed_over, max_depth = [], [], self.max_depth
         for depth in range(max_depth + 1):
             large = _sizes(rows, "node").where(f"node = 1 OR size_0 + size_1 > {self.task_rows}")
@@ -110,7 +180,7 @@ class ExactTree:
                 break
             handed_over.append(rows.join(large, "node", "left_anti"))
             mixed = large.where(f"size_0 > 0 AND size_1 > 0 AND {depth} < {max_depth}")
-            splits = _best_splits(rows.join(mixed, "node", "left_semi"), impurity)
+            splits = _best_splits(rows.join(mixed, "node", "left_semi"), borders, impurity)
             splits = materialize(splits, "splits")
             nodes.append(large.join(splits, "node", "left"))
             children = rows.join(broadcast_if_small(splits), "node").selectExpr(
@@ -129,13 +199,15 @@ class ExactTree:
         first feature by name wins, then the lowest threshold. ``score`` is label 1's share of the
         node's weight. No rows give no nodes.
         """
-        impurity = Impurity(self.criterion, resolve_weights(self.class_weights, class_sizes(rows)))
+        classes = class_sizes(rows)
+        impurity = Impurity(self.criterion, resolve_weights(self.class_weights, classes))
         by_name = ", ".join(f"features[{names.index(name)}]" for name in sorted(names))
         roots = rows.where("label IN (0, 1)").selectExpr(
             "1L AS node", "label", f"array({by_name}) AS features"
         )
         sizes = F.col("size_0"), F.col("size_1")
-        return self._grow(roots, impurity).select(
+        borders = _borders(roots, sum(classes.values()), len(names))
+        return self._grow(roots, borders, impurity).select(
             "node",
             (F.length(F.bin("node")) - 1).alias("depth"),
             F.get(F.lit(sorted(names)), F.col("position")).alias("feature"),

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from claimrisk.errors import InputError
-from claimrisk.models import trees
+from claimrisk.models import exact_tree, trees
 from claimrisk.models.base import fit_all, training_set
 from claimrisk.models.exact_forest import REMEDIES, ExactForest
 from claimrisk.models.exact_tree import ExactTree, screening_rules
@@ -244,3 +244,12 @@ def test_boosting_moves_its_rows_through_each_tree_only_once(monkeypatch):
     chance = model.probabilities(drawn.vectors)
     step = (drawn.labels - chance).sum() / (chance @ (1 - chance) + 1)
     assert last.value[0] == pytest.approx(0.3 * step, rel=1e-9)
+
+
+def test_large_nodes_are_searched_in_stretches_that_are_drawn_only_once(spark, monkeypatch):
+    sample = _planted(300)
+    rows = _table(spark, sample).repartition(3)
+    monkeypatch.setattr(type(rows), "repartitionByRange", lambda *_: pytest.fail("sampled again"))
+    monkeypatch.setattr(exact_tree, "_STRETCH_ROWS", 9)
+    expected = plain_tree(*sample[:2], NAMES, (1, 4), "entropy", 3)
+    assert_same_rows(ExactTree("entropy", 3, (1, 4), task_rows=0).nodes(rows, NAMES), expected)

@@ -7,7 +7,7 @@ import logging
 from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.errors import InputError
@@ -21,6 +21,8 @@ _HOPS_BETWEEN_TRIMS = 3
 _HOPS_BEFORE_SHORTCUTS = 4 * _HOPS_BETWEEN_TRIMS
 # Each level bypasses a third of every chain, so this many leave nothing of any real one.
 _SHORTCUT_LEVELS = 60
+# A list of neighbours stands for about so many claims at most.
+_LIST_LENGTH = 2_000
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
@@ -168,17 +170,38 @@ def hops_from(claims: DataFrame, sources: DataFrame) -> DataFrame:
     return claims.select("provider").distinct().join(distances, "provider", "left")
 
 
-def _spread_once(edges: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:
-    """Pass every provider's ``value`` to its patients and back, giving its ``next_value``."""
-    outflow = ranks.selectExpr("provider", "value / claims AS per_claim")
-    inflow = (1 - damping) + damping * F.sum(F.col("weight") * F.col("per_claim"))
-    patients = (
-        edges.join(outflow, "provider")
-        .groupBy("beneid")
-        .agg((inflow / F.sum("weight")).alias("per_claim"))
+def _neighbour_lists(links: DataFrame, own: str, other: str) -> DataFrame:
+    """Store each node's ``others`` with their ``weights``; a hub gets several rows."""
+    lane = F.expr(f"pmod(xxhash64({other}_no), ceil({own}_claims / {_LIST_LENGTH}))")
+    lists = links.groupBy(f"{own}_no", f"{own}_claims", lane).agg(
+        F.expr(f"sort_array(collect_list(struct({other}_no AS other, weight))) AS links")
     )
-    returned = lookup(edges, patients, "beneid").groupBy("provider").agg(inflow.alias("next_value"))
-    return ranks.join(returned, "provider")
+    columns = f"{own}_no", f"{own}_claims", "links.other AS others", "links.weight AS weights"
+    return materialize(lists.selectExpr(*columns), f"{own}-lists")
+
+
+def _inflows(lists: DataFrame, per_claim: Column, receiver: str) -> DataFrame:
+    """The ``inflow`` of each receiver, when every list sends so much along each of its claims."""
+    sent = lists.select(per_claim.alias("per_claim"), F.inline(F.arrays_zip("others", "weights")))
+    inflow = F.expr("sum(weights * per_claim) AS inflow")
+    return sent.groupBy(F.col("others").alias(receiver)).agg(inflow)
+
+
+def _spread_once(
+    of_providers: DataFrame, of_patients: DataFrame, ranks: DataFrame, damping: float
+) -> DataFrame:
+    """Pass every provider's ``value`` to its patients and back, giving its ``next_value``."""
+    # The lists compress so well that Spark might otherwise broadcast them anew in every pass.
+    values = ranks.select("provider_no", "value").hint("shuffle_hash")
+    senders = of_providers.join(values, "provider_no")
+    patients = _inflows(senders, F.expr("value / provider_claims"), "patient_no")
+    per_claim = ((1 - damping) + damping * F.col("inflow")) / F.col("patient_claims")
+    senders = lookup(of_patients, patients.hint("shuffle_hash"), "patient_no")
+    returned = _inflows(senders, per_claim, "provider_no").hint("shuffle_hash")
+    kept = (1 - damping) * F.col("own_patients") + damping * F.expr("own_claims * value / claims")
+    next_value = (1 - damping) + damping * (kept + F.coalesce("inflow", F.lit(0)))
+    ranks = ranks.join(returned, "provider_no", "left")
+    return ranks.withColumn("next_value", next_value).drop("inflow")
 
 
 def provider_centrality(
@@ -190,6 +213,9 @@ def provider_centrality(
     get if all providers were 0. Once no value changes by more than ``tolerance`` x floor, every
     value is provably within ``tolerance`` of the true one. Chebyshev extrapolation (Golub and
     Varga 1961) gets there in about a third of the passes that plain iteration needs.
+
+    A pass moves numbers and lists of neighbours instead of edges with their ids. Patients of a
+    single provider return all that they get, so they take no part in it.
     """
     if not 0 < damping < 1 or tolerance < 1e-9:
         raise InputError("damping must lie between 0 and 1 and tolerance must be at least 1e-9")
@@ -197,24 +223,41 @@ def provider_centrality(
     edges = materialize(edges, "patient-edges")
 
     contraction = damping**2
-    patients = edges.groupBy("beneid").agg(F.sum("weight").alias("patient_claims"))
-    floor = (1 - damping) * (1 + damping * F.sum(F.col("weight") / F.col("patient_claims")))
-    floors = (
-        lookup(edges, patients, "beneid")
-        .groupBy("provider")
-        .agg(F.sum("weight").alias("claims"), floor.alias("floor"))
+    patients = edges.groupBy("beneid").agg(
+        F.sum("weight").alias("all_claims"),
+        F.expr("sum(weight) FILTER (WHERE provider IS NOT NULL) AS patient_claims"),
     )
+    # The numbers depend on the partitioning, so they are stored before they are used.
+    number = F.monotonically_increasing_id()
+    patients = materialize(patients.withColumn("patient_no", number), "patients")
+    links = edges.where("provider IS NOT NULL").join(patients, "beneid").drop("beneid")
+    links = materialize(links, "patient-links")
+    floor = (1 - damping) * (1 + damping * F.sum(F.col("weight") / F.col("all_claims")))
+    providers = links.groupBy("provider").agg(
+        F.sum("weight").alias("claims"),
+        floor.alias("floor"),
+        F.expr("count_if(weight = patient_claims) AS own_patients"),
+        F.expr("sum(if(weight = patient_claims, weight, 0)) AS own_claims"),
+    )
+    providers = materialize(providers.withColumn("provider_no", number), "providers")
+    names = providers.selectExpr("provider", "provider_no", "claims AS provider_claims")
+    shared = links.where("weight < patient_claims").join(names, "provider")
+    shared = materialize(shared.drop("provider", "all_claims"), "shared-links")
+    of_providers = _neighbour_lists(shared, "provider", "patient")
+    of_patients = _neighbour_lists(shared, "patient", "provider")
+
     start = F.col("floor") / (1 - contraction)
     store = iteration_steps(claims.sparkSession, "centrality")
-    ranks = store(floors).withColumns({"value": start, "previous": start})
+    ranks = providers.drop("provider").withColumns({"value": start, "previous": start})
 
     change = F.col("next_value") - F.col("value")
     stride, radius, momentum = 2 / (2 - contraction), contraction / (2 - contraction), 1.0
     for step in itertools.count():
-        ranks = store(_spread_once(edges, ranks, damping))
+        ranks = store(_spread_once(of_providers, of_patients, ranks, damping))
         if ranks.where(F.abs(change) > tolerance * F.col("floor")).isEmpty():
             logger.info("centrality settled after %d steps", step + 1)
-            return ranks.selectExpr("provider", "claims", "next_value AS centrality")
+            named = ranks.join(names, "provider_no")
+            return named.selectExpr("provider", "claims", "next_value AS centrality")
         move = F.col("value") + stride * change - F.col("previous")
         ranks = ranks.withColumns(
             {"value": F.col("previous") + momentum * move, "previous": F.col("value")}

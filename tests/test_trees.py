@@ -15,7 +15,7 @@ from claimrisk.models.exact_forest import REMEDIES, ExactForest
 from claimrisk.models.exact_tree import ExactTree, screening_rules
 from claimrisk.models.newton_boosting import NewtonBoosting
 from claimrisk.models.nodes import TreeModel, Trees
-from claimrisk.models.splits import midpoints, split_candidates
+from claimrisk.models.splits import ExactGrower, Impurity, midpoints, split_candidates
 from claimrisk.models.sweeps import Sample, sweep
 from claimrisk.models.trees import Boosting
 from claimrisk.models.tuning import Folding, grid, grid_search
@@ -253,3 +253,16 @@ def test_large_nodes_are_searched_in_stretches_that_are_drawn_only_once(spark, m
     monkeypatch.setattr(exact_tree, "_STRETCH_ROWS", 9)
     expected = plain_tree(*sample[:2], NAMES, (1, 4), "entropy", 3)
     assert_same_rows(ExactTree("entropy", 3, (1, 4), task_rows=0).nodes(rows, NAMES), expected)
+
+
+@pytest.mark.parametrize("spare_bits", [0, 30])
+def test_drawn_copies_count_as_rows_with_short_and_long_sort_keys(spare_bits):
+    sample, copies = _planted(300), np.random.default_rng(3).poisson(1, 300)
+    grower = ExactGrower(*sample[:2])
+    grower._rank_bits += spare_bits
+    by_name = np.argsort(NAMES)[:, None]
+    levels = grower.levels(copies, Impurity("gini", (1, 4)), 30, lambda n: by_name.repeat(n, 1))
+    found = Trees.of_levels([level for level, _ in levels]).threshold
+    repeated = (each.repeat(copies, axis=0) for each in sample[:2])
+    expected = plain_tree(*repeated, NAMES, (1, 4), "gini", 30).sort_by("node")
+    np.testing.assert_allclose(found, expected["threshold"].fill_null(np.inf))

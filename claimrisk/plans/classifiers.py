@@ -85,7 +85,7 @@ def compare_rebalancing(
 ) -> DataFrame:
     """Train one forest under every remedy for the rare label, and compare test metrics and cost."""
     forests = {
-        remedy: catalogue.rebalanced_forest(remedy, trees=trees, max_depth=max_depth)
+        remedy: catalogue.rebalanced_forest(remedy, trees=trees, max_depth=max_depth, max_rows=None)
         for remedy in catalogue.REMEDIES
     }
     output = output_folder(spark, output, "scores")

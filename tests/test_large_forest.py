@@ -208,3 +208,13 @@ def test_a_tree_is_the_same_however_many_rows_are_read_at_once(monkeypatch):
         grown.append(vars(grower.tree(dice.poisson(1, 700), 30, 2, dice)))
     assert len(grown[0]["left"]) > 20
     np.testing.assert_equal(*grown)
+
+
+def test_remedies_are_compared_on_all_rows_without_drawing_samples(spark, tmp_path, monkeypatch):
+    def scores(_spark, _tables, forests):
+        plain = forests | {"oversample": forests["oversample"].learner.learner}
+        assert [forest.max_rows for forest in plain.values()] == [None] * 6
+        return spark.sql("SELECT 'none' variant, 'test' subset, 1 label, 1D score, 1 prediction")
+
+    monkeypatch.setattr(classifiers, "variant_scores", scores)
+    assert classifiers.compare_rebalancing(spark, "", str(tmp_path)).first().tp == 1

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.concurrency import run_concurrently
-from claimrisk.dataset import provider_labels
+from claimrisk.dataset import join_provider_list, provider_labels
 from claimrisk.models.base import Learner
 from claimrisk.models.catalogue import FINAL_FOREST
 from claimrisk.models.storage import RiskModel
@@ -36,8 +36,7 @@ def _feature_stage(
 
     def build() -> DataFrame:
         dataset = load_dataset(spark, inputs, f"{output}/ingest", allow_empty)
-        table = features_from_raw(dataset)
-        return table.join(provider_labels(dataset.providers), "provider")
+        return join_provider_list(features_from_raw(dataset), provider_labels(dataset.providers))
 
     return csv_stage(spark, f"{output}/features", inputs, build)
 

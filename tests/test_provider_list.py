@@ -5,7 +5,7 @@ import re
 import pytest
 
 from claimrisk.operators import joins
-from claimrisk.plans import training_data
+from claimrisk.plans import risk, training_data
 from claimrisk.sources.warehouse import Warehouse
 from tests.support import executed_plan
 
@@ -41,3 +41,11 @@ def test_keys_that_do_not_fit_are_not_broadcast_to_find_the_strays(spark, monkey
 def test_model_input_gets_its_labels_without_a_broadcast(spark, small_tables, monkeypatch):
     monkeypatch.setattr(training_data, "materialize", lambda rows, _: rows)
     _assert_list_is_shuffled(training_data.provider_vectors(Warehouse(spark, small_tables)))
+
+
+def test_the_feature_stage_gets_its_labels_without_a_broadcast(
+    spark, small_tables, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(risk, "csv_stage", lambda *given: given[-1]())
+    inputs = Warehouse(spark, small_tables).raw_paths
+    _assert_list_is_shuffled(risk._feature_stage(spark, inputs, str(tmp_path), True))

@@ -11,6 +11,7 @@ from claimrisk.errors import InputError
 from claimrisk.models import base, catalogue, logistic
 from claimrisk.models.base import BALANCED, Learner, fit_all, training_set
 from claimrisk.models.composite import (
+    Compression,
     Deskewed,
     NearestNeighbours,
     OnFeatures,
@@ -27,7 +28,7 @@ from claimrisk.models.svm import KernelSvm
 from claimrisk.models.trees import Boosting, Forest, RebalancedForest
 from claimrisk.models.tuning import Candidate, Folding, cross_validate, grid, grid_search
 from claimrisk.operators.scaling import disassemble
-from tests.support import assert_same_rows, roc_area
+from tests.support import assert_same_rows, executed_plan, roc_area
 
 NAMES = ("signal", "echo", "skewed", "noise", "constant")
 
@@ -271,3 +272,13 @@ def test_search_picks_the_winner_by_the_given_scorer(train):
         search = grid_search(train, candidates, scorer, Folding(folds=2))
         assert search.best.settings == {"weight": winner}
         assert sum(search.test_report.select("tn", "fp", "fn", "tp").first()) in (120, 121)
+
+
+@pytest.mark.parametrize("positions", [[], [1], [0, 2, 4]])
+def test_skewed_features_are_compressed_without_a_lambda(train, positions):
+    expected, _ = _planted(400, 1)
+    skewed = expected[:, positions]
+    expected[:, positions] = np.sign(skewed) * np.log1p(np.abs(skewed))
+    compressed = Compression(positions).apply(train.repartition(2)).orderBy("provider")
+    assert "lambda" not in executed_plan(compressed)
+    np.testing.assert_allclose([row.features for row in compressed.collect()], expected, 1e-14)
